@@ -87,7 +87,10 @@ def date_span(rows: DataFrame) -> tuple[dt.date, dt.date]:
 
 
 class DayWatch:
-    """Learns which days a write held, from the write itself rather than from a second scan."""
+    """Learns which days a write held, from the write itself rather than from a second scan.
+
+    Write ``rows`` as it is: Spark loses what it observed before a shuffle that turns out empty.
+    """
 
     def __init__(self, rows: DataFrame) -> None:
         self._observation = Observation()
@@ -95,4 +98,4 @@ class DayWatch:
 
     def days(self) -> list[Day]:
         """The days seen, in order. Call it after ``rows`` has been written."""
-        return sorted(Day(*parts) for parts in self._observation.get.get("days", ()))
+        return sorted(Day(*parts) for parts in self._observation.get["days"])

@@ -13,24 +13,13 @@ from tallylake.lake import Lake
 from tallylake.operators import balances
 from tallylake.operators.constraints import accepted_rows, summary_fault
 from tallylake.plans import sql_parts as sql
+from tallylake.plans.lakes import lake_with_summary, stored_totals
 from tallylake.sources.line_archive import dated_folders, restore_drops
 from tallylake.sources.tables import read_table
 
 UPSERT_TIME = dt.datetime(2024, 9, 15)
 
 
-def lake_with_summary(spark: SparkSession, sf_dir: str) -> Lake:
-    """A new lake whose summary starts as the exported one."""
-    lake = Lake.in_workspace(spark)
-    summary.open_summary(lake, read_table(spark, sf_dir, "customer_summary"))
-    return lake
-
-
-def stored_totals(lake: Lake) -> DataFrame:
-    """The lake's summary without ``updated_at``, which depends on when it was run."""
-    return summary.read_summary(lake).drop("updated_at")
-
-
 def daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run each day of the drop folder, in date order, from its CSV files into the summary."""
     lines = read_table(spark, sf_dir, "bronze_lines")

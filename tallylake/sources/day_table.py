@@ -19,19 +19,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], regroup: bool = True
-) -> None:
-    """Replace the partitions that ``rows`` has rows for, and leave all others alone.
-
-    ``regroup`` shuffles the rows by partition first, or every task would leave a small file in
-    every partition. A large partition is spread over as many tasks as its size calls for. Turn it
-    off where each task holds few partitions anyway.
+def regrouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows by partition, or every task would leave a small file in every partition.
+
+    A large partition is still spread over as many tasks as its size calls for.
     """
+    return rows.hint("rebalance", *partition_by)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``rows`` has rows for, and leave all others alone."""
     if not partition_by:
         raise ValueError("Name at least one partition column")
-    if regroup:
-        rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
 
@@ -99,9 +98,9 @@ class DayTable:
         Any of ``days`` that gets no row is emptied. Pass ``grouped`` if each task holds rows of
         only a few days, to save the shuffle that otherwise prevents small files.
         """
-        watch = DayWatch(self._conformed(rows))
-        regroup = not grouped and len(days) != 1
-        replace_partitions(watch.rows, self.path, self.partition_by, regroup)
+        rows = self._conformed(rows)
+        watch = DayWatch(rows if grouped or len(days) == 1 else regrouped(rows, self.partition_by))
+        replace_partitions(watch.rows, self.path, self.partition_by)
         written = watch.days()
         for day in filter(self.has, set(days) - set(written)):
             self._write_empty(day)

@@ -46,7 +46,7 @@ def pass_on_distinct(lake: Lake, purchases: DataFrame, interval: str | None = No
 
     def append(batch: DataFrame, batch_id: int) -> None:
         numbered = batch.withColumn("batch", F.lit(batch_id))
-        replace_partitions(numbered, lake.path(DISTINCT_STREAM), ["batch"], regroup=False)
+        replace_partitions(numbered, lake.path(DISTINCT_STREAM), ["batch"])
 
     with _state_on_disk(purchases.sparkSession):
         return start(lake, DISTINCT_STREAM, first_deliveries(purchases), append, interval, "update")
