@@ -6,7 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A data file lies in a /YYYY/M/D/ folder, padded or not, and its name ends in lower-case ".csv".
-DATED_CSV = r"/((?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2})/[^/]+\.csv"
+# The pattern rules out all it can, because a cast that fails costs an exception for every row.
+_YEAR = "(?!0000)[0-9]{4}"
+_NO_SUCH_DAY = "0?2/3[01]/|(?:0?[469]|11)/31/"
+_MONTH = "(?:0?[1-9]|1[0-2])"
+_DAY = "(?:0?[1-9]|[12][0-9]|3[01])"
+DATED_CSV = rf"/({_YEAR}/(?!{_NO_SUCH_DAY}){_MONTH}/{_DAY})/[^/]+\.csv"
 
 
 def is_csv(key: Column) -> Column:
@@ -19,7 +24,7 @@ def drop_date(key: Column, tail: str = "") -> Column:
 
     ``tail`` is a pattern for whatever may follow the file name.
     """
-    folders = F.regexp_extract(key, rf"{DATED_CSV}{tail}\z", 1)
+    folders = F.get(F.regexp_extract_all(key, F.lit(rf"{DATED_CSV}{tail}\z"), 1), 0)
     return F.replace(folders, F.lit("/"), F.lit("-")).try_cast("date")
 
 

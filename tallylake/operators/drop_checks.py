@@ -14,6 +14,7 @@ from tallylake.functions.text import ascii_lower, full_name, is_too_long
 from tallylake.operators.silver import USD_TO_AUD
 from tallylake.operators.skew import with_group_value
 from tallylake.schemas import LINES, PURCHASE
+from tallylake.sources.workspace import keep
 
 # A SHA-256 in hex is cut into pieces of 15 digits, which are the longest that fit a signed long.
 _DIGEST_PIECES = {f"digest_{start}": start for start in (1, 16, 31)}
@@ -90,8 +91,8 @@ def find_resent_files(lines: DataFrame) -> DataFrame:
         .groupBy(key)
         .agg(F.count("*").alias("record_count"), *sums)
         .withColumn("date", drop_date(key))
-        .where(F.col("date").isNotNull())
     )
+    files = keep(files, "file-digests").where(F.col("date").isNotNull())
     content = ["record_count", *_DIGEST_PIECES]
     matched = with_group_value(files, content, "original", F.min, F.struct("date", key), spread=key)
     original = F.col("original.object_key")

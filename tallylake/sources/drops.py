@@ -2,34 +2,72 @@
 
 A drop is a file ``name.csv``, or a folder ``name.csv/`` of ``part-*.csv`` files as parallel
 exporters write them. The first line of each file is skipped, and fields are taken by position.
+
+Spark evaluates an expression on the file's path for every row, and a pattern match there costs more
+than parsing the row. So batch reads pick their files once, from the listing, and then only cut the
+path apart.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import urlsplit
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.days import Day
 from tallylake.functions.csv_fields import CSV_OPTIONS, TEXT_FIELDS, typed_fields
-from tallylake.functions.object_keys import drop_date, percent_decoded
-from tallylake.sources.files import Folder, literal_path
+from tallylake.functions.object_keys import DATED_CSV, drop_date, percent_decoded
+from tallylake.sources.files import Folder, input_files, literal_path
 from tallylake.sources.workspace import keep
 
-_PART = r"(?:/part-[^/]*\.csv)"
+_OPTIONAL_PART = r"(?:/part-[^/]*\.csv)?"
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 _READING = {**CSV_OPTIONS, **_LISTING, "header": "true"}
 
 
-def _records(fields: DataFrame, path: Column, *labels: Column) -> DataFrame:
-    """Typed records of the data files. The test on the path spares other files from being read."""
-    day = drop_date(path, tail=f"{_PART}?")
+def _is_data_file(path: str) -> bool:
+    match = re.search(rf"{DATED_CSV}{_OPTIONAL_PART}\Z", path)
+    try:
+        return bool(match and dt.date(*map(int, match[1].split("/"))))
+    except ValueError:
+        return False
+
+
+def _scan(spark: SparkSession, paths: Iterable[str], root: str = "") -> tuple[DataFrame, int]:
+    """The text fields of the data files under ``paths``, and the number of those files.
+
+    A file is judged by the part of its address that follows the folder ``root``.
+    """
+    reader = spark.read.schema(TEXT_FIELDS).options(**_READING)
+    fields = reader.csv([literal_path(path) for path in paths])
+    listed = input_files(fields)
+    wanted = [uri for uri in listed if _is_data_file(uri.removeprefix(root))]
+    if len(wanted) < len(listed):
+        fields = reader.csv([literal_path(unquote(uri)) for uri in wanted])
+    return fields, len(wanted)
+
+
+def _file_uri() -> Column:
+    return F.col("_metadata.file_path")
+
+
+def _is_part() -> Column:
+    return F.substring_index(_file_uri(), "/", -2).contains(".csv/part-")
+
+
+def _records(fields: DataFrame, *labels: Column) -> DataFrame:
+    """The fields of data files as typed records, with the day of their folder."""
+    from_year = F.when(_is_part(), F.substring_index(_file_uri(), "/", -5))
+    from_year = from_year.otherwise(F.substring_index(_file_uri(), "/", -4))
+    day = F.replace(F.substring_index(from_year, "/", 3), F.lit("/"), F.lit("-")).try_cast("date")
     typed = typed_fields(F.struct(*TEXT_FIELDS.names))
-    return fields.where(day.isNotNull()).select(*labels, *typed, day.alias("ingestion_date"))
+    return fields.select(*labels, *typed, day.alias("ingestion_date"))
 
 
 def _day_folders(bronze: Folder, day: Day) -> list[str]:
@@ -52,15 +90,13 @@ def read_days(
     """
     given = [input_path] if isinstance(input_path, str) else input_path
     roots = {re.sub(r"/\d{4}/\d\d?/\d\d?(/[^/]+\.csv)?$", "", path.rstrip("/")) for path in given}
-    bronzes = [Folder(spark, root) for root in sorted(roots)]
-    folders = [path for bronze in bronzes for day in days for path in _day_folders(bronze, day)]
-    if folders:
-        reader = spark.read.schema(TEXT_FIELDS).options(**_READING)
-        fields = reader.csv([literal_path(folder) for folder in folders])
-        if len(fields._jdf.inputFiles()):
-            return _records(fields, F.col("_metadata.file_path"))
-    span = " to ".join(map(str, sorted({min(days), max(days)})))
-    raise FileNotFoundError(f"No CSV drops for {span} under {', '.join(sorted(roots))}")
+    bronzes = [Folder(spark, root) for root in roots]
+    folders = {path for bronze in bronzes for day in days for path in _day_folders(bronze, day)}
+    fields, files = _scan(spark, sorted(folders))
+    if not files:
+        span = " to ".join(map(str, sorted({min(days), max(days)})))
+        raise FileNotFoundError(f"No CSV drops for {span} under {', '.join(sorted(roots))}")
+    return _records(fields)
 
 
 @dataclass(frozen=True)
@@ -74,6 +110,11 @@ class DropStore:
     root: str
     escaped: bool = False
 
+    @cached_property
+    def folder(self) -> Folder:
+        """The root."""
+        return Folder(self.spark, self.root)
+
     def stored_name(self, key: Column) -> Column:
         """Where an object lies below the root.
 
@@ -92,62 +133,63 @@ class DropStore:
             key = F.regexp_replace(key, unsafe, escape)
         return key
 
-    def _below_root(self, file_uri: Column) -> Column:
-        depth = len(re.findall("[^/]+", urlsplit(Folder(self.spark, self.root).uri()).path))
-        return F.regexp_replace(file_uri, rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-
-    def _object_key(self, below_root: Column) -> Column:
-        name = percent_decoded(F.regexp_replace(below_root, rf"(?<=\.csv){_PART}\z", ""))
-        return (percent_decoded(name) if self.escaped else name).alias("object_key")
+    def _object_key(self) -> Column:
+        """The key of each row's file. It is cut out by bytes, which saves counting characters."""
+        root_bytes = len(self.folder.uri().encode())
+        file_bytes = F.octet_length(F.substring_index(_file_uri(), "/", -1))
+        end = F.octet_length(_file_uri()) - F.when(_is_part(), file_bytes + 1).otherwise(0)
+        key = F.substring(_file_uri().cast("binary"), root_bytes + 1, end - root_bytes).cast("string")
+        name = percent_decoded(key)
+        decoded = percent_decoded(name) if self.escaped else name
+        return F.when(key.contains("%"), decoded).otherwise(key).alias("object_key")
 
     def _paths(self, stored_names: Iterable[str]) -> list[str]:
-        return [literal_path(f"{self.root.rstrip('/')}/{name}") for name in stored_names]
-
-    def _keyed_records(self, fields: DataFrame) -> DataFrame:
-        path = self._below_root(F.col("_metadata.file_path"))
-        return _records(fields, path, self._object_key(path))
+        return [f"{self.folder.path}/{name}" for name in stored_names]
 
     def read(self, stored_names: Iterable[str] = ("",)) -> DataFrame:
         """The records of all data files, or of the given files and folders, with key and day."""
-        reader = self.spark.read.schema(TEXT_FIELDS).options(**_READING)
-        return self._keyed_records(reader.csv(self._paths(stored_names)))
+        fields, _ = _scan(self.spark, self._paths(stored_names), self.folder.uri())
+        return _records(fields, self._object_key())
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """The same as ``read``, as a stream that takes each file once, however old it is."""
         reader = self.spark.readStream.schema(TEXT_FIELDS).options(**_READING)
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        return self._keyed_records(reader.csv(self._paths([""])[0]))
+        root_bytes = len(self.folder.uri().encode())
+        below_root = F.substr(_file_uri().cast("binary"), F.lit(root_bytes + 1)).cast("string")
+        fields = reader.csv(literal_path(f"{self.folder.path}/"))
+        is_data = drop_date(below_root, _OPTIONAL_PART).isNotNull()
+        return _records(fields.where(is_data), self._object_key())
 
     def list_keys(self, stored_folders: Iterable[str]) -> DataFrame:
         """The keys of the CSV objects in those of the folders that exist. No content is read."""
-        paths = self._paths(filter(Folder(self.spark, self.root).exists, stored_folders))
-        files = self.spark.read.format("binaryFile").options(**_LISTING).load(paths)
-        key = self._object_key(self._below_root(F.col("_metadata.file_path")))
-        return files.select(key).distinct()
+        paths = map(literal_path, self._paths(filter(self.folder.exists, stored_folders)))
+        files = self.spark.read.format("binaryFile").options(**_LISTING).load(list(paths))
+        return files.select(self._object_key()).distinct()
 
     def read_lines(self, stored_names: Iterable[str] = ("",)) -> DataFrame:
         """The text of the CSV objects as ``schemas.LINES``, for validation and audits.
 
         A large object is read in blocks by many tasks. Each numbers its own lines, and the
-        lengths of the earlier blocks are added afterwards.
+        lengths of the earlier blocks are added afterwards. Later parts lose their header.
         """
-        text = self.spark.read.options(**_LISTING).text(self._paths(stored_names))
-        path = self._below_root(F.col("_metadata.file_path"))
+        paths = map(literal_path, self._paths(stored_names))
+        text = self.spark.read.options(**_LISTING).text(list(paths))
         block = ["object_key", "file", "start"]
         numbered = text.select(
-            self._object_key(path),
-            path.alias("file"),
+            self._object_key(),
+            F.col("_metadata.file_name").alias("file"),
             F.col("_metadata.file_block_start").alias("start"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
         )
         numbered = keep(numbered, "lines")
         in_order = Window.partitionBy("object_key").orderBy("file", "start")
-        extra_header = ((F.col("start") == 0) & (F.row_number().over(in_order) > 1)).cast("int")
+        skipped = ((F.col("start") == 0) & (F.row_number().over(in_order) > 1)).cast("int")
         blocks = (
             numbered.groupBy(*block)
             .agg(F.min("position").alias("first"), F.count("*").alias("lines"))
-            .withColumns({"first": F.col("first") + extra_header, "lines": F.col("lines") - extra_header})
+            .withColumns({"first": F.col("first") + skipped, "lines": F.col("lines") - skipped})
             .withColumn("before", F.sum("lines").over(in_order) - F.col("lines"))
         )
         line_no = F.col("before") + F.col("position") - F.col("first") + 1

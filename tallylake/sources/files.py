@@ -7,7 +7,7 @@ import re
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def new_name() -> str:
@@ -25,6 +25,15 @@ def sql_text(value: str) -> str:
     return "'" + re.sub(r"[\\']", r"\\\g<0>", value) + "'"
 
 
+def _short_uri(uri: str) -> str:
+    return re.sub(r"^(\w+):///", r"\1:/", uri)
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The addresses of the files behind ``rows``, in the form that ``Folder.uri`` has."""
+    return [_short_uri(uri) for uri in rows.inputFiles()]
+
+
 class Folder:
     """A folder, which need not exist yet. Names given to its methods are relative to it."""
 
@@ -39,8 +48,8 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
     def uri(self) -> str:
-        """The folder's full, percent-encoded address, with its scheme."""
-        return self._fs.makeQualified(self._child("")).toUri().toASCIIString()
+        """The folder's percent-encoded address as its files' addresses begin, final slash included."""
+        return _short_uri(self._fs.makeQualified(self._child("")).toUri().toString()).rstrip("/") + "/"
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
