@@ -3,6 +3,10 @@
 Amounts arrive as doubles. Adding doubles would move totals by a cent from one run to the next, so
 each amount is first fixed to six decimals, these are added exactly, and only the sum is rounded to
 cents. Halves go away from zero. NaN and infinite amounts count as missing.
+
+Spark turns a double into a decimal by way of its text, and adds wide decimals as objects; together
+that costs more than the rest of an aggregation. So amounts are added as two integers, their whole
+units and their millionths, and only the few whose rounding is in doubt take the way of the text.
 """
 
 from __future__ import annotations
@@ -12,15 +16,39 @@ from pyspark.sql import functions as F
 
 from tallylake.schemas import EXACT_AMOUNT, MONEY
 
+# Below this amount, a double is within a thousandth of a millionth of the decimal it stands for.
+_PRECISE_BELOW = 1e7
+
 
 def is_finite(amount: Column) -> Column:
     """False for NaN, which Spark orders above infinity, and for infinities; null for null."""
     return F.abs(amount) < float("inf")
 
 
+def split_amount(amount: Column) -> tuple[Column, Column]:
+    """A finite amount at six decimals, as its whole units and its millionths; otherwise nulls."""
+    finite, units = is_finite(amount), amount.cast("long")
+    fraction = (amount - units) * 1e6
+    nearest = F.rint(fraction)
+    beyond_doubt = (F.abs(amount) < _PRECISE_BELOW) & (F.abs(fraction - nearest) < 0.49)
+    from_text = ((amount.cast(EXACT_AMOUNT) - units) * 1_000_000).cast("long")
+    millionths = F.when(beyond_doubt, nearest.cast("long")).otherwise(from_text)
+    return F.when(finite, units), F.when(finite, millionths)
+
+
+def joined_amount(units: Column, millionths: Column) -> Column:
+    """The decimal that the parts of ``split_amount``, or their sums, stand for."""
+    return units + millionths * F.expr("0.000001BD")
+
+
 def exact_amount(amount: Column) -> Column:
     """A finite amount at six decimals, otherwise null."""
-    return F.when(is_finite(amount), amount.cast(EXACT_AMOUNT))
+    return joined_amount(*split_amount(amount))
+
+
+def exact_total(amount: Column) -> Column:
+    """Aggregate: the sum of the finite amounts at six decimals, null if there is none."""
+    return joined_amount(*map(F.sum, split_amount(amount)))
 
 
 def to_cents(exact: Column) -> Column:
@@ -35,7 +63,7 @@ def as_money(amount: Column) -> Column:
 
 def money_total(amount: Column) -> Column:
     """Aggregate: the sum of the finite amounts in cents, null if there is none."""
-    return to_cents(F.sum(exact_amount(amount)))
+    return to_cents(exact_total(amount))
 
 
 def or_zero(total: Column) -> Column:

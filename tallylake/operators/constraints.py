@@ -2,36 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.money import as_money, is_finite
-from tallylake.functions.text import is_too_long
-from tallylake.schemas import GOLD, TOTAL_LIMIT
+from tallylake.operators.gold import total_in_cents
+from tallylake.schemas import GOLD, MAX_TEXT_LENGTH, TOTAL_LIMIT
+
+_OVERSIZED = f"abs(total_spent_aud) >= {TOTAL_LIMIT} AND abs(total_spent_aud) < double('inf')"
 
+# Each reason to reject a row with its condition, in the order in which they are tried.
+_COLUMN_FAULTS = {
+    "name_too_long": f"length(full_name) > {MAX_TEXT_LENGTH}",
+    "email_too_long": f"length(email) > {MAX_TEXT_LENGTH}",
+    "total_too_large": _OVERSIZED,
+}
+_SUMMARY_FAULTS = {"no_customer": "customer_id IS NULL", **_COLUMN_FAULTS}
 
-def _is_oversized() -> Column:
-    total = F.col("total_spent_aud")
-    return F.coalesce(is_finite(total) & (F.abs(total) >= TOTAL_LIMIT), F.lit(False))
+
+def _first_of(faults: Mapping[str, str]) -> Column:
+    cases = [f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items()]
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def column_fault() -> Column:
     """Why a row's values don't fit their columns, null if they do."""
-    return (
-        F.when(is_too_long(F.col("full_name")), "name_too_long")
-        .when(is_too_long(F.col("email")), "email_too_long")
-        .when(_is_oversized(), "total_too_large")
-    )
+    return _first_of(_COLUMN_FAULTS)
 
 
 def summary_fault() -> Column:
     """Why the summary can't take a row, null if it can. Unlike staging, it needs a customer."""
-    return F.when(F.col("customer_id").isNull(), "no_customer").otherwise(column_fault())
+    return _first_of(_SUMMARY_FAULTS)
 
 
 def rejected_rows(gold: DataFrame, fault: Column) -> DataFrame:
     """The rows that have a fault, unchanged, with that fault as ``reason``."""
-    return gold.withColumn("reason", fault).where(F.col("reason").isNotNull())
+    return gold.withColumn("reason", fault).where("reason IS NOT NULL")
 
 
 def with_verdict(gold: DataFrame) -> DataFrame:
@@ -39,17 +46,16 @@ def with_verdict(gold: DataFrame) -> DataFrame:
 
     A total that is too large for cents moves to ``oversized_total``.
     """
-    total = F.col("total_spent_aud")
     return gold.withColumns(
         {
             "reason": summary_fault(),
-            "oversized_total": F.when(_is_oversized(), total.cast("double")),
-            "total_spent_aud": F.when(~_is_oversized(), as_money(total)),
+            "oversized_total": F.expr(f"if({_OVERSIZED}, double(total_spent_aud), NULL)"),
+            "total_spent_aud": F.when(~F.expr(_OVERSIZED), total_in_cents(gold)),
         }
     )
 
 
 def accepted_rows(gold: DataFrame, fault: Column) -> DataFrame:
     """The rows without a fault, in cents."""
-    in_cents = as_money(F.col("total_spent_aud"))
-    return gold.where(fault.isNull()).withColumn("total_spent_aud", in_cents).select(*GOLD.names)
+    accepted = gold.where(fault.isNull())
+    return accepted.withColumn("total_spent_aud", total_in_cents(gold)).selectExpr(*GOLD.names)

@@ -34,7 +34,8 @@ def validate_records(lines: DataFrame) -> DataFrame:
     return (
         lines.where(is_record() & is_csv(key))
         .select(*LINES.names, split_line(F.col("line")).alias("fields"))
-        .select("*", *typed_fields(fields), drop_date(key).alias("ingestion_date"))
+        .selectExpr("*", *typed_fields("fields."))
+        .withColumn("ingestion_date", drop_date(key))
         .withColumn("reason", reason)
         .drop("fields")
     )

@@ -2,49 +2,68 @@
 
 It is one aggregation with map-side combining, so an account that holds a third of all purchases
 reaches the shuffle as one row per task and day.
+
+A *subtotal* is such a total before its rounding to cents. Subtotals add up exactly, which lets a
+stream build a day from any number of batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.days import DAY_PARTS, day_parts
-from tallylake.functions.money import exact_amount, to_cents
+from tallylake.functions.money import as_money, joined_amount, split_amount, to_cents
 from tallylake.operators.silver import with_full_name
-from tallylake.schemas import CUSTOMER
+from tallylake.schemas import COUNTED_GOLD, CUSTOMER, MONEY
 
 GOLD_KEY = (*DAY_PARTS, *CUSTOMER.names)
 
 
-def subtotals(silver: DataFrame, per: Sequence[str] = tuple(CUSTOMER.names)) -> DataFrame:
-    """Unrounded totals per ingestion day and ``per``. They can be added to others exactly."""
-    return silver.groupBy("ingestion_date", *per).agg(
-        F.sum(exact_amount(F.col("amount_aud"))).alias("exact_total"),
-        F.min("purchase_date").alias("first_purchase_date"),
-        F.max("purchase_date").alias("last_purchase_date"),
-        F.count("*").alias("purchase_count"),
+def as_subtotals(silver: DataFrame, per: Sequence[str] = tuple(CUSTOMER.names)) -> DataFrame:
+    """Each purchase as a subtotal of its own."""
+    units, millionths = split_amount(F.col("amount_aud"))
+    return silver.withColumns({"units": units, "millionths": millionths}).selectExpr(
+        "ingestion_date",
+        *per,
+        "units",
+        "millionths",
+        "purchase_date AS first_purchase_date",
+        "purchase_date AS last_purchase_date",
+        "1L AS purchase_count",
     )
 
 
 def add_subtotals(parts: DataFrame, per: Sequence[str] = tuple(CUSTOMER.names)) -> DataFrame:
-    """The subtotals that all the rows behind ``parts`` would have given together."""
+    """One subtotal per ingestion day and ``per``."""
     return parts.groupBy("ingestion_date", *per).agg(
-        F.sum("exact_total").alias("exact_total"),
+        F.sum("units").alias("units"),
+        F.sum("millionths").alias("millionths"),
         F.min("first_purchase_date").alias("first_purchase_date"),
         F.max("last_purchase_date").alias("last_purchase_date"),
         F.sum("purchase_count").alias("purchase_count"),
     )
 
 
+def subtotal_amount() -> Column:
+    """A subtotal's amount at six decimals."""
+    return joined_amount(F.col("units"), F.col("millionths"))
+
+
 def as_gold(day_subtotals: DataFrame) -> DataFrame:
     """Whole days' subtotals as gold rows: rounded to cents, with year, month and day."""
-    total = to_cents(F.col("exact_total")).alias("total_spent_aud")
-    return day_subtotals.select("*", total, *day_parts()).drop("ingestion_date", "exact_total")
+    total = to_cents(subtotal_amount()).alias("total_spent_aud")
+    return day_subtotals.select("*", total, *day_parts()).selectExpr(*COUNTED_GOLD.names)
 
 
 def to_gold(silver: DataFrame) -> DataFrame:
     """Gold rows, with their ``purchase_count``. Null ids and emails form groups like any other."""
-    return as_gold(subtotals(with_full_name(silver)))
+    return as_gold(add_subtotals(as_subtotals(with_full_name(silver))))
+
+
+def total_in_cents(gold: DataFrame) -> Column:
+    """The total of a gold row in cents, whether ``gold`` stores it that way or unrounded."""
+    total = F.col("total_spent_aud")
+    return total if gold.schema["total_spent_aud"].dataType == MONEY else as_money(total)

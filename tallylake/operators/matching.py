@@ -36,11 +36,25 @@ def mailbox_key(email: Column) -> Column:
     return F.regexp_replace(mailbox, r"[^\p{L}\p{N}]", "")
 
 
-def _spellings(text: Column) -> Column:
-    """The text without each of its letters in turn, and as it stands."""
-    places = F.sequence(F.lit(0), F.length(text))
-    return F.array_distinct(
-        F.transform(places, lambda i: F.concat(F.left(text, i), F.substr(text, i + 2)))
+def _spelt_out(people: DataFrame) -> DataFrame:
+    """Per customer, hashes of what must be equal (``block``) and of each form of what may differ.
+
+    Nearly all customers are alone in their blocks, and are dropped before any text is spelt out.
+    """
+    customer, name, mailbox = F.col("customer_id"), F.col("name"), F.col("mailbox")
+    digits, letters = F.regexp_replace(mailbox, r"\D", ""), F.regexp_replace(mailbox, r"\d", "")
+    same_mailbox = F.struct(F.xxhash64(mailbox).alias("block"), name.alias("near"))
+    same_name = F.struct(F.xxhash64(name, digits).alias("block"), letters.alias("near"))
+    blocks = people.where((name != "") & (mailbox != "")).select(
+        customer, F.inline(F.array(same_mailbox, same_name))
+    )
+    # Dropping the letter after the last one leaves the text as it stands.
+    spelling = F.concat(F.left("near", "dropped"), F.substr("near", F.col("dropped") + 2))
+    return (
+        with_group_value(blocks, ["block"], "sharing", F.sum, F.lit(1), spread=customer)
+        .where("sharing > 1")
+        .withColumn("dropped", F.explode(F.sequence(F.lit(0), F.length("near"))))
+        .select(customer, "block", F.xxhash64(spelling).alias("spelling"))
     )
 
 
@@ -51,40 +65,34 @@ def _similarity(left: Column, right: Column) -> Column:
 def find_registered_twice(summary: DataFrame) -> DataFrame:
     """Each customer who matches one with a lower id, beside the lowest such customer.
 
-    ``similarity`` is 1 less the edit distance of name and mailbox, as a share of their length.
+    ``rule`` is 'same_mailbox' or 'same_name'. ``similarity`` is 1 less the edit distance of name
+    and mailbox, as a share of their length. Only ids and hashes are shuffled until the matches are
+    known; if very many match one customer, adaptive execution splits the join that adds the texts.
     """
-    customer, name, mailbox = F.col("customer_id"), F.col("name"), F.col("mailbox")
-    digits, letters = (F.regexp_replace(mailbox, other, "") for other in (r"\D", r"\d"))
-    rules = F.array(
-        F.struct(F.lit("same_mailbox").alias("rule"), mailbox.alias("equal"), name.alias("near")),
-        F.struct(
-            F.lit("same_name").alias("rule"),
-            F.concat_ws(" ", name, digits).alias("equal"),
-            letters.alias("near"),
-        ),
-    )
-    people = (
-        summary.select(*CUSTOMER.names)
-        .withColumns({"name": name_key(F.col("full_name")), "mailbox": mailbox_key(F.col("email"))})
-        .select("*", F.inline(F.when((name != "") & (mailbox != ""), rules)))
+    customer, matched = F.col("customer_id"), F.col("matched_customer_id")
+    keys = name_key(F.col("full_name")).alias("name"), mailbox_key(F.col("email")).alias("mailbox")
+    people = keep(summary.select(*CUSTOMER.names, *keys), "people")
+    spelt = keep(_spelt_out(people), "spellings")
+    matches = (
+        with_group_value(spelt, ["block", "spelling"], "lowest", F.min, customer, spread=customer)
+        .where(F.col("lowest") < customer)
+        .groupBy(customer)
+        .agg(F.min("lowest").alias("matched_customer_id"))
     )
-    spelt = (
-        with_group_value(people, ["rule", "equal"], "sharing", F.sum, F.lit(1), spread=customer)
-        .where(F.col("sharing") > 1)
-        .withColumn("spelling", F.explode(_spellings(F.col("near"))))
-        .withColumn("text", F.concat_ws(" ", name, mailbox))
+    others = people.toDF(*[f"matched_{column}" for column in people.columns])
+    rule = F.when(F.col("mailbox") == F.col("matched_mailbox"), "same_mailbox")
+    similarity = _similarity(
+        F.concat_ws(" ", "name", "mailbox"), F.concat_ws(" ", "matched_name", "matched_mailbox")
     )
-    spelt = keep(spelt, "spellings")
-    person = F.struct(*CUSTOMER.names, "text", "rule")
     return (
-        with_group_value(spelt, ["rule", "equal", "spelling"], "first", F.min, person, spread=customer)
-        .where(F.col("first.customer_id") < customer)
-        .groupBy(*CUSTOMER.names, "text")
-        .agg(F.min("first").alias("first"))
+        matches.join(people, "customer_id")
+        .join(others, "matched_customer_id")
         .select(
             *CUSTOMER.names,
-            *[F.col("first")[column].alias(f"matched_{column}") for column in CUSTOMER.names],
-            F.col("first.rule").alias("rule"),
-            _similarity(F.col("text"), F.col("first.text")).alias("similarity"),
+            matched,
+            "matched_full_name",
+            "matched_email",
+            rule.otherwise("same_name").alias("rule"),
+            similarity.alias("similarity"),
         )
     )

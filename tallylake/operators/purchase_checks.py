@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.money import exact_amount, is_finite, money_total, or_zero, to_cents
+from tallylake.functions.money import (
+    exact_amount,
+    exact_total,
+    is_finite,
+    money_total,
+    or_zero,
+    to_cents,
+)
 from tallylake.functions.text import ascii_lower
 from tallylake.functions.times import newest_first
 from tallylake.operators.constraints import summary_fault
-from tallylake.operators.gold import subtotals
+from tallylake.operators.gold import add_subtotals, as_subtotals, subtotal_amount
 from tallylake.operators.silver import USD_TO_AUD, Conversion, to_silver
 from tallylake.operators.skew import with_group_median
 from tallylake.schemas import PURCHASE
@@ -137,7 +144,7 @@ def totals_without_repeats(silver: DataFrame) -> DataFrame:
         .groupBy("customer_id", "purchase_id")
         .agg(
             F.count("*").alias("rows"),
-            F.sum(exact_amount(amount)).alias("delivered"),
+            exact_total(amount).alias("delivered"),
             exact_amount(F.min(preference)["amount"]).alias("latest"),
         )
     )
@@ -171,7 +178,8 @@ def reconcile_layers(purchases: DataFrame, conversion: Conversion = USD_TO_AUD)
     total = F.col("total_spent_aud")
     is_rejected = summary_fault().isNotNull()
     loaded = (
-        subtotals(to_silver(purchases, conversion))
+        add_subtotals(as_subtotals(to_silver(purchases, conversion)))
+        .withColumn("exact_total", subtotal_amount())
         .withColumn("total_spent_aud", to_cents(F.col("exact_total")))
         .groupBy("ingestion_date")
         .agg(

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.money import as_money, money_total, or_zero, to_cents
+from tallylake.functions.money import money_total, or_zero, to_cents
+from tallylake.operators.gold import total_in_cents
 from tallylake.operators.skew import cut_points, with_running_sums
 from tallylake.schemas import CUSTOMER, MONEY_SUM
 from tallylake.sources.workspace import keep
@@ -44,7 +45,7 @@ def top_per_period(totals: DataFrame, period: Sequence[str], places: int = TOP_P
 
 def monthly_top_customers(gold: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """The biggest spenders of each month of gold."""
-    total = to_cents(F.sum(as_money(F.col("total_spent_aud")))).alias("total_spent_aud")
+    total = to_cents(F.sum(total_in_cents(gold))).alias("total_spent_aud")
     totals = gold.groupBy("year", "month", "customer_id").agg(total)
     return top_per_period(totals, ["year", "month"], places)
 

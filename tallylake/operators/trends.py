@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.days import DAY_PARTS
-from tallylake.functions.money import as_money, money_total, or_zero, to_cents
+from tallylake.functions.money import money_total, or_zero, to_cents
+from tallylake.operators.gold import total_in_cents
 
 # The second half supplies the overall row of an empty table, which ROLLUP leaves out.
 _SPEND_ROLLUP = """
@@ -63,7 +64,7 @@ def new_and_returning(gold: DataFrame, summary: DataFrame) -> DataFrame:
     visits = (
         gold.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", *DAY_PARTS)
-        .agg(F.sum(as_money(F.col("total_spent_aud"))).alias("spend"))
+        .agg(F.sum(total_in_cents(gold)).alias("spend"))
         .withColumn("visit", F.row_number().over(Window.partitionBy("customer_id").orderBy(*DAY_PARTS)))
     )
     known = summary.select("customer_id", F.lit(True).alias("known"))

@@ -32,7 +32,7 @@ GROUP BY ALL HAVING late_rows > 0"""
 def gold_rerun_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drop the copies that reruns appended to gold, and flag the rows whose reruns disagree."""
     lake = Lake.in_workspace(spark, UNROUNDED_GOLD)
-    lake.gold.replace(read_table(spark, sf_dir, "gold_days"))
+    lake.gold.replace_from_scan(read_table(spark, sf_dir, "gold_days"))
     return repairs.drop_gold_copies(lake).report
 
 
@@ -45,7 +45,7 @@ FROM (SELECT *, count(*) AS copies FROM gold_days GROUP BY ALL)"""
 def silver_rate_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert stored silver again at each day's rate, and show every row's old and new amount."""
     lake = Lake.in_workspace(spark)
-    lake.silver.replace(read_table(spark, sf_dir, "silver_purchases"))
+    lake.silver.replace_from_scan(read_table(spark, sf_dir, "silver_purchases"))
     report = repairs.restate_rates(lake, read_table(spark, sf_dir, "conversion_rates")).report
     purchase = ["customer_id", "purchase_id", "ingestion_date", "amount"]
     return report.select(*purchase, "conversion_rate", "old_amount_aud", "amount_aud")

@@ -19,7 +19,6 @@ from pyspark.sql.types import (
 # Money as it is reported, and as it is added up before the one rounding to cents.
 MONEY = DecimalType(18, 2)
 EXACT_AMOUNT = DecimalType(28, 6)
-EXACT_TOTAL = DecimalType(38, 6)
 MONEY_SUM = DecimalType(28, 2)
 
 # Limits of the relational tables: characters of a name or email, and the least total too large.

@@ -1,8 +1,9 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session that the command line uses, and settings that single steps ask for."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,25 @@ def build_session(
         }
     options |= settings or {}
     return SparkSession.builder.appName("tallylake").config(map=options).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block, except those that the session sets itself.
+
+    Only for settings that change how fast a step runs, never what it returns.
+    """
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, many paths are listed by one task per core rather than one per path."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

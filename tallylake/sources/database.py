@@ -8,11 +8,11 @@ from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.schemas import MAX_TEXT_LENGTH
 from tallylake.sources.files import new_name
+from tallylake.sources.partitions import conformed
 from tallylake.sources.workspace import is_single_process
 
 SETTINGS_PREFIX = "spark.tallylake.jdbc."
@@ -96,8 +96,7 @@ class Database:
         low, high = self._numbers(f"SELECT MIN(customer_id), MAX(customer_id) FROM {table}")
         ranges = {"partitionColumn": "customer_id", "lowerBound": low, "upperBound": high}
         reader = self.spark.read.format("jdbc").option("preferTimestampNTZ", True)
-        rows = reader.options(**self._spark_options(table), **ranges).load()
-        return rows.select(*[F.col(col.name).cast(col.dataType).alias(col.name) for col in schema])
+        return conformed(reader.options(**self._spark_options(table), **ranges).load(), schema)
 
     @contextmanager
     def uploaded(self, rows: DataFrame) -> Iterator[str]:

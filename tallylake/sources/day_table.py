@@ -3,36 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.days import DAY_PARTS, Day, DayWatch
-from tallylake.sources.files import Folder, literal_path, new_name, sql_text
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)
-
-
-def regrouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Shuffle rows by partition, or every task would leave a small file in every partition.
-
-    A large partition is still spread over as many tasks as its size calls for.
-    """
-    return rows.hint("rebalance", *partition_by)
-
-
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that ``rows`` has rows for, and leave all others alone."""
-    if not partition_by:
-        raise ValueError("Name at least one partition column")
-    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+from tallylake.sources.files import Folder, new_name, sql_text
+from tallylake.sources.partitions import (
+    arranged,
+    conformed,
+    is_grouped,
+    no_rows,
+    read_partitions,
+    replace_partitions,
+)
 
 
 class DayTable:
@@ -68,9 +53,6 @@ class DayTable:
             return Day(*map(int, values))
         return Day.of(dt.date.fromisoformat(values[0]))
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-
     def has(self, day: Day) -> bool:
         """Whether the day was written, if only as an empty day."""
         return self._folder.exists(self._partition(day))
@@ -82,13 +64,9 @@ class DayTable:
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days. The files of other days are not even listed."""
         if days is None:
-            paths = [self.path] if self._folder.exists() else []
-        else:
-            paths = [f"{self.path}/{self._partition(day)}" for day in set(days) if self.has(day)]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(literal_path, paths)).select(*self.schema.names)
+            return read_partitions(self.spark, self.path, self.schema)
+        stored = [self._partition(day) for day in sorted(set(days)) if self.has(day)]
+        return read_partitions(self.spark, self.path, self.schema, stored)
 
     def replace(
         self, rows: DataFrame, days: Collection[Day] = (), grouped: bool = False
@@ -98,15 +76,20 @@ class DayTable:
         Any of ``days`` that gets no row is emptied. Pass ``grouped`` if each task holds rows of
         only a few days, to save the shuffle that otherwise prevents small files.
         """
-        rows = self._conformed(rows)
-        watch = DayWatch(rows if grouped or len(days) == 1 else regrouped(rows, self.partition_by))
-        replace_partitions(watch.rows, self.path, self.partition_by)
+        rows = conformed(rows, self.schema)
+        with arranged(rows, self.partition_by, grouped or len(days) == 1) as ready:
+            watch = DayWatch(ready)
+            replace_partitions(watch.rows, self.path, self.partition_by)
         written = watch.days()
         for day in filter(self.has, set(days) - set(written)):
             self._write_empty(day)
         self._announce(written)
         return written
 
+    def replace_from_scan(self, rows: DataFrame, days: Collection[Day] = ()) -> list[Day]:
+        """``replace`` for rows that come straight from files, shuffled only if their order is poor."""
+        return self.replace(rows, days, len(days) == 1 or is_grouped(rows, self.partition_by))
+
     def _write_empty(self, day: Day) -> None:
         nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
         nothing.write.mode("overwrite").parquet(f"{self.path}/{self._partition(day)}")
@@ -121,7 +104,7 @@ class DayTable:
         holding = Folder(self.spark, holding_path)
         if not holding.exists("receipt.json"):
             attempt = new_name()
-            watch = DayWatch(self._conformed(rows))
+            watch = DayWatch(conformed(rows, self.schema))
             watch.rows.write.partitionBy(*self.partition_by).parquet(f"{holding_path}/{attempt}")
             holding.write_json("receipt.json", {"attempt": attempt, "days": watch.days()})
         receipt = holding.read_json("receipt.json")

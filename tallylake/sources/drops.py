@@ -10,7 +10,7 @@ path apart.
 
 from __future__ import annotations
 
-import datetime as dt
+import calendar
 import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
@@ -23,51 +23,49 @@ from pyspark.sql import functions as F
 from tallylake.days import Day
 from tallylake.functions.csv_fields import CSV_OPTIONS, TEXT_FIELDS, typed_fields
 from tallylake.functions.object_keys import DATED_CSV, drop_date, percent_decoded
+from tallylake.session import batched_listing
 from tallylake.sources.files import Folder, input_files, literal_path
 from tallylake.sources.workspace import keep
 
+_FILE = "_metadata.file_path"
+_IS_PART = f"contains(substring_index({_FILE}, '/', -2), '.csv/part-')"
 _OPTIONAL_PART = r"(?:/part-[^/]*\.csv)?"
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 _READING = {**CSV_OPTIONS, **_LISTING, "header": "true"}
 
 
-def _is_data_file(path: str) -> bool:
+def _dated_folder(path: str) -> str | None:
+    """The part of a data file's path that ends with its day. None for any other file."""
     match = re.search(rf"{DATED_CSV}{_OPTIONAL_PART}\Z", path)
-    try:
-        return bool(match and dt.date(*map(int, match[1].split("/"))))
-    except ValueError:
-        return False
+    if not match:
+        return None
+    year, month, day = map(int, match[1].split("/"))
+    return path[: match.end(1)] if day <= calendar.monthrange(year, month)[1] else None
 
 
 def _scan(spark: SparkSession, paths: Iterable[str], root: str = "") -> tuple[DataFrame, int]:
     """The text fields of the data files under ``paths``, and the number of those files.
 
-    A file is judged by the part of its address that follows the folder ``root``.
+    A file is judged by the part of its address that follows the folder ``root``. If some are no
+    data files, the scan is narrowed to dated folders, and to single files where those hold strays.
     """
     reader = spark.read.schema(TEXT_FIELDS).options(**_READING)
-    fields = reader.csv([literal_path(path) for path in paths])
-    listed = input_files(fields)
-    wanted = [uri for uri in listed if _is_data_file(uri.removeprefix(root))]
-    if len(wanted) < len(listed):
-        fields = reader.csv([literal_path(unquote(uri)) for uri in wanted])
-    return fields, len(wanted)
-
-
-def _file_uri() -> Column:
-    return F.col("_metadata.file_path")
-
-
-def _is_part() -> Column:
-    return F.substring_index(_file_uri(), "/", -2).contains(".csv/part-")
-
-
-def _records(fields: DataFrame, *labels: Column) -> DataFrame:
+    with batched_listing(spark):
+        fields = reader.csv([literal_path(path) for path in paths])
+        names = [uri.removeprefix(root) for uri in input_files(fields)]
+        folder_of = {name: folder for name in names if (folder := _dated_folder(name))}
+        if strays := set(names) - set(folder_of):
+            mixed = {name[: slash.start()] for name in strays for slash in re.finditer("/", name)}
+            wanted = {name if folder in mixed else folder for name, folder in folder_of.items()}
+            fields = reader.csv([literal_path(unquote(root + name)) for name in sorted(wanted)])
+    return fields, len(folder_of)
+
+
+def _records(fields: DataFrame, *labels: str) -> DataFrame:
     """The fields of data files as typed records, with the day of their folder."""
-    from_year = F.when(_is_part(), F.substring_index(_file_uri(), "/", -5))
-    from_year = from_year.otherwise(F.substring_index(_file_uri(), "/", -4))
-    day = F.replace(F.substring_index(from_year, "/", 3), F.lit("/"), F.lit("-")).try_cast("date")
-    typed = typed_fields(F.struct(*TEXT_FIELDS.names))
-    return fields.select(*labels, *typed, day.alias("ingestion_date"))
+    folders = f"substring_index(substring_index({_FILE}, '/', if({_IS_PART}, -5, -4)), '/', 3)"
+    day = f"try_cast(replace({folders}, '/', '-') AS date) AS ingestion_date"
+    return fields.selectExpr(*labels, *typed_fields(), day)
 
 
 def _day_folders(bronze: Folder, day: Day) -> list[str]:
@@ -136,35 +134,39 @@ class DropStore:
     def _object_key(self) -> Column:
         """The key of each row's file. It is cut out by bytes, which saves counting characters."""
         root_bytes = len(self.folder.uri().encode())
-        file_bytes = F.octet_length(F.substring_index(_file_uri(), "/", -1))
-        end = F.octet_length(_file_uri()) - F.when(_is_part(), file_bytes + 1).otherwise(0)
-        key = F.substring(_file_uri().cast("binary"), root_bytes + 1, end - root_bytes).cast("string")
+        part_bytes = f"if({_IS_PART}, 1 + octet_length(substring_index({_FILE}, '/', -1)), 0)"
+        key_bytes = f"octet_length({_FILE}) - {root_bytes} - {part_bytes}"
+        key = F.expr(f"string(substring(binary({_FILE}), {root_bytes + 1}, {key_bytes}))")
         name = percent_decoded(key)
         decoded = percent_decoded(name) if self.escaped else name
         return F.when(key.contains("%"), decoded).otherwise(key).alias("object_key")
 
+    def _keyed_records(self, fields: DataFrame) -> DataFrame:
+        return _records(fields.select("*", "_metadata", self._object_key()), "object_key")
+
     def _paths(self, stored_names: Iterable[str]) -> list[str]:
         return [f"{self.folder.path}/{name}" for name in stored_names]
 
     def read(self, stored_names: Iterable[str] = ("",)) -> DataFrame:
         """The records of all data files, or of the given files and folders, with key and day."""
         fields, _ = _scan(self.spark, self._paths(stored_names), self.folder.uri())
-        return _records(fields, self._object_key())
+        return self._keyed_records(fields)
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """The same as ``read``, as a stream that takes each file once, however old it is."""
         reader = self.spark.readStream.schema(TEXT_FIELDS).options(**_READING)
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        with batched_listing(self.spark):
+            fields = reader.csv(literal_path(f"{self.folder.path}/"))
         root_bytes = len(self.folder.uri().encode())
-        below_root = F.substr(_file_uri().cast("binary"), F.lit(root_bytes + 1)).cast("string")
-        fields = reader.csv(literal_path(f"{self.folder.path}/"))
-        is_data = drop_date(below_root, _OPTIONAL_PART).isNotNull()
-        return _records(fields.where(is_data), self._object_key())
+        below_root = F.expr(f"string(substring(binary({_FILE}), {root_bytes + 1}))")
+        return self._keyed_records(fields.where(drop_date(below_root, _OPTIONAL_PART).isNotNull()))
 
     def list_keys(self, stored_folders: Iterable[str]) -> DataFrame:
         """The keys of the CSV objects in those of the folders that exist. No content is read."""
         paths = map(literal_path, self._paths(filter(self.folder.exists, stored_folders)))
-        files = self.spark.read.format("binaryFile").options(**_LISTING).load(list(paths))
+        with batched_listing(self.spark):
+            files = self.spark.read.format("binaryFile").options(**_LISTING).load(list(paths))
         return files.select(self._object_key()).distinct()
 
     def read_lines(self, stored_names: Iterable[str] = ("",)) -> DataFrame:

@@ -6,7 +6,7 @@ A load counts only when a commit names it, so a write that dies halfway harms no
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from tallylake.days import Day, DayWatch, on_days
 from tallylake.schemas import GOLD, STAGED
-from tallylake.sources.day_table import no_rows
 from tallylake.sources.files import CommitLog, Folder, literal_path, new_name
+from tallylake.sources.partitions import no_rows
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,11 @@ def narrowed_to(loads: Iterable[Load], days: Iterable[Day]) -> tuple[Load, ...]:
     )
 
 
+def without_days(loads: Collection[Load], days: Iterable[Day]) -> tuple[Load, ...]:
+    """The parts of ``loads`` that belong to other days than ``days``."""
+    return narrowed_to(loads, {day for load in loads for day in load.days}.difference(days))
+
+
 class LoadFolder:
     """A folder of loads that share a schema."""
 

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.days import Day
 from tallylake.schemas import STORED_SUMMARY
-from tallylake.sources.day_table import no_rows
 from tallylake.sources.files import CommitLog, Folder, new_name, sql_text
 from tallylake.sources.loads import Load
+from tallylake.sources.partitions import no_rows
 
 BUCKET_BYTES = 128 << 20
 
@@ -98,7 +98,7 @@ class SummaryStore:
     def write(self, rows: DataFrame, buckets: int) -> Snapshot:
         """Store rows that are already partitioned by customer. Nothing reads them until a commit."""
         snapshot = Snapshot(new_name(), buckets)
-        writer = rows.select(*STORED_SUMMARY.names).write.format("parquet")
+        writer = rows.selectExpr(*STORED_SUMMARY.names).write.format("parquet")
         writer = writer.bucketBy(buckets, "customer_id").sortBy("customer_id")
         with self._passing_table() as table:
             writer.option("path", self._path(snapshot)).saveAsTable(table)

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.lake import Lake
 from tallylake.schemas import PURCHASE
-from tallylake.sources.day_table import replace_partitions
-from tallylake.sources.files import Folder, literal_path
+from tallylake.session import preferring
+from tallylake.sources.partitions import read_partitions, replace_partitions
 from tallylake.streaming.runner import start
 
 DISTINCT_STREAM = "distinct_purchases"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State that is never dropped outgrows the heap, and counting its rows costs a lookup per write.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def first_deliveries(purchases: DataFrame) -> DataFrame:
@@ -38,35 +41,23 @@ def first_deliveries(purchases: DataFrame) -> DataFrame:
     return new.union(purchases.where(~has_id).select(*PURCHASE.names))
 
 
-def pass_on_distinct(lake: Lake, purchases: DataFrame, interval: str | None = None) -> StreamingQuery:
+def pass_on_distinct(
+    lake: Lake, purchases: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Append the first delivery of each record to the table that ``read_distinct`` reads.
 
-    Each batch is a partition of that table, so a replayed batch replaces itself.
+    Each batch is a partition of that table, so a replayed batch replaces itself. The state keeps
+    the ``spark.sql.shuffle.partitions`` of the first start: choose it for all of history.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         numbered = batch.withColumn("batch", F.lit(batch_id))
         replace_partitions(numbered, lake.path(DISTINCT_STREAM), ["batch"])
 
-    with _state_on_disk(purchases.sparkSession):
+    with preferring(purchases.sparkSession, _STATE_ON_DISK):
         return start(lake, DISTINCT_STREAM, first_deliveries(purchases), append, interval, "update")
 
 
 def read_distinct(lake: Lake) -> DataFrame:
     """Everything that was passed on so far."""
-    path = lake.path(DISTINCT_STREAM)
-    Folder(lake.spark, path).create()
-    return lake.spark.read.schema(PURCHASE).parquet(literal_path(path)).select(*PURCHASE.names)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that is never dropped outgrows the heap. Use RocksDB unless a store was chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    return read_partitions(lake.spark, lake.path(DISTINCT_STREAM), PURCHASE)

@@ -1,8 +1,8 @@
 """Daily totals, top lists and the summary, kept current from streams of rows.
 
 Rows may come any time after their day, so no total is ever final and no watermark could drop one.
-Rather than hold all of history in a state store, each batch is stored as unrounded subtotals. The
-days that it touches are then added up from all their batches, and only that sum is rounded.
+Rather than hold all of history in a state store, the jobs store each day's unrounded subtotals. A
+batch reads and replaces those of the days that it touches, so its cost doesn't grow with history.
 """
 
 from __future__ import annotations
@@ -10,20 +10,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType
 
-from tallylake.days import Day, is_on
+from tallylake.days import Day, days_in, is_on
 from tallylake.functions.money import to_cents
 from tallylake.jobs.summary import merge_batch
 from tallylake.lake import Lake
-from tallylake.operators.gold import add_subtotals, as_gold, subtotals
+from tallylake.operators.gold import add_subtotals, as_gold, as_subtotals, subtotal_amount
 from tallylake.operators.rankings import TOP_PLACES, top_per_period
 from tallylake.operators.silver import USD_TO_AUD, Conversion, to_silver
 from tallylake.schemas import CUSTOMER, MONEY, columns
 from tallylake.sources.files import CommitLog
-from tallylake.sources.loads import Load, LoadFolder, narrowed_to
+from tallylake.sources.loads import Load, LoadFolder, narrowed_to, without_days
 from tallylake.streaming.runner import start, stream_path
 
 GOLD_STREAM = "gold_totals"
@@ -58,14 +57,15 @@ class RunningTotals:
         number, last = self._log.latest()
         if batch_id <= last.get("batch", -1):
             return
-        batch = subtotals(silver, self._per).sortWithinPartitions("ingestion_date")
-        stored = LoadFolder(self._spark, self._path, batch.schema)
-        load = stored.write(batch)
-        loads = [*map(Load.from_json, last.get("loads", ())), load]
-        if load.days:
-            parts = stored.read(narrowed_to(loads, load.days))
-            self._publish(add_subtotals(parts, self._per), load.days)
-        record = {"batch": batch_id, "loads": [held.to_json() for held in loads if held.days]}
+        held = [Load.from_json(record) for record in last.get("loads", ())]
+        if days := frozenset(days_in(silver)):
+            fresh = as_subtotals(silver, self._per)
+            stored = LoadFolder(self._spark, self._path, fresh.schema)
+            totals = add_subtotals(fresh.union(stored.read(narrowed_to(held, days))), self._per)
+            load = stored.write(totals.sortWithinPartitions("ingestion_date"))
+            self._publish(stored.read([load]), days)
+            held = [*without_days(held, days), load]
+        record = {"batch": batch_id, "loads": [load.to_json() for load in held]}
         self._log.append(record, after=number)
 
 
@@ -102,7 +102,7 @@ class TopLists:
 
     def publish(self, totals: DataFrame, days: frozenset[Day]) -> None:
         """Rank ``days`` anew from all their totals, since a refund can lift anyone into a list."""
-        in_cents = totals.withColumn("total_spent_aud", to_cents(F.col("exact_total")))
+        in_cents = totals.withColumn("total_spent_aud", to_cents(subtotal_amount()))
         fresh = top_per_period(in_cents, ["ingestion_date"], self._places)
         current = self.read()
         edition = current.where(~is_on(current, days)).union(fresh).hint("rebalance")
