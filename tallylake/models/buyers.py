@@ -2,90 +2,95 @@
 
 Both are generalised linear models. They learn from the history's last 30 days: each customer is
 described as they stood before those days, and what they then did is the label. So nothing later
-than the date of a prediction has any part in it.
+than the date of a prediction has any part in it. A history of 30 days or less has no examples and
+gives the untrained model, which says that a customer goes on at their recent rate.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import math
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_finite, money_total, or_zero
-from tallylake.sources.files import Folder
+from tallylake.models.stored import Model, StoredModel
 from tallylake.sources.workspace import keep
 
+log = logging.getLogger(__name__)
+
 HORIZON = dt.timedelta(days=30)
 # A purchase's weight in the recent rate falls to 1/e over this many days.
 MEMORY_DAYS = 45
 # A customer's usual amount is half their own once they have made this many purchases.
 TRUSTED_PURCHASES = 2
+MOST_ITERATIONS = 25
 
 
 @dataclass(frozen=True)
-class BuyerModel:
-    """Weights for the columns of ``describe_buyers``. ``offset`` is a column with weight 1."""
+class RepeatPurchaseModel(StoredModel):
+    """Logistic regression on the columns of ``describe_buyers``."""
 
-    label: str
-    family: str
-    intercept: float
-    weights: dict[str, float]
-    offset: str | None = None
+    intercept: float = 0.0
+    weights: dict[str, float] = field(
+        default_factory=lambda: {"log_recent_rate": 1.0, "log_lifetime_rate": 0.0, "lapse": 0.0}
+    )
 
     def predict(self) -> Column:
-        """The expected value of the label, as a plain expression that needs no vectors."""
-        score = F.lit(self.intercept) + (F.col(self.offset) if self.offset else 0.0)
-        for feature, weight in self.weights.items():
-            score += F.col(feature) * weight
-        bounded = F.least(F.greatest(score, F.lit(-40.0)), F.lit(40.0))
-        return 1 / (1 + F.exp(-bounded)) if self.family == "binomial" else F.exp(bounded)
-
-    def trained(self, silver: DataFrame, since: dt.date, as_of: dt.date) -> BuyerModel:
-        """The model fitted to the rows ingested from ``since`` up to ``as_of``.
-
-        A history of 30 days or less has no examples, and leaves the weights as they are.
-        """
-        if as_of - HORIZON < since:
-            return self
-        history = silver.where(F.col("ingestion_date") <= as_of)
-        examples = describe_buyers(history, since, as_of - HORIZON).select(
-            *self.weights,
-            (F.col(self.offset) if self.offset else F.lit(0.0)).alias("offset"),
-            F.greatest(F.col(self.label).cast("double"), F.lit(0.0)).alias("label"),
-        )
-        examples = keep(examples, "examples")
-        if examples.isEmpty():
-            return self
-        vectors = VectorAssembler(inputCols=list(self.weights), outputCol="features")
-        regression = GeneralizedLinearRegression(
-            family=self.family, offsetCol="offset", regParam=1e-3, tol=1e-2
-        )
-        fitted = regression.fit(vectors.transform(examples))
-        weights = dict(zip(self.weights, map(float, fitted.coefficients)))
-        return replace(self, intercept=fitted.intercept, weights=weights)
+        """The chance that the customer buys again."""
+        return 1 / (1 + F.exp(-_score(self.intercept, self.weights)))
+
+
+@dataclass(frozen=True)
+class FutureSpendModel(StoredModel):
+    """A customer's usual spend, corrected by Poisson regression on ``describe_buyers``."""
+
+    typical_log_amount: float = 0.0
+    scale: float = 1.0
+    intercept: float = 0.0
+    weights: dict[str, float] = field(default_factory=lambda: {"amount_doubt": 0.0, "lapse": 0.0})
+
+    def usual_spend(self) -> Column:
+        """The recent rate times the usual amount, which leans on the typical one while in doubt."""
+        log_amount = F.col("own_log_amount") + F.col("amount_doubt") * self.typical_log_amount
+        return F.exp(F.col("log_recent_rate") + log_amount) * self.scale
+
+    def predict(self) -> Column:
+        """The expected spend in AUD."""
+        return self.usual_spend() * F.exp(_score(self.intercept, self.weights))
+
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in the folder ``path``."""
-        Folder(spark, path).write_json("model.json", asdict(self))
+def train_repeat_purchase(silver: DataFrame, since: dt.date, as_of: dt.date) -> RepeatPurchaseModel:
+    """Learn from the rows ingested from ``since`` up to ``as_of``."""
+    examples = _examples(silver, since, as_of)
+    if examples.isEmpty():
+        return RepeatPurchaseModel()
+    label = F.col("bought_again").cast("double")
+    return _fitted(RepeatPurchaseModel(), examples, "binomial", label, weight=F.lit(1.0))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> BuyerModel:
-        """The model that ``save`` stored."""
-        return cls(**Folder(spark, path).read_json("model.json"))
 
+def train_future_spend(silver: DataFrame, since: dt.date, as_of: dt.date) -> FutureSpendModel:
+    """Learn from the rows ingested from ``since`` up to ``as_of``.
 
-# The untrained models: both say that a customer goes on at their recent rate.
-REPEAT_PURCHASE = BuyerModel(
-    "bought_again", "binomial", 0.0, {"log_recent_rate": 1.0, "log_lifetime_rate": 0.0, "lapse": 0.0}
-)
-FUTURE_SPEND = BuyerModel(
-    "actual_spend_aud", "poisson", 0.0, {"amount_doubt": 0.0, "lapse": 0.0}, offset="log_usual_spend"
-)
+    The label is the ratio of spend to usual spend, weighted by the latter and scaled to average 1.
+    That is the same model as spend with an offset, but the solver starts near its solution; from
+    raw spend, with its many zeros, it overshoots and diverges.
+    """
+    examples = _examples(silver, since, as_of)
+    typical = examples.agg(F.try_divide(F.sum("log_amounts"), F.sum("amounts"))).first()[0]
+    model = FutureSpendModel(typical_log_amount=typical or 0.0)
+    spend = F.greatest(F.col("actual_spend_aud").cast("double"), F.lit(0.0))
+    scale = examples.agg(F.sum(spend) / F.sum(model.usual_spend())).first()[0]
+    if not scale:
+        return model
+    model = replace(model, scale=scale)
+    return _fitted(model, examples, "poisson", spend / model.usual_spend(), model.usual_spend())
 
 
 def describe_buyers(silver: DataFrame, since: dt.date, as_of: dt.date) -> DataFrame:
@@ -100,7 +105,8 @@ def describe_buyers(silver: DataFrame, since: dt.date, as_of: dt.date) -> DataFr
     amount, known = F.col("amount_aud"), age >= 0
     log_amount = F.when(known & is_finite(amount) & (amount > 0), F.log(amount))
     buyers = (
-        silver.where(F.col("customer_id").isNotNull() & (age >= -HORIZON.days))
+        silver.where(F.col("customer_id").isNotNull())
+        .where(F.col("ingestion_date") <= as_of + HORIZON)
         .groupBy("customer_id")
         .agg(
             F.count_if(known).alias("purchases"),
@@ -108,7 +114,7 @@ def describe_buyers(silver: DataFrame, since: dt.date, as_of: dt.date) -> DataFr
             F.min(F.when(known, age)).alias("silence"),
             F.max(F.when(known, age)).alias("tenure"),
             F.coalesce(F.sum(log_amount), F.lit(0.0)).alias("log_amounts"),
-            (F.count(log_amount) + TRUSTED_PURCHASES).alias("evidence"),
+            F.count(log_amount).alias("amounts"),
             F.bool_or(~known).alias("bought_again"),
             or_zero(money_total(F.when(~known, amount))).alias("actual_spend_aud"),
         )
@@ -117,13 +123,39 @@ def describe_buyers(silver: DataFrame, since: dt.date, as_of: dt.date) -> DataFr
     purchases, silence, tenure = F.col("purchases"), F.col("silence"), F.col("tenure")
     watched_days = max((as_of - since).days + 1, 1)
     remembered_days = MEMORY_DAYS * -math.expm1(-watched_days / MEMORY_DAYS)
-    log_recent_rate = F.log(F.col("recent_purchases") * HORIZON.days / remembered_days + 1e-9)
+    recent_rate = F.col("recent_purchases") * HORIZON.days / remembered_days
+    evidence = F.col("amounts") + TRUSTED_PURCHASES
     return buyers.withColumns(
         {
-            "log_recent_rate": log_recent_rate,
+            "log_recent_rate": F.log(recent_rate + 1e-9),
             "log_lifetime_rate": F.log(purchases * HORIZON.days / (tenure + HORIZON.days)),
             "lapse": F.log1p(silence * (purchases - 1) / (tenure - silence + HORIZON.days / 2)),
-            "log_usual_spend": log_recent_rate + F.col("log_amounts") / F.col("evidence"),
-            "amount_doubt": TRUSTED_PURCHASES / F.col("evidence"),
+            "own_log_amount": F.col("log_amounts") / evidence,
+            "amount_doubt": TRUSTED_PURCHASES / evidence,
         }
     )
+
+
+def _examples(silver: DataFrame, since: dt.date, as_of: dt.date) -> DataFrame:
+    """The customers as they stood 30 days before ``as_of``, stored for the solver's passes."""
+    return keep(describe_buyers(silver, since, as_of - HORIZON), "examples")
+
+
+def _score(intercept: float, weights: Mapping[str, float]) -> Column:
+    """The linear part of a model, as a plain expression that needs no vectors."""
+    return sum((F.col(name) * weight for name, weight in weights.items()), F.lit(intercept))
+
+
+def _fitted(model: Model, examples: DataFrame, family: str, label: Column, weight: Column) -> Model:
+    """``model`` with the intercept and weights that fit ``examples``, if the solver finds them."""
+    features = list(model.weights)
+    rows = examples.select(*features, label.alias("label"), weight.alias("weight"))
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=1e-3, tol=1e-2, maxIter=MOST_ITERATIONS
+    )
+    fit = regression.fit(VectorAssembler(inputCols=features, outputCol="features").transform(rows))
+    if fit.summary.numIterations >= MOST_ITERATIONS:
+        log.warning("%s did not converge and keeps its untrained weights", type(model).__name__)
+        return model
+    weights = dict(zip(features, map(float, fit.coefficients)))
+    return replace(model, intercept=fit.intercept, weights=weights)

@@ -26,8 +26,9 @@ def forecast_daily_spend(silver: DataFrame, as_of: dt.date, days: int = FORECAST
     calendar = silver.sparkSession.range(1 - PATTERN_DAYS, days + 1, numPartitions=1).select(
         F.date_add(F.lit(as_of), F.col("id").cast("int")).alias("ingestion_date")
     )
+    first, last = as_of - dt.timedelta(PATTERN_DAYS - 1), as_of + dt.timedelta(days)
     daily = (
-        silver.where(date.between(as_of - dt.timedelta(PATTERN_DAYS - 1), as_of + dt.timedelta(days)))
+        silver.where(date.between(first, last))
         .select(date, "amount_aud", date.alias("traded_on"))
         .unionByName(calendar, allowMissingColumns=True)
         .groupBy(date)

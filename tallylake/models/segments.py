@@ -7,13 +7,13 @@ cells, and only the best centres go on to Lloyd's iterations over all customers.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.sources.files import Folder
+from tallylake.models.stored import StoredModel
 
 SEGMENTS = 5
 MEASURES = ("spend", "recency", "custom")
@@ -28,7 +28,7 @@ SETTLED = 0.01
 
 
 @dataclass(frozen=True)
-class SegmentModel:
+class SegmentModel(StoredModel):
     """The scaling and the centres. Recency counts back from ``as_of``, in days since 1970."""
 
     as_of: int
@@ -60,15 +60,6 @@ class SegmentModel:
         """The segment of every customer who has a total and both dates."""
         return self.scaled(summary).select("customer_id", self.nearest().alias("segment"))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in the folder ``path``."""
-        Folder(spark, path).write_json("model.json", asdict(self))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> SegmentModel:
-        """The model that ``save`` stored."""
-        return cls(**Folder(spark, path).read_json("model.json"))
-
 
 def train_segments(summary: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> SegmentModel:
     """Learn the scaling and the centres. Segments are numbered by rising spend."""
@@ -80,9 +71,7 @@ def train_segments(summary: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     model = SegmentModel(as_of, *_measures(summary, as_of).agg(*moments).first(), centres=[])
     points = model.scaled(summary)
 
-    edge = F.lit(OUTERMOST_CELL)
-    cell = [F.least(F.greatest(F.rint(F.col(m) * CELLS_PER_DEVIATION), -edge), edge) for m in MEASURES]
-    cells = np.array(sorted(row[-4:] for row in _group_means(points, *cell)))
+    cells = np.array(sorted(row[-4:] for row in _group_means(points, *map(_cell, MEASURES))))
     rng = np.random.default_rng(seed)
     tries = [_cluster_cells(cells[:, :3], cells[:, 3], segments, rng) for _ in range(RESTARTS)]
     centres = min(tries)[1]
@@ -110,6 +99,11 @@ def _measures(summary: DataFrame, as_of: int) -> DataFrame:
     return _complete(summary).select("customer_id", *logs)
 
 
+def _cell(measure: str) -> Column:
+    edge = F.lit(OUTERMOST_CELL)
+    return F.least(F.greatest(F.rint(F.col(measure) * CELLS_PER_DEVIATION), -edge), edge)
+
+
 def _group_means(points: DataFrame, *groups: Column) -> list[tuple]:
     """Per group, of which there is a fixed number: its key, its mean point and its size."""
     return points.groupBy(*groups).agg(*map(F.avg, MEASURES), F.count("*")).collect()

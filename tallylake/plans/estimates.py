@@ -46,27 +46,31 @@ def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.assign(summary)
 
 
-def _tested_on_latest_days(purchases: DataFrame, untrained: buyers.BuyerModel, name: str) -> DataFrame:
-    """Train and store a model without the latest 30 days, and predict those."""
-    spark, silver = purchases.sparkSession, to_silver(purchases)
+def _history_with_cutoff(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, dt.date, dt.date]:
+    """Silver, its first day, and the last day before the 30 that are held out for the test."""
+    purchases = read_table(spark, sf_dir, "purchases")
     first, last = date_span(purchases)
-    cutoff = last - buyers.HORIZON
-    model = untrained.trained(silver, first, cutoff)
-    model.save(spark, new_folder(spark, f"{model.label}-model"))
-    described = buyers.describe_buyers(silver, first, cutoff)
-    return described.select("customer_id", model.label, model.predict().alias(name))
+    return to_silver(purchases), first, last - buyers.HORIZON
 
 
 def repeat_purchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn the chance that a customer buys again within 30 days, and test it on the latest 30."""
-    purchases = read_table(spark, sf_dir, "purchases")
-    return _tested_on_latest_days(purchases, buyers.REPEAT_PURCHASE, "probability")
+    silver, first, cutoff = _history_with_cutoff(spark, sf_dir)
+    model = buyers.train_repeat_purchase(silver, first, cutoff)
+    model.save(spark, new_folder(spark, "repeat-purchase-model"))
+    return buyers.describe_buyers(silver, first, cutoff).select(
+        "customer_id", "bought_again", model.predict().alias("probability")
+    )
 
 
 def future_spend_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn each customer's spend over the next 30 days, and test it on the latest 30."""
-    purchases = read_table(spark, sf_dir, "purchases")
-    return _tested_on_latest_days(purchases, buyers.FUTURE_SPEND, "predicted_spend_aud")
+    silver, first, cutoff = _history_with_cutoff(spark, sf_dir)
+    model = buyers.train_future_spend(silver, first, cutoff)
+    model.save(spark, new_folder(spark, "future-spend-model"))
+    return buyers.describe_buyers(silver, first, cutoff).select(
+        "customer_id", "actual_spend_aud", model.predict().alias("predicted_spend_aud")
+    )
 
 
 def daily_spend_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
