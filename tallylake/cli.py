@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake import schemas
 from tallylake.days import Day, day_range
-from tallylake.jobs import daily, layers, repairs, serving, summary, validation
+from tallylake.jobs import daily, layers, repairs, serving, summary, validation, versions
 from tallylake.lake import Lake
 from tallylake.operators.rankings import TOP_PLACES, top_customers
 from tallylake.operators.silver import USD_TO_AUD, Conversion, latest_day_sample
@@ -19,12 +19,15 @@ from tallylake.plans.catalog import QUERIES
 from tallylake.session import build_session
 from tallylake.sources.database import SETTINGS_PREFIX, Database
 from tallylake.sources.drops import DropStore
-from tallylake.streaming import files
+from tallylake.streaming import distinct, files, totals
 from tallylake.streaming.runner import read_inbox
 
 log = logging.getLogger(__name__)
 
 Args = argparse.Namespace
+Command = Callable[[SparkSession, Args], None]
+
+SHOWN_ROWS = 20
 
 
 def _day(text: str) -> Day:
@@ -46,7 +49,9 @@ _OPTIONS = {
     "--currency": {"default": USD_TO_AUD.currency, "help": "the currency to keep"},
     "--rate": {"default": USD_TO_AUD.rate, "type": float, "help": "AUD per unit of that currency"},
     "--table": {"help": "the database table, if not the usual one"},
-    "--places": {"default": TOP_PLACES, "type": int},
+    "--places": {"default": TOP_PLACES, "type": int, "help": "the length of a top list"},
+    "--since": {"required": True, "type": int, "help": "the number of an earlier version"},
+    "--keep": {"default": versions.KEPT_VERSIONS, "type": int, "help": "the versions to keep"},
     "--interval": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
     "--output": {"help": "a new folder for the result as Parquet; without it, rows are shown"},
     "--into": {"required": True, "help": "a new folder for the accepted and quarantined records"},
@@ -55,8 +60,22 @@ _OPTIONS = {
 }
 _LAKE = ("--lake", "--gold-table", "--unrounded-gold")
 _ONE_DAY = (*_LAKE, "--year", "--month", "--day")
+_DAY_RANGE = (*_LAKE, "--first", "--last")
+_STREAM = (*_LAKE, "--source", "--interval")
 _CONVERSION = ("--currency", "--rate")
 
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    """Make a function the subcommand ``name``. Its docstring becomes the help text."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = run, options
+        return run
+
+    return register
+
 
 def _lake(spark: SparkSession, args: Args) -> Lake:
     gold_schema = schemas.UNROUNDED_GOLD if args.unrounded_gold else schemas.GOLD
@@ -77,29 +96,33 @@ def _database(spark: SparkSession) -> Database:
     raise ValueError(f"Set {SETTINGS_PREFIX}url, and user and password under the same prefix")
 
 
-def _deliver(result: DataFrame, args: Args) -> None:
+def _deliver(result: DataFrame, args: Args, shown_rows: int = SHOWN_ROWS) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(getattr(args, "places", 20), truncate=60)
+        result.show(shown_rows, truncate=60)
 
 
+@_command("run-day", *_ONE_DAY, "--input-path", *_CONVERSION)
 def _run_day(spark: SparkSession, args: Args) -> None:
     """Carry one day from its CSV drops into the summary."""
     print(daily.run_day(_lake(spark, args), *_one_day(args), args.input_path, _conversion(args)))
 
 
+@_command("run-days", *_DAY_RANGE, "--input-path", *_CONVERSION)
 def _run_days(spark: SparkSession, args: Args) -> None:
     """Carry a range of days from their CSV drops into the summary, in one pass."""
     days = day_range(args.first, args.last)
     print(daily.run_days(_lake(spark, args), days, args.input_path, _conversion(args)))
 
 
+@_command("resume", *_LAKE)
 def _resume(spark: SparkSession, args: Args) -> None:
     """Finish the latest run from where it stopped."""
     print(daily.resume(_lake(spark, args)) or "There is no run to resume")
 
 
+@_command("load-silver", *_ONE_DAY, "--input-path", *_CONVERSION)
 def _load_silver(spark: SparkSession, args: Args) -> None:
     """Replace one day of silver from its CSV drops, and show a few of its rows."""
     lake, day = _lake(spark, args), _one_day(args)
@@ -108,38 +131,53 @@ def _load_silver(spark: SparkSession, args: Args) -> None:
     latest_day_sample(lake.silver.read([day])).show()
 
 
+@_command("build-gold", *_ONE_DAY)
 def _build_gold(spark: SparkSession, args: Args) -> None:
     """Replace one day of gold from silver."""
     layers.build_gold_day(_lake(spark, args), *_one_day(args))
 
 
+@_command("merge-day", *_ONE_DAY)
 def _merge_day(spark: SparkSession, args: Args) -> None:
     """Stage one day of gold and merge it, in place of any earlier version of that day."""
-    summary.merge_days(_lake(spark, args), [_one_day(args)])
+    lake = _lake(spark, args)
+    summary.merge_days(lake, [lake.gold.require(_one_day(args))])
+
+
+@_command("backfill", *_DAY_RANGE, "--source", *_CONVERSION)
+def _backfill(spark: SparkSession, args: Args) -> None:
+    """Build silver and gold for a range of days from a Parquet archive of purchases."""
+    bronze = spark.read.schema(schemas.BRONZE).parquet(args.source)
+    days = layers.backfill(_lake(spark, args), bronze, args.first, args.last, _conversion(args))
+    print(f"Built {len(days)} days")
 
 
+@_command("open-summary", *_LAKE, "--source")
 def _open_summary(spark: SparkSession, args: Args) -> None:
     """Start the summary from an export of an existing one."""
-    summary.open_summary(_lake(spark, args), spark.read.schema(schemas.SUMMARY).parquet(args.source))
+    existing = spark.read.schema(schemas.SUMMARY).parquet(args.source)
+    summary.open_summary(_lake(spark, args), existing)
 
 
+@_command("catch-up", *_LAKE)
 def _catch_up(spark: SparkSession, args: Args) -> None:
     """Merge the gold days that the summary doesn't hold yet."""
-    lake = _lake(spark, args)
-    print(f"Merged {len(summary.catch_up(lake, lake.gold.read()))} days")
+    print(f"Merged {len(summary.catch_up(_lake(spark, args)))} days")
 
 
+@_command("rebuild", *_LAKE)
 def _rebuild(spark: SparkSession, args: Args) -> None:
     """Make the summary anew from all of gold."""
-    lake = _lake(spark, args)
-    summary.rebuild(lake, lake.gold.read())
+    summary.rebuild(_lake(spark, args))
 
 
+@_command("withdraw-day", *_ONE_DAY, "--output")
 def _withdraw_day(spark: SparkSession, args: Args) -> None:
     """Take a merged day back out of the summary."""
     _deliver(summary.withdraw_days(_lake(spark, args), [_one_day(args)]), args)
 
 
+@_command("drop-gold-copies", *_LAKE)
 def _drop_gold_copies(spark: SparkSession, args: Args) -> None:
     """Remove the rows that reruns appended to gold twice, and correct the summary."""
     lake = _lake(spark, args)
@@ -148,6 +186,7 @@ def _drop_gold_copies(spark: SparkSession, args: Args) -> None:
     print(f"Repaired {len(days)} days")
 
 
+@_command("restate-rates", *_LAKE, "--source")
 def _restate_rates(spark: SparkSession, args: Args) -> None:
     """Convert silver again at the dated rates of a table, and correct gold and the summary."""
     lake = _lake(spark, args)
@@ -157,22 +196,46 @@ def _restate_rates(spark: SparkSession, args: Args) -> None:
     print(f"Restated {len(days)} days")
 
 
+@_command("validate", "--store", "--into")
 def _validate(spark: SparkSession, args: Args) -> None:
     """Split the records of a store's CSV files into accepted ones and a quarantine."""
-    result = validation.validate_drops(DropStore(spark, args.store).read_lines(), args.into)
-    print(f"Accepted {result.accepted_records} and quarantined {result.quarantined_records} records")
+    done = validation.validate_drops(DropStore(spark, args.store).read_lines(), args.into)
+    print(f"Accepted {done.accepted_records} and quarantined {done.quarantined_records} records")
+
+
+@_command("top", *_LAKE, "--places", "--output")
+def _top(spark: SparkSession, args: Args) -> None:
+    """Show the customers with the highest total spend."""
+    customers = summary.read_summary(_lake(spark, args))
+    _deliver(top_customers(customers, args.places), args, args.places)
 
 
+@_command("rejects", *_LAKE, "--output")
 def _rejects(spark: SparkSession, args: Args) -> None:
     """Show the gold rows that the summary could not take, with the reason."""
     _deliver(summary.read_rejected(_lake(spark, args)), args)
 
 
-def _top(spark: SparkSession, args: Args) -> None:
-    """Show the customers with the highest total spend."""
-    _deliver(top_customers(summary.read_summary(_lake(spark, args)), args.places), args)
+@_command("changes", *_LAKE, "--since", "--output")
+def _changes(spark: SparkSession, args: Args) -> None:
+    """Show the customers that changed since an earlier version of the summary."""
+    _deliver(versions.changes_between(_lake(spark, args), args.since), args)
 
 
+@_command("drift", *_LAKE, "--output")
+def _drift(spark: SparkSession, args: Args) -> None:
+    """Show the customers whose summary row is not what gold now gives."""
+    _deliver(versions.find_drift(_lake(spark, args)), args)
+
+
+@_command("superseded", *_LAKE, "--keep")
+def _superseded(spark: SparkSession, args: Args) -> None:
+    """List the folders that only old versions of the summary need. Nothing is deleted."""
+    for folder in versions.superseded_folders(_lake(spark, args), args.keep):
+        print(folder)
+
+
+@_command("create-tables")
 def _create_tables(spark: SparkSession, args: Args) -> None:
     """Create the staging and the serving table in the database."""
     database = _database(spark)
@@ -180,24 +243,28 @@ def _create_tables(spark: SparkSession, args: Args) -> None:
     serving.create_summary_table(database)
 
 
+@_command("load-staging-table", *_ONE_DAY, "--table")
 def _load_staging_table(spark: SparkSession, args: Args) -> None:
     """Replace the rows of the database's staging table with one day of gold."""
     table = args.table or serving.STAGING_TABLE_NAME
     serving.load_staging_table(_lake(spark, args), *_one_day(args), _database(spark), table)
 
 
+@_command("publish", *_LAKE, "--table")
 def _publish(spark: SparkSession, args: Args) -> None:
     """Bring the database's serving table up to the current summary."""
     table = args.table or serving.SUMMARY_TABLE_NAME
     serving.publish_summary(_lake(spark, args), _database(spark), table)
 
 
+@_command("watch-drops", *_LAKE, "--store", "--interval", *_CONVERSION)
 def _watch_drops(spark: SparkSession, args: Args) -> None:
     """Append each new CSV file of a store to silver."""
     lake, drops = _lake(spark, args), DropStore(spark, args.store)
     files.watch_drops(lake, drops, _conversion(args), args.interval).awaitTermination()
 
 
+@_command("follow-notices", *_STREAM, "--store", *_CONVERSION)
 def _follow_notices(spark: SparkSession, args: Args) -> None:
     """Carry each file that a folder of notices announces into the summary."""
     lake, drops = _lake(spark, args), DropStore(spark, args.store)
@@ -205,36 +272,43 @@ def _follow_notices(spark: SparkSession, args: Args) -> None:
     files.follow_notices(lake, notices, drops, _conversion(args), args.interval).awaitTermination()
 
 
+@_command("stream-gold", *_STREAM, *_CONVERSION)
+def _stream_gold(spark: SparkSession, args: Args) -> None:
+    """Keep gold current from the purchases that appear in a folder."""
+    lake, purchases = _lake(spark, args), read_inbox(spark, args.source, schemas.BRONZE)
+    totals.keep_gold_current(lake, purchases, _conversion(args), args.interval).awaitTermination()
+
+
+@_command("stream-top", *_STREAM, "--places", *_CONVERSION)
+def _stream_top(spark: SparkSession, args: Args) -> None:
+    """Keep each day's top list current from the purchases that appear in a folder."""
+    lake, purchases = _lake(spark, args), read_inbox(spark, args.source, schemas.BRONZE)
+    totals.keep_top_lists_current(
+        lake, purchases, _conversion(args), args.interval, args.places
+    ).awaitTermination()
+
+
+@_command("stream-summary", *_STREAM)
+def _stream_summary(spark: SparkSession, args: Args) -> None:
+    """Merge the gold rows that appear in a folder into the summary."""
+    lake = _lake(spark, args)
+    gold = read_inbox(spark, args.source, lake.gold_schema)
+    totals.keep_summary_current(lake, gold, args.interval).awaitTermination()
+
+
+@_command("stream-distinct", *_STREAM)
+def _stream_distinct(spark: SparkSession, args: Args) -> None:
+    """Pass on the purchases that appear in a folder, without the redelivered ones."""
+    purchases = read_inbox(spark, args.source, schemas.BRONZE)
+    distinct.pass_on_distinct(_lake(spark, args), purchases, args.interval).awaitTermination()
+
+
+@_command("query", "--name", "--tables", "--output")
 def _query(spark: SparkSession, args: Args) -> None:
     """Run a ready-made query over a folder of exported tables."""
     _deliver(QUERIES[args.name](spark, args.tables), args)
 
 
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], Sequence[str]]] = {
-    "run-day": (_run_day, (*_ONE_DAY, "--input-path", *_CONVERSION)),
-    "run-days": (_run_days, (*_LAKE, "--first", "--last", "--input-path", *_CONVERSION)),
-    "resume": (_resume, _LAKE),
-    "load-silver": (_load_silver, (*_ONE_DAY, "--input-path", *_CONVERSION)),
-    "build-gold": (_build_gold, _ONE_DAY),
-    "merge-day": (_merge_day, _ONE_DAY),
-    "open-summary": (_open_summary, (*_LAKE, "--source")),
-    "catch-up": (_catch_up, _LAKE),
-    "rebuild": (_rebuild, _LAKE),
-    "withdraw-day": (_withdraw_day, (*_ONE_DAY, "--output")),
-    "drop-gold-copies": (_drop_gold_copies, _LAKE),
-    "restate-rates": (_restate_rates, (*_LAKE, "--source")),
-    "validate": (_validate, ("--store", "--into")),
-    "rejects": (_rejects, (*_LAKE, "--output")),
-    "top": (_top, (*_LAKE, "--places", "--output")),
-    "create-tables": (_create_tables, ()),
-    "load-staging-table": (_load_staging_table, (*_ONE_DAY, "--table")),
-    "publish": (_publish, (*_LAKE, "--table")),
-    "watch-drops": (_watch_drops, (*_LAKE, "--store", "--interval", *_CONVERSION)),
-    "follow-notices": (_follow_notices, (*_LAKE, "--store", "--source", "--interval", *_CONVERSION)),
-    "query": (_query, ("--name", "--tables", "--output")),
-}
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallylake", description=__doc__)
     parser.add_argument("--local-cores", type=int, help="run in this process, on so many threads")

@@ -46,9 +46,13 @@ def exact_amount(amount: Column) -> Column:
     return joined_amount(*split_amount(amount))
 
 
-def exact_total(amount: Column) -> Column:
-    """Aggregate: the sum of the finite amounts at six decimals, null if there is none."""
-    return joined_amount(*map(F.sum, split_amount(amount)))
+def exact_total(amount: Column, times: Column | None = None) -> Column:
+    """Aggregate: the sum of the finite amounts at six decimals, null if there is none.
+
+    With ``times``, each amount counts that often.
+    """
+    parts = split_amount(amount)
+    return joined_amount(*[F.sum(part if times is None else part * times) for part in parts])
 
 
 def to_cents(exact: Column) -> Column:

@@ -1,7 +1,7 @@
 """The daily run: silver, gold, staging and the merge, in that order.
 
-Each finished stage is noted in the lake, so ``resume`` can carry on from stored state alone. Running
-a day again from the start is safe as well, and is how a further file of that day gets in.
+Each finished stage is noted in the lake, so ``resume`` can carry on from stored state alone.
+Running a day again from the start is safe as well, and is how a further file of that day gets in.
 """
 
 from __future__ import annotations
@@ -96,7 +96,7 @@ def run_days(
 
 
 def resume(lake: Lake, run_time: dt.datetime | None = None) -> RunReport | None:
-    """Finish the latest run from the stage after its last finished one. None if there was no run."""
+    """Do the stages that the latest run has not finished. None if there was no run."""
     _, noted = lake.runs.latest()
     if not noted:
         return None

@@ -5,13 +5,14 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.csv_fields import HEADER, TYPED_NAMES, is_record, split_line, typed_fields
+from tallylake.functions.money import money_total
 from tallylake.functions.object_keys import drop_date, is_csv
 from tallylake.functions.text import ascii_lower, full_name, is_too_long
-from tallylake.operators.silver import USD_TO_AUD
+from tallylake.operators.silver import USD_TO_AUD, Conversion
 from tallylake.operators.skew import with_group_value
 from tallylake.schemas import LINES, PURCHASE
 from tallylake.sources.workspace import keep
@@ -56,10 +57,9 @@ def count_rows(lines: DataFrame, currency: str = USD_TO_AUD.currency) -> DataFra
     ).where(F.col("ingestion_date").isNotNull())
 
 
-def classify_headers(lines: DataFrame) -> DataFrame:
-    """How the first line of each CSV object differs from the header that the schema expects."""
-    names = F.col("names")
-    expected = F.array(*map(F.lit, PURCHASE.names))
+def _headers(lines: DataFrame) -> DataFrame:
+    """The first line of each CSV object, with its ``names`` and its ``status``."""
+    names, expected = F.col("names"), F.lit(PURCHASE.names)
     status = (
         F.when(F.col("line") == HEADER, "ok")
         .when(names == expected, "restyled")
@@ -71,7 +71,69 @@ def classify_headers(lines: DataFrame) -> DataFrame:
     return (
         lines.where((F.col("line_no") == 1) & is_csv(F.col("object_key")))
         .withColumn("names", F.split(ascii_lower(F.translate("line", ' "', "")), ","))
-        .select("object_key", F.size(names).alias("field_count"), status.alias("status"))
+        .withColumn("status", status)
+    )
+
+
+def classify_headers(lines: DataFrame) -> DataFrame:
+    """How the first line of each CSV object differs from the header that the schema expects."""
+    return _headers(lines).select("object_key", F.size("names").alias("field_count"), "status")
+
+
+def read_reordered_files(lines: DataFrame) -> DataFrame:
+    """The records of the data files whose header has the eight columns in another order, by name.
+
+    The orders are stored first, so the planner broadcasts them if they are few, and otherwise
+    adaptive execution is free to split a large file.
+    """
+    key = F.col("object_key")
+    reordered = _headers(lines).where((F.col("status") == "reordered") & drop_date(key).isNotNull())
+    positions = [F.array_position("names", name).cast("int").alias(name) for name in PURCHASE.names]
+    orders = keep(reordered.select(key, *positions), "column-orders")
+    texts = F.array(*[f"fields.{name}" for name in PURCHASE.names])
+    return (
+        lines.where(is_record())
+        .join(orders, "object_key")
+        .withColumn("fields", split_line(F.col("line")))
+        .withColumns({name: F.element_at(texts, F.col(name)) for name in PURCHASE.names})
+        .selectExpr("object_key", "line_no", *typed_fields())
+    )
+
+
+def find_unloaded_spend(
+    lines: DataFrame, announced: DataFrame, conversion: Conversion = USD_TO_AUD
+) -> DataFrame:
+    """Per object, the purchases that a load of the ``announced`` keys never takes, and why.
+
+    All of an object's are lost if it is 'not_csv', has a 'bad_path' or got 'no_notice'. A file that
+    is loaded loses one if it has 'no_header', since its first line is skipped all the same.
+    """
+    key, is_kept = F.col("object_key"), F.col("currency") == conversion.currency
+
+    def purchases(counted: Column) -> Column:
+        spend = money_total(F.when(counted, F.col("amount") * conversion.rate))
+        return F.struct(F.count_if(counted).alias("records"), spend.alias("spend_aud"))
+
+    cause = (
+        F.when(~is_csv(key), "not_csv")
+        .when(drop_date(key).isNull(), "bad_path")
+        .when(F.col("announced").isNull(), "no_notice")
+        .otherwise("no_header")
+    )
+    lost = F.when(F.col("cause") == "no_header", F.col("first_line")).otherwise(F.col("all_lines"))
+    return (
+        lines.withColumn("fields", split_line(F.col("line")))
+        .selectExpr("object_key", "line_no", *typed_fields("fields."))
+        .groupBy(key)
+        .agg(
+            purchases(is_kept).alias("all_lines"),
+            purchases(is_kept & (F.col("line_no") == 1)).alias("first_line"),
+        )
+        .join(announced.select(key, F.lit(True).alias("announced")), "object_key", "left")
+        .withColumn("cause", cause)
+        .withColumn("lost", lost)
+        .select(key, "cause", "lost.*")
+        .where("records > 0")
     )
 
 
@@ -96,5 +158,5 @@ def find_resent_files(lines: DataFrame) -> DataFrame:
     files = keep(files, "file-digests").where(F.col("date").isNotNull())
     content = ["record_count", *_DIGEST_PIECES]
     matched = with_group_value(files, content, "original", F.min, F.struct("date", key), spread=key)
-    original = F.col("original.object_key")
-    return matched.where(key != original).select(key, original.alias("original_key"), "record_count")
+    pairs = matched.select(key, F.col("original.object_key").alias("original_key"), "record_count")
+    return pairs.where("object_key != original_key")

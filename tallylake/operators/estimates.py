@@ -27,7 +27,8 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     customers = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers")
 
     def per(level: str, start: Column) -> DataFrame:
-        return sketches.groupBy(F.lit(level).alias("level"), start.alias("period_start")).agg(customers)
+        period = F.lit(level).alias("level"), start.alias("period_start")
+        return sketches.groupBy(*period).agg(customers)
 
     overall = sketches.agg(F.lit("all"), F.lit(None).cast("date"), customers)
     day = F.col("ingestion_date")

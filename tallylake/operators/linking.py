@@ -18,6 +18,7 @@ from tallylake.operators.skew import with_group_value
 from tallylake.sources.workspace import keep
 
 LINKS_PER_TASK = 200_000
+_ENDS = ("high", "low")
 
 
 def link_by_email(purchases: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -83,8 +84,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Point each id's greater neighbours at the least id around it."""
     node, other = F.col("node"), F.col("other")
     around = with_group_value(_both_ways(links), ["node"], "least", F.min, other, spread=other)
-    moved = around.where(other > node).select(other.alias("high"), F.least(node, "least").alias("low"))
-    return moved.distinct()
+    return around.where(other > node).select(other, F.least(node, "least")).toDF(*_ENDS).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     low = F.col("low")
     around = with_group_value(links, ["high"], "least", F.min, low, spread=low)
     moved = F.when(low == F.col("least"), F.col("high")).otherwise(low)
-    return around.select(moved.alias("high"), F.col("least").alias("low"))
+    return around.select(moved, "least").toDF(*_ENDS)
 
 
 def _resolve_remainder(links: DataFrame) -> DataFrame:
@@ -115,5 +115,5 @@ def _resolve_remainder(links: DataFrame) -> DataFrame:
         is_leaf = ids != ids[parent]
         yield pa.record_batch({"high": ids[is_leaf], "low": ids[parent][is_leaf]})
 
-    remainder = links.select("high", "low").repartition(1)
+    remainder = links.select(*_ENDS).repartition(1)
     return keep(remainder.mapInArrow(resolve, "high long, low long"), "links")

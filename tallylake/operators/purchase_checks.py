@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tallylake.functions.money import (
     exact_amount,
@@ -38,19 +39,16 @@ def profile_columns(purchases: DataFrame) -> DataFrame:
     compare as they do in SQL.
     """
     slots = {field.dataType: field.dataType.simpleString() for field in PURCHASE}
-    cells = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            *[
-                (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
-                for kind, slot in slots.items()
-            ],
-        )
-        for field in PURCHASE
-    ]
+
+    def cell(field: StructField) -> Column:
+        values = {slot: F.lit(None).cast(kind) for kind, slot in slots.items()}
+        values[slots[field.dataType]] = F.col(field.name)
+        named = [value.alias(slot) for slot, value in values.items()]
+        return F.struct(F.lit(field.name).alias("column_name"), *named)
+
     is_filled = F.greatest(*[F.col(slot).isNotNull() for slot in slots.values()])
     return (
-        purchases.select(_ingestion_month(), F.inline(F.array(*cells)))
+        purchases.select(_ingestion_month(), F.inline(F.array(*map(cell, PURCHASE))))
         .groupBy("month", "column_name", *slots.values())
         .agg(F.count("*").alias("rows"))
         .groupBy("month", "column_name")
@@ -97,8 +95,57 @@ def lateness_bands(purchases: DataFrame) -> DataFrame:
     )
 
 
+def judge_volumes(purchases: DataFrame, weeks: int = 4, factor: float = 2) -> DataFrame:
+    """Each calendar day's rows beside the median of that weekday in the ``weeks`` before it.
+
+    A day is 'missing' without rows, and 'low' or 'high' if it is off by more than ``factor``, as
+    after lost or doubled files. The windows run over one row per calendar day.
+    """
+    date, rows, usual = F.col("ingestion_date"), F.col("row_count"), F.col("usual_rows")
+    until = F.coalesce(F.date_sub(F.lead(date).over(Window.orderBy(date)), 1), date)
+    earlier_weeks = Window.partitionBy(F.weekday(date)).orderBy(date).rowsBetween(-weeks, -1)
+    status = (
+        F.when(rows == 0, "missing")
+        .when(F.coalesce(usual, F.lit(0)) == 0, "unknown")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+        .otherwise("ok")
+    )
+    return (
+        purchases.groupBy(date)
+        .count()
+        .withColumn("until", until)
+        .select("count", F.posexplode(F.sequence(date, "until")).alias("gap", "ingestion_date"))
+        .selectExpr("ingestion_date", "if(gap = 0, count, 0) AS row_count")
+        .withColumn("usual_rows", F.percentile(rows, 0.5).over(earlier_weeks))
+        .withColumn("status", status)
+    )
+
+
+def refunds_per_customer(silver: DataFrame) -> DataFrame:
+    """The sales and refunds of each customer who has refunds, and how many match no sale.
+
+    A refund matches a sale of the same amount, and no sale is matched twice. That takes only the
+    two counts per amount, never the pairs.
+    """
+    amount = F.col("amount_aud")
+    return (
+        silver.where(F.col("customer_id").isNotNull() & is_finite(amount))
+        .groupBy("customer_id", F.abs(amount).alias("size"))
+        .agg(F.count_if(amount > 0).alias("sales"), F.count_if(amount < 0).alias("refunds"))
+        .groupBy("customer_id")
+        .agg(
+            F.sum("refunds").alias("refund_rows"),
+            F.sum(F.expr("greatest(refunds - sales, 0)")).alias("unmatched_refunds"),
+            to_cents(exact_total(F.col("size"), times=F.col("sales"))).alias("sales_aud"),
+            to_cents(exact_total(F.col("size"), times=F.col("refunds"))).alias("refunds_aud"),
+        )
+        .where("refund_rows > 0")
+    )
+
+
 def repeated_purchase_ids(purchases: DataFrame) -> DataFrame:
-    """Purchase ids that came more than once: as a 'copy', 'changed', or in a 'clash' of customers."""
+    """Purchase ids that came again: as a 'copy', 'changed', or in a 'clash' of customers."""
     versions = (
         purchases.where(F.col("purchase_id").isNotNull())
         .groupBy(*PURCHASE.names)
@@ -174,7 +221,7 @@ def outsized_purchases(silver: DataFrame, factor: float = 20, least_rows: int =
 
 
 def reconcile_layers(purchases: DataFrame, conversion: Conversion = USD_TO_AUD) -> DataFrame:
-    """Each ingestion day's rows and money in bronze, silver and gold, and as the summary takes them."""
+    """Each day's rows and money in bronze, silver and gold, and as the summary takes them."""
     total = F.col("total_spent_aud")
     is_rejected = summary_fault().isNotNull()
     loaded = (

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.money import money_total, or_zero, to_cents
+from tallylake.functions.money import exact_total, money_total, or_zero, to_cents
 from tallylake.operators.gold import total_in_cents
 from tallylake.operators.skew import cut_points, with_running_sums
 from tallylake.schemas import CUSTOMER, MONEY_SUM
@@ -33,7 +33,7 @@ def top_customers(summary: DataFrame, places: int = TOP_PLACES) -> DataFrame:
 def top_per_period(totals: DataFrame, period: Sequence[str], places: int = TOP_PLACES) -> DataFrame:
     """The biggest spenders of each period, among the customers with a total in it.
 
-    Spark applies the limit before the shuffle as well, so a period's task sees only each task's best.
+    Spark applies the limit before the shuffle too, so a period's task sees only each task's best.
     """
     place = F.row_number().over(Window.partitionBy(*period).orderBy(*_by_spend()))
     return (
@@ -50,6 +50,21 @@ def monthly_top_customers(gold: DataFrame, places: int = TOP_PLACES) -> DataFram
     return top_per_period(totals, ["year", "month"], places)
 
 
+def top_groups(silver: DataFrame, groups: DataFrame, places: int = TOP_PLACES) -> DataFrame:
+    """The groups of linked customer ids that spend most together. Ties go to the lower group id.
+
+    Spend is totalled per customer before the join, so both sides have one row per customer.
+    """
+    spent = silver.groupBy("customer_id").agg(exact_total(F.col("amount_aud")).alias("spent"))
+    return (
+        spent.join(groups, "customer_id")
+        .groupBy("group_id", "group_size")
+        .agg(to_cents(F.sum("spent")).alias("total_spent_aud"))
+        .orderBy(F.desc_nulls_last("total_spent_aud"), "group_id")
+        .limit(places)
+    )
+
+
 def rank_by_spend(summary: DataFrame) -> DataFrame:
     """Every customer with a total: place, decile, and the running total and share of all spend."""
     totals = summary.select("customer_id", "total_spent_aud").dropna()

@@ -99,10 +99,11 @@ def with_group_median(
 
     ordered = Window.partitionBy(key).orderBy(value)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = {"position": F.row_number().over(ordered), "group_rows": F.count("*").over(whole)}
     middle = F.when(F.col("position") == F.expr("(group_rows + 1) div 2"), F.col(value))
     ordinary = (
         rows.join(F.broadcast(hot), key, "left_anti")
-        .withColumns({"position": F.row_number().over(ordered), "group_rows": F.count("*").over(whole)})
+        .withColumns(counted)
         .withColumn("median", F.max(middle).over(whole))
         .drop("position")
     )

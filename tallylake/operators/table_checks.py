@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.days import DAY_PARTS
-from tallylake.functions.money import to_cents
-from tallylake.operators.gold import GOLD_KEY
+from tallylake.functions.money import or_zero, to_cents
+from tallylake.operators.constraints import summary_fault
+from tallylake.operators.gold import GOLD_KEY, total_in_cents
 from tallylake.sources.workspace import keep
 
 
 def check_table(table: DataFrame, name: str) -> DataFrame:
-    """One row that counts the key faults, missing values and reversed dates of a summary-like table."""
+    """One row that counts the key faults, missing values and reversed dates of a table of totals."""
     first, last = F.col("first_purchase_date"), F.col("last_purchase_date")
     has_id = F.col("customer_id").isNotNull()
     counts = {
@@ -67,8 +68,24 @@ def distinct_gold_rows(gold: DataFrame) -> DataFrame:
     return marked.select(*rows.columns, F.col("conflict").isNotNull().alias("conflicting"))
 
 
+def overcounted_spend(gold: DataFrame) -> DataFrame:
+    """What the copies that reruns appended to ``gold`` add to each customer's merged total."""
+    extra = F.col("count") - 1
+    return (
+        gold.where(summary_fault().isNull())
+        .groupBy(*gold.columns)
+        .count()
+        .where(extra > 0)
+        .groupBy("customer_id")
+        .agg(
+            F.sum(extra).alias("extra_rows"),
+            or_zero(F.sum(total_in_cents(gold) * extra)).alias("overcount_aud"),
+        )
+    )
+
+
 def hidden_totals(gold: DataFrame, summary: DataFrame) -> DataFrame:
-    """The customers whose total is null once accepted ``gold`` is merged, and the spend behind it."""
+    """The customers whose total is null once accepted ``gold`` is merged, and their known spend."""
     total = F.col("total_spent_aud")
     inputs = gold.select("customer_id", total, F.lit(False).alias("already_null")).union(
         summary.select("customer_id", total, total.isNull())

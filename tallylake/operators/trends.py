@@ -61,11 +61,12 @@ def new_and_returning(gold: DataFrame, summary: DataFrame) -> DataFrame:
 
     A customer is new on their earliest day, unless ``summary`` knows them from before.
     """
+    in_order = Window.partitionBy("customer_id").orderBy(*DAY_PARTS)
     visits = (
         gold.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", *DAY_PARTS)
         .agg(F.sum(total_in_cents(gold)).alias("spend"))
-        .withColumn("visit", F.row_number().over(Window.partitionBy("customer_id").orderBy(*DAY_PARTS)))
+        .withColumn("visit", F.row_number().over(in_order))
     )
     known = summary.select("customer_id", F.lit(True).alias("known"))
     is_new = (F.col("visit") == 1) & F.col("known").isNull()

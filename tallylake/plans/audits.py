@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from tallylake.jobs.validation import check_gold
 from tallylake.lake import Lake
@@ -20,15 +20,16 @@ def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return purchase_checks.profile_columns(read_table(spark, sf_dir, "purchases"))
 
 
-COLUMN_PROFILE_SQL = " UNION ALL ".join(
-    f"""
+def _profile_sql(field: StructField) -> str:
+    text = field.name if field.dataType == StringType() else "NULL::TEXT"
+    return f"""
 SELECT date_trunc('month', ingestion_date)::DATE AS month, '{field.name}' AS column_name,
        count(*) AS row_count, count(*) - count({field.name}) AS null_count,
-       count(DISTINCT {field.name}) AS distinct_count,
-       max(length({field.name if field.dataType == StringType() else "NULL::TEXT"}))::INT AS max_length
+       count(DISTINCT {field.name}) AS distinct_count, max(length({text}))::INT AS max_length
 FROM purchases GROUP BY 1"""
-    for field in PURCHASE
-)
+
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(map(_profile_sql, PURCHASE))
 
 
 def dropped_currencies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,13 +51,30 @@ def purchase_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 PURCHASE_LATENESS_SQL = """
 SELECT ingestion_date,
-       CASE WHEN days IS NULL THEN 'undated' WHEN days < 0 THEN 'future' WHEN days = 0 THEN 'same_day'
-            WHEN days <= 7 THEN 'week' WHEN days <= 30 THEN 'month' ELSE 'older' END AS band,
+       CASE WHEN days IS NULL THEN 'undated' WHEN days < 0 THEN 'future'
+            WHEN days = 0 THEN 'same_day' WHEN days <= 7 THEN 'week'
+            WHEN days <= 30 THEN 'month' ELSE 'older' END AS band,
        count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY ingestion_date) AS share,
        max(days)::INT AS max_lag
 FROM (SELECT *, arrived_at::DATE - purchase_date AS days FROM purchases) GROUP BY 1, 2"""
 
 
+def daily_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Flag the days with no rows, or with far fewer or more than their weekday usually has."""
+    return purchase_checks.judge_volumes(read_table(spark, sf_dir, "purchases"))
+
+
+DAILY_VOLUME_ALERTS_SQL = """
+WITH counted AS (SELECT ingestion_date AS d, count(*) AS n FROM purchases GROUP BY 1),
+calendar AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE d FROM counted),
+days AS (SELECT d, coalesce(n, 0) AS n FROM calendar LEFT JOIN counted USING (d))
+SELECT day.d AS ingestion_date, day.n AS row_count, median(earlier.n) AS usual_rows,
+       CASE WHEN row_count = 0 THEN 'missing' WHEN coalesce(usual_rows, 0) = 0 THEN 'unknown'
+            WHEN row_count < usual_rows / 2 THEN 'low' WHEN row_count > usual_rows * 2 THEN 'high'
+            ELSE 'ok' END AS status
+FROM days AS day LEFT JOIN days AS earlier ON day.d - earlier.d IN (7, 14, 21, 28) GROUP BY 1, 2"""
+
+
 def duplicate_purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find purchase ids delivered more than once, and tell copies from corrections and clashes."""
     return purchase_checks.repeated_purchase_ids(read_table(spark, sf_dir, "purchases"))
@@ -101,6 +119,23 @@ FROM sales JOIN (
 WHERE amount > 20 * median_amount"""
 
 
+def customer_refunds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show the sales and refunds behind a net total, and the refunds that match no sale."""
+    return purchase_checks.refunds_per_customer(to_silver(read_table(spark, sf_dir, "purchases")))
+
+
+CUSTOMER_REFUNDS_SQL = f"""
+SELECT customer_id, count(*) FILTER (amount < 0) AS refund_rows,
+       count(*) FILTER (amount < 0 AND turn > sales) AS unmatched_refunds,
+       {sql.or_zero(sql.total("amount_aud", "amount > 0"))} AS sales_aud,
+       {sql.total("-amount_aud", "amount < 0")} AS refunds_aud
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, amount_aud) AS turn,
+           count(*) FILTER (amount > 0) OVER (PARTITION BY customer_id, abs(amount_aud)) AS sales
+    FROM ({sql.USD_PURCHASES}) WHERE customer_id IS NOT NULL AND isfinite(amount_aud)
+) GROUP BY customer_id HAVING refund_rows > 0"""
+
+
 def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Account for each day's rows and money from bronze to what the summary accepts."""
     return purchase_checks.reconcile_layers(read_table(spark, sf_dir, "purchases"))
@@ -108,7 +143,8 @@ def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 LAYER_RECONCILIATION_SQL = f"""
 WITH delivered AS (
-    SELECT ingestion_date, count(*) AS bronze_rows, count(*) FILTER (currency = 'USD') AS silver_rows,
+    SELECT ingestion_date, count(*) AS bronze_rows,
+           count(*) FILTER (currency = 'USD') AS silver_rows,
            {sql.or_zero(sql.total("amount * 1.5", "currency = 'USD'"))} AS silver_total
     FROM purchases GROUP BY 1
 )
@@ -128,11 +164,25 @@ def gold_missing_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 GOLD_MISSING_DAYS_SQL = """
 WITH present AS (SELECT DISTINCT try(make_date(year, month, day)) AS d FROM gold_days),
-calendar AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS d FROM present),
+calendar AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE d FROM present),
 gaps AS (
-    SELECT d, d - (row_number() OVER (ORDER BY d))::INT AS run FROM (FROM calendar EXCEPT FROM present)
+    SELECT d, d - (row_number() OVER (ORDER BY d))::INT AS run
+    FROM (FROM calendar EXCEPT FROM present)
 )
-SELECT min(d) AS gap_start, max(d) AS gap_end, count(*)::INT AS missing_days FROM gaps GROUP BY run"""
+SELECT min(d) AS gap_start, max(d) AS gap_end, count(*)::INT AS missing_days
+FROM gaps GROUP BY run"""
+
+
+def rerun_overcount(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show by how much gold rows that reruns appended twice would inflate each customer's total."""
+    return table_checks.overcounted_spend(read_table(spark, sf_dir, "gold_days"))
+
+
+RERUN_OVERCOUNT_SQL = f"""
+SELECT customer_id, count(*) AS extra_rows,
+       {sql.or_zero(f"sum({sql.cents(sql.exact('total_spent_aud'))})")} AS overcount_aud
+FROM (FROM gold_days EXCEPT ALL SELECT DISTINCT * FROM gold_days)
+WHERE {sql.ACCEPTED} GROUP BY customer_id"""
 
 
 def staging_constraint_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:

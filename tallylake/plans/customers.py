@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.operators import contacts
 from tallylake.operators.linking import link_by_email
 from tallylake.operators.matching import find_registered_twice
+from tallylake.operators.rankings import top_groups
+from tallylake.operators.silver import to_silver
 from tallylake.plans import sql_parts as sql
 from tallylake.sources.tables import read_table
 
@@ -69,6 +71,18 @@ WITH RECURSIVE uses AS (
 SELECT customer_id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY 1"""
 
 
+def top_five_households(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report the five biggest spenders, counting ids that shared emails connect as one."""
+    purchases = read_table(spark, sf_dir, "purchases")
+    return top_groups(to_silver(purchases), link_by_email(purchases))
+
+
+TOP_FIVE_HOUSEHOLDS_SQL = f"""
+SELECT group_id, group_size, {sql.total("amount_aud")} AS total_spent_aud
+FROM ({sql.USD_PURCHASES}) JOIN ({LINKED_CUSTOMER_IDS_SQL}) USING (customer_id)
+GROUP BY ALL ORDER BY total_spent_aud DESC NULLS LAST, group_id LIMIT 5"""
+
+
 def similar_customer_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find summary rows that are probably one person registered twice."""
     return find_registered_twice(read_table(spark, sf_dir, "customer_summary"))

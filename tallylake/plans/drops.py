@@ -99,17 +99,18 @@ def header_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 _HEADER_NAMES = sql.ascii_lower("replace(replace(line, ' ', ''), '\"', '')")
+_HEADERS = f"""
+SELECT object_key, line AS header, string_split({_HEADER_NAMES}, ',') AS given,
+       string_split('{HEADER}', ',') AS expected
+FROM bronze_lines WHERE line_no = 1 AND ends_with(object_key, '.csv')"""
 HEADER_DRIFT_SQL = f"""
 SELECT object_key, len(given)::INT AS field_count,
-       CASE WHEN line = '{HEADER}' THEN 'ok'
+       CASE WHEN header = '{HEADER}' THEN 'ok'
             WHEN given = expected THEN 'restyled'
             WHEN len(given) = 8 AND list_has_all(given, expected) THEN 'reordered'
             WHEN given[1:8] = expected THEN 'extended'
             WHEN NOT list_has_any(given, expected) THEN 'absent' ELSE 'different' END AS status
-FROM (
-    SELECT *, string_split({_HEADER_NAMES}, ',') AS given, string_split('{HEADER}', ',') AS expected
-    FROM bronze_lines WHERE line_no = 1 AND ends_with(object_key, '.csv')
-)"""
+FROM ({_HEADERS})"""
 
 
 def resent_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -126,3 +127,37 @@ FROM (
     FROM bronze_lines WHERE {sql.IS_RECORD} GROUP BY object_key
 )
 WHERE dropped IS NOT NULL QUALIFY object_key <> original_key"""
+
+
+def reordered_file_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Read the drops whose columns come in another order by their header, not by position."""
+    return drop_checks.read_reordered_files(read_table(spark, sf_dir, "bronze_lines"))
+
+
+REORDERED_FILE_RECOVERY_SQL = f"""
+SELECT object_key, line_no, {sql.TYPED_FIELDS}
+FROM (
+    SELECT object_key, line_no, [texts[list_position(given, name)] FOR name IN expected] AS fields
+    FROM (SELECT object_key, line_no, fields AS texts FROM ({sql.DATA_RECORDS}))
+    JOIN ({_HEADERS}) USING (object_key)
+    WHERE given <> expected AND list_sort(given) = list_sort(expected)
+)"""
+
+
+def stranded_spend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the USD spend in the drop folder that the notices never bring in, and the cause."""
+    announced = routing.announced_files(read_table(spark, sf_dir, "arrival_events"))
+    return drop_checks.find_unloaded_spend(read_table(spark, sf_dir, "bronze_lines"), announced)
+
+
+STRANDED_SPEND_SQL = f"""
+SELECT object_key, cause, count(*) AS records, {sql.total("amount_aud")} AS spend_aud
+FROM (
+    SELECT *, CASE WHEN NOT ends_with(object_key, '.csv') THEN 'not_csv'
+                   WHEN ingestion_date IS NULL THEN 'bad_path'
+                   WHEN (object_key IN (SELECT {sql.NOTICED_KEY} FROM arrival_events)) IS NOT TRUE
+                       THEN 'no_notice'
+                   WHEN line_no = 1 THEN 'no_header' END AS cause
+    FROM ({sql.silver_of(sql.PARSED_LINES)})
+)
+WHERE cause IS NOT NULL GROUP BY ALL"""

@@ -23,7 +23,8 @@ def late_file_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 LATE_FILE_RESTATEMENT_SQL = f"""
 SELECT ingestion_date, customer_id, full_name, email, count(*) FILTER (late) AS late_rows,
-       {sql.total("amount_aud", "NOT late")} AS total_before, {sql.total("amount_aud")} AS total_after,
+       {sql.total("amount_aud", "NOT late")} AS total_before,
+       {sql.total("amount_aud")} AS total_after,
        min(purchase_date) AS first_purchase_date, max(purchase_date) AS last_purchase_date
 FROM (SELECT *, arrived_at::DATE > ingestion_date AS late FROM ({sql.USD_PURCHASES}))
 GROUP BY ALL HAVING late_rows > 0"""

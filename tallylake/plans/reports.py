@@ -45,7 +45,8 @@ def monthly_top_five_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 MONTHLY_TOP_FIVE_CUSTOMERS_SQL = f"""
 SELECT year, month,
-       (row_number() OVER (PARTITION BY year, month ORDER BY spent DESC, customer_id))::INT AS place,
+       (row_number() OVER (PARTITION BY year, month ORDER BY spent DESC, customer_id))::INT
+           AS place,
        customer_id, spent AS total_spent_aud
 FROM (
     SELECT year, month, customer_id, {sql.cents("sum(total_spent_aud)")} AS spent

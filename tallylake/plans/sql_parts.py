@@ -47,7 +47,8 @@ def or_zero(value: str) -> str:
 
 def strict(aggregate: str, column: str, over: str = "") -> str:
     """An aggregate that is null if any of its inputs is."""
-    return f"CASE WHEN count({column}) {over} = count(*) {over} THEN {aggregate}({column}) {over} END"
+    all_known = f"count({column}) {over} = count(*) {over}"
+    return f"CASE WHEN {all_known} THEN {aggregate}({column}) {over} END"
 
 
 def _typed(position: int, pattern: str, kind: str) -> str:
@@ -55,22 +56,26 @@ def _typed(position: int, pattern: str, kind: str) -> str:
     return f"CASE WHEN regexp_full_match({field}, '{pattern}') THEN TRY_CAST({field} AS {kind}) END"
 
 
-# Every record of every object. ``ingestion_date`` is null unless the object is a data file.
-RECORDS = f"""
-SELECT *, {KEY_DATE} AS ingestion_date,
-       {_typed(1, "[+-]?[0-9]+", "BIGINT")} AS customer_id,
-       fields[2] AS first_name, fields[3] AS last_name, fields[4] AS email,
-       {_typed(5, "[+-]?[0-9]+", "BIGINT")} AS purchase_id,
-       {_typed(6, "[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE")} AS purchase_date,
-       {_typed(7, "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)|NaN", "DOUBLE")} AS amount,
-       fields[8] AS currency
+# The purchase columns out of a list of texts named ``fields``.
+TYPED_FIELDS = f"""
+{_typed(1, "[+-]?[0-9]+", "BIGINT")} AS customer_id,
+fields[2] AS first_name, fields[3] AS last_name, fields[4] AS email,
+{_typed(5, "[+-]?[0-9]+", "BIGINT")} AS purchase_id,
+{_typed(6, "[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE")} AS purchase_date,
+{_typed(7, "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)|NaN", "DOUBLE")} AS amount,
+fields[8] AS currency"""
+# Every line of every object. ``ingestion_date`` is null unless the object is a data file.
+PARSED_LINES = f"""
+SELECT *, {KEY_DATE} AS ingestion_date, {TYPED_FIELDS}
 FROM (
     SELECT *, [nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
                FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
-    FROM bronze_lines WHERE {IS_RECORD}
+    FROM bronze_lines
 )"""
+RECORDS = f"{PARSED_LINES} WHERE {IS_RECORD}"
 DATA_RECORDS = f"SELECT * FROM ({RECORDS}) WHERE ingestion_date IS NOT NULL"
-GOLD_IN_CENTS = f"SELECT * REPLACE ({cents(exact('total_spent_aud'))} AS total_spent_aud) FROM gold_days"
+GOLD_IN_CENTS = f"""
+SELECT * REPLACE ({cents(exact("total_spent_aud"))} AS total_spent_aud) FROM gold_days"""
 ACCEPTED_GOLD = f"SELECT * FROM ({GOLD_IN_CENTS}) WHERE {ACCEPTED}"
 
 

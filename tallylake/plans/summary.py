@@ -82,11 +82,13 @@ def summary_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 SUMMARY_CHANGE_FEED_SQL = f"""
-SELECT customer_id, CASE WHEN prior.customer_id IS NULL THEN 'insert' ELSE 'update' END AS change_type,
+SELECT customer_id,
+       CASE WHEN prior.customer_id IS NULL THEN 'insert' ELSE 'update' END AS change_type,
        prior.total_spent_aud AS old_total, merged.total_spent_aud AS new_total,
        prior.first_purchase_date AS old_first_date, merged.first_purchase_date AS new_first_date,
        prior.last_purchase_date AS old_last_date, merged.last_purchase_date AS new_last_date
-FROM ({_UPSERTED}) merged LEFT JOIN customer_summary prior USING (customer_id) WHERE {_IS_CHANGED}"""
+FROM ({_UPSERTED}) merged LEFT JOIN customer_summary prior USING (customer_id)
+WHERE {_IS_CHANGED}"""
 
 
 def summary_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:

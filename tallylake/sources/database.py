@@ -50,13 +50,15 @@ class Database:
         )
         return cls(spark, f"jdbc:derby:memory:{new_name()};create=true")
 
+    def _dialect(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
     def _connect(self) -> closing[JavaObject]:
         """A connection made the way Spark makes its own, so that ``--jars`` is honoured."""
         jvm = self.spark._jvm
         given = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "unused"})
         options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(given)
-        dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        return closing(dialect.createConnectionFactory(options).apply(-1))
+        return closing(self._dialect().createConnectionFactory(options).apply(-1))
 
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
@@ -131,8 +133,9 @@ class Database:
 
     def replace_customers(self, table: str, customers: DataFrame, rows: DataFrame) -> None:
         """Swap the rows of some customers for ``rows``, in one transaction."""
+        uploaded_id = self._dialect().quoteIdentifier("customer_id")
         with self.uploaded(customers.select("customer_id")) as ids, self.uploaded(rows) as upload:
             self.execute(
-                f"DELETE FROM {table} WHERE customer_id IN (SELECT * FROM {ids})",
+                f"DELETE FROM {table} WHERE customer_id IN (SELECT {uploaded_id} FROM {ids})",
                 f"INSERT INTO {table} ({', '.join(rows.columns)}) SELECT * FROM {upload}",
             )

@@ -57,6 +57,12 @@ class DayTable:
         """Whether the day was written, if only as an empty day."""
         return self._folder.exists(self._partition(day))
 
+    def require(self, day: Day) -> Day:
+        """Return ``day``, or raise ``FileNotFoundError`` if it was never written."""
+        if not self.has(day):
+            raise FileNotFoundError(f"{self.path} has no day {day}")
+        return day
+
     def days(self) -> list[Day]:
         """The stored days in order, from folder names alone."""
         return sorted(map(self._day, self._folder.find(self._any_partition())))
@@ -73,21 +79,23 @@ class DayTable:
     ) -> list[Day]:
         """Make ``rows`` the whole content of their days, and return those days.
 
-        Any of ``days`` that gets no row is emptied. Pass ``grouped`` if each task holds rows of
-        only a few days, to save the shuffle that otherwise prevents small files.
+        Any of ``days`` that gets no row is emptied; a single such day is stored as empty, so that
+        the next job can tell it from one that never ran. Pass ``grouped`` if each task holds rows
+        of only a few days, to save the shuffle that otherwise prevents small files.
         """
         rows = conformed(rows, self.schema)
         with arranged(rows, self.partition_by, grouped or len(days) == 1) as ready:
             watch = DayWatch(ready)
             replace_partitions(watch.rows, self.path, self.partition_by)
         written = watch.days()
-        for day in filter(self.has, set(days) - set(written)):
-            self._write_empty(day)
+        for day in set(days) - set(written):
+            if len(days) == 1 or self.has(day):
+                self._write_empty(day)
         self._announce(written)
         return written
 
     def replace_from_scan(self, rows: DataFrame, days: Collection[Day] = ()) -> list[Day]:
-        """``replace`` for rows that come straight from files, shuffled only if their order is poor."""
+        """``replace`` for rows straight from files, which are shuffled only if they need it."""
         return self.replace(rows, days, len(days) == 1 or is_grouped(rows, self.partition_by))
 
     def _write_empty(self, day: Day) -> None:

@@ -15,6 +15,7 @@ import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,17 +35,25 @@ _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 _READING = {**CSV_OPTIONS, **_LISTING, "header": "true"}
 
 
-def _dated_folder(path: str) -> str | None:
-    """The part of a data file's path that ends with its day. None for any other file."""
+class Scan(NamedTuple):
+    """Rows of data files, and the days that have such files."""
+
+    rows: DataFrame
+    days: list[Day]
+
+
+def _dated_folder(path: str) -> tuple[str, Day] | None:
+    """The part of a data file's path that ends with its day, and that day. None for other files."""
     match = re.search(rf"{DATED_CSV}{_OPTIONAL_PART}\Z", path)
     if not match:
         return None
-    year, month, day = map(int, match[1].split("/"))
-    return path[: match.end(1)] if day <= calendar.monthrange(year, month)[1] else None
+    day = Day(*map(int, match[1].split("/")))
+    is_real = day.day <= calendar.monthrange(day.year, day.month)[1]
+    return (path[: match.end(1)], day) if is_real else None
 
 
-def _scan(spark: SparkSession, paths: Iterable[str], root: str = "") -> tuple[DataFrame, int]:
-    """The text fields of the data files under ``paths``, and the number of those files.
+def _scan_fields(spark: SparkSession, paths: Iterable[str], root: str = "") -> Scan:
+    """The data files under ``paths``, with their fields as text.
 
     A file is judged by the part of its address that follows the folder ``root``. If some are no
     data files, the scan is narrowed to dated folders, and to single files where those hold strays.
@@ -53,12 +62,12 @@ def _scan(spark: SparkSession, paths: Iterable[str], root: str = "") -> tuple[Da
     with batched_listing(spark):
         fields = reader.csv([literal_path(path) for path in paths])
         names = [uri.removeprefix(root) for uri in input_files(fields)]
-        folder_of = {name: folder for name in names if (folder := _dated_folder(name))}
-        if strays := set(names) - set(folder_of):
+        dated = {name: place for name in names if (place := _dated_folder(name))}
+        if strays := set(names) - set(dated):
             mixed = {name[: slash.start()] for name in strays for slash in re.finditer("/", name)}
-            wanted = {name if folder in mixed else folder for name, folder in folder_of.items()}
+            wanted = {name if folder in mixed else folder for name, (folder, _) in dated.items()}
             fields = reader.csv([literal_path(unquote(root + name)) for name in sorted(wanted)])
-    return fields, len(folder_of)
+    return Scan(fields, sorted({day for _, day in dated.values()}))
 
 
 def _records(fields: DataFrame, *labels: str) -> DataFrame:
@@ -77,9 +86,7 @@ def _day_folders(bronze: Folder, day: Day) -> list[str]:
     return [f"{bronze.path}/{name}" for name in sorted(names) if bronze.exists(name)]
 
 
-def read_days(
-    spark: SparkSession, input_path: str | Sequence[str], days: Collection[Day]
-) -> DataFrame:
+def read_days(spark: SparkSession, input_path: str | Sequence[str], days: Collection[Day]) -> Scan:
     """The records of all files of ``days``, from padded and unpadded folders alike.
 
     ``input_path`` is the folder above the years, or several such folders. A dated folder or file
@@ -90,11 +97,11 @@ def read_days(
     roots = {re.sub(r"/\d{4}/\d\d?/\d\d?(/[^/]+\.csv)?$", "", path.rstrip("/")) for path in given}
     bronzes = [Folder(spark, root) for root in roots]
     folders = {path for bronze in bronzes for day in days for path in _day_folders(bronze, day)}
-    fields, files = _scan(spark, sorted(folders))
-    if not files:
+    fields, found = _scan_fields(spark, sorted(folders))
+    if not found:
         span = " to ".join(map(str, sorted({min(days), max(days)})))
         raise FileNotFoundError(f"No CSV drops for {span} under {', '.join(sorted(roots))}")
-    return _records(fields)
+    return Scan(_records(fields), found)
 
 
 @dataclass(frozen=True)
@@ -149,7 +156,7 @@ class DropStore:
 
     def read(self, stored_names: Iterable[str] = ("",)) -> DataFrame:
         """The records of all data files, or of the given files and folders, with key and day."""
-        fields, _ = _scan(self.spark, self._paths(stored_names), self.folder.uri())
+        fields, _ = _scan_fields(self.spark, self._paths(stored_names), self.folder.uri())
         return self._keyed_records(fields)
 
     def stream(self, files_per_batch: int) -> DataFrame:

@@ -48,8 +48,9 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
     def uri(self) -> str:
-        """The folder's percent-encoded address as its files' addresses begin, final slash included."""
-        return _short_uri(self._fs.makeQualified(self._child("")).toUri().toString()).rstrip("/") + "/"
+        """The percent-encoded start of the addresses of the folder's files, up to the slash."""
+        qualified = self._fs.makeQualified(self._child(""))
+        return _short_uri(qualified.toUri().toString()).rstrip("/") + "/"
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))

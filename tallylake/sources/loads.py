@@ -74,10 +74,10 @@ class LoadFolder:
         paths_by_filter = defaultdict(list)
         for load in loads:
             if self._folder.exists(f"{load.name}/{partition}"):
-                path = literal_path(f"{self._folder.path}/{load.name}/{partition}")
+                path = literal_path(f"{self.path_of(load)}/{partition}")
                 paths_by_filter[None if load.whole else load.days].append(path)
             elif not self._folder.exists(load.name):
-                raise FileNotFoundError(f"The load {self._folder.path}/{load.name} is gone")
+                raise FileNotFoundError(f"The load {self.path_of(load)} is gone")
         scans = []
         for days, paths in paths_by_filter.items():
             rows = self._spark.read.schema(self._schema).parquet(*paths)
@@ -88,6 +88,10 @@ class LoadFolder:
         """The bytes that a load's folder takes."""
         return self._folder.size(load.name)
 
+    def path_of(self, load: Load) -> str:
+        """The folder of a load."""
+        return f"{self._folder.path}/{load.name}"
+
 
 class Staging:
     """Gold rows on their way into the summary, with the rejected ones set apart.
@@ -124,3 +128,7 @@ class Staging:
     def size(self, load: Load) -> int:
         """The bytes that a load takes."""
         return self._loads.size(load)
+
+    def path_of(self, load: Load) -> str:
+        """The folder of a load."""
+        return self._loads.path_of(load)

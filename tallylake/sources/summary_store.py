@@ -86,22 +86,22 @@ class SummaryStore:
         if snapshot is None:
             return no_rows(self._spark, STORED_SUMMARY)
         if not self._snapshots.exists(snapshot.name):
-            raise FileNotFoundError(f"The snapshot {self._path(snapshot)} is gone")
+            raise FileNotFoundError(f"The snapshot {self.path_of(snapshot)} is gone")
         with self._passing_table() as table:
             self._spark.sql(
                 f"CREATE TABLE {table} ({STORED_SUMMARY.toDDL()}) USING parquet "
                 f"CLUSTERED BY (customer_id) INTO {snapshot.buckets} BUCKETS "
-                f"LOCATION {sql_text(self._path(snapshot))}"
+                f"LOCATION {sql_text(self.path_of(snapshot))}"
             )
             return self._spark.table(table)
 
     def write(self, rows: DataFrame, buckets: int) -> Snapshot:
-        """Store rows that are already partitioned by customer. Nothing reads them until a commit."""
+        """Store rows already partitioned by customer. Nothing reads them until a commit."""
         snapshot = Snapshot(new_name(), buckets)
         writer = rows.selectExpr(*STORED_SUMMARY.names).write.format("parquet")
         writer = writer.bucketBy(buckets, "customer_id").sortBy("customer_id")
         with self._passing_table() as table:
-            writer.option("path", self._path(snapshot)).saveAsTable(table)
+            writer.option("path", self.path_of(snapshot)).saveAsTable(table)
         return snapshot
 
     def buckets_after(self, previous: Snapshot | None, incoming_bytes: int = 0) -> int:
@@ -112,13 +112,15 @@ class SummaryStore:
         buckets, stored_bytes = 1, 0
         if previous:
             buckets, stored_bytes = previous.buckets, self._snapshots.size(previous.name)
-        needed = max(stored_bytes, incoming_bytes) / self._bucket_bytes
+        for_size = max(stored_bytes, incoming_bytes) / self._bucket_bytes
+        needed = max(for_size, self._spark.sparkContext.defaultParallelism)
         most = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        while buckets < max(needed, self._spark.sparkContext.defaultParallelism) and 2 * buckets <= most:
+        while buckets < needed and 2 * buckets <= most:
             buckets *= 2
         return buckets
 
-    def _path(self, snapshot: Snapshot) -> str:
+    def path_of(self, snapshot: Snapshot) -> str:
+        """The folder of a snapshot."""
         return f"{self._snapshots.path}/{snapshot.name}"
 
     @contextmanager

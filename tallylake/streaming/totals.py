@@ -121,7 +121,9 @@ def keep_top_lists_current(
     return start(lake, TOP_STREAM, to_silver(purchases, conversion), running, interval)
 
 
-def keep_summary_current(lake: Lake, gold: DataFrame, interval: str | None = None) -> StreamingQuery:
+def keep_summary_current(
+    lake: Lake, gold: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Merge each batch of gold rows into the summary. The batch's id is part of the same commit."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -7,10 +7,12 @@ from tallylake import Lake, build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    warehouse = tmp_path_factory.mktemp("warehouse")
-    session = build_session(
-        4, {"spark.sql.warehouse.dir": str(warehouse), "spark.driver.memory": "4g"}
-    )
+    options = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.driver.memory": "4g",
+    }
+    session = build_session(4, options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -26,6 +28,17 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def bronze(tmp_path):
+    """The folder above the dated drop folders. Its parent is the store that keys start from."""
+    return str(tmp_path / "store" / "bronze")
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    return str(tmp_path / "inbox")
+
+
 @pytest.fixture
 def settings(spark):
     """Sets Spark options for the length of one test."""

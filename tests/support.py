@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import uuid
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
@@ -9,16 +10,23 @@ from urllib.parse import quote_plus
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallylake import Day
 from tallylake.functions.csv_fields import HEADER
-from tallylake.schemas import TABLES
+from tallylake.jobs.summary import read_summary
+from tallylake.schemas import TABLES, UNROUNDED_GOLD
 
 
 def date(day, month=3, year=2024):
     return dt.date(year, month, day)
 
 
+def march(*numbers):
+    return [Day(2024, 3, number) for number in numbers]
+
+
 def money(text):
     return Decimal(str(text)).quantize(Decimal("0.01"))
 
@@ -92,6 +100,42 @@ def drop_file(root, key, *records):
     return str(path)
 
 
+def gold_frame(spark, *rows):
+    return frame(spark, UNROUNDED_GOLD, rows)
+
+
+def deliver(inbox, schema, *rows):
+    """Put one more Parquet file into a folder that a stream watches."""
+    Path(inbox).mkdir(exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), Path(inbox, f"{uuid.uuid4().hex}.parquet"))
+
+
+def totals_of(rows):
+    """Each customer's total in a table that has one row per customer."""
+    found = rows.select("customer_id", "total_spent_aud").collect()
+    assert len(dict(found)) == len(found)
+    return dict(found)
+
+
+def summary_totals(lake):
+    return totals_of(read_summary(lake))
+
+
+def fail_once(monkeypatch, owner, name, when=lambda *args: True, after=False):
+    """Make the first matching call of a function raise, before or ``after`` it does its work."""
+    original = getattr(owner, name)
+
+    def failing(*args, **options):
+        if not when(*args):
+            return original(*args, **options)
+        monkeypatch.setattr(owner, name, original)
+        if after:
+            original(*args, **options)
+        raise OSError("the storage went away")
+
+    monkeypatch.setattr(owner, name, failing)
+
+
 def files_under(path):
     """The data files below a folder. Spark names them anew whenever it rewrites them."""
     return {str(file.relative_to(path)) for file in Path(path).rglob("*.parquet")}
