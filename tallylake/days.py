@@ -48,24 +48,30 @@ def day_parts(date: str = "ingestion_date") -> list[Column]:
     return [F.year(date).alias("year"), F.month(date).alias("month"), F.day(date).alias("day")]
 
 
-def day_of(rows: DataFrame) -> Column:
-    """The day of each row, as a struct that sorts by date."""
-    return F.struct(*(day_parts() if "ingestion_date" in rows.columns else DAY_PARTS))
+def _stored_day(rows: DataFrame) -> Column:
+    """The day of each row as one value that ``Day.of`` takes: a date, or a struct of its parts."""
+    return F.col("ingestion_date") if "ingestion_date" in rows.columns else F.struct(*DAY_PARTS)
 
 
 def is_on(rows: DataFrame, days: Iterable[Day]) -> Column:
     """Whether a row belongs to one of ``days``, in a form that prunes partitions and row groups."""
+    days = sorted(set(days))
+    if not days:
+        return F.lit(False)
     if "ingestion_date" in rows.columns:
-        dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
-        return F.expr(f"ingestion_date IN ({dates})" if dates else "false")
+        first, last = days[0].to_date(), days[-1].to_date()
+        if (last - first).days + 1 == len(days):
+            return F.col("ingestion_date").between(first, last)
+        dates = ", ".join(f"DATE '{day}'" for day in days)
+        return F.expr(f"ingestion_date IN ({dates})")
     months = defaultdict(list)
-    for year, month, day in sorted(days):
+    for year, month, day in days:
         months[year, month].append(f"{day:d}")
     tests = [
         f"(year = {year:d} AND month = {month:d} AND day IN ({', '.join(numbers)}))"
         for (year, month), numbers in months.items()
     ]
-    return F.expr(" OR ".join(tests) or "false")
+    return F.expr(" OR ".join(tests))
 
 
 def on_days(rows: DataFrame, days: Iterable[Day]) -> DataFrame:
@@ -76,7 +82,7 @@ def on_days(rows: DataFrame, days: Iterable[Day]) -> DataFrame:
 def days_in(rows: DataFrame) -> list[Day]:
     """The days that occur in ``rows``, in order."""
     stored_as = ["ingestion_date"] if "ingestion_date" in rows.columns else DAY_PARTS
-    found = rows.select(*stored_as).distinct().select(day_of(rows)).collect()
+    found = rows.select(*stored_as).distinct().select(_stored_day(rows)).collect()
     return sorted(Day.of(row[0]) for row in found)
 
 
@@ -94,8 +100,8 @@ class DayWatch:
 
     def __init__(self, rows: DataFrame) -> None:
         self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.collect_set(day_of(rows)).alias("days"))
+        self.rows = rows.observe(self._observation, F.collect_set(_stored_day(rows)).alias("days"))
 
     def days(self) -> list[Day]:
         """The days seen, in order. Call it after ``rows`` has been written."""
-        return sorted(Day(*parts) for parts in self._observation.get["days"])
+        return sorted(map(Day.of, self._observation.get["days"]))

@@ -35,7 +35,8 @@ def percent_decoded(text: Column) -> Column:
 
 def form_decoded(text: Column) -> Column:
     """Undo form encoding: a plus is a space, and a percent sign that starts no escape stays."""
-    return F.url_decode(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"))
+    unescaped = F.url_decode(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"))
+    return F.when(text.contains("%"), unescaped).otherwise(F.replace(text, F.lit("+"), F.lit(" ")))
 
 
 def noticed_bucket() -> Column:

@@ -13,7 +13,7 @@ from tallylake.sources.workspace import keep
 
 
 def check_table(table: DataFrame, name: str) -> DataFrame:
-    """One row that counts the key faults, missing values and reversed dates of a table of totals."""
+    """One row that counts a table's key faults, missing values and reversed dates."""
     first, last = F.col("first_purchase_date"), F.col("last_purchase_date")
     has_id = F.col("customer_id").isNotNull()
     counts = {

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every day and every batch repeats the same plans, with more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The jobs have a session to themselves and add no jars, so compiling needs no remote lookups.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -19,6 +19,9 @@ from tallylake.sources.partitions import (
     replace_partitions,
 )
 
+# Beyond this many days, one listing of the table is cheaper than asking for each day's folder.
+DAYS_CHECKED_SINGLY = 31
+
 
 class DayTable:
     """A table that is read and replaced day by day.
@@ -67,11 +70,18 @@ class DayTable:
         """The stored days in order, from folder names alone."""
         return sorted(map(self._day, self._folder.find(self._any_partition())))
 
+    def among(self, days: Iterable[Day]) -> list[Day]:
+        """Those of ``days`` that are stored, in order."""
+        days = set(days)
+        if len(days) > DAYS_CHECKED_SINGLY:
+            return sorted(days.intersection(self.days()))
+        return sorted(filter(self.has, days))
+
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days. The files of other days are not even listed."""
         if days is None:
             return read_partitions(self.spark, self.path, self.schema)
-        stored = [self._partition(day) for day in sorted(set(days)) if self.has(day)]
+        stored = [self._partition(day) for day in self.among(days)]
         return read_partitions(self.spark, self.path, self.schema, stored)
 
     def replace(
@@ -88,9 +98,9 @@ class DayTable:
             watch = DayWatch(ready)
             replace_partitions(watch.rows, self.path, self.partition_by)
         written = watch.days()
-        for day in set(days) - set(written):
-            if len(days) == 1 or self.has(day):
-                self._write_empty(day)
+        without_rows = set(days) - set(written)
+        for day in without_rows if len(days) == 1 else self.among(without_rows):
+            self._write_empty(day)
         self._announce(written)
         return written
 
