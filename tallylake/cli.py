@@ -250,6 +250,13 @@ def _load_staging_table(spark: SparkSession, args: Args) -> None:
     serving.load_staging_table(_lake(spark, args), *_one_day(args), _database(spark), table)
 
 
+@_command("merge-staging-table", *_ONE_DAY, "--table")
+def _merge_staging_table(spark: SparkSession, args: Args) -> None:
+    """Merge the database's staging table into the summary, as the rows of one day."""
+    table = args.table or serving.STAGING_TABLE_NAME
+    serving.merge_staging_table(_lake(spark, args), *_one_day(args), _database(spark), table)
+
+
 @_command("publish", *_LAKE, "--table")
 def _publish(spark: SparkSession, args: Args) -> None:
     """Bring the database's serving table up to the current summary."""

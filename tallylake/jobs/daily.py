@@ -101,8 +101,11 @@ def resume(lake: Lake, run_time: dt.datetime | None = None) -> RunReport | None:
     if not noted:
         return None
     days = tuple(Day(*parts) for parts in noted["days"])
-    load = noted["load"] and Load.from_json(noted["load"])
-    return _Run(lake, days, Stage[noted["reached"]], load).carry_on(Stage.MERGE, run_time)
+    reached, load = Stage[noted["reached"]], noted["load"] and Load.from_json(noted["load"])
+    if reached == Stage.STAGING and load != lake.staging.current():
+        # Another job has staged since, perhaps a newer version of these very days.
+        reached = Stage.GOLD
+    return _Run(lake, days, reached, load).carry_on(Stage.MERGE, run_time)
 
 
 @dataclass

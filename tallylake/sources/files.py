@@ -9,6 +9,9 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# For sources without a size, such as JDBC, the planner's estimate is in the exabytes.
+_BEYOND_BELIEF = 1 << 56
+
 
 def new_name() -> str:
     """A file, folder or table name that no other run or attempt uses."""
@@ -34,6 +37,12 @@ def input_files(rows: DataFrame) -> list[str]:
     return [_short_uri(uri) for uri in rows.inputFiles()]
 
 
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """The size that the planner expects of ``rows``, from their files. None if it has no idea."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size if size < _BEYOND_BELIEF else None
+
+
 class Folder:
     """A folder, which need not exist yet. Names given to its methods are relative to it."""
 

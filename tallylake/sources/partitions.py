@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.session import batched_listing, preferring
-from tallylake.sources.files import Folder, literal_path
+from tallylake.sources.files import Folder, estimated_bytes, literal_path
 
 # Rows count as grouped if a task adds at most this many files to the one that each partition needs.
 EXTRA_FILES_PER_TASK = 12
 # A task that has more files than this to open is slower than a shuffle that shares them out.
 MOST_FILES_PER_TASK = 48
-
-_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# A task of a shuffled write takes one core's share of the bytes, within these bounds.
+LEAST_TASK_BYTES = 2 << 20
+MOST_TASK_BYTES = 128 << 20
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -72,10 +73,22 @@ def arranged(rows: DataFrame, partition_by: Sequence[str], grouped: bool) -> Ite
     if grouped:
         yield rows
     else:
-        with preferring(rows.sparkSession, _USE_ALL_CORES):
+        with preferring(rows.sparkSession, _task_sizes(rows)):
             yield rows.hint("rebalance", *partition_by)
 
 
+def _task_sizes(rows: DataFrame) -> dict[str, str]:
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    share = MOST_TASK_BYTES if size is None else size // cores
+    task_bytes = min(max(share, LEAST_TASK_BYTES), MOST_TASK_BYTES)
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        # As with Spark's defaults, a task reads at most 32 small files.
+        "spark.sql.files.openCostInBytes": str(task_bytes // 32),
+    }
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` has rows for, and leave all others alone."""
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

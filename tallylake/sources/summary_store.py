@@ -104,11 +104,15 @@ class SummaryStore:
             writer.option("path", self.path_of(snapshot)).saveAsTable(table)
         return snapshot
 
-    def buckets_after(self, previous: Snapshot | None, incoming_bytes: int = 0) -> int:
+    def buckets_after(self, previous: Snapshot | None, incoming_bytes: int | None = 0) -> int:
         """How many buckets the next snapshot gets.
 
-        The count only ever doubles: each old bucket then splits in place, without a shuffle.
+        The count only ever doubles: each old bucket then splits in place, without a shuffle. Input
+        of unknown size is taken to fill one bucket per shuffle partition.
         """
+        if incoming_bytes is None:
+            partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            incoming_bytes = partitions * self._bucket_bytes
         buckets, stored_bytes = 1, 0
         if previous:
             buckets, stored_bytes = previous.buckets, self._snapshots.size(previous.name)

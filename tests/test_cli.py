@@ -67,7 +67,7 @@ def test_stages_run_one_by_one_into_the_database(spark, run, bronze, settings):
     euros = ("--input-path", bronze, "--currency", "EUR", "--rate", 2)
     assert "Read 2 rows and kept 1" in run("load-silver", *FIRST_DAY, *euros)
     run("create-tables", on_lake=False)
-    for command in ("build-gold", "load-staging-table", "merge-day"):
+    for command in ("build-gold", "load-staging-table", "merge-staging-table", "merge-day"):
         run(command, *FIRST_DAY)
     run("publish")
     for table in ("summary_staging", "customer_summary"):

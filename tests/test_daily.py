@@ -45,6 +45,16 @@ def test_stopped_run_is_finished_from_stored_state(spark, started, bronze, stage
     assert summary_totals(reopened) == AFTER_BOTH_DAYS
 
 
+def test_resumed_run_does_not_undo_a_later_correction(started, bronze):
+    daily.run_day(started, 2024, 3, 2, bronze, stop_after=Stage.STAGING)
+    drop_file(bronze, "2024/03/02/late.csv", csv_line(3, "2"))
+    layers.load_silver_day(started, 2024, 3, 2, bronze)
+    layers.build_gold_day(started, 2024, 3, 2)
+    summary.merge_days(started, march(2))
+    assert daily.resume(started).finished
+    assert summary_totals(started) == AFTER_BOTH_DAYS | {3: 3}
+
+
 def test_failed_stage_is_named_and_stops_the_later_ones(started, bronze, monkeypatch):
     fail_once(monkeypatch, layers, "build_gold_days")
     with pytest.raises(StageError, match="Stage GOLD failed for 2024-03-02") as failure:
