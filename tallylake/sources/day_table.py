@@ -35,11 +35,11 @@ class DayTable:
         self, spark: SparkSession, path: str, schema: StructType, sql_name: str | None = None
     ) -> None:
         self.spark = spark
-        self.path = path
         self.schema = schema
         self.sql_name = sql_name
         self.partition_by = ("ingestion_date",) if "ingestion_date" in schema.names else DAY_PARTS
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def _values(self, day: Day) -> dict[str, object]:
         return day._asdict() if self.partition_by == DAY_PARTS else {"ingestion_date": str(day)}

@@ -44,22 +44,23 @@ def estimated_bytes(rows: DataFrame) -> int | None:
 
 
 class Folder:
-    """A folder, which need not exist yet. Names given to its methods are relative to it."""
+    """A folder, which need not exist yet. Names given to its methods are relative to it.
+
+    ``path`` is made absolute, since the catalog would look for a relative one in its warehouse.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._child("").getFileSystem(settings)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(f"{path}/")
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._fs.makeQualified(given).toString().rstrip("/")
 
     def _child(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")
 
     def uri(self) -> str:
         """The percent-encoded start of the addresses of the folder's files, up to the slash."""
-        qualified = self._fs.makeQualified(self._child(""))
-        return _short_uri(qualified.toUri().toString()).rstrip("/") + "/"
+        return _short_uri(self._child("").toUri().toString()).rstrip("/") + "/"
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))

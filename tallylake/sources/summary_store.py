@@ -22,6 +22,8 @@ from tallylake.sources.loads import Load
 from tallylake.sources.partitions import no_rows
 
 BUCKET_BYTES = 128 << 20
+# Unless this option is off, Spark takes brackets and stars in a table's location for a pattern.
+_PATH_IS_PATTERN = "__globPaths__"
 
 
 class Snapshot(NamedTuple):
@@ -90,6 +92,7 @@ class SummaryStore:
         with self._passing_table() as table:
             self._spark.sql(
                 f"CREATE TABLE {table} ({STORED_SUMMARY.toDDL()}) USING parquet "
+                f"OPTIONS ({_PATH_IS_PATTERN} = false) "
                 f"CLUSTERED BY (customer_id) INTO {snapshot.buckets} BUCKETS "
                 f"LOCATION {sql_text(self.path_of(snapshot))}"
             )
@@ -101,7 +104,7 @@ class SummaryStore:
         writer = rows.selectExpr(*STORED_SUMMARY.names).write.format("parquet")
         writer = writer.bucketBy(buckets, "customer_id").sortBy("customer_id")
         with self._passing_table() as table:
-            writer.option("path", self.path_of(snapshot)).saveAsTable(table)
+            writer.option(_PATH_IS_PATTERN, False).saveAsTable(table, path=self.path_of(snapshot))
         return snapshot
 
     def buckets_after(self, previous: Snapshot | None, incoming_bytes: int | None = 0) -> int:

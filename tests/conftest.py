@@ -8,6 +8,8 @@ from tallylake import Lake, build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     options = {
+        # Four threads, and a second attempt for a task that fails.
+        "spark.master": "local[4,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",

@@ -138,7 +138,10 @@ def fail_once(monkeypatch, owner, name, when=lambda *args: True, after=False):
 
 def files_under(path):
     """The data files below a folder. Spark names them anew whenever it rewrites them."""
-    return {str(file.relative_to(path)) for file in Path(path).rglob("*.parquet")}
+    folder = Path(str(path).removeprefix("file:"))
+    found = {str(file.relative_to(folder)) for file in folder.rglob("*.parquet")}
+    assert found
+    return found
 
 
 def _comparable(value):
@@ -153,6 +156,13 @@ def bag(rows):
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
+def export(folder, tables):
+    """Write a folder of all tables, in which those not given are empty."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def duck(folder):
     """A DuckDB connection with a view of each table in ``folder``."""
     connection = duckdb.connect()

@@ -1,12 +1,15 @@
 """The daily run: its order, its reports, and stops at every point."""
 
+import os
+
 import pytest
 
 from tallylake import Lake
 from tallylake.jobs import daily, layers, summary
 from tallylake.jobs.daily import Stage, StageError
+from tallylake.sources.files import new_name
 from tallylake.sources.summary_store import SummaryStore
-from tests.support import csv_line, drop_file, fail_once, march, summary_totals
+from tests.support import csv_line, drop_file, fail_once, march, summary_totals, totals_of
 
 AFTER_FIRST_DAY = {1: 15}
 AFTER_BOTH_DAYS = {1: 18, 2: 6}
@@ -81,6 +84,16 @@ def test_days_without_drops_are_not_recorded_as_merged(started, bronze):
     assert summary_totals(started) == AFTER_BOTH_DAYS
 
 
+@pytest.mark.parametrize("root", ["relative", "{here}/a b+c 100% [ö]", "file://{here}/shop/"])
+def test_lake_and_drops_may_have_any_path(spark, tmp_path, root):
+    root = os.path.relpath(tmp_path) if root == "relative" else root.format(here=tmp_path)
+    drop_file(root.removeprefix("file://"), "bronze/2024/03/01/a.csv", csv_line(1, "10"))
+    drop_file(root.removeprefix("file://"), "bronze/2024/03/01/old/a.csv", csv_line(1, "10"))
+    lake = Lake(spark, f"{root}/lake", gold_table=f"gold_{new_name()}")
+    daily.run_day(lake, 2024, 3, 1, f"{root}/bronze")
+    assert summary_totals(lake) == totals_of(spark.table(lake.gold_table)) == AFTER_FIRST_DAY
+
+
 def test_missing_input_fails_the_first_stage_and_leaves_nothing_to_resume(lake, bronze):
     with pytest.raises(StageError, match="SILVER"):
         daily.run_day(lake, 2024, 3, 1, bronze)

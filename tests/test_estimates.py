@@ -13,7 +13,8 @@ from tallylake.operators.silver import to_silver
 from tallylake.plans import estimates
 from tallylake.schemas import SUMMARY
 from tallylake.sources.tables import read_table
-from tests.support import bag, duck, frame, summary_row
+from tests.small_shop import small_shop
+from tests.support import bag, duck, export, frame, summary_row
 
 SPEND = """
 SELECT customer_id, ingestion_date, CASE WHEN isfinite(amount) THEN amount * 1.5 END AS aud,
@@ -21,8 +22,10 @@ SELECT customer_id, ingestion_date, CASE WHEN isfinite(amount) THEN amount * 1.5
 FROM purchases WHERE currency = 'USD'"""
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1"])
-def tables(request, data_dir):
+@pytest.fixture(scope="module", params=["small shop", "sf0.01", "sf0.1"])
+def tables(request, data_dir, tmp_path_factory):
+    if request.param == "small shop":
+        return export(tmp_path_factory.mktemp("shop"), small_shop())
     return f"{data_dir}/{request.param}"
 
 

@@ -2,13 +2,11 @@
 
 import inspect
 
-import pyarrow.parquet as pq
 import pytest
 
 from tallylake.plans.catalog import QUERIES
-from tallylake.schemas import TABLES
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, bag, duck
+from tests.support import bag, duck, export
 
 STATEMENTS = {
     name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
@@ -16,18 +14,12 @@ STATEMENTS = {
 }
 
 
-def _export(folder, tables):
-    for name, schema in TABLES.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def folders(data_dir, tmp_path_factory):
     return {
         "realistic": f"{data_dir}/sf0.01",
-        "awkward": _export(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": _export(tmp_path_factory.mktemp("empty"), {}),
+        "awkward": export(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "empty": export(tmp_path_factory.mktemp("empty"), {}),
     }
 
 

@@ -17,8 +17,7 @@ from tests.support import (
 
 
 def files_of_first_day(lake):
-    silver = files_under(f"{lake.silver.path}/ingestion_date=2024-03-01")
-    found = silver | files_under(f"{lake.gold.path}/year=2024/month=3/day=1")
+    found = {name for name in files_under(lake.root) if "=2024-03-01/" in name or "/day=1/" in name}
     assert found
     return found
 

@@ -16,9 +16,11 @@ from tests.support import bag, csv_line, drop_file, files_under, frame, lines_of
 KEY = "bronze/2024/03/01/a 100%.csv"
 
 
-def test_long_object_is_restored_in_parts_and_read_as_one(spark):
+@pytest.mark.parametrize("root", ["{here}/a b+c 100% [ö]", "file://{here}/store/"])
+def test_long_object_is_restored_in_parts_and_read_as_one(spark, tmp_path, root):
     lines = lines_of(KEY, HEADER, *map(csv_line, range(24)))
-    store = restore_drops(frame(spark, LINES, lines), lines_per_file=10)
+    store = DropStore(spark, root.format(here=tmp_path), escaped=True)
+    restore_drops(frame(spark, LINES, lines), store, lines_per_file=10)
     assert len(store.read().inputFiles()) == 3
     assert bag(store.read().select("object_key", "customer_id")) == bag((KEY, n) for n in range(24))
     assert bag(store.read_lines()) == bag(lines)
