@@ -7,6 +7,7 @@ helpers here accept either. Lists of days are bounded by the calendar, whatever
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -31,6 +32,11 @@ class Day(NamedTuple):
     def to_date(self) -> dt.date:
         return dt.date(*self)
 
+    def spellings(self) -> list[tuple[str, ...]]:
+        """The three numbers as folder names, with and without zero padding."""
+        forms = [{str(number), f"{number:0{width}d}"} for number, width in zip(self, (4, 2, 2))]
+        return sorted(itertools.product(*forms))
+
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}-{self.day:02d}"
 

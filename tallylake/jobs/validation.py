@@ -44,16 +44,16 @@ def validate_drops(lines: DataFrame, output_path: str) -> Validation:
         F.count_if(is_accepted).alias("accepted_records"),
         F.count("reason").alias("quarantined_records"),
     )
-    judged = records.withColumns(
+    labelled = records.withColumns(
         {
             "line": F.when(~is_accepted, F.col("line")),
             "verdict": F.when(is_accepted, "accepted").otherwise("quarantined"),
         }
     )
-    judged.write.partitionBy("verdict").parquet(output_path)
+    labelled.write.partitionBy("verdict").parquet(output_path)
     log.info("Validated into %s: %s", output_path, counts.get)
 
-    stored = lines.sparkSession.read.schema(judged.schema).parquet(literal_path(output_path))
+    stored = lines.sparkSession.read.schema(labelled.schema).parquet(literal_path(output_path))
     accepted = stored.where(F.col("verdict") == "accepted")
     quarantined = stored.where(F.col("verdict") == "quarantined")
     return Validation(

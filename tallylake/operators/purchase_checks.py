@@ -95,7 +95,7 @@ def lateness_bands(purchases: DataFrame) -> DataFrame:
     )
 
 
-def judge_volumes(purchases: DataFrame, weeks: int = 4, factor: float = 2) -> DataFrame:
+def flag_volumes(purchases: DataFrame, weeks: int = 4, factor: float = 2) -> DataFrame:
     """Each calendar day's rows beside the median of that weekday in the ``weeks`` before it.
 
     A day is 'missing' without rows, and 'low' or 'high' if it is off by more than ``factor``, as

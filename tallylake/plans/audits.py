@@ -45,7 +45,7 @@ FROM purchases WHERE currency IS DISTINCT FROM 'USD' GROUP BY 1, 2"""
 
 
 def purchase_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show how long after the purchase each day's rows arrived, to judge when a day is complete."""
+    """Show how long after the purchase each day's rows arrived, to tell when a day is complete."""
     return purchase_checks.lateness_bands(read_table(spark, sf_dir, "purchases"))
 
 
@@ -61,7 +61,7 @@ FROM (SELECT *, arrived_at::DATE - purchase_date AS days FROM purchases) GROUP B
 
 def daily_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flag the days with no rows, or with far fewer or more than their weekday usually has."""
-    return purchase_checks.judge_volumes(read_table(spark, sf_dir, "purchases"))
+    return purchase_checks.flag_volumes(read_table(spark, sf_dir, "purchases"))
 
 
 DAILY_VOLUME_ALERTS_SQL = """

@@ -22,7 +22,7 @@ ARRIVAL_ROUTING_SQL = f"""
 WITH named AS (
     SELECT DISTINCT event_id, records[1].s3.bucket.name AS bucket, {sql.NOTICED_KEY} AS object_key
     FROM arrival_events
-), judged AS (
+), labelled AS (
     SELECT *, CASE WHEN object_key IS NULL OR bucket IS NULL THEN 'invalid'
                    WHEN NOT ends_with(object_key, '.csv') THEN 'skipped'
                    WHEN {sql.KEY_DATE} IS NULL THEN 'invalid' ELSE 'start' END AS status,
@@ -31,7 +31,7 @@ WITH named AS (
 )
 SELECT event_id, status, object_key, {sql.DAY_COLUMNS},
        CASE WHEN status = 'start' THEN 's3://' || bucket || '/' || object_key END AS s3_path
-FROM judged"""
+FROM labelled"""
 
 
 def arrival_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ class DayTable:
     """A table that is read and replaced day by day.
 
     It is partitioned by ``ingestion_date`` if its schema has that column, otherwise by year, month
-    and day. With a ``sql_name`` it is a table of the session's catalog too, in which each day shows
-    up as soon as it is written.
+    and day, which other tools may have written zero-padded. With a ``sql_name`` it is a table of
+    the session's catalog too, in which each day shows up as soon as it is written.
     """
 
     def __init__(
@@ -56,33 +56,34 @@ class DayTable:
             return Day(*map(int, values))
         return Day.of(dt.date.fromisoformat(values[0]))
 
-    def has(self, day: Day) -> bool:
-        """Whether the day was written, if only as an empty day."""
-        return self._folder.exists(self._partition(day))
+    def _spellings(self, day: Day) -> list[str]:
+        if self.partition_by != DAY_PARTS:
+            return [self._partition(day)]
+        return ["year={}/month={}/day={}".format(*parts) for parts in day.spellings()]
+
+    def _stored(self, days: Iterable[Day] | None) -> dict[str, Day]:
+        """The folders that exist for ``days``, or for any day, each with its day."""
+        days = None if days is None else set(days)
+        if days is not None and len(days) <= DAYS_CHECKED_SINGLY:
+            possible = {name: day for day in days for name in self._spellings(day)}
+            return {name: day for name, day in possible.items() if self._folder.exists(name)}
+        listed = {name: self._day(name) for name in self._folder.find(self._any_partition())}
+        return {name: day for name, day in listed.items() if days is None or day in days}
+
+    def days(self, among: Iterable[Day] | None = None) -> list[Day]:
+        """The days that were written, if only as empty days, in order."""
+        return sorted(set(self._stored(among).values()))
 
     def require(self, day: Day) -> Day:
         """Return ``day``, or raise ``FileNotFoundError`` if it was never written."""
-        if not self.has(day):
+        if not self.days(among=[day]):
             raise FileNotFoundError(f"{self.path} has no day {day}")
         return day
 
-    def days(self) -> list[Day]:
-        """The stored days in order, from folder names alone."""
-        return sorted(map(self._day, self._folder.find(self._any_partition())))
-
-    def among(self, days: Iterable[Day]) -> list[Day]:
-        """Those of ``days`` that are stored, in order."""
-        days = set(days)
-        if len(days) > DAYS_CHECKED_SINGLY:
-            return sorted(days.intersection(self.days()))
-        return sorted(filter(self.has, days))
-
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days. The files of other days are not even listed."""
-        if days is None:
-            return read_partitions(self.spark, self.path, self.schema)
-        stored = [self._partition(day) for day in self.among(days)]
-        return read_partitions(self.spark, self.path, self.schema, stored)
+        partitions = [""] if days is None else sorted(self._stored(days))
+        return read_partitions(self.spark, self.path, self.schema, partitions)
 
     def replace(
         self, rows: DataFrame, days: Collection[Day] = (), grouped: bool = False
@@ -93,14 +94,17 @@ class DayTable:
         the next job can tell it from one that never ran. Pass ``grouped`` if each task holds rows
         of only a few days, to save the shuffle that otherwise prevents small files.
         """
-        rows = conformed(rows, self.schema)
+        rows, before = conformed(rows, self.schema), self._stored(days or None)
         with arranged(rows, self.partition_by, grouped or len(days) == 1) as ready:
             watch = DayWatch(ready)
             replace_partitions(watch.rows, self.path, self.partition_by)
         written = watch.days()
-        without_rows = set(days) - set(written)
-        for day in without_rows if len(days) == 1 else self.among(without_rows):
-            self._write_empty(day)
+        replaced = {*days, *written}
+        folders = {name for name, day in before.items() if day in replaced}
+        if len(days) == 1:
+            folders.update(map(self._partition, days))
+        for name in folders.difference(map(self._partition, written)):
+            self._write_empty(name)
         self._announce(written)
         return written
 
@@ -108,9 +112,9 @@ class DayTable:
         """``replace`` for rows straight from files, which are shuffled only if they need it."""
         return self.replace(rows, days, len(days) == 1 or is_grouped(rows, self.partition_by))
 
-    def _write_empty(self, day: Day) -> None:
+    def _write_empty(self, partition: str) -> None:
         nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{self._partition(day)}")
+        nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
 
     def append_once(self, rows: DataFrame, holding_path: str) -> list[Day]:
         """Add ``rows`` to their days, once however often this is called, and return those days.

@@ -55,7 +55,7 @@ def _dated_folder(path: str) -> tuple[str, Day] | None:
 def _scan_fields(spark: SparkSession, paths: Iterable[str], root: str = "") -> Scan:
     """The data files under ``paths``, with their fields as text.
 
-    A file is judged by the part of its address that follows the folder ``root``. If some are no
+    What counts is the part of a file's address that follows the folder ``root``. If some are no
     data files, the scan is narrowed to dated folders, and to single files where those hold strays.
     """
     reader = spark.read.schema(TEXT_FIELDS).options(**_READING)
@@ -78,12 +78,8 @@ def _records(fields: DataFrame, *labels: str) -> DataFrame:
 
 
 def _day_folders(bronze: Folder, day: Day) -> list[str]:
-    names = {
-        f"{day.year:04d}/{day.month:0{month_width}d}/{day.day:0{day_width}d}"
-        for month_width in (1, 2)
-        for day_width in (1, 2)
-    }
-    return [f"{bronze.path}/{name}" for name in sorted(names) if bronze.exists(name)]
+    names = map("/".join, day.spellings())
+    return [f"{bronze.path}/{name}" for name in names if bronze.exists(name)]
 
 
 def read_days(spark: SparkSession, input_path: str | Sequence[str], days: Collection[Day]) -> Scan:

@@ -107,8 +107,8 @@ class Staging:
     def replace(self, rows: DataFrame, days: Iterable[Day] = ()) -> Load:
         """Make ``rows`` the content of staging. Those with a ``reason`` are the rejected ones."""
         verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-        judged = rows.select(*STAGED.names, verdict.alias("verdict"))
-        load = self._loads.write(judged, days, partition_by=["verdict"])
+        labelled = rows.select(*STAGED.names, verdict.alias("verdict"))
+        load = self._loads.write(labelled, days, partition_by=["verdict"])
         self._log.append(load.to_json())
         return load
 

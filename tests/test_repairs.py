@@ -1,7 +1,7 @@
 """Repairs rewrite the days that need it and no others, and a second run finds nothing to do."""
 
 from tallylake import Lake
-from tallylake.jobs import layers, repairs
+from tallylake.jobs import layers, repairs, summary
 from tallylake.schemas import BRONZE, RATES, UNROUNDED_GOLD
 from tests.support import (
     bag,
@@ -12,6 +12,7 @@ from tests.support import (
     gold_row,
     march,
     purchase,
+    summary_totals,
     totals_of,
 )
 
@@ -56,6 +57,19 @@ def test_copies_leave_gold_and_disagreeing_rows_stay(spark, tmp_path):
     assert files_of_first_day(lake) == untouched
 
 
+def test_inherited_gold_with_padded_folders_is_merged_and_repaired(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), UNROUNDED_GOLD, gold_table="inherited_gold")
+    appended_twice = gold_frame(spark, gold_row(1), gold_row(1)).drop("year", "month", "day")
+    appended_twice.write.parquet(lake.path("gold", "year=2024/month=03/day=01"))
+    lake.gold.register()
+    assert summary.catch_up(lake) == march(1)
+    assert summary_totals(lake) == {1: 20}
+
+    summary.correct_days(lake, repairs.drop_gold_copies(lake).days)
+    assert summary_totals(lake) == totals_of(lake.gold.read()) == {1: 10}
+    assert totals_of(spark.table("inherited_gold")) == {1: 10}
+
+
 def test_new_rates_change_the_amount_and_no_other_column(spark, lake):
     rows = frame(spark, BRONZE, [purchase(day, day=day) for day in (1, 2, 3, 9)])
     layers.load_silver_rows(lake, rows, march(1, 2, 3, 9))
