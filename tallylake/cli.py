@@ -16,7 +16,7 @@ from tallylake.lake import Lake
 from tallylake.operators.rankings import TOP_PLACES, top_customers
 from tallylake.operators.silver import USD_TO_AUD, Conversion, latest_day_sample
 from tallylake.plans.catalog import QUERIES
-from tallylake.session import build_session
+from tallylake.session import batched_listing, build_session
 from tallylake.sources.database import SETTINGS_PREFIX, Database
 from tallylake.sources.drops import DropStore
 from tallylake.streaming import distinct, files, totals
@@ -268,7 +268,8 @@ def _publish(spark: SparkSession, args: Args) -> None:
 def _watch_drops(spark: SparkSession, args: Args) -> None:
     """Append each new CSV file of a store to silver."""
     lake, drops = _lake(spark, args), DropStore(spark, args.store)
-    files.watch_drops(lake, drops, _conversion(args), args.interval).awaitTermination()
+    with batched_listing(spark):
+        files.watch_drops(lake, drops, _conversion(args), args.interval).awaitTermination()
 
 
 @_command("follow-notices", *_STREAM, "--store", *_CONVERSION)

@@ -126,8 +126,9 @@ class DayTable:
         holding = Folder(self.spark, holding_path)
         if not holding.exists("receipt.json"):
             attempt = new_name()
-            watch = DayWatch(conformed(rows, self.schema))
-            watch.rows.write.partitionBy(*self.partition_by).parquet(f"{holding_path}/{attempt}")
+            with arranged(conformed(rows, self.schema), self.partition_by, grouped=True) as ready:
+                watch = DayWatch(ready)
+                watch.rows.write.parquet(f"{holding_path}/{attempt}", partitionBy=self.partition_by)
             holding.write_json("receipt.json", {"attempt": attempt, "days": watch.days()})
         receipt = holding.read_json("receipt.json")
         written = Folder(self.spark, f"{holding_path}/{receipt['attempt']}")

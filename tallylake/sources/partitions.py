@@ -16,7 +16,7 @@ from tallylake.sources.files import Folder, estimated_bytes, literal_path
 EXTRA_FILES_PER_TASK = 12
 # A task that has more files than this to open is slower than a shuffle that shares them out.
 MOST_FILES_PER_TASK = 48
-# A task of a shuffled write takes one core's share of the bytes, within these bounds.
+# A task of a write takes one core's share of the bytes, within these bounds.
 LEAST_TASK_BYTES = 2 << 20
 MOST_TASK_BYTES = 128 << 20
 
@@ -66,15 +66,16 @@ def is_grouped(rows: DataFrame, partition_by: Sequence[str]) -> bool:
 def arranged(rows: DataFrame, partition_by: Sequence[str], grouped: bool) -> Iterator[DataFrame]:
     """The rows to write within the block: shuffled by partition, unless they are ``grouped``.
 
-    Otherwise every task would leave a small file in every partition. A large partition is still
-    spread over as many tasks as its size calls for. Small ones are spread over all cores, since
-    it is opening their files that takes the time.
+    Otherwise every task would leave a small file in every partition. A large partition or input
+    file is spread over as many tasks as its size calls for. Small partitions are spread over all
+    cores, since it is opening their files that takes the time.
     """
-    if grouped:
+    settings = _task_sizes(rows)
+    if not grouped:
+        rows = rows.hint("rebalance", *partition_by)
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
+    with preferring(rows.sparkSession, settings):
         yield rows
-    else:
-        with preferring(rows.sparkSession, _task_sizes(rows)):
-            yield rows.hint("rebalance", *partition_by)
 
 
 def _task_sizes(rows: DataFrame) -> dict[str, str]:
@@ -83,7 +84,7 @@ def _task_sizes(rows: DataFrame) -> dict[str, str]:
     task_bytes = min(max(share, LEAST_TASK_BYTES), MOST_TASK_BYTES)
     return {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
         # As with Spark's defaults, a task reads at most 32 small files.
         "spark.sql.files.openCostInBytes": str(task_bytes // 32),
     }

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL statement, on realistic, awkward and empty tables."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -41,3 +42,9 @@ def test_query_gives_what_its_sql_states(spark, settings, folders, tables, name)
 def test_open_ended_query_gives_finite_numbers(spark, folders, tables, name):
     rows = bag(QUERIES[name](spark, folders[tables]))
     assert not {"NaN", float("inf"), float("-inf")} & {row[-1] for row in rows}
+
+
+def test_documentation_lists_every_query_with_its_purpose():
+    listed = (Path(__file__).parent.parent / "QUERIES.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {inspect.getdoc(query).splitlines()[0]} |" in listed
