@@ -16,7 +16,6 @@ from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +30,9 @@ from tallylake.sources.workspace import keep
 _FILE = "_metadata.file_path"
 _IS_PART = f"contains(substring_index({_FILE}, '/', -2), '.csv/part-')"
 _OPTIONAL_PART = r"(?:/part-[^/]*\.csv)?"
+_DATA_FILE = re.compile(rf"{DATED_CSV}{_OPTIONAL_PART}\Z")
+# In an escaped store, this stands for the empty name before a leading or doubled slash.
+_EMPTY_NAME = "%00"
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 _READING = {**CSV_OPTIONS, **_LISTING, "header": "true"}
 
@@ -42,9 +44,9 @@ class Scan(NamedTuple):
     days: list[Day]
 
 
-def _dated_folder(path: str) -> tuple[str, Day] | None:
+def _dated_folder(path: str, root: str) -> tuple[str, Day] | None:
     """The part of a data file's path that ends with its day, and that day. None for other files."""
-    match = re.search(rf"{DATED_CSV}{_OPTIONAL_PART}\Z", path)
+    match = _DATA_FILE.search(path, len(root))
     if not match:
         return None
     day = Day(*map(int, match[1].split("/")))
@@ -52,21 +54,25 @@ def _dated_folder(path: str) -> tuple[str, Day] | None:
     return (path[: match.end(1)], day) if is_real else None
 
 
-def _scan_fields(spark: SparkSession, paths: Iterable[str], root: str = "") -> Scan:
-    """The data files under ``paths``, with their fields as text.
+def _folders_above(paths: Iterable[str]) -> set[str]:
+    return {path[: slash.start()] for path in paths for slash in re.finditer("/", path)}
 
-    What counts is the part of a file's address that follows the folder ``root``. If some are no
-    data files, the scan is narrowed to dated folders, and to single files where those hold strays.
+
+def _scan_fields(spark: SparkSession, paths: Sequence[str], root: str = "") -> Scan:
+    """The data files among and under ``paths``, with their fields as text.
+
+    What counts is the part of a file's path that follows ``root``. If some are no data files, the
+    scan is narrowed to dated folders, or to single files where only part of a folder is wanted.
     """
     reader = spark.read.schema(TEXT_FIELDS).options(**_READING)
     with batched_listing(spark):
         fields = reader.csv([literal_path(path) for path in paths])
-        names = [uri.removeprefix(root) for uri in input_files(fields)]
-        dated = {name: place for name in names if (place := _dated_folder(name))}
-        if strays := set(names) - set(dated):
-            mixed = {name[: slash.start()] for name in strays for slash in re.finditer("/", name)}
-            wanted = {name if folder in mixed else folder for name, (folder, _) in dated.items()}
-            fields = reader.csv([literal_path(unquote(root + name)) for name in sorted(wanted)])
+        files = input_files(fields)
+        dated = {file: place for file in files if (place := _dated_folder(file, root))}
+        if strays := set(files) - set(dated):
+            in_part = _folders_above([*strays, *paths])
+            wanted = {file if folder in in_part else folder for file, (folder, _) in dated.items()}
+            fields = reader.csv([literal_path(path) for path in sorted(wanted)])
     return Scan(fields, sorted({day for _, day in dated.values()}))
 
 
@@ -127,7 +133,7 @@ class DropStore:
         for unsafe, escape in (
             ("%", "%25"),
             (":", "%3A"),
-            (r"\A/|/(?=/|\z)", "%2F"),
+            (r"(?<![^/])(?![^/])", _EMPTY_NAME),
             (r"(?<![^/])\.", "%2E"),
             (r"(?<![^/])_", "%5F"),
         ):
@@ -141,8 +147,9 @@ class DropStore:
         key_bytes = f"octet_length({_FILE}) - {root_bytes} - {part_bytes}"
         key = F.expr(f"string(substring(binary({_FILE}), {root_bytes + 1}, {key_bytes}))")
         name = percent_decoded(key)
-        decoded = percent_decoded(name) if self.escaped else name
-        return F.when(key.contains("%"), decoded).otherwise(key).alias("object_key")
+        if self.escaped:
+            name = percent_decoded(F.replace(name, F.lit(_EMPTY_NAME)))
+        return F.when(key.contains("%"), name).otherwise(key).alias("object_key")
 
     def _keyed_records(self, fields: DataFrame) -> DataFrame:
         return _records(fields.select("*", "_metadata", self._object_key()), "object_key")
@@ -152,7 +159,7 @@ class DropStore:
 
     def read(self, stored_names: Iterable[str] = ("",)) -> DataFrame:
         """The records of all data files, or of the given files and folders, with key and day."""
-        fields, _ = _scan_fields(self.spark, self._paths(stored_names), self.folder.uri())
+        fields, _ = _scan_fields(self.spark, self._paths(stored_names), f"{self.folder.path}/")
         return self._keyed_records(fields)
 
     def stream(self, files_per_batch: int) -> DataFrame:

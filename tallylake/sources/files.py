@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,8 @@ def _short_uri(uri: str) -> str:
 
 
 def input_files(rows: DataFrame) -> list[str]:
-    """The addresses of the files behind ``rows``, in the form that ``Folder.uri`` has."""
-    return [_short_uri(uri) for uri in rows.inputFiles()]
+    """The paths of the files behind ``rows``, in the form that ``Folder.path`` has."""
+    return [unquote(_short_uri(uri)) for uri in rows.inputFiles()]
 
 
 def estimated_bytes(rows: DataFrame) -> int | None:

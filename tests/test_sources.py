@@ -41,6 +41,14 @@ def test_dated_folder_inside_another_is_read_once(spark, tmp_path):
     assert sorted(row.object_key for row in records) == sorted(keys)
 
 
+def test_named_files_are_read_without_their_neighbours(spark, tmp_path):
+    named = ["a/2024/03/01/x.csv", "stray.csv"]
+    for key in [*named, "a/2024/03/01/neighbour.csv"]:
+        drop_file(tmp_path, key, csv_line())
+    records = DropStore(spark, str(tmp_path)).read(named).collect()
+    assert [row.object_key for row in records] == named[:1]
+
+
 def test_every_record_is_either_accepted_or_quarantined(spark, tmp_path):
     # The damaged lines are made up.
     lines = lines_of(KEY, HEADER, csv_line(1, "2.5"), "", "1,short", csv_line("x"), csv_line(""))
