@@ -1,4 +1,4 @@
-"""Stand-ins for window functions, for groups that are too large for one task.
+"""Stand-ins for joins and window functions, for groups that are too large for one task.
 
 A window sends its whole partition to one task. These give the same exact results while no task
 sees more than its share of a group.
@@ -18,6 +18,23 @@ HOT_GROUP_ROWS = 10_000
 MOST_HOT_GROUPS = 100_000
 
 
+def _salted(rows: DataFrame, spread: Column) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join for ``rows`` of which any share may have the same key.
+
+    A key's rows are salted by ``spread``, which should differ between them. A row of ``table`` is
+    copied only to the salts that its key uses, so rare keys cost no copies.
+    """
+    salted = _salted(rows, spread)
+    copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def with_group_value(
     rows: DataFrame,
     keys: Sequence[str],
@@ -31,7 +48,7 @@ def with_group_value(
     A group is salted by ``spread``, which should differ between its rows. Only the salts' partial
     results meet in one task. The keys must not be null.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
+    salted = _salted(rows, spread)
     shares = salted.groupBy(*keys, "salt").agg(aggregate(value).alias(name))
     wholes = shares.withColumn(name, aggregate(F.col(name)).over(Window.partitionBy(*keys)))
     return salted.join(wholes, [*keys, "salt"]).drop("salt")

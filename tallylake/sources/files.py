@@ -90,23 +90,29 @@ class Folder:
         if not self._fs.rename(self._child(name), destination):
             raise OSError(f"Could not move {self.path}/{name} to {target.path}/{target_name}")
 
-    def read_json(self, name: str) -> dict:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._child(name))
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_json(self, name: str, record: dict) -> None:
-        """Store a new record, which readers see whole or not at all."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Store a new small file, which readers see whole or not at all."""
         draft = f"_draft-{new_name()}"
         stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, self, name)
 
+    def read_json(self, name: str) -> dict:
+        return json.loads(self.read_bytes(name))
+
+    def write_json(self, name: str, record: dict) -> None:
+        self.write_bytes(name, json.dumps(record).encode())
+
 
 class CommitLog:
     """Numbered records in a folder. The one with the highest number says what is current."""
