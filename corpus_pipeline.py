@@ -1 +1,74 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to packed training sequences, in five stages.
+
+Each stage takes the session, the documents that the stage before kept, and the folder of input
+tables. Its result is written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost
+executor never costs more than the current stage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallylake.llm import boilerplate, credentials, jaccard, packing, quality
+from tallylake.llm.frames import spare_name
+from tallylake.llm.queries import WORD_TOKENIZER, read
+from tallylake.llm.shipping import tokenizer_path
+from tallylake.sources.workspace import keep
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop what the quality rules reject, at cutoffs certified on the table ``labels``.
+
+    Null and empty texts go, as do all others of under 50 words.
+    """
+    return quality.drop_low_quality(docs, read(spark, sf_dir, "labels"))
+
+
+def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut the lines that five or more sources share, and drop documents that had nothing else.
+
+    Such a line stays in the first document that has it. Otherwise an article that many sites carry
+    would be lost altogether. A text that was null or blank before is passed on.
+    """
+    count = spare_name(docs, "n_removed_lines")
+    cleaned = boilerplate.remove_boilerplate(docs, keep_first=True, count_as=count)
+    is_emptied = (F.col(count) > 0) & ~F.col("text").rlike(r"\S")
+    return _recounted(cleaned.where(~is_emptied).drop(count))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document, that with the least id, of each class of exact and near copies."""
+    return jaccard.drop_near_duplicates(docs)
+
+
+def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put a placeholder for every credential. All documents stay."""
+    return _recounted(credentials.redact_credentials(docs))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row per piece of a document, with its token ids and its place in a sequence."""
+    pieces = packing.cut_pieces(docs, tokenizer_path(WORD_TOKENIZER))
+    return packing.pack(pieces, packing.shards_for(docs))
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+STAGES = [
+    ("quality_rules", drop_low_quality),
+    ("line_dedup", remove_boilerplate),
+    ("near_duplicates", drop_near_duplicates),
+    ("secret_scan", redact_credentials),
+    ("best_fit_packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``."""
+    docs = read(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = keep(stage(spark, docs, sf_dir), name)
+    return docs

@@ -29,15 +29,16 @@ def remove_boilerplate(
     min_sites: int = MIN_SITES,
     keep_first: bool = False,
     precision: int = PRECISION,
+    count_as: str = "n_removed_lines",
 ) -> DataFrame:
-    """``docs`` without the lines found on ``min_sites`` sites or more, and ``n_removed_lines``.
+    """``docs`` without the lines found on ``min_sites`` sites or more, counted in ``count_as``.
 
     Lines end at line feeds and are compared by a 64-bit hash, without the white space around them.
     Blank lines always stay. With ``keep_first`` a line also stays in the document with the least id
     that has it, so that an article which many sites carry survives once.
 
-    Every row is returned, repeated ones too, with its other columns; one called ``n_removed_lines``
-    is replaced. A null text stays null, and a text that loses every line becomes empty. All null
+    Every row is returned, repeated ones too, with its other columns; one named like the count is
+    replaced. A null text stays null, and a text that loses every line becomes empty. All null
     sites count as one. A null id is never the least.
     """
     uses = keep(_line_uses(docs, site), "line-uses")
@@ -52,7 +53,7 @@ def remove_boilerplate(
     return (
         join_by_row(docs, per_row)
         .withColumn(cuts, cleaned)
-        .withColumns({name: F.col(cuts)[name] for name in ("text", "n_removed_lines")})
+        .withColumns({"text": F.col(cuts).text, count_as: F.col(cuts).removed})
         .drop(cuts)
     )
 
@@ -86,7 +87,7 @@ def _widespread_lines(uses: DataFrame, min_sites: int, precision: int) -> DataFr
 
 
 def _outcome(text: Column, removed: Column) -> Column:
-    return F.struct(text.alias("text"), removed.cast("long").alias("n_removed_lines"))
+    return F.struct(text.alias("text"), removed.cast("long").alias("removed"))
 
 
 def _without(cuts: Column) -> Column:

@@ -8,13 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm import (
+    bit_slices,
     boilerplate,
     credentials,
+    jaccard,
+    lm_scores,
     packing,
+    page_archive,
+    pieces,
     pseudonyms,
     quality,
 )
 from tallylake.llm.shipping import tokenizer_path
+from tallylake.sources.workspace import keep, new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -91,9 +97,75 @@ def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pseudonyms.pseudonymize(docs, spark.conf.get(KEY_SETTING))
 
 
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every text, and whether they decode to it again."""
+    docs = read(spark, folder, "documents")
+    encoded = pieces.encode(docs, tokenizer_path(PIECE_MODEL), verify=True)
+    return encoded.withColumn("n_tokens", F.array_size("ids").cast("long"))
+
+
+def page_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages as WARC files with each payload once, and list what reading them finds."""
+    archive = new_folder(spark, "warc")
+    page_archive.archive_pages(read(spark, folder, "pages"), archive)
+    return page_archive.take_stock(spark, archive)
+
+
+PAGE_ARCHIVE_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), referring AS (
+    SELECT *, CASE WHEN payload_bytes >= 100
+                   THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS first
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN first IS NULL THEN 'response' ELSE 'revisit' END AS record_type,
+       first AS refers_to, true AS intact
+FROM referring
+"""
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five greatest inner products of every fiftieth vector with all others."""
+    vectors = keep(bit_slices.quantize(read(spark, folder, "embeddings")), "vectors")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return bit_slices.search(bit_slices.build_index(vectors), queries, k=5)
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(query.vector, other.vector)]), 0) AS score
+    FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score::BIGINT AS score
+FROM scores QUALIFY rank <= 5
+"""
+
+
 def packing_layout(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     docs = read(spark, folder, "documents")
     pieces = packing.cut_pieces(docs, tokenizer_path(WORD_TOKENIZER))
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces, packing.shards_for(docs))
+
+
+def likeness_to_good_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's cross-entropy under the well-labelled documents, less that under all."""
+    good = read(spark, folder, "labels").where("quality = 1 AND toxic = 0")
+    return lm_scores.score_documents(read(spark, folder, "documents"), good)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class among those that share 80% of their five-word shingles."""
+    return jaccard.near_duplicate_classes(read(spark, folder, "documents"))
