@@ -62,7 +62,7 @@ def take_stock(spark: SparkSession, path: str, **options: object) -> DataFrame:
 
     def records(record_type: str, *columns: str) -> DataFrame:
         names = ["record_type", "page_id", "payload_digest", *columns]
-        rows = read_warc(spark, path, names, **options).where(F.col("record_type") == record_type)
+        rows = read_warc(spark, path, names, F.col("record_type") == record_type, **options)
         rows = rows.withColumnRenamed("payload_digest", "stated")
         return rows.withColumn("page_id", F.col("page_id").cast("long"))
 

@@ -42,8 +42,11 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     ship_library(docs.sparkSession)
     docs = docs.drop(*COUNTS)
-    fields = [*docs.drop("text").schema, *[StructField(name, LongType()) for name in COUNTS]]
-    return docs.mapInArrow(_measure_batches, StructType(fields))
+    # Python tasks cannot take every column name, so the other columns travel under numbers.
+    numbered = docs.toDF(*[x if x == "text" else f"_{n}" for n, x in enumerate(docs.columns)])
+    fields = [*numbered.drop("text").schema, *[StructField(name, LongType()) for name in COUNTS]]
+    measured = numbered.mapInArrow(_measure_batches, StructType(fields))
+    return measured.toDF(*docs.drop("text").columns, *COUNTS)
 
 
 def _measure_batches(batches: Batches) -> Batches:

@@ -25,14 +25,15 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallylake.llm.shipping import ship_library
 from tallylake.llm.warc_records import Record, gzip_member, read_records, record_bytes
-from tallylake.sources.files import Folder
+from tallylake.sources.files import Folder, new_name
 
 # The columns that stand for a header, with its name in the file.
 HEADER_COLUMNS = {
@@ -84,19 +85,28 @@ def register(spark: SparkSession) -> None:
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = (), **options: object
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = (),
+    where: Column | str = "true",
+    **options: object,
 ) -> DataFrame:
     """The records of a file, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
     ``columns`` picks from ``SCHEMA``. Any other name reads the header of that name, with ``_`` for
-    ``-``, and filters on it are pushed down too. An absent header is null. ``payload`` is the whole
-    content block, and ``headers`` has every header under its name in lower case.
+    ``-``. An absent header is null. ``payload`` is the whole content block, and ``headers`` has
+    every header under its name in lower case.
+
+    What ``where`` asks of headers is pushed down. Filters that are applied later are not: Spark 4.1
+    remembers the last pushed filters of a Python source, and would apply them to its other uses.
     """
     register(spark)
     fields = {field.name: field for field in SCHEMA}
     wanted = [fields.get(name, T.StructField(name, T.StringType())) for name in columns or fields]
     reader = spark.read.format("warc").schema(T.StructType(wanted)).options(**options)
-    return reader.load(Folder(spark, path).uri().rstrip("/"))
+    records = reader.load(Folder(spark, path).uri().rstrip("/"), pushdown=True).where(where)
+    # No filter moves below an observation.
+    return records.observe(f"warc_{new_name()}", F.count("*").alias("records"))
 
 
 def write_warc(records: DataFrame, path: str, **options: object) -> None:
@@ -111,7 +121,11 @@ def write_warc(records: DataFrame, path: str, **options: object) -> None:
 
 
 class WarcDataSource(source.DataSource):
-    """Options: ``partition_bytes`` to read; ``compression``, ``file_bytes``, ``split_bytes``."""
+    """The format ``warc``.
+
+    Reading takes the options ``partition_bytes`` and ``pushdown``, which is only safe for a table
+    that is filtered in one way. Writing takes ``compression``, ``file_bytes`` and ``split_bytes``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -122,7 +136,8 @@ class WarcDataSource(source.DataSource):
 
     def reader(self, schema: T.StructType) -> WarcReader:
         size = int(self.options.get("partition_bytes", PARTITION_BYTES))
-        return WarcReader(self.options["path"], schema, size)
+        pushdown = self.options.get("pushdown", "").lower() == "true"
+        return WarcReader(self.options["path"], schema, size, pushdown)
 
     def writer(self, schema: T.StructType, overwrite: bool) -> WarcWriter:
         compression = self.options.get("compression", "gzip")
@@ -144,14 +159,15 @@ class FileRange(source.InputPartition):
 
 
 class WarcReader(source.DataSourceReader):
-    def __init__(self, uri: str, schema: T.StructType, partition_bytes: int) -> None:
-        self._uri, self._schema, self._partition_bytes = uri, schema, partition_bytes
+    def __init__(self, uri: str, schema: T.StructType, part_bytes: int, pushdown: bool) -> None:
+        self._uri, self._schema = uri, schema
+        self._partition_bytes, self._pushdown = part_bytes, pushdown
         self._filters: list[source.Filter] = []
 
     def pushFilters(self, filters: list[source.Filter]) -> list[source.Filter]:
         """Take on the filters that headers decide, and return the others to Spark."""
-        self._filters = [each for each in filters if _is_on_header(each)]
-        return [each for each in filters if not _is_on_header(each)]
+        self._filters = [each for each in filters if self._pushdown and _is_on_header(each)]
+        return [each for each in filters if each not in self._filters]
 
     def partitions(self) -> list[FileRange]:
         storage, root = _storage(self._uri)
