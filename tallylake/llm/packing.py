@@ -12,7 +12,6 @@ sequences can hold, longest first within each. The result does not depend on par
 from __future__ import annotations
 
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +19,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from tokenizers import Tokenizer
 
 from tallylake.llm import arrays
 from tallylake.llm.frames import parts_for, spread_over_tasks
 from tallylake.llm.shipping import read_file, ship_library
+from tallylake.llm.word_encoder import WordEncoder
 from tallylake.llm.words import Batches, WordCache, Words, slices
 
 SEQUENCE_LENGTH = 2048
@@ -50,11 +49,7 @@ def cut_pieces(
     """
     spark = docs.sparkSession
     ship_library(spark)
-    tokenizer = Tokenizer.from_buffer(read_file(spark, tokenizer_file))
-    whole, *apart = _encode(tokenizer, pa.array(["one  two\nsix.", "one", "two", "six."])).to_pylist()
-    if whole != list(chain(*apart)):
-        raise ValueError(f"{tokenizer_file} does not encode a text word by word")
-    cache = spark.sparkContext.broadcast(WordCache(partial(_encode, tokenizer)))
+    cache = spark.sparkContext.broadcast(WordCache(WordEncoder(read_file(spark, tokenizer_file))))
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         partial(_cut_batches, cache=cache, length=length, end_id=end_id),
         "doc_id long, piece int, start long, length long, ids binary",
@@ -149,11 +144,6 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
-def _encode(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
-    return pa.array(ids, pa.list_(pa.int32()))
-
-
 def _cut_batches(batches: Batches, cache: Broadcast, length: int, end_id: int) -> Batches:
     for batch in slices(batches, _SLICE_BYTES):
         words = Words(batch["text"])

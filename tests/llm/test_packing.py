@@ -2,13 +2,16 @@ import random
 import struct
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tallylake.llm import packing, queries
 from tallylake.llm.shipping import tokenizer_path
-from tests.llm.support import ODD_TEXTS, corpus, prose, sample, with_clashing_columns
+from tallylake.llm.word_encoder import WordEncoder
+from tests.llm.support import ODD_TEXTS, corpus, prose, sample, with_clashing_columns, words_of
 from tests.support import bag
 from tests.test_lost_tasks import unreliable
 
@@ -63,6 +66,14 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, tokenizer_file):
     assert max(filled_lengths(packed)) == 64
 
 
+def test_short_way_gives_the_ids_of_the_library_for_every_pair_of_characters(tokenizer_file):
+    letters = [chr(code) for code in range(0x140) if words_of(chr(code))]
+    words = [f"{one}{other}S" for one in letters for other in letters]
+    library = Tokenizer.from_file(tokenizer_file)
+    found = WordEncoder(Path(tokenizer_file).read_bytes())(pa.array(words)).to_pylist()
+    assert found == [library.encode(word, add_special_tokens=False).ids for word in words]
+
+
 def test_layout_depends_neither_on_partitions_nor_on_retries(spark, tokenizer_file):
     docs = corpus(spark, [prose(seed, seed % 30) for seed in range(200)])
     pieces = packing.cut_pieces(docs, tokenizer_file, 64)
