@@ -2,8 +2,11 @@
 
 Both are generalised linear models. They learn from the history's last 30 days: each customer is
 described as they stood before those days, and what they then did is the label. So nothing later
-than the date of a prediction has any part in it. A history of 30 days or less has no examples and
-gives the untrained model, which says that a customer goes on at their recent rate.
+than the date of a prediction has any part in it. A history of under 60 days is cut in half instead,
+and rates are taken per that shorter window, so that what is learned carries over to 30 days.
+
+Only a history of one day, or one without any buyers or spend to learn from, gives a model that is
+marked as not ``trained``. It says that a customer goes on at their recent rate.
 """
 
 from __future__ import annotations
@@ -30,13 +33,15 @@ HORIZON = dt.timedelta(days=30)
 MEMORY_DAYS = 45
 # A customer's usual amount is half their own once they have made this many purchases.
 TRUSTED_PURCHASES = 2
-MOST_ITERATIONS = 25
+MOST_ITERATIONS = 50
 
 
 @dataclass(frozen=True)
 class RepeatPurchaseModel(StoredModel):
     """Logistic regression on the columns of ``describe_buyers``."""
 
+    trained: bool = False
+    converged: bool = False
     intercept: float = 0.0
     weights: dict[str, float] = field(
         default_factory=lambda: {"log_recent_rate": 1.0, "log_lifetime_rate": 0.0, "lapse": 0.0}
@@ -51,6 +56,8 @@ class RepeatPurchaseModel(StoredModel):
 class FutureSpendModel(StoredModel):
     """A customer's usual spend, corrected by Poisson regression on ``describe_buyers``."""
 
+    trained: bool = False
+    converged: bool = False
     typical_log_amount: float = 0.0
     scale: float = 1.0
     intercept: float = 0.0
@@ -70,7 +77,7 @@ def train_repeat_purchase(silver: DataFrame, since: dt.date, as_of: dt.date) ->
     """Learn from the rows ingested from ``since`` up to ``as_of``."""
     examples = _examples(silver, since, as_of)
     if examples.isEmpty():
-        return RepeatPurchaseModel()
+        return _untrained(RepeatPurchaseModel())
     label = F.col("bought_again").cast("double")
     return _fitted(RepeatPurchaseModel(), examples, "binomial", label, weight=F.lit(1.0))
 
@@ -88,16 +95,18 @@ def train_future_spend(silver: DataFrame, since: dt.date, as_of: dt.date) -> Fut
     spend = F.greatest(F.col("actual_spend_aud").cast("double"), F.lit(0.0))
     scale = examples.agg(F.sum(spend) / F.sum(model.usual_spend())).first()[0]
     if not scale:
-        return model
+        return _untrained(model)
     model = replace(model, scale=scale)
     return _fitted(model, examples, "poisson", spend / model.usual_spend(), model.usual_spend())
 
 
-def describe_buyers(silver: DataFrame, since: dt.date, as_of: dt.date) -> DataFrame:
+def describe_buyers(
+    silver: DataFrame, since: dt.date, as_of: dt.date, horizon: dt.timedelta = HORIZON
+) -> DataFrame:
     """Each customer known on ``as_of``: features from the rows up to then, labels from later rows.
 
-    ``since`` is the history's first day. Rates are purchases per 30 days and allow for the length
-    of the history, so a model still fits when that has grown. ``lapse`` says how many purchases the
+    ``since`` is the history's first day. Rates are purchases per ``horizon`` and allow for the
+    history's length, so a model still fits when that has grown. ``lapse`` says how many purchases the
     customer has missed since their last. Amounts are averaged as logarithms, which keeps a
     mistyped one from taking over; ``amount_doubt`` is the part of that average left to the model.
     """
@@ -106,7 +115,7 @@ def describe_buyers(silver: DataFrame, since: dt.date, as_of: dt.date) -> DataFr
     log_amount = F.when(known & is_finite(amount) & (amount > 0), F.log(amount))
     buyers = (
         silver.where(F.col("customer_id").isNotNull())
-        .where(F.col("ingestion_date") <= as_of + HORIZON)
+        .where(F.col("ingestion_date") <= as_of + horizon)
         .groupBy("customer_id")
         .agg(
             F.count_if(known).alias("purchases"),
@@ -123,12 +132,12 @@ def describe_buyers(silver: DataFrame, since: dt.date, as_of: dt.date) -> DataFr
     purchases, silence, tenure = F.col("purchases"), F.col("silence"), F.col("tenure")
     watched_days = max((as_of - since).days + 1, 1)
     remembered_days = MEMORY_DAYS * -math.expm1(-watched_days / MEMORY_DAYS)
-    recent_rate = F.col("recent_purchases") * HORIZON.days / remembered_days
+    recent_rate = F.col("recent_purchases") * horizon.days / remembered_days
     evidence = F.col("amounts") + TRUSTED_PURCHASES
     return buyers.withColumns(
         {
             "log_recent_rate": F.log(recent_rate + 1e-9),
-            "log_lifetime_rate": F.log(purchases * HORIZON.days / (tenure + HORIZON.days)),
+            "log_lifetime_rate": F.log(purchases * horizon.days / (tenure + HORIZON.days)),
             "lapse": F.log1p(silence * (purchases - 1) / (tenure - silence + HORIZON.days / 2)),
             "own_log_amount": F.col("log_amounts") / evidence,
             "amount_doubt": TRUSTED_PURCHASES / evidence,
@@ -137,8 +146,14 @@ def describe_buyers(silver: DataFrame, since: dt.date, as_of: dt.date) -> DataFr
 
 
 def _examples(silver: DataFrame, since: dt.date, as_of: dt.date) -> DataFrame:
-    """The customers as they stood 30 days before ``as_of``, stored for the solver's passes."""
-    return keep(describe_buyers(silver, since, as_of - HORIZON), "examples")
+    """The customers as they stood one window before ``as_of``, stored for the solver's passes."""
+    window = min(HORIZON, dt.timedelta(max(1, ((as_of - since).days + 1) // 2)))
+    return keep(describe_buyers(silver, since, as_of - window, window), "examples")
+
+
+def _untrained(model: Model) -> Model:
+    log.warning("%s has nothing to learn from", type(model).__name__)
+    return model
 
 
 def _score(intercept: float, weights: Mapping[str, float]) -> Column:
@@ -147,15 +162,15 @@ def _score(intercept: float, weights: Mapping[str, float]) -> Column:
 
 
 def _fitted(model: Model, examples: DataFrame, family: str, label: Column, weight: Column) -> Model:
-    """``model`` with the intercept and weights that fit ``examples``, if the solver finds them."""
+    """``model`` with the intercept and weights that the solver reaches on ``examples``."""
     features = list(model.weights)
     rows = examples.select(*features, label.alias("label"), weight.alias("weight"))
     regression = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=1e-3, tol=1e-2, maxIter=MOST_ITERATIONS
     )
     fit = regression.fit(VectorAssembler(inputCols=features, outputCol="features").transform(rows))
-    if fit.summary.numIterations >= MOST_ITERATIONS:
-        log.warning("%s did not converge and keeps its untrained weights", type(model).__name__)
-        return model
+    if not (converged := fit.summary.numIterations < MOST_ITERATIONS):
+        log.warning("%s has not settled after %d passes", type(model).__name__, MOST_ITERATIONS)
     weights = dict(zip(features, map(float, fit.coefficients)))
-    return replace(model, intercept=fit.intercept, weights=weights)
+    learned = {"intercept": fit.intercept, "weights": weights}
+    return replace(model, trained=True, converged=converged, **learned)

@@ -7,28 +7,32 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.days import date_span
 from tallylake.functions.money import money_total, or_zero
 
 FORECAST_DAYS = 14
-PATTERN_DAYS = 26 * 7
+# A day's weight in the weekly pattern halves with every so many days of age.
+HALF_LIFE_DAYS = 26 * 7
 LEVEL_DAYS = 4 * 7
 
 
 def forecast_daily_spend(silver: DataFrame, as_of: dt.date, days: int = FORECAST_DAYS) -> DataFrame:
     """The forecast for each of the ``days`` after ``as_of``, beside the spend known for that day.
 
-    The forecast is the weekday's median over half a year, times the median ratio of the last four
-    weeks to that pattern. Medians shrug off sale days, missing days and mistyped amounts. Only
-    days up to ``as_of`` have a say. The windows run over one row per day of that half year.
+    The forecast is the weekday's median over the whole history, weighted towards recent days, times
+    the median ratio of the last four weeks to that pattern. Medians shrug off sale days, missing
+    days and mistyped amounts. Only days up to ``as_of`` have a say. The windows run over one row
+    per calendar day.
     """
     date, spend = F.col("ingestion_date"), F.col("actual_spend_aud").cast("double")
     age = F.datediff(F.lit(as_of), date)
-    calendar = silver.sparkSession.range(1 - PATTERN_DAYS, days + 1, numPartitions=1).select(
+    first = min(date_span(silver)[0], as_of)
+    calendar = silver.sparkSession.range((first - as_of).days, days + 1, numPartitions=1).select(
         F.date_add(F.lit(as_of), F.col("id").cast("int")).alias("ingestion_date")
     )
-    first, last = as_of - dt.timedelta(PATTERN_DAYS - 1), as_of + dt.timedelta(days)
+    weight = F.ceil(1_000_000 * F.pow(0.5, F.greatest(age, F.lit(0)) / HALF_LIFE_DAYS))
     daily = (
-        silver.where(date.between(first, last))
+        silver.where(date <= as_of + dt.timedelta(days))
         .select(date, "amount_aud", date.alias("traded_on"))
         .unionByName(calendar, allowMissingColumns=True)
         .groupBy(date)
@@ -43,7 +47,7 @@ def forecast_daily_spend(silver: DataFrame, as_of: dt.date, days: int = FORECAST
     level = F.coalesce(F.percentile(ratio, 0.5).over(all_days), F.lit(1.0))
     return (
         daily.withColumn("past_spend", past_spend)
-        .withColumn("pattern", F.percentile("past_spend", 0.5).over(same_weekday))
+        .withColumn("pattern", F.percentile("past_spend", 0.5, weight).over(same_weekday))
         .withColumn("forecast_aud", F.coalesce(F.col("pattern") * level, F.lit(0.0)))
         .where(age < 0)
         .select(date, "actual_spend_aud", "forecast_aud")

@@ -7,6 +7,7 @@ cells, and only the best centres go on to Lloyd's iterations over all customers.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tallylake.models.stored import StoredModel
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 5
 MEASURES = ("spend", "recency", "custom")
 # Cells are a quarter of a standard deviation wide; the outermost take all beyond four. That makes
@@ -82,6 +85,8 @@ def train_segments(summary: DataFrame, segments: int = SEGMENTS, seed: int = 0)
         centres = [means.get(number, centre) for number, centre in enumerate(centres)]
         if np.abs(np.subtract(centres, model.centres)).max() <= SETTLED:
             break
+    else:
+        log.warning("The segments' centres have not settled after %d passes", MOST_ITERATIONS)
     return replace(model, centres=sorted(centres))
 
 

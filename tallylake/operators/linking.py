@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import normalized_email
-from tallylake.operators.skew import with_group_value
+from tallylake.operators.skew import look_up, with_group_value
 from tallylake.sources.workspace import keep
 
 LINKS_PER_TASK = 200_000
@@ -56,8 +56,9 @@ def connect(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame
         links = keep(links.where(F.col("high") != F.col("low")).distinct(), "links")
         stars, links = _split_off_stars(links)
         finished.append(stars)
-        if links.count() <= links_per_task:
-            return reduce(DataFrame.unionByName, finished, _resolve_remainder(links))
+        if (left := links.count()) <= links_per_task:
+            remainder = [_resolve_remainder(links)] if left else []
+            return reduce(DataFrame.union, [*finished, *remainder])
         links = _small_star(keep(_large_star(links), "links"))
 
 
@@ -75,9 +76,12 @@ def _split_off_stars(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select(F.col("node").alias("high"))
     )
     inner = keep(inner, "inner-ids")
-    unfinished = links.join(inner, "high", "left_semi").select("low").union(inner).distinct()
-    unfinished = keep(unfinished, "unfinished-ids")
-    return links.join(unfinished, "low", "left_anti"), links.join(unfinished, "low", "left_semi")
+    if inner.isEmpty():
+        return links.select(*_ENDS), links.limit(0)
+    unfinished = look_up(links, inner, ["high"], F.col("low")).select("low").union(inner)
+    unfinished = keep(unfinished.distinct().withColumn("tangled", F.lit(True)), "unfinished-ids")
+    marked = look_up(links, unfinished, ["low"], F.col("high"), "left")
+    return marked.where("tangled IS NULL").select(*_ENDS), marked.where("tangled").select(*_ENDS)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

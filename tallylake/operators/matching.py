@@ -3,7 +3,8 @@
 Two customers match if their mailboxes are equal and their names nearly so, or the other way about.
 The mailbox is the address before its ``@``, since a second account often uses another provider.
 Digits in it must agree, because they are what tells namesakes apart; for the same reason a name
-without an email matches nothing.
+without an email matches nothing. Weaker evidence needs the same domain too: a role mailbox such as
+``info``, or a name and a mailbox that both differ a little. Such names must also sound alike.
 
 Texts are nearly equal if dropping at most one letter from each makes them equal, which covers a
 missing, extra, wrong or swapped letter. So each text is spelt out in those forms and matching is
@@ -16,12 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import folded
-from tallylake.operators.skew import with_group_value
+from tallylake.operators.skew import look_up, with_group_value
 from tallylake.schemas import CUSTOMER
 from tallylake.sources.workspace import keep
 
 # Titles and suffixes that people give on one form and leave out on the next.
 NAME_EXTRAS = ("dr", "esq", "ii", "iii", "jr", "mr", "mrs", "ms", "sr")
+# Mailboxes that belong to a role at a domain, not to a person.
+ROLE_MAILBOXES = (
+    "accounts admin billing contact enquiries hello help info mail noreply office orders sales "
+    "service shop support team"
+).split()
 
 
 def name_key(name: Column) -> Column:
@@ -36,25 +42,43 @@ def mailbox_key(email: Column) -> Column:
     return F.regexp_replace(mailbox, r"[^\p{L}\p{N}]", "")
 
 
+def domain_key(email: Column) -> Column:
+    """What follows an address's ``@`` or spelt-out "at"; empty if there is neither."""
+    return F.trim(F.regexp_extract(folded(email), r"(?s)(?:@|\sat\s)(.*)", 1))
+
+
+def _forms(text: Column) -> Column:
+    """The text without each of its letters in turn. Dropping one after the last leaves it whole."""
+    places = F.sequence(F.lit(0), F.length(text))
+    return F.array_distinct(
+        F.transform(places, lambda place: F.concat(F.left(text, place), F.substr(text, place + 2)))
+    )
+
+
 def _spelt_out(people: DataFrame) -> DataFrame:
     """Per customer, hashes of what must be equal (``block``) and of each form of what may differ.
 
     Nearly all customers are alone in their blocks, and are dropped before any text is spelt out.
     """
-    customer, name, mailbox = F.col("customer_id"), F.col("name"), F.col("mailbox")
+    customer, name, mailbox, domain = map(F.col, ("customer_id", "name", "mailbox", "domain"))
     digits, letters = F.regexp_replace(mailbox, r"\D", ""), F.regexp_replace(mailbox, r"\d", "")
-    same_mailbox = F.struct(F.xxhash64(mailbox).alias("block"), name.alias("near"))
-    same_name = F.struct(F.xxhash64(name, digits).alias("block"), letters.alias("near"))
+    role_domain = F.when(letters.isin(ROLE_MAILBOXES), domain)
+
+    def block(near: Column, also_near: Column, *equal: Column) -> Column:
+        return F.struct(F.xxhash64(*equal).alias("block"), near.alias("near"), also_near.alias("too"))
+
+    same_mailbox = block(name, F.lit(""), F.lit(1), mailbox, role_domain)
+    same_name = block(letters, F.lit(""), F.lit(2), name, digits, role_domain)
+    both_near = block(name, letters, F.lit(3), F.soundex(name), digits, domain)
     blocks = people.where((name != "") & (mailbox != "")).select(
-        customer, F.inline(F.array(same_mailbox, same_name))
+        customer, F.inline(F.array(same_mailbox, same_name, both_near))
     )
-    # Dropping the letter after the last one leaves the text as it stands.
-    spelling = F.concat(F.left("near", "dropped"), F.substr("near", F.col("dropped") + 2))
     return (
         with_group_value(blocks, ["block"], "sharing", F.sum, F.lit(1), spread=customer)
         .where("sharing > 1")
-        .withColumn("dropped", F.explode(F.sequence(F.lit(0), F.length("near"))))
-        .select(customer, "block", F.xxhash64(spelling).alias("spelling"))
+        .withColumn("near", F.explode(_forms(F.col("near"))))
+        .withColumn("too", F.explode(_forms(F.col("too"))))
+        .select(customer, "block", F.xxhash64("near", "too").alias("spelling"))
     )
 
 
@@ -65,13 +89,17 @@ def _similarity(left: Column, right: Column) -> Column:
 def find_registered_twice(summary: DataFrame) -> DataFrame:
     """Each customer who matches one with a lower id, beside the lowest such customer.
 
-    ``rule`` is 'same_mailbox' or 'same_name'. ``similarity`` is 1 less the edit distance of name
-    and mailbox, as a share of their length. Only ids and hashes are shuffled until the matches are
-    known; if very many match one customer, adaptive execution splits the join that adds the texts.
+    ``rule`` is 'same_mailbox', 'same_name' or 'both_near'. ``similarity`` is 1 less the edit
+    distance of name and mailbox, as a share of their length. Only ids and hashes are shuffled
+    until the matches are known.
     """
-    customer, matched = F.col("customer_id"), F.col("matched_customer_id")
-    keys = name_key(F.col("full_name")).alias("name"), mailbox_key(F.col("email")).alias("mailbox")
-    people = keep(summary.select(*CUSTOMER.names, *keys), "people")
+    customer, matched, email = F.col("customer_id"), F.col("matched_customer_id"), F.col("email")
+    keys = {
+        "name": name_key(F.col("full_name")),
+        "mailbox": mailbox_key(email),
+        "domain": domain_key(email),
+    }
+    people = keep(summary.select(*CUSTOMER.names).withColumns(keys), "people")
     spelt = keep(_spelt_out(people), "spellings")
     matches = (
         with_group_value(spelt, ["block", "spelling"], "lowest", F.min, customer, spread=customer)
@@ -81,18 +109,16 @@ def find_registered_twice(summary: DataFrame) -> DataFrame:
     )
     others = people.toDF(*[f"matched_{column}" for column in people.columns])
     rule = F.when(F.col("mailbox") == F.col("matched_mailbox"), "same_mailbox")
+    rule = rule.when(F.col("name") == F.col("matched_name"), "same_name").otherwise("both_near")
     similarity = _similarity(
         F.concat_ws(" ", "name", "mailbox"), F.concat_ws(" ", "matched_name", "matched_mailbox")
     )
-    return (
-        matches.join(people, "customer_id")
-        .join(others, "matched_customer_id")
-        .select(
-            *CUSTOMER.names,
-            matched,
-            "matched_full_name",
-            "matched_email",
-            rule.otherwise("same_name").alias("rule"),
-            similarity.alias("similarity"),
-        )
+    pairs = look_up(matches.join(people, "customer_id"), others, ["matched_customer_id"], customer)
+    return pairs.select(
+        *CUSTOMER.names,
+        matched,
+        "matched_full_name",
+        "matched_email",
+        rule.alias("rule"),
+        similarity.alias("similarity"),
     )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import is_finite, money_total
+from tallylake.operators.skew import salted_join
+from tallylake.schemas import sql_name
 
 MOST_BROADCAST_RATES = 1_000_000
 
@@ -15,25 +17,23 @@ def with_rate(
 ) -> DataFrame:
     """Add the ``conversion_rate`` of each row's currency on its day, null if there is none.
 
-    The rates are spelt out per day, which turns the as-of lookup into an equi-join. That table is
-    broadcast if currencies times days is within ``broadcast_limit``. Beyond it the join shuffles,
-    and adaptive execution splits the busy days.
+    Up to ``broadcast_limit`` rates are broadcast with their ranges of days. More than that are
+    looked up once for each currency and day in use, and reach the rows through a salted join.
     """
-    first, last, currencies = rates.agg(
-        F.min("valid_from"), F.max("valid_from"), F.count_distinct("currency")
-    ).first()
-    last_change = F.lit(last).cast("date")
     next_change = F.lead("valid_from").over(Window.partitionBy("currency").orderBy("valid_from"))
-    valid_to = F.coalesce(F.date_sub(next_change, 1), last_change)
-    daily = rates.withColumn("valid_to", valid_to).select(
-        "currency", F.explode(F.sequence("valid_from", "valid_to")).alias("on"), "conversion_rate"
-    )
-    is_small = not currencies or currencies * ((last - first).days + 1) <= broadcast_limit
-    return (
-        rows.withColumn("on", F.least("ingestion_date", last_change))
-        .join(daily.hint("broadcast" if is_small else "merge"), ["currency", "on"], "left")
-        .select(*rows.columns, "conversion_rate")
+    ranges = rates.withColumn("next_change", next_change).withColumnRenamed("currency", "rated")
+    day, keys = F.col("ingestion_date"), ["currency", "ingestion_date"]
+    is_in_force = (
+        (F.col("currency") == F.col("rated"))
+        & (day >= F.col("valid_from"))
+        & (F.isnull("next_change") | (day < F.col("next_change")))
     )
+    if rates.count() <= broadcast_limit:
+        rated = rows.join(F.broadcast(ranges), is_in_force, "left")
+    else:
+        daily = rows.select(*keys).distinct().join(ranges.hint("merge"), is_in_force)
+        rated = salted_join(rows, daily, keys, F.struct("*"), "left")
+    return rated.select(*map(sql_name, rows.columns), "conversion_rate")
 
 
 def reconverted(silver: DataFrame, rates: DataFrame) -> DataFrame:

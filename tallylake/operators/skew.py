@@ -11,11 +11,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.sources.files import estimated_bytes
 from tallylake.sources.workspace import keep
 
 SALTS = 1024
 HOT_GROUP_ROWS = 10_000
 MOST_HOT_GROUPS = 100_000
+MOST_BROADCAST_ROWS = 500_000
+MOST_BROADCAST_BYTES = 16 << 20
 
 
 def _salted(rows: DataFrame, spread: Column) -> DataFrame:
@@ -35,6 +38,22 @@ def salted_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table may be broadcast: both its files and its rows are within bounds."""
+    size = estimated_bytes(table)
+    fits = size is not None and size <= MOST_BROADCAST_BYTES
+    return fits and table.count() <= MOST_BROADCAST_ROWS
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
+) -> DataFrame:
+    """Join a stored table on keys that may be hot: broadcast if it is small, otherwise salted."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread, how)
+
+
 def with_group_value(
     rows: DataFrame,
     keys: Sequence[str],
@@ -126,6 +145,6 @@ def with_group_median(
     )
     if hot.isEmpty():
         return ordinary
-    crowded = rows.join(F.broadcast(hot), key)
+    crowded = keep(rows.join(F.broadcast(hot), key), "hot-rows")
     medians = cut_points(crowded, key, value, parts=2).select(key, F.col(value).alias("median"))
     return ordinary.unionByName(crowded.join(F.broadcast(medians), key))

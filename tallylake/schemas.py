@@ -32,6 +32,11 @@ def columns(*parts: StructType, **more: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in more.items()])
 
 
+def sql_name(column: str) -> str:
+    """A column's name as it must be written in SQL."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def _customer_totals(total: DataType) -> StructType:
     return columns(
         CUSTOMER,
@@ -65,7 +70,9 @@ TOTALS = _customer_totals(MONEY)
 GOLD = columns(TOTALS, DAY)
 COUNTED_GOLD = columns(GOLD, purchase_count=LongType())
 UNROUNDED_GOLD = columns(_customer_totals(DoubleType()), DAY)
-STAGED = columns(GOLD, reason=StringType(), oversized_total=DoubleType())
+# A total beyond ``MONEY`` is null, and stands unrounded in this column instead.
+OVERSIZED = columns(oversized_total=DoubleType())
+STAGED = columns(GOLD, columns(reason=StringType()), OVERSIZED)
 STAGING_TABLE = columns(TOTALS, load_date=TimestampNTZType())
 SUMMARY = columns(TOTALS, updated_at=TimestampNTZType())
 
@@ -80,6 +87,8 @@ BALANCE = columns(
     null_last_dates=LongType(),
 )
 STORED_SUMMARY = columns(columns(customer_id=LongType()), BALANCE, updated_at=TimestampNTZType())
+# What the merge with that number, run at ``updated_at``, adds to a customer's balance.
+ADDITION = columns(STORED_SUMMARY, merge=LongType())
 
 _STORED_OBJECT = columns(
     bucket=columns(name=StringType()), object=columns(key=StringType(), size=LongType())
@@ -101,4 +110,6 @@ TABLES = {
     "summary_staging": STAGING_TABLE,
     "customer_summary": SUMMARY,
     "conversion_rates": RATES,
+    "merged_gold": UNROUNDED_GOLD,
+    "stored_summary": SUMMARY,
 }

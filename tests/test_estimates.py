@@ -11,10 +11,10 @@ from tallylake.models import buyers, segments
 from tallylake.models.forecast import forecast_daily_spend
 from tallylake.operators.silver import to_silver
 from tallylake.plans import estimates
-from tallylake.schemas import SUMMARY
+from tallylake.schemas import BRONZE, SUMMARY
 from tallylake.sources.tables import read_table
 from tests.small_shop import small_shop
-from tests.support import bag, duck, export, frame, summary_row
+from tests.support import bag, date, duck, export, frame, purchase, summary_row
 
 SPEND = """
 SELECT customer_id, ingestion_date, CASE WHEN isfinite(amount) THEN amount * 1.5 END AS aud,
@@ -128,7 +128,33 @@ def test_later_rows_have_no_say_in_a_prediction(spark, data_dir, tmp_path):
         model = buyers.FutureSpendModel.load(spark, str(tmp_path / folder))
         scored = buyers.describe_buyers(rows, first, cutoff)
         forecast = forecast_daily_spend(rows, cutoff).drop("actual_spend_aud")
-        return bag(scored.select("customer_id", F.round(model.predict(), 4))), bag(forecast)
+        models = model, buyers.train_repeat_purchase(rows, first, cutoff)
+        predicted = [F.round(each.predict(), 4) for each in models]
+        return bag(scored.select("customer_id", *predicted)), bag(forecast)
 
     known = silver.where(F.col("ingestion_date") <= cutoff)
     assert predictions(silver, "all") == predictions(known, "known")
+
+
+@pytest.mark.parametrize("train", [buyers.train_repeat_purchase, buyers.train_future_spend])
+def test_models_learn_from_any_history_of_more_than_a_day(spark, data_dir, monkeypatch, train):
+    silver = to_silver(read_table(spark, f"{data_dir}/sf0.01", "purchases"))
+    first, _ = date_span(silver)
+    untrained, *learned = (train(silver, first, first + dt.timedelta(n)) for n in (0, 29, 150))
+    assert not untrained.trained and all(model.converged for model in learned)
+    monkeypatch.setattr(buyers, "MOST_ITERATIONS", 1)
+    cut_short = train(silver, first, first + dt.timedelta(29))
+    assert not cut_short.converged
+    for model in (*learned, cut_short):
+        assert model.trained and not model.weights.items() & untrained.weights.items()
+
+
+def test_forecast_hears_every_day_of_two_years_and_recent_ones_louder(spark):
+    def forecast(older_amount):
+        """For a Monday, whose last 26 sales are 10 and 30 in equal numbers, the latest 20."""
+        amounts = [20.0] * 4 + [10.0, 30.0] * 11 + [older_amount] * 78
+        amount = {age: amounts[age // 7] if age % 7 == 6 else 1.0 for age in range(728)}
+        rows = [purchase(1, x, ingestion_date=date(31) - dt.timedelta(n)) for n, x in amount.items()]
+        return forecast_daily_spend(to_silver(frame(spark, BRONZE, rows)), date(31), 1).first()[-1]
+
+    assert (forecast(1.0), forecast(99.0)) == (15, 45)

@@ -30,6 +30,19 @@ def test_variants_match_and_namesakes_do_not(spark):
     assert matches(spark, people) == expected
 
 
+def test_weaker_evidence_needs_the_same_domain(spark):
+    people = [
+        (1, "Jon Smith", "jon.smith@a.test"),
+        (2, "John Smith", "john.smith@A.test"),
+        (3, "Joan Smith", "joan.smith@b.test"),
+        (4, "Ron Smith", "ron.smith@a.test"),
+        (5, "Ann Lee", "info@a.test"),
+        (6, "Dan Lee", "info@b.test"),
+        (7, "Anne Lee", "info@a.test"),
+    ]
+    assert matches(spark, people) == {2: (1, "both_near"), 7: (5, "same_mailbox")}
+
+
 def test_grouping_finds_what_comparing_all_pairs_finds(spark):
     rng = random.Random(6)
 
@@ -47,4 +60,4 @@ def test_grouping_finds_what_comparing_all_pairs_finds(spark):
                 expected[number] = other, "same_mailbox"
             elif name == other_name and forms(box) & forms(other_box):
                 expected[number] = other, "same_name"
-    assert matches(spark, [(n, name, f"{box}@mail.test") for n, name, box in people]) == expected
+    assert matches(spark, [(n, name, f"{box}@{n}.test") for n, name, box in people]) == expected
