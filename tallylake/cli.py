@@ -8,10 +8,21 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallylake import schemas
 from tallylake.days import Day, day_range
-from tallylake.jobs import daily, layers, repairs, serving, summary, validation, versions
+from tallylake.jobs import (
+    compaction,
+    daily,
+    erasure,
+    layers,
+    repairs,
+    serving,
+    summary,
+    validation,
+    versions,
+)
 from tallylake.lake import Lake
 from tallylake.operators.rankings import TOP_PLACES, top_customers
 from tallylake.operators.silver import USD_TO_AUD, Conversion, latest_day_sample
@@ -48,6 +59,10 @@ _OPTIONS = {
     "--source": {"required": True, "help": "the Parquet file or folder to read"},
     "--currency": {"default": USD_TO_AUD.currency, "help": "the currency to keep"},
     "--rate": {"default": USD_TO_AUD.rate, "type": float, "help": "AUD per unit of that currency"},
+    "--schema": {"help": "the CSV fields as 'name TYPE, ...', if not the usual eight"},
+    "--publish": {"action": "store_true", "help": "end by publishing the summary to the database"},
+    "--file-mb": {"default": 128, "type": int, "help": "the size that files should have"},
+    "--retention-days": {"required": True, "type": int, "help": "how long a buyer stays known"},
     "--table": {"help": "the database table, if not the usual one"},
     "--places": {"default": TOP_PLACES, "type": int, "help": "the length of a top list"},
     "--since": {"required": True, "type": int, "help": "the number of an earlier version"},
@@ -63,6 +78,7 @@ _ONE_DAY = (*_LAKE, "--year", "--month", "--day")
 _DAY_RANGE = (*_LAKE, "--first", "--last")
 _STREAM = (*_LAKE, "--source", "--interval")
 _CONVERSION = ("--currency", "--rate")
+_CSV_INPUT = ("--input-path", "--schema", *_CONVERSION)
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -96,6 +112,17 @@ def _database(spark: SparkSession) -> Database:
     raise ValueError(f"Set {SETTINGS_PREFIX}url, and user and password under the same prefix")
 
 
+def _schema(args: Args) -> StructType:
+    return StructType.fromDDL(args.schema) if args.schema else schemas.PURCHASE
+
+
+def _run(spark: SparkSession, args: Args, days: list[Day]) -> None:
+    options = {"schema": _schema(args), "table": args.table or serving.SUMMARY_TABLE_NAME}
+    if args.publish:
+        options["database"] = _database(spark)
+    print(daily.run_days(_lake(spark, args), days, args.input_path, _conversion(args), **options))
+
+
 def _deliver(result: DataFrame, args: Args, shown_rows: int = SHOWN_ROWS) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -103,34 +130,41 @@ def _deliver(result: DataFrame, args: Args, shown_rows: int = SHOWN_ROWS) -> Non
         result.show(shown_rows, truncate=60)
 
 
-@_command("run-day", *_ONE_DAY, "--input-path", *_CONVERSION)
+@_command("run-day", *_ONE_DAY, *_CSV_INPUT, "--publish", "--table")
 def _run_day(spark: SparkSession, args: Args) -> None:
     """Carry one day from its CSV drops into the summary."""
-    print(daily.run_day(_lake(spark, args), *_one_day(args), args.input_path, _conversion(args)))
+    _run(spark, args, [_one_day(args)])
 
 
-@_command("run-days", *_DAY_RANGE, "--input-path", *_CONVERSION)
+@_command("run-days", *_DAY_RANGE, *_CSV_INPUT, "--publish", "--table")
 def _run_days(spark: SparkSession, args: Args) -> None:
     """Carry a range of days from their CSV drops into the summary, in one pass."""
-    days = day_range(args.first, args.last)
-    print(daily.run_days(_lake(spark, args), days, args.input_path, _conversion(args)))
+    _run(spark, args, day_range(args.first, args.last))
 
 
 @_command("resume", *_LAKE)
 def _resume(spark: SparkSession, args: Args) -> None:
-    """Finish the latest run from where it stopped."""
+    """Finish every open run from where it stopped."""
     print(daily.resume(_lake(spark, args)) or "There is no run to resume")
 
 
-@_command("load-silver", *_ONE_DAY, "--input-path", *_CONVERSION)
+@_command("load-silver", *_ONE_DAY, *_CSV_INPUT)
 def _load_silver(spark: SparkSession, args: Args) -> None:
     """Replace one day of silver from its CSV drops, and show a few of its rows."""
     lake, day = _lake(spark, args), _one_day(args)
-    counts = layers.load_silver_day(lake, *day, args.input_path, _conversion(args))
+    counts = layers.load_silver_day(lake, *day, args.input_path, _conversion(args), _schema(args))
     print(f"Read {counts.read} rows and kept {counts.kept}")
     latest_day_sample(lake.silver.read([day])).show()
 
 
+@_command("add-files", *_ONE_DAY, *_CSV_INPUT)
+def _add_files(spark: SparkSession, args: Args) -> None:
+    """Add the CSV files at any path to one day of silver, each of them once."""
+    lake, day = _lake(spark, args), _one_day(args)
+    counts = layers.add_files(lake, *day, args.input_path, _conversion(args), _schema(args))
+    print(f"Read {counts.read} rows and kept {counts.kept}")
+
+
 @_command("build-gold", *_ONE_DAY)
 def _build_gold(spark: SparkSession, args: Args) -> None:
     """Replace one day of gold from silver."""
@@ -181,19 +215,33 @@ def _withdraw_day(spark: SparkSession, args: Args) -> None:
 def _drop_gold_copies(spark: SparkSession, args: Args) -> None:
     """Remove the rows that reruns appended to gold twice, and correct the summary."""
     lake = _lake(spark, args)
-    days = repairs.drop_gold_copies(lake).days
-    summary.correct_days(lake, days)
-    print(f"Repaired {len(days)} days")
+    repairs.drop_gold_copies(lake)
+    print(f"Repaired {len(repairs.settle(lake))} days")
 
 
 @_command("restate-rates", *_LAKE, "--source")
 def _restate_rates(spark: SparkSession, args: Args) -> None:
     """Convert silver again at the dated rates of a table, and correct gold and the summary."""
     lake = _lake(spark, args)
-    days = repairs.restate_rates(lake, spark.read.schema(schemas.RATES).parquet(args.source)).days
-    layers.build_gold_days(lake, days)
-    summary.correct_days(lake, days)
-    print(f"Restated {len(days)} days")
+    repairs.restate_rates(lake, spark.read.schema(schemas.RATES).parquet(args.source))
+    print(f"Restated {len(repairs.settle(lake))} days")
+
+
+@_command("compact", *_LAKE, "--file-mb")
+def _compact(spark: SparkSession, args: Args) -> None:
+    """Rewrite silver days of many small files into few, and the summary into one snapshot."""
+    lake = _lake(spark, args)
+    print(f"Compacted {len(compaction.compact(lake.silver, args.file_mb << 20))} days")
+    summary.fold_additions(lake)
+
+
+@_command("erase", *_LAKE, "--retention-days")
+def _erase(spark: SparkSession, args: Args) -> None:
+    """Erase the names and emails of customers without a purchase in the retention period."""
+    lake = _lake(spark, args)
+    if not lake.bronze.days():
+        raise ValueError(f"{lake.bronze.path} has no purchases that tell who is active")
+    print(f"Rewrote {erasure.erase_inactive(lake, args.retention_days)} days, loads and snapshots")
 
 
 @_command("validate", "--store", "--into")

@@ -85,6 +85,13 @@ def on_days(rows: DataFrame, days: Iterable[Day]) -> DataFrame:
     return rows.where(is_on(rows, days))
 
 
+def day_lookup(rows: DataFrame, days: Iterable[Day], numbers: Iterable[int]) -> Column:
+    """For each row the one of ``numbers`` that stands at its day's place in ``days``."""
+    parts = day_parts() if "ingestion_date" in rows.columns else DAY_PARTS
+    entries = ", ".join(f"array{tuple(day)}, {number:d}" for day, number in zip(days, numbers))
+    return F.expr(f"map({entries})")[F.array(*parts)]
+
+
 def days_in(rows: DataFrame) -> list[Day]:
     """The days that occur in ``rows``, in order."""
     stored_as = ["ingestion_date"] if "ingestion_date" in rows.columns else DAY_PARTS

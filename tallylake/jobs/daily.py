@@ -1,7 +1,8 @@
-"""The daily run: silver, gold, staging and the merge, in that order.
+"""The daily run: silver, gold, staging, the merge and, if asked for, the publication, in that order.
 
-Each finished stage is noted in the lake, so ``resume`` can carry on from stored state alone.
-Running a day again from the start is safe as well, and is how a further file of that day gets in.
+A run is noted in the lake before it starts and after each stage, so ``resume`` can finish every
+open run from stored state alone. Running a day again from the start is safe as well, and is how a
+further file of that day gets in.
 """
 
 from __future__ import annotations
@@ -9,15 +10,20 @@ from __future__ import annotations
 import datetime as dt
 import enum
 import logging
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import astuple, dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallylake.days import Day
-from tallylake.jobs import layers, summary
+from tallylake.jobs import layers, serving, summary
 from tallylake.lake import Lake
 from tallylake.operators.silver import USD_TO_AUD, Conversion
+from tallylake.schemas import PURCHASE
+from tallylake.sources.database import Database
+from tallylake.sources.drops import as_paths
+from tallylake.sources.files import Folder, new_name
 from tallylake.sources.loads import Load
 
 log = logging.getLogger(__name__)
@@ -26,10 +32,12 @@ log = logging.getLogger(__name__)
 class Stage(enum.IntEnum):
     """The stages of a run, in order."""
 
+    START = 0
     SILVER = 1
     GOLD = 2
     STAGING = 3
     MERGE = 4
+    PUBLISH = 5
 
 
 class StageError(RuntimeError):
@@ -48,10 +56,7 @@ class RunReport:
     days: tuple[Day, ...]
     reached: Stage
     summary_version: int
-
-    @property
-    def finished(self) -> bool:
-        return self.reached == Stage.MERGE
+    finished: bool
 
     def __str__(self) -> str:
         outcome = "succeeded" if self.finished else f"stopped after {self.reached.name}"
@@ -65,11 +70,10 @@ def run_day(
     day: int,
     input_path: str | Sequence[str],
     conversion: Conversion = USD_TO_AUD,
-    stop_after: Stage = Stage.MERGE,
-    run_time: dt.datetime | None = None,
+    **options: object,
 ) -> RunReport:
-    """Carry one day from its CSV drops into the summary. Raises ``StageError`` on a failure."""
-    return run_days(lake, [Day(year, month, day)], input_path, conversion, stop_after, run_time)
+    """Carry one day from its CSV drops into the summary, with the options of ``run_days``."""
+    return run_days(lake, [Day(year, month, day)], input_path, conversion, **options)
 
 
 def run_days(
@@ -77,68 +81,153 @@ def run_days(
     days: Collection[Day],
     bronze: str | Sequence[str] | DataFrame,
     conversion: Conversion = USD_TO_AUD,
-    stop_after: Stage = Stage.MERGE,
+    stop_after: Stage = Stage.PUBLISH,
     run_time: dt.datetime | None = None,
+    schema: StructType = PURCHASE,
+    database: Database | None = None,
+    table: str = serving.SUMMARY_TABLE_NAME,
 ) -> RunReport:
-    """Carry any number of days into the summary in one pass, from CSV drops or typed rows."""
+    """Carry any number of days into the summary in one pass, from CSV drops or typed rows.
+
+    Days without input keep what the lake has. With a ``database``, the last stage publishes the
+    summary to its ``table``. Raises ``StageError`` on a failure.
+    """
     if not days:
         raise ValueError("Name at least one day to run")
-
-    def load_silver() -> None:
-        if isinstance(bronze, DataFrame):
-            layers.load_silver_rows(lake, bronze, days, conversion)
-        else:
-            layers.load_silver_days(lake, days, bronze, conversion)
-
-    run = _Run(lake, tuple(sorted(set(days))))
-    run.do(Stage.SILVER, load_silver)
-    return run.carry_on(stop_after, run_time)
-
-
-def resume(lake: Lake, run_time: dt.datetime | None = None) -> RunReport | None:
-    """Do the stages that the latest run has not finished. None if there was no run."""
+    rows = bronze if isinstance(bronze, DataFrame) else None
+    paths = [Folder(lake.spark, path).path for path in as_paths(bronze)] if rows is None else None
+    run = _Run(tuple(sorted(set(days))), paths, conversion, schema, database and table)
+    _note(lake, run)
+    try:
+        return _carry_on(lake, run, stop_after, run_time, database, rows)
+    except StageError as failure:
+        if isinstance(failure.__cause__, layers.MissingInput):
+            _note(lake, run, abandoned=True)
+        raise
+
+
+def resume(
+    lake: Lake, run_time: dt.datetime | None = None, database: Database | None = None
+) -> RunReport | None:
+    """Finish all open runs, the oldest first, and report the last. None if there never was a run.
+
+    One that fails does not hold up the others, but its ``StageError`` is raised in the end. A run
+    that publishes takes ``database``, or else the one of the session's settings.
+    """
     _, noted = lake.runs.latest()
-    if not noted:
-        return None
-    days = tuple(Day(*parts) for parts in noted["days"])
-    reached, load = Stage[noted["reached"]], noted["load"] and Load.from_json(noted["load"])
-    if reached == Stage.STAGING and load != lake.staging.current():
-        # Another job has staged since, perhaps a newer version of these very days.
-        reached = Stage.GOLD
-    return _Run(lake, days, reached, load).carry_on(Stage.MERGE, run_time)
+    records = noted.get("open") or filter(None, [noted.get("finished")])
+    database = database or Database.from_settings(lake.spark)
+    report, failures = None, []
+    for run in map(_Run.from_json, records):
+        try:
+            report = _carry_on(lake, run, Stage.PUBLISH, run_time, database)
+        except StageError as failure:
+            log.error("%s", failure)
+            failures.append(failure)
+    if failures:
+        raise failures[0]
+    return report
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Run:
-    lake: Lake
+    """``paths`` is None for typed rows, which cannot be noted. ``table`` is where to publish."""
+
     days: tuple[Day, ...]
-    reached: Stage | None = None
+    paths: list[str] | None
+    conversion: Conversion
+    schema: StructType
+    table: str | None
+    name: str = field(default_factory=new_name)
+    reached: Stage = Stage.START
     load: Load | None = None
 
-    def do(self, stage: Stage, work: Callable[[], object]) -> None:
+    @property
+    def goal(self) -> Stage:
+        return Stage.PUBLISH if self.table else Stage.MERGE
+
+    def takes_over(self, other: _Run) -> bool:
+        """Whether finishing this run does all that is left of the other."""
+        has_input = other.reached >= Stage.SILVER or other.paths == self.paths
+        covers = other.days == self.days or has_input and set(other.days) <= set(self.days)
+        return self.reached == Stage.SILVER and covers and other.table in (None, self.table)
+
+    def to_json(self) -> dict:
+        return vars(self) | {
+            "conversion": astuple(self.conversion),
+            "schema": self.schema.jsonValue(),
+            "reached": self.reached.name,
+            "load": self.load and self.load.to_json(),
+        }
+
+    @classmethod
+    def from_json(cls, record: dict) -> _Run:
+        typed = {
+            "days": tuple(Day(*parts) for parts in record["days"]),
+            "conversion": Conversion(*record["conversion"]),
+            "schema": StructType.fromJson(record["schema"]),
+            "reached": Stage[record["reached"]],
+            "load": record["load"] and Load.from_json(record["load"]),
+        }
+        return cls(**record | typed)
+
+
+def _note(lake: Lake, run: _Run, abandoned: bool = False) -> None:
+    """Record the run's progress among the open runs."""
+    number, noted = lake.runs.latest()
+    earlier = map(_Run.from_json, noted.get("open", ()))
+    runs = {other.name: other for other in earlier if not run.takes_over(other)} | {run.name: run}
+    if abandoned or run.reached == run.goal:
+        del runs[run.name]
+    finished = run.to_json() if run.reached == run.goal else noted.get("finished")
+    record = {"open": [each.to_json() for each in runs.values()], "finished": finished}
+    lake.runs.append(record, after=number)
+
+
+def _carry_on(
+    lake: Lake,
+    run: _Run,
+    stop_after: Stage,
+    run_time: dt.datetime | None,
+    database: Database | None,
+    rows: DataFrame | None = None,
+) -> RunReport:
+    if run.reached == Stage.STAGING and run.load != lake.staging.current():
+        # Another job has staged since, perhaps a newer version of these very days.
+        run = replace(run, reached=Stage.GOLD)
+    for stage in list(Stage)[run.reached + 1 : min(stop_after, run.goal) + 1]:
         try:
-            work()
+            match stage:
+                case Stage.SILVER:
+                    _load_silver(lake, run, rows)
+                case Stage.GOLD:
+                    layers.build_gold_days(lake, run.days)
+                case Stage.STAGING:
+                    loaded = lake.silver.days(among=run.days)
+                    run = replace(run, load=summary.stage_days(lake, loaded))
+                case Stage.MERGE:
+                    summary.merge_staging(lake, run.load, run_time)
+                case Stage.PUBLISH if database:
+                    serving.publish_summary(lake, database, run.table)
+                case Stage.PUBLISH:
+                    raise ValueError(f"There is no database to publish {run.table} to")
         except Exception as cause:
-            raise StageError(stage, self.days, cause) from cause
-        self.reached = stage
-        load = self.load and self.load.to_json()
-        self.lake.runs.append({"days": self.days, "reached": stage.name, "load": load})
-
-    def carry_on(self, stop_after: Stage, run_time: dt.datetime | None) -> RunReport:
-        later_stages = {
-            Stage.GOLD: lambda: layers.build_gold_days(self.lake, self.days),
-            Stage.STAGING: self._stage,
-            Stage.MERGE: lambda: summary.merge_staging(self.lake, self.load, run_time),
-        }
-        for stage, work in later_stages.items():
-            if self.reached < stage <= stop_after:
-                self.do(stage, work)
-        report = RunReport(self.days, self.reached, self.lake.summary.version().number)
-        log.info("%s", report)
-        return report
-
-    def _stage(self) -> None:
-        self.load = summary.stage_days(self.lake, self.days)
+            raise StageError(stage, run.days, cause) from cause
+        run = replace(run, reached=stage)
+        _note(lake, run)
+    version = lake.summary.version().number
+    report = RunReport(run.days, run.reached, version, run.reached == run.goal)
+    log.info("%s", report)
+    return report
+
+
+def _load_silver(lake: Lake, run: _Run, rows: DataFrame | None) -> None:
+    if rows is not None:
+        layers.load_silver_rows(lake, rows, run.days, run.conversion)
+    elif run.paths is not None:
+        layers.load_silver_days(lake, run.days, run.paths, run.conversion, run.schema)
+    else:
+        raise ValueError("Its rows were not read from CSV drops, so run these days again")
 
 
 def _span(days: Sequence[Day]) -> str:

@@ -1,11 +1,13 @@
 """Put stored days right. Only the days that need it are rewritten.
 
 A day that is rewritten from its own rows is copied to the workspace first, so its rows exist twice
-while the partition is swapped. To carry a repair into the summary, stage and merge its days again.
+while the partition is swapped. Every repair notes its days before it touches them, and ``settle``
+carries the noted days into gold and the summary, also those of a repair that was stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallylake.days import DAY_PARTS, Day, days_in, is_on, on_days
 from tallylake.jobs.layers import build_gold_days, load_silver_rows
+from tallylake.jobs.summary import correct_days
 from tallylake.lake import Lake
 from tallylake.operators.gold import GOLD_KEY, to_gold
 from tallylake.operators.rates import reconverted
@@ -29,6 +32,24 @@ class Repair(NamedTuple):
     report: DataFrame
 
 
+def settle(lake: Lake) -> list[Day]:
+    """Bring gold and the summary up to all repairs so far. Returns the days that waited for it."""
+    number, waiting = lake.repairs.latest()
+    silver, gold = ({Day(*day) for day in waiting.get(layer, ())} for layer in ("silver", "gold"))
+    if silver:
+        build_gold_days(lake, silver)
+    if days := sorted(silver | gold):
+        correct_days(lake, days)
+        lake.repairs.append({}, after=number)
+    return days
+
+
+def _note(lake: Lake, layer: str, days: Collection[Day]) -> None:
+    number, waiting = lake.repairs.latest()
+    earlier = {Day(*day) for day in waiting.get(layer, ())}
+    lake.repairs.append(waiting | {layer: sorted(earlier.union(days))}, after=number)
+
+
 def restate_late_days(
     lake: Lake, bronze: DataFrame, late: DataFrame, conversion: Conversion = USD_TO_AUD
 ) -> Repair:
@@ -47,6 +68,7 @@ def restate_late_days(
     )
     before = keep(before, "totals-before")
 
+    _note(lake, "silver", days)
     load_silver_rows(lake, bronze, days, conversion)
     build_gold_days(lake, days)
 
@@ -69,10 +91,12 @@ def drop_gold_copies(lake: Lake) -> Repair:
     The report has every distinct row, how often it stood there, and whether a rerun disagrees with
     it. Rows that disagree all stay, since nothing says which run came last.
     """
+    lake.gold.finish_rewrite()
     report = distinct_gold_rows(lake.gold.read())
     days = days_in(report.where(F.col("copies") > 1))
     if days:
-        lake.gold.replace(on_days(report, days), days)
+        _note(lake, "gold", days)
+        lake.gold.rewrite(on_days(report, days), days)
     return Repair(days, report)
 
 
@@ -81,10 +105,12 @@ def restate_rates(lake: Lake, rates: DataFrame) -> Repair:
 
     The report has every silver row with its ``conversion_rate`` and its ``old_amount_aud``.
     """
+    lake.silver.finish_rewrite()
     restated = reconverted(lake.silver.read(), rates)
     days = days_in(restated.where(~F.col("amount_aud").eqNullSafe(F.col("old_amount_aud"))))
     if not days:
         return Repair(days, restated)
     rewritten = keep(on_days(restated, days), "restated-silver")
-    lake.silver.replace(rewritten, days, grouped=True)
+    _note(lake, "silver", days)
+    lake.silver.rewrite(rewritten, days)
     return Repair(days, rewritten.union(restated.where(~is_on(restated, days))))

@@ -18,7 +18,7 @@ def changes_between(lake: Lake, old_number: int, new_number: int | None = None)
     """The customers that differ between two versions, with their rows as ``old`` and ``new``.
 
     ``old`` is null for an inserted customer and ``new`` for a deleted one. The newer version is
-    the current one unless it is given. Versions share their buckets, so nothing is shuffled.
+    the current one unless it is given.
     """
     return _differing(old=read_summary(lake, old_number), new=read_summary(lake, new_number))
 
@@ -38,7 +38,7 @@ def find_drift(lake: Lake) -> DataFrame:
 
 
 def superseded_folders(lake: Lake, kept_versions: int = KEPT_VERSIONS) -> list[str]:
-    """The snapshots and loads that only versions before the latest ``kept_versions`` need.
+    """The folders that only versions before the latest ``kept_versions`` need.
 
     The library never deletes them itself. Keep the version that was last published to a database,
     since the next publication is compared with it.
@@ -49,7 +49,8 @@ def superseded_folders(lake: Lake, kept_versions: int = KEPT_VERSIONS) -> list[s
     def folders_of(numbers: range) -> set[str]:
         folders = set()
         for version in map(lake.summary.version, numbers):
-            folders.update(map(lake.summary.path_of, filter(None, [version.rows, version.opening])))
+            parts = filter(None, [version.rows, version.opening, *version.additions])
+            folders.update(map(lake.summary.path_of, parts))
             folders.update(map(lake.staging.path_of, version.loads))
         return folders
 

@@ -8,9 +8,10 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from tallylake.schemas import GOLD, SILVER, columns
+from tallylake.schemas import BRONZE, GOLD, MONEY, OVERSIZED, SILVER, columns
 from tallylake.sources.day_table import DayTable
 from tallylake.sources.files import CommitLog
+from tallylake.sources.journal import Journal
 from tallylake.sources.loads import Staging
 from tallylake.sources.summary_store import SummaryStore
 from tallylake.sources.workspace import new_folder
@@ -40,6 +41,11 @@ class Lake:
         """The path of a folder of the lake."""
         return "/".join([self.root.rstrip("/"), *names])
 
+    @cached_property
+    def bronze(self) -> DayTable:
+        """An optional archive of typed purchases in all currencies, by ``ingestion_date``."""
+        return DayTable(self.spark, self.path("purchases"), BRONZE)
+
     @cached_property
     def silver(self) -> DayTable:
         """Converted purchases, by ``ingestion_date``."""
@@ -48,7 +54,9 @@ class Lake:
     @cached_property
     def gold(self) -> DayTable:
         """Each day's totals per customer, by year, month and day."""
-        return DayTable(self.spark, self.path("gold"), self.gold_schema, self.gold_table)
+        in_cents = self.gold_schema["total_spent_aud"].dataType == MONEY
+        schema = columns(self.gold_schema, OVERSIZED) if in_cents else self.gold_schema
+        return DayTable(self.spark, self.path("gold"), schema, self.gold_table)
 
     @cached_property
     def staging(self) -> Staging:
@@ -65,7 +73,17 @@ class Lake:
         """How far the daily runs got."""
         return CommitLog(self.spark, self.path("runs"))
 
+    @cached_property
+    def repairs(self) -> CommitLog:
+        """The days whose repair has not reached gold or the summary yet."""
+        return CommitLog(self.spark, self.path("repairs"))
+
+    @cached_property
+    def erasures(self) -> Journal:
+        """The load or snapshot that an erasure is rewriting."""
+        return Journal(self.spark, self.path("erasures"))
+
     def rejects(self, job: str) -> DayTable:
         """The gold rows that ``job`` turned down, by day and with their reason."""
-        schema = columns(self.gold_schema, reason=StringType())
+        schema = columns(self.gold.schema, reason=StringType())
         return DayTable(self.spark, self.path("rejects", job), schema)

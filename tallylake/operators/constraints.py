@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.gold import total_in_cents
-from tallylake.schemas import GOLD, MAX_TEXT_LENGTH, TOTAL_LIMIT
+from tallylake.schemas import GOLD, MAX_TEXT_LENGTH, TOTAL_LIMIT, TOTALS
 
 _OVERSIZED = f"abs(total_spent_aud) >= {TOTAL_LIMIT} AND abs(total_spent_aud) < double('inf')"
 
@@ -16,7 +16,7 @@ _OVERSIZED = f"abs(total_spent_aud) >= {TOTAL_LIMIT} AND abs(total_spent_aud) <
 _COLUMN_FAULTS = {
     "name_too_long": f"length(full_name) > {MAX_TEXT_LENGTH}",
     "email_too_long": f"length(email) > {MAX_TEXT_LENGTH}",
-    "total_too_large": _OVERSIZED,
+    "total_too_large": "oversized_total IS NOT NULL",
 }
 _SUMMARY_FAULTS = {"no_customer": "customer_id IS NULL", **_COLUMN_FAULTS}
 
@@ -36,9 +36,16 @@ def summary_fault() -> Column:
     return _first_of(_SUMMARY_FAULTS)
 
 
+def _with_oversized_total(gold: DataFrame) -> DataFrame:
+    """Gold that the library built has this column already. In other gold the total itself tells."""
+    if "oversized_total" in gold.columns:
+        return gold
+    return gold.selectExpr("*", f"if({_OVERSIZED}, double(total_spent_aud), NULL) oversized_total")
+
+
 def rejected_rows(gold: DataFrame, fault: Column) -> DataFrame:
     """The rows that have a fault, unchanged, with that fault as ``reason``."""
-    return gold.withColumn("reason", fault).where("reason IS NOT NULL")
+    return _with_oversized_total(gold).withColumn("reason", fault).where("reason IS NOT NULL")
 
 
 def with_verdict(gold: DataFrame) -> DataFrame:
@@ -46,16 +53,32 @@ def with_verdict(gold: DataFrame) -> DataFrame:
 
     A total that is too large for cents moves to ``oversized_total``.
     """
-    return gold.withColumns(
-        {
-            "reason": summary_fault(),
-            "oversized_total": F.expr(f"if({_OVERSIZED}, double(total_spent_aud), NULL)"),
-            "total_spent_aud": F.when(~F.expr(_OVERSIZED), total_in_cents(gold)),
-        }
-    )
+    verdict = {"reason": summary_fault(), "total_spent_aud": total_in_cents(gold)}
+    return _with_oversized_total(gold).withColumns(verdict)
 
 
 def accepted_rows(gold: DataFrame, fault: Column) -> DataFrame:
     """The rows without a fault, in cents."""
-    accepted = gold.where(fault.isNull())
+    accepted = _with_oversized_total(gold).where(fault.isNull())
     return accepted.withColumn("total_spent_aud", total_in_cents(gold)).selectExpr(*GOLD.names)
+
+
+def publication_changes(stored: DataFrame, served: DataFrame) -> DataFrame:
+    """What it takes to make the summary ``served`` equal to ``stored``, as rows of the latter.
+
+    ``action`` is 'insert', 'update' or 'delete', or 'rejected' with a ``reason`` where the stored
+    row does not fit the table. Customers who differ in ``updated_at`` alone are left out.
+    """
+    values = F.struct(*TOTALS.names)
+    judged = _with_oversized_total(stored).withColumns({"reason": column_fault(), "new": values})
+    action = (
+        F.when(F.isnotnull("reason"), "rejected")
+        .when(F.isnull("old"), "insert")
+        .when(F.isnull("new"), "delete")
+        .when(F.col("old") != F.col("new"), "update")
+    )
+    return (
+        judged.join(served.select("customer_id", values.alias("old")), "customer_id", "full")
+        .select(*stored.columns, action.alias("action"), "reason")
+        .dropna(subset="action")
+    )

@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.csv_fields import HEADER, TYPED_NAMES, is_record, split_line, typed_fields
+from tallylake.functions.csv_fields import HEADER, is_record, split_line, typed_fields
 from tallylake.functions.money import money_total
 from tallylake.functions.object_keys import drop_date, is_csv
 from tallylake.functions.text import ascii_lower, full_name, is_too_long
 from tallylake.operators.silver import USD_TO_AUD, Conversion
-from tallylake.operators.skew import with_group_value
+from tallylake.operators.skew import look_up, with_group_value
 from tallylake.schemas import LINES, PURCHASE
 from tallylake.sources.workspace import keep
 
@@ -24,10 +24,12 @@ _DIGEST_PIECES = {f"digest_{start}": start for start in (1, 16, 31)}
 def validate_records(lines: DataFrame) -> DataFrame:
     """Every record of a CSV object, typed, with the first ``reason`` to reject it or null."""
     fields, key = F.col("fields"), F.col("object_key")
-    unreadable = [fields[name].isNotNull() & F.col(name).isNull() for name in TYPED_NAMES]
+    unreadable = [
+        (F.get(fields, place) != "") & F.isnull(name) for place, name in enumerate(PURCHASE.names)
+    ]
     reason = (
         F.when(F.col("ingestion_date").isNull(), "bad_path")
-        .when(fields["misshapen"].isNotNull(), "field_count")
+        .when(F.size(fields) != len(PURCHASE), "field_count")
         .when(reduce(operator.or_, unreadable), "bad_value")
         .when(F.col("customer_id").isNull(), "no_customer")
         .when(is_too_long(F.col("email")) | is_too_long(full_name()), "too_long")
@@ -35,7 +37,7 @@ def validate_records(lines: DataFrame) -> DataFrame:
     return (
         lines.where(is_record() & is_csv(key))
         .select(*LINES.names, split_line(F.col("line")).alias("fields"))
-        .selectExpr("*", *typed_fields("fields."))
+        .selectExpr("*", *typed_fields())
         .withColumn("ingestion_date", drop_date(key))
         .withColumn("reason", reason)
         .drop("fields")
@@ -44,7 +46,8 @@ def validate_records(lines: DataFrame) -> DataFrame:
 
 def count_rows(lines: DataFrame, currency: str = USD_TO_AUD.currency) -> DataFrame:
     """Per data file, how many records it has and how many of them are in ``currency``."""
-    kept = is_record() & (split_line(F.col("line"))["currency"] == currency)
+    given = F.get(split_line(F.col("line")), PURCHASE.names.index("currency"))
+    kept = is_record() & (given == currency)
     counts = lines.groupBy("object_key").agg(
         F.count_if(is_record()).alias("rows_read"), F.count_if(kept).alias("rows_kept")
     )
@@ -58,7 +61,7 @@ def count_rows(lines: DataFrame, currency: str = USD_TO_AUD.currency) -> DataFra
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """The first line of each CSV object, with its ``names`` and its ``status``."""
+    """The first line of each object, with its ``names`` and its ``status``."""
     names, expected = F.col("names"), F.lit(PURCHASE.names)
     status = (
         F.when(F.col("line") == HEADER, "ok")
@@ -69,7 +72,7 @@ def _headers(lines: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     return (
-        lines.where((F.col("line_no") == 1) & is_csv(F.col("object_key")))
+        lines.where(F.col("line_no") == 1)
         .withColumn("names", F.split(ascii_lower(F.translate("line", ' "', "")), ","))
         .withColumn("status", status)
     )
@@ -77,36 +80,41 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def classify_headers(lines: DataFrame) -> DataFrame:
     """How the first line of each CSV object differs from the header that the schema expects."""
-    return _headers(lines).select("object_key", F.size("names").alias("field_count"), "status")
+    headers = _headers(lines.where(is_csv(F.col("object_key"))))
+    return headers.select("object_key", F.size("names").alias("field_count"), "status")
 
 
-def read_reordered_files(lines: DataFrame) -> DataFrame:
-    """The records of the data files whose header has the eight columns in another order, by name.
+def _by_header(lines: DataFrame, how: str) -> DataFrame:
+    """The lines of objects whose header has the eight columns in another ``order``, or all lines.
 
-    The orders are stored first, so the planner broadcasts them if they are few, and otherwise
-    adaptive execution is free to split a large file.
+    ``by_position`` has their fields as the load takes them, and ``fields`` as the header means them.
     """
-    key = F.col("object_key")
-    reordered = _headers(lines).where((F.col("status") == "reordered") & drop_date(key).isNotNull())
-    positions = [F.array_position("names", name).cast("int").alias(name) for name in PURCHASE.names]
-    orders = keep(reordered.select(key, *positions), "column-orders")
-    texts = F.array(*[f"fields.{name}" for name in PURCHASE.names])
+    order = F.array(*[F.array_position("names", name).cast("int") - 1 for name in PURCHASE.names])
+    reordered = _headers(lines).where("status = 'reordered'")
+    orders = keep(reordered.select("object_key", order.alias("order")), "column-orders")
+    meant = F.transform("order", lambda place: F.get("by_position", place))
     return (
-        lines.where(is_record())
-        .join(orders, "object_key")
-        .withColumn("fields", split_line(F.col("line")))
-        .withColumns({name: F.element_at(texts, F.col(name)) for name in PURCHASE.names})
-        .selectExpr("object_key", "line_no", *typed_fields())
+        look_up(lines, orders, ["object_key"], F.col("line_no"), how)
+        .withColumn("by_position", split_line(F.col("line")))
+        .withColumn("fields", F.coalesce(meant, "by_position"))
     )
 
 
+def read_reordered_files(lines: DataFrame) -> DataFrame:
+    """The records of data files whose header has the eight columns in another order, by name."""
+    is_data = is_record() & drop_date(F.col("object_key")).isNotNull()
+    records = _by_header(lines, "inner").where(is_data)
+    return records.selectExpr("object_key", "line_no", *typed_fields())
+
+
 def find_unloaded_spend(
     lines: DataFrame, announced: DataFrame, conversion: Conversion = USD_TO_AUD
 ) -> DataFrame:
     """Per object, the purchases that a load of the ``announced`` keys never takes, and why.
 
     All of an object's are lost if it is 'not_csv', has a 'bad_path' or got 'no_notice'. A file that
-    is loaded loses one if it has 'no_header', since its first line is skipped all the same.
+    is loaded loses one if it has 'no_header', since its first line is skipped all the same. If its
+    columns are 'reordered', it loses those whose customer, amount or currency the load misreads.
     """
     key, is_kept = F.col("object_key"), F.col("currency") == conversion.currency
 
@@ -114,24 +122,29 @@ def find_unloaded_spend(
         spend = money_total(F.when(counted, F.col("amount") * conversion.rate))
         return F.struct(F.count_if(counted).alias("records"), spend.alias("spend_aud"))
 
-    cause = (
+    def essentials(fields: str) -> Column:
+        places = map(PURCHASE.names.index, ("customer_id", "amount", "currency"))
+        return F.array(*[F.get(fields, place) for place in places])
+
+    is_missed = (F.col("line_no") == 1) | (essentials("fields") != essentials("by_position"))
+    not_loaded = (
         F.when(~is_csv(key), "not_csv")
         .when(drop_date(key).isNull(), "bad_path")
         .when(F.col("announced").isNull(), "no_notice")
-        .otherwise("no_header")
     )
-    lost = F.when(F.col("cause") == "no_header", F.col("first_line")).otherwise(F.col("all_lines"))
+    cause = not_loaded.when(F.col("is_reordered"), "reordered").otherwise("no_header")
+    lost = F.when(not_loaded.isNull(), F.col("missed_lines")).otherwise(F.col("all_lines"))
     return (
-        lines.withColumn("fields", split_line(F.col("line")))
-        .selectExpr("object_key", "line_no", *typed_fields("fields."))
+        _by_header(lines, "left")
+        .selectExpr("*", *typed_fields())
         .groupBy(key)
         .agg(
             purchases(is_kept).alias("all_lines"),
-            purchases(is_kept & (F.col("line_no") == 1)).alias("first_line"),
+            purchases(is_kept & is_missed).alias("missed_lines"),
+            (F.count("order") > 0).alias("is_reordered"),
         )
         .join(announced.select(key, F.lit(True).alias("announced")), "object_key", "left")
-        .withColumn("cause", cause)
-        .withColumn("lost", lost)
+        .withColumns({"cause": cause, "lost": lost})
         .select(key, "cause", "lost.*")
         .where("records > 0")
     )

@@ -15,21 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.days import DAY_PARTS, day_parts
-from tallylake.functions.money import as_money, joined_amount, split_amount, to_cents
+from tallylake.functions.money import as_money, is_finite, joined_amount, split_amount
 from tallylake.operators.silver import with_full_name
-from tallylake.schemas import COUNTED_GOLD, CUSTOMER, MONEY
+from tallylake.schemas import COUNTED_GOLD, CUSTOMER, MONEY, OVERSIZED, TOTAL_LIMIT
 
 GOLD_KEY = (*DAY_PARTS, *CUSTOMER.names)
+# Amounts from this size on have no exact whole units in 64 bits, and are only added as doubles.
+_ABSURD = 9e18
 
 
 def as_subtotals(silver: DataFrame, per: Sequence[str] = tuple(CUSTOMER.names)) -> DataFrame:
     """Each purchase as a subtotal of its own."""
-    units, millionths = split_amount(F.col("amount_aud"))
-    return silver.withColumns({"units": units, "millionths": millionths}).selectExpr(
+    amount = F.col("amount_aud")
+    units, millionths = split_amount(F.when(F.abs(amount) < _ABSURD, amount))
+    parts = {"units": units, "millionths": millionths, "rough": F.when(is_finite(amount), amount)}
+    return silver.withColumns(parts).selectExpr(
         "ingestion_date",
         *per,
-        "units",
-        "millionths",
+        *parts,
         "purchase_date AS first_purchase_date",
         "purchase_date AS last_purchase_date",
         "1L AS purchase_count",
@@ -39,8 +42,9 @@ def as_subtotals(silver: DataFrame, per: Sequence[str] = tuple(CUSTOMER.names))
 def add_subtotals(parts: DataFrame, per: Sequence[str] = tuple(CUSTOMER.names)) -> DataFrame:
     """One subtotal per ingestion day and ``per``."""
     return parts.groupBy("ingestion_date", *per).agg(
-        F.sum("units").alias("units"),
+        F.try_sum("units").alias("units"),
         F.sum("millionths").alias("millionths"),
+        F.sum("rough").alias("rough"),
         F.min("first_purchase_date").alias("first_purchase_date"),
         F.max("last_purchase_date").alias("last_purchase_date"),
         F.sum("purchase_count").alias("purchase_count"),
@@ -52,10 +56,17 @@ def subtotal_amount() -> Column:
     return joined_amount(F.col("units"), F.col("millionths"))
 
 
+def with_total(subtotals: DataFrame) -> DataFrame:
+    """Add ``total_spent_aud`` in cents, or else ``oversized_total`` where cents cannot hold it."""
+    cents = F.when(F.abs("rough") < 2 * TOTAL_LIMIT, subtotal_amount().try_cast(MONEY))
+    oversized = F.when(F.isnull("total_spent_aud"), F.col("rough"))
+    return subtotals.withColumn("total_spent_aud", cents).withColumn("oversized_total", oversized)
+
+
 def as_gold(day_subtotals: DataFrame) -> DataFrame:
     """Whole days' subtotals as gold rows: rounded to cents, with year, month and day."""
-    total = to_cents(subtotal_amount()).alias("total_spent_aud")
-    return day_subtotals.select("*", total, *day_parts()).selectExpr(*COUNTED_GOLD.names)
+    dated = with_total(day_subtotals).select("*", *day_parts())
+    return dated.selectExpr(*COUNTED_GOLD.names, *OVERSIZED.names)
 
 
 def to_gold(silver: DataFrame) -> DataFrame:
@@ -64,6 +75,8 @@ def to_gold(silver: DataFrame) -> DataFrame:
 
 
 def total_in_cents(gold: DataFrame) -> Column:
-    """The total of a gold row in cents, whether ``gold`` stores it that way or unrounded."""
+    """The total of a gold row in cents, however ``gold`` stores it. Null if it is too large."""
     total = F.col("total_spent_aud")
-    return total if gold.schema["total_spent_aud"].dataType == MONEY else as_money(total)
+    if gold.schema["total_spent_aud"].dataType == MONEY:
+        return total
+    return as_money(F.when(F.abs(total) < TOTAL_LIMIT, total))

@@ -17,10 +17,10 @@ from tallylake.functions.money import (
 from tallylake.functions.text import ascii_lower
 from tallylake.functions.times import newest_first
 from tallylake.operators.constraints import summary_fault
-from tallylake.operators.gold import add_subtotals, as_subtotals, subtotal_amount
-from tallylake.operators.silver import USD_TO_AUD, Conversion, to_silver
+from tallylake.operators.gold import add_subtotals, as_subtotals, subtotal_amount, with_total
+from tallylake.operators.silver import USD_TO_AUD, Conversion, with_amount_aud, with_full_name
 from tallylake.operators.skew import with_group_median
-from tallylake.schemas import PURCHASE
+from tallylake.schemas import CUSTOMER, PURCHASE
 
 
 def _ingestion_month() -> Column:
@@ -221,28 +221,28 @@ def outsized_purchases(silver: DataFrame, factor: float = 20, least_rows: int =
 
 
 def reconcile_layers(purchases: DataFrame, conversion: Conversion = USD_TO_AUD) -> DataFrame:
-    """Each day's rows and money in bronze, silver and gold, and as the summary takes them."""
-    total = F.col("total_spent_aud")
-    is_rejected = summary_fault().isNotNull()
-    loaded = (
-        add_subtotals(as_subtotals(to_silver(purchases, conversion)))
-        .withColumn("exact_total", subtotal_amount())
-        .withColumn("total_spent_aud", to_cents(F.col("exact_total")))
+    """Each day's rows and money in bronze, silver and gold, and as the summary takes them.
+
+    Rows in other currencies go through the same scan, as one group per day without an amount.
+    """
+    total, kept, rows = F.col("total_spent_aud"), F.col("kept"), F.col("purchase_count")
+    is_rejected = kept & summary_fault().isNotNull()
+    marked = (
+        with_full_name(with_amount_aud(purchases, conversion.rate))
+        .withColumn("kept", F.col("currency").eqNullSafe(conversion.currency))
+        .withColumns({name: F.when(kept, F.col(name)) for name in (*CUSTOMER.names, "amount_aud")})
+    )
+    per = ["kept", *CUSTOMER.names]
+    return (
+        with_total(add_subtotals(as_subtotals(marked, per), per))
         .groupBy("ingestion_date")
         .agg(
-            F.sum("purchase_count").alias("silver_rows"),
-            F.count("*").alias("gold_rows"),
+            F.sum(rows).alias("bronze_rows"),
+            F.sum(rows * kept.cast("int")).alias("silver_rows"),
+            F.count_if(kept).alias("gold_rows"),
             F.count_if(is_rejected).alias("rejected_rows"),
-            F.sum("exact_total").alias("silver_total"),
-            F.sum(total).alias("gold_total"),
-            F.sum(F.when(~is_rejected, total)).alias("accepted_total"),
+            or_zero(F.sum(F.when(total.isNotNull(), subtotal_amount()))).alias("silver_total"),
+            or_zero(F.sum(total)).alias("gold_total"),
+            or_zero(F.sum(F.when(~is_rejected, total))).alias("accepted_total"),
         )
     )
-    totals = ["silver_total", "gold_total", "accepted_total"]
-    return (
-        purchases.groupBy("ingestion_date")
-        .agg(F.count("*").alias("bronze_rows"))
-        .join(loaded, "ingestion_date", "left")
-        .fillna(0, ["silver_rows", "gold_rows", "rejected_rows"])
-        .withColumns({name: or_zero(F.col(name)) for name in totals})
-    )

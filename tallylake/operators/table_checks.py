@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallylake.days import DAY_PARTS
 from tallylake.functions.money import or_zero, to_cents
-from tallylake.operators.constraints import summary_fault
-from tallylake.operators.gold import GOLD_KEY, total_in_cents
+from tallylake.operators.constraints import accepted_rows, summary_fault, with_verdict
+from tallylake.operators.gold import GOLD_KEY
+from tallylake.operators.skew import look_up, with_group_value
+from tallylake.schemas import MONEY_SUM
 from tallylake.sources.workspace import keep
 
 
@@ -57,29 +59,24 @@ def missing_days(gold: DataFrame) -> DataFrame:
 def distinct_gold_rows(gold: DataFrame) -> DataFrame:
     """Each distinct gold row with its number of ``copies``, stored apart from ``gold``.
 
-    ``conflicting`` marks the rows that share day and customer with a different row. Both sides of
-    that join are stored tables: the planner broadcasts the conflicts if they are few, and
-    otherwise adaptive execution is free to split a hot key.
+    ``conflicting`` marks the rows that share day and customer with a different row.
     """
     rows = keep(gold.groupBy(*gold.columns).agg(F.count("*").alias("copies")), "distinct-gold")
-    shared = rows.groupBy(*GOLD_KEY).count().where(F.col("count") > 1)
-    conflicts = keep(shared.select(F.struct(*GOLD_KEY).alias("conflict")), "gold-conflicts")
-    marked = rows.join(conflicts, F.struct(*GOLD_KEY) == F.col("conflict"), "left")
-    return marked.select(*rows.columns, F.col("conflict").isNotNull().alias("conflicting"))
+    keyed, whole_row = rows.withColumn("key", F.struct(*GOLD_KEY)), F.struct(*gold.columns)
+    counted = with_group_value(keyed, ["key"], "versions", F.sum, F.lit(1), spread=whole_row)
+    return counted.select(*rows.columns, (F.col("versions") > 1).alias("conflicting"))
 
 
 def overcounted_spend(gold: DataFrame) -> DataFrame:
     """What the copies that reruns appended to ``gold`` add to each customer's merged total."""
     extra = F.col("count") - 1
     return (
-        gold.where(summary_fault().isNull())
-        .groupBy(*gold.columns)
-        .count()
-        .where(extra > 0)
+        with_verdict(gold.groupBy(*gold.columns).count())
+        .where(F.isnull("reason") & (extra > 0))
         .groupBy("customer_id")
         .agg(
             F.sum(extra).alias("extra_rows"),
-            or_zero(F.sum(total_in_cents(gold) * extra)).alias("overcount_aud"),
+            or_zero(F.sum(F.col("total_spent_aud") * extra)).alias("overcount_aud"),
         )
     )
 
@@ -99,3 +96,49 @@ def hidden_totals(gold: DataFrame, summary: DataFrame) -> DataFrame:
         )
         .where(F.col("null_inputs") > 0)
     )
+
+
+def drifting_customers(gold: DataFrame, summary: DataFrame) -> DataFrame:
+    """The customers who are 'missing' from ``summary``, 'extra' in it or 'changed' against gold.
+
+    Each gets a suspect: that of their days on which the greatest share of customers drifts, since a
+    day that was changed or merged twice spoils all who bought on it. Gold is first reduced to one
+    row per customer and day, so a busy account is no hot key in the joins.
+    """
+    values = {
+        "total": "total_spent_aud",
+        "first_date": "first_purchase_date",
+        "last_date": "last_purchase_date",
+    }
+    combined = [
+        F.when(F.count(name) == F.count("*"), aggregate(name)).alias(name)
+        for name, aggregate in zip(values.values(), (F.sum, F.min, F.max))
+    ]
+    visits = accepted_rows(gold, summary_fault()).groupBy("customer_id", *DAY_PARTS).agg(*combined)
+    visits = keep(visits, "customer-days")
+    sides = {"stored": summary, "gold": visits.groupBy("customer_id").agg(*combined)}
+    stored, expected = (
+        rows.withColumn("total_spent_aud", F.col("total_spent_aud").cast(MONEY_SUM)).select(
+            "customer_id", F.struct(*values.values()).alias(side)
+        )
+        for side, rows in sides.items()
+    )
+    kind = F.when(F.isnull("stored"), "missing").when(F.isnull("gold"), "extra").otherwise("changed")
+    shown = [F.col(side)[values[name]].alias(f"{side}_{name}") for name in values for side in sides]
+    drifting = keep(
+        stored.join(expected, "customer_id", "full")
+        .where(~F.equal_null("stored", "gold"))
+        .select("customer_id", kind.alias("kind"), *shown)
+        .withColumn("stored_total", to_cents(F.col("stored_total"))),
+        "drifting-customers",
+    )
+
+    visits = visits.join(drifting.select("customer_id", "kind"), "customer_id", "left")
+    shares = visits.groupBy(*DAY_PARTS).agg((F.count("kind") / F.count("*")).alias("share"))
+    worst = F.min(F.struct(-F.col("share"), *DAY_PARTS, "share"))
+    suspects = (
+        look_up(visits.dropna(subset="kind"), keep(shares, "shares"), DAY_PARTS, F.col("customer_id"))
+        .groupBy("customer_id")
+        .agg(*[worst[name].alias(f"suspect_{name}") for name in (*DAY_PARTS, "share")])
+    )
+    return drifting.join(suspects, "customer_id", "left")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallylake.days import DAY_PARTS
 from tallylake.functions.money import money_total, or_zero, to_cents
 from tallylake.operators.gold import total_in_cents
+from tallylake.schemas import TOTAL_LIMIT
 
 # The second half supplies the overall row of an empty table, which ROLLUP leaves out.
-_SPEND_ROLLUP = """
+_SPEND_ROLLUP = f"""
 SELECT CASE grouping_id() WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'year' ELSE 'all' END
            AS level,
        year, month, day,
@@ -19,7 +20,7 @@ SELECT CASE grouping_id() WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'yea
        CAST(sum(cents) AS DECIMAL(18, 2)) AS total_spent_aud
 FROM (
     SELECT year, month, day, customer_id,
-           CASE WHEN abs(total_spent_aud) < double('inf')
+           CASE WHEN abs(total_spent_aud) < {TOTAL_LIMIT}
                 THEN CAST(CAST(total_spent_aud AS DECIMAL(28, 6)) AS DECIMAL(18, 2)) END AS cents
     FROM IDENTIFIER(:gold)
 )
@@ -34,6 +35,15 @@ def spend_rollup(spark: SparkSession, gold_table: str) -> DataFrame:
     return spark.sql(_SPEND_ROLLUP, {"gold": gold_table})
 
 
+def silver_by_day(silver: DataFrame) -> DataFrame:
+    """The rows, customers and spend of each ingestion day."""
+    return silver.groupBy("ingestion_date").agg(
+        F.count("*").alias("silver_rows"),
+        F.count_distinct("customer_id").alias("customers"),
+        money_total(F.col("amount_aud")).alias("spend_aud"),
+    )
+
+
 def spend_trend(silver: DataFrame) -> DataFrame:
     """Spend by day of purchase, with the total of the last seven days and of all days so far.
 

@@ -17,9 +17,10 @@ from tallylake.plans import (
     reports,
     streams,
     summary,
+    upkeep,
 )
 
-_MODULES = (drops, layers, summary, repairs, streams, audits, reports, customers, estimates)
+_MODULES = (drops, layers, summary, repairs, upkeep, streams, audits, reports, customers, estimates)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query

@@ -99,10 +99,11 @@ def header_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 _HEADER_NAMES = sql.ascii_lower("replace(replace(line, ' ', ''), '\"', '')")
-_HEADERS = f"""
+_FIRST_LINES = f"""
 SELECT object_key, line AS header, string_split({_HEADER_NAMES}, ',') AS given,
        string_split('{HEADER}', ',') AS expected
-FROM bronze_lines WHERE line_no = 1 AND ends_with(object_key, '.csv')"""
+FROM bronze_lines WHERE line_no = 1"""
+_HEADERS = f"{_FIRST_LINES} AND ends_with(object_key, '.csv')"
 HEADER_DRIFT_SQL = f"""
 SELECT object_key, len(given)::INT AS field_count,
        CASE WHEN header = '{HEADER}' THEN 'ok'
@@ -150,6 +151,16 @@ def stranded_spend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drop_checks.find_unloaded_spend(read_table(spark, sf_dir, "bronze_lines"), announced)
 
 
+_LINES_BY_HEADER = f"""
+SELECT *, {sql.TYPED_FIELDS}
+FROM (
+    SELECT object_key, line_no, ingestion_date, texts,
+           given <> expected AND list_sort(given) = list_sort(expected) AS is_reordered,
+           CASE WHEN is_reordered THEN [texts[list_position(given, name)] FOR name IN expected]
+                ELSE texts END AS fields
+    FROM (SELECT object_key, line_no, ingestion_date, fields AS texts FROM ({sql.PARSED_LINES}))
+    LEFT JOIN ({_FIRST_LINES}) USING (object_key)
+)"""
 STRANDED_SPEND_SQL = f"""
 SELECT object_key, cause, count(*) AS records, {sql.total("amount_aud")} AS spend_aud
 FROM (
@@ -157,7 +168,9 @@ FROM (
                    WHEN ingestion_date IS NULL THEN 'bad_path'
                    WHEN (object_key IN (SELECT {sql.NOTICED_KEY} FROM arrival_events)) IS NOT TRUE
                        THEN 'no_notice'
-                   WHEN line_no = 1 THEN 'no_header' END AS cause
-    FROM ({sql.silver_of(sql.PARSED_LINES)})
+                   WHEN line_no = 1 THEN 'no_header'
+                   WHEN list_select(texts, [1, 7, 8]) IS DISTINCT FROM list_select(fields, [1, 7, 8])
+                       THEN 'reordered' END AS cause
+    FROM ({sql.silver_of(_LINES_BY_HEADER)})
 )
 WHERE cause IS NOT NULL GROUP BY ALL"""

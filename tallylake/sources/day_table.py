@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from tallylake.days import DAY_PARTS, Day, DayWatch
-from tallylake.sources.files import Folder, new_name, sql_text
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tallylake.days import DAY_PARTS, Day, DayWatch, day_lookup
+from tallylake.schemas import OVERSIZED, columns
+from tallylake.session import batched_listing
+from tallylake.sources.files import CommitLog, Folder, literal_path, new_name, sql_text
+from tallylake.sources.journal import Journal
 from tallylake.sources.partitions import (
     arranged,
     conformed,
@@ -21,6 +26,8 @@ from tallylake.sources.partitions import (
 
 # Beyond this many days, one listing of the table is cheaper than asking for each day's folder.
 DAYS_CHECKED_SINGLY = 31
+_FILE_NUMBER = "_file_number"
+_FILE_STATUS = "path string, modificationTime timestamp, length long, content binary"
 
 
 class DayTable:
@@ -35,11 +42,35 @@ class DayTable:
         self, spark: SparkSession, path: str, schema: StructType, sql_name: str | None = None
     ) -> None:
         self.spark = spark
-        self.schema = schema
+        self._given = schema
         self.sql_name = sql_name
         self.partition_by = ("ingestion_date",) if "ingestion_date" in schema.names else DAY_PARTS
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._added = CommitLog(spark, f"{self.path}/_columns")
+        self._journal = Journal(spark, f"{self.path}/_rewrites")
+
+    @property
+    def schema(self) -> StructType:
+        """The columns that the table was opened with, and those that ``widen`` has added."""
+        _, added = self._added.latest()
+        return columns(self._given, StructType.fromJson(added)) if added else self._given
+
+    def widen(self, fields: Iterable[StructField]) -> None:
+        """Add the columns that the table lacks. No file is touched: older days read them as null."""
+        known = {field.name.lower(): field for field in self.schema}
+        before = len(known)
+        for field in fields:
+            stored = known.setdefault(field.name.lower(), StructField(field.name, field.dataType))
+            if stored.dataType != field.dataType:
+                raise ValueError(f"{self.path} has {field.name} as {stored.dataType.simpleString()}")
+        if len(known) > before:
+            self._added.append(StructType([*known.values()][len(self._given) :]).jsonValue())
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        schema, present = self.schema, {name.lower() for name in rows.columns}
+        optional = [*schema.names[len(self._given) :], *OVERSIZED.names]
+        return conformed(rows, schema, [name for name in optional if name.lower() not in present])
 
     def _values(self, day: Day) -> dict[str, object]:
         return day._asdict() if self.partition_by == DAY_PARTS else {"ingestion_date": str(day)}
@@ -85,6 +116,15 @@ class DayTable:
         partitions = [""] if days is None else sorted(self._stored(days))
         return read_partitions(self.spark, self.path, self.schema, partitions)
 
+    def list_files(self) -> DataFrame:
+        """The day and the ``length`` in bytes of every data file. No content is read."""
+        day = StructType([self._given[name] for name in self.partition_by])
+        if not self._folder.exists():
+            return no_rows(self.spark, columns(day, length=LongType()))
+        listing = self.spark.read.format("binaryFile").schema(f"{_FILE_STATUS}, {day.toDDL()}")
+        with batched_listing(self.spark):
+            return listing.load(literal_path(self.path)).select(*day.names, "length")
+
     def replace(
         self, rows: DataFrame, days: Collection[Day] = (), grouped: bool = False
     ) -> list[Day]:
@@ -94,7 +134,11 @@ class DayTable:
         the next job can tell it from one that never ran. Pass ``grouped`` if each task holds rows
         of only a few days, to save the shuffle that otherwise prevents small files.
         """
-        rows, before = conformed(rows, self.schema), self._stored(days or None)
+        self.finish_rewrite()
+        return self._replace(rows, days, grouped)
+
+    def _replace(self, rows: DataFrame, days: Collection[Day], grouped: bool) -> list[Day]:
+        rows, before = self._conformed(rows), self._stored(days or None)
         with arranged(rows, self.partition_by, grouped or len(days) == 1) as ready:
             watch = DayWatch(ready)
             replace_partitions(watch.rows, self.path, self.partition_by)
@@ -112,6 +156,30 @@ class DayTable:
         """``replace`` for rows straight from files, which are shuffled only if they need it."""
         return self.replace(rows, days, len(days) == 1 or is_grouped(rows, self.partition_by))
 
+    def rewrite(self, rows: DataFrame, days: Sequence[Day], files: Sequence[int] = ()) -> None:
+        """``replace`` for rows that come from these very days, and would be lost with them.
+
+        They are copied first. After a stop, the table's next write finishes the job from that copy.
+        ``files`` says how many files each day is to have.
+        """
+        self.finish_rewrite()
+        rows = self._conformed(rows)
+        if files:
+            first, count = (day_lookup(rows, days, x) for x in (accumulate([0, *files]), files))
+            number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), count)
+            rows = rows.withColumn(_FILE_NUMBER, (first + number).cast("int"))
+        self._journal.begin(rows, days=days, files=sum(files))
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Complete a ``rewrite`` that was stopped. Call it before reading rows for another one."""
+        if pending := self._journal.pending():
+            rows, details = pending
+            if files := details["files"]:
+                rows = rows.repartitionById(files, _FILE_NUMBER)
+            self._replace(rows, [Day(*parts) for parts in details["days"]], grouped=files > 0)
+            self._journal.end()
+
     def _write_empty(self, partition: str) -> None:
         nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
         nothing.write.mode("overwrite").parquet(f"{self.path}/{partition}")
@@ -119,17 +187,25 @@ class DayTable:
     def append_once(self, rows: DataFrame, holding_path: str) -> list[Day]:
         """Add ``rows`` to their days, once however often this is called, and return those days.
 
-        The rows are written under ``holding_path``, which identifies the append. A receipt marks
-        them complete, and then their files move into the table. A repeated call finds the receipt
-        and moves only what is left.
+        ``holding_path`` identifies the append.
         """
+        self.hold(rows, holding_path)
+        return self.release(holding_path)
+
+    def hold(self, rows: DataFrame, holding_path: str) -> None:
+        """Write rows under ``holding_path``, unless a receipt there marks them complete already."""
         holding = Folder(self.spark, holding_path)
         if not holding.exists("receipt.json"):
             attempt = new_name()
-            with arranged(conformed(rows, self.schema), self.partition_by, grouped=True) as ready:
+            with arranged(self._conformed(rows), self.partition_by, grouped=True) as ready:
                 watch = DayWatch(ready)
                 watch.rows.write.parquet(f"{holding_path}/{attempt}", partitionBy=self.partition_by)
             holding.write_json("receipt.json", {"attempt": attempt, "days": watch.days()})
+
+    def release(self, holding_path: str) -> list[Day]:
+        """Move into the table what is left of the held files, and return all their days."""
+        self.finish_rewrite()
+        holding = Folder(self.spark, holding_path)
         receipt = holding.read_json("receipt.json")
         written = Folder(self.spark, f"{holding_path}/{receipt['attempt']}")
         for name in written.find(f"{self._any_partition()}/*.parquet"):

@@ -1,7 +1,9 @@
 """Bronze: CSV files dropped into ``.../YYYY/MM/DD/`` folders.
 
-A drop is a file ``name.csv``, or a folder ``name.csv/`` of ``part-*.csv`` files as parallel
-exporters write them. The first line of each file is skipped, and fields are taken by position.
+A drop is a file ``name.csv``. Its first line is skipped, and fields are taken by position. Where the
+setting ``spark.tallylake.drops.partFolders`` is true, a folder ``name.csv/`` of ``part-*.csv``
+files, as parallel exporters write them, is a drop as well. A file whose name Spark cannot read is
+copied to the workspace under an escaped name, and read from there.
 
 Spark evaluates an expression on the file's path for every row, and a pattern match there costs more
 than parsing the row. So batch reads pick their files once, from the listing, and then only cut the
@@ -12,29 +14,45 @@ from __future__ import annotations
 
 import calendar
 import re
-from collections.abc import Collection, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallylake.days import Day
-from tallylake.functions.csv_fields import CSV_OPTIONS, TEXT_FIELDS, typed_fields
+from tallylake.functions.csv_fields import has_text, split_line, typed_fields
 from tallylake.functions.object_keys import DATED_CSV, drop_date, percent_decoded
+from tallylake.schemas import PURCHASE
 from tallylake.session import batched_listing
 from tallylake.sources.files import Folder, input_files, literal_path
-from tallylake.sources.workspace import keep
-
-_FILE = "_metadata.file_path"
-_IS_PART = f"contains(substring_index({_FILE}, '/', -2), '.csv/part-')"
-_OPTIONAL_PART = r"(?:/part-[^/]*\.csv)?"
-_DATA_FILE = re.compile(rf"{DATED_CSV}{_OPTIONAL_PART}\Z")
+from tallylake.sources.text_files import (
+    CSV_LISTING,
+    LineReader,
+    after_first_line,
+    copy_files,
+    is_hidden,
+)
+from tallylake.sources.workspace import keep, new_folder
+
+PART_FOLDERS_SETTING = "spark.tallylake.drops.partFolders"
+# In an escaped store, this and a number go before the name of each part of a large object. No key
+# gives such a name, since its own percent signs are escaped.
+PART_MARK = "%part"
 # In an escaped store, this stands for the empty name before a leading or doubled slash.
 _EMPTY_NAME = "%00"
-_LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-_READING = {**CSV_OPTIONS, **_LISTING, "header": "true"}
+_ESCAPES = {
+    "%": "%25",
+    ":": "%3A",
+    r"(?<![^/])(?![^/])": _EMPTY_NAME,
+    r"(?<![^/])\.": "%2E",
+    r"(?<![^/])_": "%5F",
+}
+_IS_IN_PART_FOLDER = "contains(substring_index(file, '/', -2), '.csv/part-')"
 
 
 class Scan(NamedTuple):
@@ -44,9 +62,15 @@ class Scan(NamedTuple):
     days: list[Day]
 
 
-def _dated_folder(path: str, root: str) -> tuple[str, Day] | None:
+def _after_name(spark: SparkSession) -> str:
+    """A pattern for what may follow a drop's name in the path of a file."""
+    has_parts = spark.conf.get(PART_FOLDERS_SETTING, "false").lower() == "true"
+    return r"(?:/part-[^/]*\.csv)?" if has_parts else ""
+
+
+def _dated_folder(path: str, root: str = "", after_name: str = "") -> tuple[str, Day] | None:
     """The part of a data file's path that ends with its day, and that day. None for other files."""
-    match = _DATA_FILE.search(path, len(root))
+    match = re.compile(rf"{DATED_CSV}{after_name}\Z").search(path, len(root))
     if not match:
         return None
     day = Day(*map(int, match[1].split("/")))
@@ -54,56 +78,113 @@ def _dated_folder(path: str, root: str) -> tuple[str, Day] | None:
     return (path[: match.end(1)], day) if is_real else None
 
 
+def day_of(path: str) -> Day | None:
+    """The day of a CSV file in a dated folder; None for any other path."""
+    place = _dated_folder(path)
+    return place and place[1]
+
+
 def _folders_above(paths: Iterable[str]) -> set[str]:
     return {path[: slash.start()] for path in paths for slash in re.finditer("/", path)}
 
 
-def _scan_fields(spark: SparkSession, paths: Sequence[str], root: str = "") -> Scan:
-    """The data files among and under ``paths``, with their fields as text.
+def _scan_lines(spark: SparkSession, paths: Sequence[str], root: str = "") -> Scan:
+    """The lines after line 1 of the data files among and under ``paths``.
 
     What counts is the part of a file's path that follows ``root``. If some are no data files, the
     scan is narrowed to dated folders, or to single files where only part of a folder is wanted.
     """
-    reader = spark.read.schema(TEXT_FIELDS).options(**_READING)
-    with batched_listing(spark):
-        fields = reader.csv([literal_path(path) for path in paths])
-        files = input_files(fields)
-        dated = {file: place for file in files if (place := _dated_folder(file, root))}
-        if strays := set(files) - set(dated):
-            in_part = _folders_above([*strays, *paths])
-            wanted = {file if folder in in_part else folder for file, (folder, _) in dated.items()}
-            fields = reader.csv([literal_path(path) for path in sorted(wanted)])
-    return Scan(fields, sorted({day for _, day in dated.values()}))
+    reader, after_name = LineReader(spark), _after_name(spark)
+    opened = reader.open(paths)
+    files = input_files(opened)
+    dated = {
+        file: place
+        for file in files
+        if (place := _dated_folder(file, root, after_name))
+        and not is_hidden(file.removeprefix(root or place[0]))
+    }
+    if strays := set(files) - set(dated):
+        in_part = _folders_above([*strays, *paths])
+        wanted = {file if folder in in_part else folder for file, (folder, _) in dated.items()}
+        opened = reader.open(sorted(wanted))
+    return Scan(reader.lines(opened, len(dated)), sorted({day for _, day in dated.values()}))
+
+
+def _records(lines: DataFrame, schema: StructType, *labels: str) -> DataFrame:
+    """The lines that are not blank as typed records, followed by the SQL ``labels``."""
+    fields = lines.where(has_text()).withColumn("fields", split_line(F.col("line")))
+    return fields.selectExpr(*typed_fields(schema), *labels)
+
+
+def _day_of_file() -> str:
+    depth = f"if({_IS_IN_PART_FOLDER}, -5, -4)"
+    folders = f"substring_index(substring_index(file, '/', {depth}), '/', 3)"
+    return f"try_cast(replace({folders}, '/', '-') AS date) AS ingestion_date"
 
 
-def _records(fields: DataFrame, *labels: str) -> DataFrame:
-    """The fields of data files as typed records, with the day of their folder."""
-    folders = f"substring_index(substring_index({_FILE}, '/', if({_IS_PART}, -5, -4)), '/', 3)"
-    day = f"try_cast(replace({folders}, '/', '-') AS date) AS ingestion_date"
-    return fields.selectExpr(*labels, *typed_fields(), day)
+def _escaped(name: str) -> str:
+    return reduce(lambda text, escape: re.sub(*escape, text), _ESCAPES.items(), name)
 
 
-def _day_folders(bronze: Folder, day: Day) -> list[str]:
-    names = map("/".join, day.spellings())
-    return [f"{bronze.path}/{name}" for name in names if bronze.exists(name)]
+def _readable_copies(spark: SparkSession, folder: Folder, names: Iterable[str]) -> DropStore:
+    copies = DropStore(spark, new_folder(spark, "hidden-drops"), escaped=True)
+    copy_files(spark, folder, copies.folder, {name: _escaped(name) for name in names})
+    return copies
 
 
-def read_days(spark: SparkSession, input_path: str | Sequence[str], days: Collection[Day]) -> Scan:
+def as_paths(input_path: str | Sequence[str]) -> list[str]:
+    """One path or several, as a list."""
+    return [input_path] if isinstance(input_path, str) else list(input_path)
+
+
+def read_days(
+    spark: SparkSession,
+    input_path: str | Sequence[str],
+    days: Collection[Day],
+    schema: StructType = PURCHASE,
+) -> Scan:
     """The records of all files of ``days``, from padded and unpadded folders alike.
 
     ``input_path`` is the folder above the years, or several such folders. A dated folder or file
-    within it stands for it, so the path of a notice can be passed as it is. Raises
-    ``FileNotFoundError`` if the days have no CSV file at all.
+    within it stands for it, so the path of a notice can be passed as it is.
     """
-    given = [input_path] if isinstance(input_path, str) else input_path
-    roots = {re.sub(r"/\d{4}/\d\d?/\d\d?(/[^/]+\.csv)?$", "", path.rstrip("/")) for path in given}
-    bronzes = [Folder(spark, root) for root in roots]
-    folders = {path for bronze in bronzes for day in days for path in _day_folders(bronze, day)}
-    fields, found = _scan_fields(spark, sorted(folders))
-    if not found:
-        span = " to ".join(map(str, sorted({min(days), max(days)})))
-        raise FileNotFoundError(f"No CSV drops for {span} under {', '.join(sorted(roots))}")
-    return Scan(_records(fields), found)
+    dated_end = r"/\d{4}/\d\d?/\d\d?(/[^/]+\.csv)?$"
+    roots = [Folder(spark, re.sub(dated_end, "", path.rstrip("/"))) for path in as_paths(input_path)]
+    names = {"/".join(spelling) for day in days for spelling in day.spellings()}
+    paths = []
+    for bronze in {root.path: root for root in roots}.values():
+        folders = sorted(filter(bronze.exists, names))
+        paths += [f"{bronze.path}/{name}" for name in folders]
+        if hidden := [file for name in folders for file in bronze.files(name, "{.*,_*,*:*}.csv")]:
+            paths.append(_readable_copies(spark, bronze, hidden).folder.path)
+    lines, found = _scan_lines(spark, paths)
+    return Scan(_records(lines, schema, _day_of_file()), found)
+
+
+def find_files(spark: SparkSession, input_path: str | Sequence[str]) -> list[str]:
+    """The CSV files among and under the paths. Raises ``FileNotFoundError`` if a path has none."""
+    files = set()
+    for path in as_paths(input_path):
+        folder = Folder(spark, path)
+        found = [f"{folder.path}/{name}".rstrip("/") for name in folder.walk()]
+        if not (found := [file for file in found if file.endswith(".csv")]):
+            raise FileNotFoundError(f"No CSV file at {path}")
+        files.update(found)
+    return sorted(files)
+
+
+def read_files(spark: SparkSession, files: Sequence[str], schema: StructType = PURCHASE) -> DataFrame:
+    """The records of CSV files, wherever they lie."""
+    paths, hidden = [], defaultdict(list)
+    for file in files:
+        folder, _, name = file.rpartition("/")
+        if is_hidden(name):
+            hidden[folder].append(name)
+        else:
+            paths.append(file)
+    paths += [_readable_copies(spark, Folder(spark, at), names).root for at, names in hidden.items()]
+    reader = LineReader(spark)
+    return _records(reader.lines(reader.open(paths), len(files)), schema)
 
 
 @dataclass(frozen=True)
@@ -123,60 +204,75 @@ class DropStore:
         return Folder(self.spark, self.root)
 
     def stored_name(self, key: Column) -> Column:
-        """Where an object lies below the root.
-
-        Escaping keeps any key inside the root and visible to Spark, which skips names that start
-        with a dot or an underscore and can't open names with a colon.
-        """
-        if not self.escaped:
-            return key
-        for unsafe, escape in (
-            ("%", "%25"),
-            (":", "%3A"),
-            (r"(?<![^/])(?![^/])", _EMPTY_NAME),
-            (r"(?<![^/])\.", "%2E"),
-            (r"(?<![^/])_", "%5F"),
-        ):
-            key = F.regexp_replace(key, unsafe, escape)
-        return key
-
-    def _object_key(self) -> Column:
-        """The key of each row's file. It is cut out by bytes, which saves counting characters."""
-        root_bytes = len(self.folder.uri().encode())
-        part_bytes = f"if({_IS_PART}, 1 + octet_length(substring_index({_FILE}, '/', -1)), 0)"
-        key_bytes = f"octet_length({_FILE}) - {root_bytes} - {part_bytes}"
-        key = F.expr(f"string(substring(binary({_FILE}), {root_bytes + 1}, {key_bytes}))")
+        """Where an object lies below the root. Escaping keeps any key inside it, and readable."""
+        escapes = _ESCAPES.items() if self.escaped else ()
+        return reduce(lambda text, escape: F.regexp_replace(text, *escape), escapes, key)
+
+    def _below_root(self, file: str) -> str:
+        """SQL for the rest of a file's address. Cutting bytes saves counting characters."""
+        return f"string(substring(binary({file}), {len(self.folder.uri().encode()) + 1}))"
+
+    def _with_keys(self, rows: DataFrame) -> DataFrame:
+        """Add the ``object_key`` of each row's ``file``."""
+        drop = f"if({_IS_IN_PART_FOLDER}, regexp_replace(file, '/[^/]*$', ''), file)"
+        key = F.expr(self._below_root(drop if _after_name(self.spark) else "file"))
         name = percent_decoded(key)
         if self.escaped:
-            name = percent_decoded(F.replace(name, F.lit(_EMPTY_NAME)))
-        return F.when(key.contains("%"), name).otherwise(key).alias("object_key")
+            name = percent_decoded(F.regexp_replace(name, rf"{_EMPTY_NAME}|{PART_MARK}\d+-", ""))
+        return rows.withColumn("object_key", F.when(key.contains("%"), name).otherwise(key))
 
-    def _keyed_records(self, fields: DataFrame) -> DataFrame:
-        return _records(fields.select("*", "_metadata", self._object_key()), "object_key")
+    def _keyed_records(self, lines: DataFrame) -> DataFrame:
+        records = _records(self._with_keys(lines), PURCHASE, "object_key", _day_of_file())
+        return records.select("object_key", *PURCHASE.names, "ingestion_date")
 
-    def _paths(self, stored_names: Iterable[str]) -> list[str]:
-        return [f"{self.folder.path}/{name}" for name in stored_names]
+    def hidden_names(self, stored_names: Iterable[str] = ("",)) -> list[str]:
+        """The CSV files among and under these names that Spark cannot read where they lie."""
+        if self.escaped:
+            return []
+        found = ([name] if name.endswith(".csv") else self.folder.walk(name) for name in stored_names)
+        return sorted({x for names in found for x in names if x.endswith(".csv") and is_hidden(x)})
+
+    def _including_hidden(
+        self, stored_names: Iterable[str], read: Callable[[DropStore, list[str]], DataFrame]
+    ) -> DataFrame:
+        names = list(stored_names)
+        rows = read(self, [f"{self.folder.path}/{name}" for name in names if not is_hidden(name)])
+        if hidden := self.hidden_names(names):
+            copies = _readable_copies(self.spark, self.folder, hidden)
+            rows = rows.union(read(copies, [copies.folder.path]))
+        return rows
+
+    def _can_open(self) -> Column:
+        return ~F.expr(self._below_root("_metadata.file_path")).contains(":")
 
     def read(self, stored_names: Iterable[str] = ("",)) -> DataFrame:
         """The records of all data files, or of the given files and folders, with key and day."""
-        fields, _ = _scan_fields(self.spark, self._paths(stored_names), f"{self.folder.path}/")
-        return self._keyed_records(fields)
+        return self._including_hidden(stored_names, DropStore._read_records)
+
+    def _read_records(self, paths: list[str]) -> DataFrame:
+        return self._keyed_records(_scan_lines(self.spark, paths, f"{self.folder.path}/").rows)
 
     def stream(self, files_per_batch: int) -> DataFrame:
-        """The same as ``read``, as a stream that takes each file once, however old it is."""
-        reader = self.spark.readStream.schema(TEXT_FIELDS).options(**_READING)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        fields = reader.csv(literal_path(f"{self.folder.path}/"))
-        root_bytes = len(self.folder.uri().encode())
-        below_root = F.expr(f"string(substring(binary({_FILE}), {root_bytes + 1}))")
-        return self._keyed_records(fields.where(drop_date(below_root, _OPTIONAL_PART).isNotNull()))
+        """The text of each new data file, except the ``hidden_names``. See ``records_of``."""
+        reader, name = LineReader(self.spark), F.expr(self._below_root("_metadata.file_path"))
+        opened = reader.watch(f"{self.folder.path}/", files_per_batch)
+        is_data = drop_date(name, _after_name(self.spark)).isNotNull() & self._can_open()
+        return reader.blocks(opened.where(is_data))
+
+    def records_of(self, batch: DataFrame) -> DataFrame:
+        """A batch of ``stream`` as the records that ``read`` gives."""
+        return self._keyed_records(after_first_line(batch))
 
     def list_keys(self, stored_folders: Iterable[str]) -> DataFrame:
         """The keys of the CSV objects in those of the folders that exist. No content is read."""
-        paths = map(literal_path, self._paths(filter(self.folder.exists, stored_folders)))
+        folders = list(filter(self.folder.exists, stored_folders))
+        paths = [literal_path(f"{self.folder.path}/{name}") for name in folders]
         with batched_listing(self.spark):
-            files = self.spark.read.format("binaryFile").options(**_LISTING).load(list(paths))
-        return files.select(self._object_key()).distinct()
+            files = self.spark.read.format("binaryFile").options(**CSV_LISTING).load(paths)
+        keys = self._with_keys(files.selectExpr("_metadata.file_path AS file")).drop("file")
+        if hidden := self.hidden_names(folders):
+            keys = keys.union(self.spark.createDataFrame(hidden, "string"))
+        return keys.distinct()
 
     def read_lines(self, stored_names: Iterable[str] = ("",)) -> DataFrame:
         """The text of the CSV objects as ``schemas.LINES``, for validation and audits.
@@ -184,17 +280,18 @@ class DropStore:
         A large object is read in blocks by many tasks. Each numbers its own lines, and the
         lengths of the earlier blocks are added afterwards. Later parts lose their header.
         """
-        paths = map(literal_path, self._paths(stored_names))
-        text = self.spark.read.options(**_LISTING).text(list(paths))
+        return self._including_hidden(stored_names, DropStore._read_numbered)
+
+    def _read_numbered(self, paths: list[str]) -> DataFrame:
+        text = self.spark.read.options(**CSV_LISTING).text([*map(literal_path, paths)])
         block = ["object_key", "file", "start"]
-        numbered = text.select(
-            self._object_key(),
-            F.col("_metadata.file_name").alias("file"),
+        numbered = text.where(self._can_open()).select(
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("start"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
         )
-        numbered = keep(numbered, "lines")
+        numbered = keep(self._with_keys(numbered), "lines")
         in_order = Window.partitionBy("object_key").orderBy("file", "start")
         skipped = ((F.col("start") == 0) & (F.row_number().over(in_order) > 1)).cast("int")
         blocks = (

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import uuid
-from urllib.parse import unquote
+from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,11 @@ def _short_uri(uri: str) -> str:
     return re.sub(r"^(\w+):///", r"\1:/", uri)
 
 
+def arrow_uri(uri: str) -> str:
+    """The address of ``Folder.uri`` as Arrow's file systems take it, for use within tasks."""
+    return quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation)
+
+
 def input_files(rows: DataFrame) -> list[str]:
     """The paths of the files behind ``rows``, in the form that ``Folder.path`` has."""
     return [unquote(_short_uri(uri)) for uri in rows.inputFiles()]
@@ -51,6 +58,7 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(f"{path}/")
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -70,12 +78,26 @@ class Folder:
         """The bytes stored under ``name``."""
         return self._fs.getContentSummary(self._child(name)).getLength()
 
-    def find(self, pattern: str, last_only: bool = False) -> list[str]:
+    def find(self, pattern: str) -> list[str]:
         """The names that match a glob, in order."""
         found = self._fs.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}")) or []
         depth = pattern.count("/") + 1
-        places = range(len(found))[-1:] if last_only else range(len(found))
-        return ["/".join(found[i].getPath().toString().split("/")[-depth:]) for i in places]
+        return ["/".join(each.getPath().toString().split("/")[-depth:]) for each in found]
+
+    def files(self, name: str, pattern: str) -> list[str]:
+        """The files directly in the folder ``name`` that match a glob. Their names may be any."""
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        found = self._fs.listStatus(self._child(name), wanted)
+        return [f"{name}/{each.getPath().getName()}" for each in found if each.isFile()]
+
+    def walk(self, name: str = "") -> Iterator[str]:
+        """All files at or under ``name``, also those that Spark's listings leave out."""
+        if self._fs.isFile(self._child(name)):
+            yield name
+        elif self.exists(name):
+            for each in self._fs.listStatus(self._child(name)):
+                child = f"{name}/{each.getPath().getName()}".removeprefix("/")
+                yield from self.walk(child) if each.isDirectory() else [child]
 
     def create(self, name: str = "") -> None:
         """Make the folder ``name`` if it is missing."""
@@ -119,15 +141,23 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        self._seen = 0
 
     def read(self, number: int) -> dict:
         return self._folder.read_json(f"{number:012d}.json")
 
     def latest(self) -> tuple[int, dict]:
-        """The newest record with its number; ``(0, {})`` while there is none."""
-        names = self._folder.find("*.json", last_only=True)
-        number = int(names[0].removesuffix(".json")) if names else 0
-        return number, self.read(number) if number else {}
+        """The newest record with its number; ``(0, {})`` while there is none.
+
+        Numbers have no gaps, so growing steps from the last one seen find it without a listing.
+        """
+        step = 1
+        while step:
+            if self._folder.exists(f"{self._seen + step:012d}.json"):
+                self._seen, step = self._seen + step, 2 * step
+            else:
+                step //= 2
+        return self._seen, self.read(self._seen) if self._seen else {}
 
     def append(self, record: dict, after: int | None = None) -> int:
         """Add a record. With ``after``, fail if another writer has got past that number."""

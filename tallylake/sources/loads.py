@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,26 +22,30 @@ from tallylake.sources.partitions import no_rows
 
 @dataclass(frozen=True)
 class Load:
-    """The rows of ``days`` in the folder ``name``. ``whole`` says that it holds no other days."""
+    """The rows of ``days`` in the folder ``name``. ``whole`` says that it holds no other days.
+
+    ``level`` counts how often its rows were combined from smaller loads.
+    """
 
     name: str
     days: frozenset[Day]
     whole: bool = True
+    level: int = 0
 
     def to_json(self) -> dict:
-        return {"name": self.name, "days": sorted(self.days), "whole": self.whole}
+        return vars(self) | {"days": sorted(self.days)}
 
     @classmethod
     def from_json(cls, record: dict) -> Load:
         days = frozenset(Day(*parts) for parts in record["days"])
-        return cls(record["name"], days, record["whole"])
+        return cls(**record | {"days": days})
 
 
 def narrowed_to(loads: Iterable[Load], days: Iterable[Day]) -> tuple[Load, ...]:
     """The parts of ``loads`` that belong to ``days``."""
     wanted = frozenset(days)
     return tuple(
-        Load(load.name, load.days & wanted, load.whole and load.days <= wanted)
+        Load(load.name, load.days & wanted, load.whole and load.days <= wanted, load.level)
         for load in loads
         if load.days & wanted
     )
@@ -101,17 +105,27 @@ class Staging:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._loads = LoadFolder(spark, f"{path}/loads", STAGED)
+        self.loads_path = f"{path}/loads"
+        self._loads = LoadFolder(spark, self.loads_path, STAGED)
         self._log = CommitLog(spark, f"{path}/commits")
 
     def replace(self, rows: DataFrame, days: Iterable[Day] = ()) -> Load:
         """Make ``rows`` the content of staging. Those with a ``reason`` are the rejected ones."""
-        verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-        labelled = rows.select(*STAGED.names, verdict.alias("verdict"))
-        load = self._loads.write(labelled, days, partition_by=["verdict"])
+        load = self._loads.write(_labelled(rows), days, partition_by=["verdict"])
         self._log.append(load.to_json())
         return load
 
+    def combine(self, loads: Sequence[Load]) -> Load:
+        """One load with all the rows of several. What staging holds stays as it is."""
+        rows = self.rejected(loads).unionByName(self.accepted(loads), allowMissingColumns=True)
+        days = {day for load in loads for day in load.days}
+        load = self._loads.write(_labelled(rows.hint("rebalance")), days, partition_by=["verdict"])
+        return replace(load, level=loads[0].level + 1)
+
+    def overwrite_load(self, name: str, rows: DataFrame) -> None:
+        """Change a load after all. Only an erasure may do that."""
+        _labelled(rows).write.parquet(f"{self.loads_path}/{name}", "overwrite", "verdict")
+
     def current(self) -> Load | None:
         """What staging holds, None if nothing was ever staged."""
         _, record = self._log.latest()
@@ -132,3 +146,8 @@ class Staging:
     def path_of(self, load: Load) -> str:
         """The folder of a load."""
         return self._loads.path_of(load)
+
+
+def _labelled(rows: DataFrame) -> DataFrame:
+    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    return rows.select(*STAGED.names, verdict.alias("verdict"))

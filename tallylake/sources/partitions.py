@@ -7,8 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from tallylake.schemas import sql_name
 from tallylake.session import batched_listing, preferring
 from tallylake.sources.files import Folder, estimated_bytes, literal_path
 
@@ -23,15 +24,18 @@ MOST_TASK_BYTES = 128 << 20
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    return conformed(spark.range(1), schema, absent=schema.names).limit(0)
 
 
-def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema``, in its order and types."""
-    return rows.selectExpr(
-        *[f"CAST({col.name} AS {col.dataType.simpleString()}) AS {col.name}" for col in schema]
-    )
+def conformed(rows: DataFrame, schema: StructType, absent: Collection[str] = ()) -> DataFrame:
+    """The columns of ``schema``, in its order and types. Those named ``absent`` are null."""
+
+    def cast(column: StructField) -> str:
+        name = sql_name(column.name)
+        value = "NULL" if column.name in absent else name
+        return f"CAST({value} AS {column.dataType.simpleString()}) AS {name}"
+
+    return rows.selectExpr(*map(cast, schema))
 
 
 def read_partitions(
@@ -43,7 +47,7 @@ def read_partitions(
     reader = spark.read.schema(schema).option("basePath", path)
     with batched_listing(spark):
         rows = reader.parquet(*[literal_path(f"{path}/{partition}") for partition in partitions])
-    return rows.selectExpr(*schema.names)
+    return rows.selectExpr(*map(sql_name, schema.names))
 
 
 def is_grouped(rows: DataFrame, partition_by: Sequence[str]) -> bool:

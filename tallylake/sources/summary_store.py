@@ -3,12 +3,14 @@
 A commit names a finished snapshot together with the loads it holds, in one small file. Readers
 therefore see a merge whole or not at all, and the list of merged days can't disagree with the rows.
 
-Snapshots are bucketed by customer. A merge then shuffles only its changes, never the summary.
+A small merge only stores its own balances as an addition, which readers fold in. Once the additions
+are a fair share of the snapshot, a new snapshot is written. Snapshots are bucketed by customer, so
+both shuffle only the changes, never the summary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
@@ -16,12 +18,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.days import Day
-from tallylake.schemas import STORED_SUMMARY
-from tallylake.sources.files import CommitLog, Folder, new_name, sql_text
+from tallylake.schemas import ADDITION, STORED_SUMMARY
+from tallylake.sources.files import CommitLog, Folder, literal_path, new_name, sql_text
 from tallylake.sources.loads import Load
-from tallylake.sources.partitions import no_rows
+from tallylake.sources.partitions import conformed, no_rows
 
 BUCKET_BYTES = 128 << 20
+# Additions may grow to this share of the snapshot, or to that share of a bucket if it is more.
+ADDITIONS_PER_SNAPSHOT, ADDITIONS_PER_BUCKET = 1 / 4, 1 / 32
 # Unless this option is off, Spark takes brackets and stars in a table's location for a pattern.
 _PATH_IS_PATTERN = "__globPaths__"
 
@@ -33,9 +37,17 @@ class Snapshot(NamedTuple):
     buckets: int
 
 
+class Addition(NamedTuple):
+    """A folder with the balances of one merge or, above ``level`` 0, of several."""
+
+    name: str
+    size: int
+    level: int
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of the summary: ``opening`` plus ``loads`` gives ``rows``.
+    """One state of the summary: ``opening`` plus ``loads`` gives ``rows`` plus ``additions``.
 
     ``batches`` has the last merged batch of each stream. Number 0 is the empty summary.
     """
@@ -45,6 +57,7 @@ class Version:
     opening: Snapshot | None = None
     loads: tuple[Load, ...] = ()
     batches: Mapping[str, int] = field(default_factory=dict)
+    additions: tuple[Addition, ...] = ()
 
     @property
     def days(self) -> frozenset[Day]:
@@ -53,13 +66,15 @@ class Version:
 
     def to_json(self) -> dict:
         loads = [load.to_json() for load in self.loads]
-        return {"rows": self.rows, "opening": self.opening, "loads": loads, "batches": self.batches}
+        plain = ("rows", "opening", "batches", "additions")
+        return {name: getattr(self, name) for name in plain} | {"loads": loads}
 
     @classmethod
     def from_json(cls, number: int, record: dict) -> Version:
         rows, opening = (record[key] and Snapshot(*record[key]) for key in ("rows", "opening"))
         loads = tuple(map(Load.from_json, record["loads"]))
-        return cls(number, rows, opening, loads, record["batches"])
+        additions = tuple(Addition(*parts) for parts in record.get("additions", ()))
+        return cls(number, rows, opening, loads, record["batches"], additions)
 
 
 class SummaryStore:
@@ -69,6 +84,8 @@ class SummaryStore:
         self._spark = spark
         self._bucket_bytes = bucket_bytes
         self._snapshots = Folder(spark, f"{path}/snapshots")
+        self._additions = Folder(spark, f"{path}/additions")
+        self.snapshots_path, self.additions_path = self._snapshots.path, self._additions.path
         self._log = CommitLog(spark, f"{path}/commits")
 
     def version(self, number: int | None = None) -> Version:
@@ -93,20 +110,60 @@ class SummaryStore:
             self._spark.sql(
                 f"CREATE TABLE {table} ({STORED_SUMMARY.toDDL()}) USING parquet "
                 f"OPTIONS ({_PATH_IS_PATTERN} = false) "
-                f"CLUSTERED BY (customer_id) INTO {snapshot.buckets} BUCKETS "
+                "CLUSTERED BY (customer_id) SORTED BY (customer_id) "
+                f"INTO {snapshot.buckets} BUCKETS "
                 f"LOCATION {sql_text(self.path_of(snapshot))}"
             )
             return self._spark.table(table)
 
     def write(self, rows: DataFrame, buckets: int) -> Snapshot:
         """Store rows already partitioned by customer. Nothing reads them until a commit."""
-        snapshot = Snapshot(new_name(), buckets)
-        writer = rows.selectExpr(*STORED_SUMMARY.names).write.format("parquet")
-        writer = writer.bucketBy(buckets, "customer_id").sortBy("customer_id")
+        return self._write(rows, Snapshot(new_name(), buckets), "error")
+
+    def _write(self, rows: DataFrame, snapshot: Snapshot, mode: str) -> Snapshot:
+        writer = rows.selectExpr(*STORED_SUMMARY.names).write.format("parquet").mode(mode)
+        writer = writer.bucketBy(snapshot.buckets, "customer_id").sortBy("customer_id")
         with self._passing_table() as table:
             writer.option(_PATH_IS_PATTERN, False).saveAsTable(table, path=self.path_of(snapshot))
         return snapshot
 
+    def has_room(self, version: Version, incoming_bytes: int) -> bool:
+        """Whether so many bytes may become one more addition, rather than a new snapshot."""
+        if version.rows is None:
+            return False
+        room = max(
+            ADDITIONS_PER_SNAPSHOT * self._snapshots.size(version.rows.name),
+            ADDITIONS_PER_BUCKET * self._bucket_bytes,
+        )
+        return sum(addition.size for addition in version.additions) + incoming_bytes <= room
+
+    def read_additions(self, additions: Sequence[Addition]) -> DataFrame:
+        """Their rows, as ``schemas.ADDITION``."""
+        paths = [literal_path(self.path_of(addition)) for addition in additions]
+        return self._spark.read.schema(ADDITION).parquet(*paths)
+
+    def write_addition(self, rows: DataFrame, level: int = 0) -> Addition:
+        """Store rows of ``schemas.ADDITION``. Nothing reads them until a commit."""
+        name = new_name()
+        conformed(rows, ADDITION).write.parquet(f"{self.additions_path}/{name}")
+        return Addition(name, self._additions.size(name), level)
+
+    def combine(self, additions: Sequence[Addition]) -> Addition:
+        """One addition with all the rows of several."""
+        rows = self.read_additions(additions).hint("rebalance")
+        return self.write_addition(rows, additions[0].level + 1)
+
+    def overwrite_snapshot(self, name: str, rows: DataFrame) -> None:
+        """Change a snapshot after all. Only an erasure may do that."""
+        versions = map(self.version, range(self.version().number, 0, -1))
+        named = (x for each in versions for x in (each.rows, each.opening) if x and x.name == name)
+        snapshot = next(named, None) or Snapshot(name, self.buckets_after(None, None))
+        self._write(rows.repartition(snapshot.buckets, "customer_id"), snapshot, "overwrite")
+
+    def overwrite_addition(self, name: str, rows: DataFrame) -> None:
+        """The same for an addition."""
+        rows.write.parquet(f"{self.additions_path}/{name}", "overwrite")
+
     def buckets_after(self, previous: Snapshot | None, incoming_bytes: int | None = 0) -> int:
         """How many buckets the next snapshot gets.
 
@@ -126,9 +183,10 @@ class SummaryStore:
             buckets *= 2
         return buckets
 
-    def path_of(self, snapshot: Snapshot) -> str:
-        """The folder of a snapshot."""
-        return f"{self._snapshots.path}/{snapshot.name}"
+    def path_of(self, part: Snapshot | Addition) -> str:
+        """The folder of a snapshot or an addition."""
+        folder = self.snapshots_path if isinstance(part, Snapshot) else self.additions_path
+        return f"{folder}/{part.name}"
 
     @contextmanager
     def _passing_table(self) -> Iterator[str]:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +29,12 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not is_single_process(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallylake-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _own_root()
+
+
+@cache
+def _own_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="tallylake-")).as_uri()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType
 
 from tallylake.days import Day, days_in, is_on
-from tallylake.functions.money import to_cents
+from tallylake.jobs.layers import store_gold
 from tallylake.jobs.summary import merge_batch
 from tallylake.lake import Lake
-from tallylake.operators.gold import add_subtotals, as_gold, as_subtotals, subtotal_amount
+from tallylake.operators.gold import add_subtotals, as_gold, as_subtotals, with_total
 from tallylake.operators.rankings import TOP_PLACES, top_per_period
 from tallylake.operators.silver import USD_TO_AUD, Conversion, to_silver
 from tallylake.schemas import CUSTOMER, MONEY, columns
@@ -81,7 +81,7 @@ def keep_gold_current(
     """
 
     def publish(totals: DataFrame, days: frozenset[Day]) -> None:
-        lake.gold.replace(as_gold(totals), days)
+        store_gold(lake, as_gold(totals), days)
 
     running = RunningTotals(lake, GOLD_STREAM, CUSTOMER.names, publish)
     return start(lake, GOLD_STREAM, to_silver(purchases, conversion), running, interval)
@@ -102,8 +102,7 @@ class TopLists:
 
     def publish(self, totals: DataFrame, days: frozenset[Day]) -> None:
         """Rank ``days`` anew from all their totals, since a refund can lift anyone into a list."""
-        in_cents = totals.withColumn("total_spent_aud", to_cents(subtotal_amount()))
-        fresh = top_per_period(in_cents, ["ingestion_date"], self._places)
+        fresh = top_per_period(with_total(totals), ["ingestion_date"], self._places)
         current = self.read()
         edition = current.where(~is_on(current, days)).union(fresh).hint("rebalance")
         self._log.append(self._editions.write(edition).to_json())

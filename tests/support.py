@@ -17,6 +17,7 @@ from tallylake import Day
 from tallylake.functions.csv_fields import HEADER
 from tallylake.jobs.summary import read_summary
 from tallylake.schemas import TABLES, UNROUNDED_GOLD
+from tallylake.sources.day_table import DayTable
 
 
 def date(day, month=3, year=2024):
@@ -136,6 +137,18 @@ def fail_once(monkeypatch, owner, name, when=lambda *args: True, after=False):
     monkeypatch.setattr(owner, name, failing)
 
 
+def stop_while_days_are_swapped(monkeypatch):
+    """Make the next write of days stop at its worst: the old rows are gone, the new not yet in."""
+    original = DayTable._replace
+
+    def stopping(table, rows, days, grouped):
+        monkeypatch.setattr(DayTable, "_replace", original)
+        original(table, rows.limit(0), days, grouped)
+        raise OSError("the storage went away")
+
+    monkeypatch.setattr(DayTable, "_replace", stopping)
+
+
 def files_under(path):
     """The data files below a folder. Spark names them anew whenever it rewrites them."""
     folder = Path(str(path).removeprefix("file:"))

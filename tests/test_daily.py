@@ -5,11 +5,26 @@ import os
 import pytest
 
 from tallylake import Lake
-from tallylake.jobs import daily, layers, summary
+from tallylake.jobs import daily, layers, serving, summary
 from tallylake.jobs.daily import Stage, StageError
+from tallylake.schemas import BRONZE, TOTALS
+from tallylake.sources.database import Database
+from tallylake.sources.day_table import DayTable
 from tallylake.sources.files import new_name
 from tallylake.sources.summary_store import SummaryStore
-from tests.support import csv_line, drop_file, fail_once, march, summary_totals, totals_of
+from tests.support import (
+    csv_line,
+    drop_file,
+    fail_once,
+    files_under,
+    frame,
+    gold_frame,
+    gold_row,
+    march,
+    purchase,
+    summary_totals,
+    totals_of,
+)
 
 AFTER_FIRST_DAY = {1: 15}
 AFTER_BOTH_DAYS = {1: 18, 2: 6}
@@ -98,3 +113,61 @@ def test_missing_input_fails_the_first_stage_and_leaves_nothing_to_resume(lake,
     with pytest.raises(StageError, match="SILVER"):
         daily.run_day(lake, 2024, 3, 1, bronze)
     assert daily.resume(lake) is None
+
+
+@pytest.mark.parametrize("typed", [False, True])
+def test_range_run_leaves_gold_without_silver_alone(spark, lake, bronze, typed):
+    lake.gold.replace(gold_frame(spark, gold_row(7, 100.0)))
+    summary.catch_up(lake)
+    inherited = files_under(lake.gold.path)
+    drop_file(bronze, "2024/03/02/a.csv", csv_line(1, day=2))
+    rows = frame(spark, BRONZE, [purchase(1, day=2)])
+
+    assert daily.run_days(lake, march(1, 2), rows if typed else bronze).finished
+    layers.backfill(lake, rows, *march(1, 1))
+    assert summary_totals(lake) == {7: 100, 1: 15}
+    assert inherited < files_under(lake.gold.path)
+
+
+def test_run_that_stopped_inside_silver_is_resumed(started, bronze, monkeypatch):
+    fail_once(monkeypatch, DayTable, "replace")
+    with pytest.raises(StageError, match="SILVER"):
+        daily.run_day(started, 2024, 3, 2, bronze)
+    assert str(daily.resume(started)).startswith("Run for 2024-03-02 succeeded")
+    assert summary_totals(started) == AFTER_BOTH_DAYS
+
+
+def test_stopped_run_is_resumed_after_the_next_day_has_run(started, bronze):
+    daily.run_day(started, 2024, 3, 2, bronze, stop_after=Stage.STAGING)
+    daily.run_day(started, 2024, 3, 3, drop_file(bronze, "2024/03/03/a.csv", csv_line(3)))
+    assert daily.resume(started).days == tuple(march(2))
+    assert summary_totals(started) == AFTER_BOTH_DAYS | {3: 15}
+
+
+def test_resume_never_reports_success_while_typed_rows_are_missing(spark, lake, monkeypatch):
+    rows = frame(spark, BRONZE, [purchase()])
+    fail_once(monkeypatch, DayTable, "replace")
+    with pytest.raises(StageError):
+        daily.run_days(lake, march(1), rows)
+    with pytest.raises(StageError, match="run these days again"):
+        daily.resume(lake)
+    assert daily.run_days(lake, march(1), rows) == daily.resume(lake)
+
+
+def test_publication_is_a_stage_that_is_reported_and_resumed(spark, started, bronze):
+    database = Database.embedded(spark)
+    with pytest.raises(StageError, match="Stage PUBLISH failed for 2024-03-02"):
+        daily.run_day(started, 2024, 3, 2, bronze, database=database)
+    serving.create_summary_table(database)
+    assert daily.resume(started, database=database).reached == Stage.PUBLISH
+    assert totals_of(database.read(serving.SUMMARY_TABLE_NAME, TOTALS)) == AFTER_BOTH_DAYS
+
+
+def test_absurd_amounts_are_rejected_and_the_rest_of_the_day_loads(lake, bronze):
+    absurd = [csv_line(2, 9 * 10**15), csv_line(3, 10**40), *[csv_line(4, 5 * 10**18)] * 2]
+    drop_file(bronze, "2024/03/01/a.csv", csv_line(1), *absurd)
+    daily.run_day(lake, 2024, 3, 1, bronze)
+    assert summary_totals(lake) == AFTER_FIRST_DAY
+    rejected = summary.read_rejected(lake).where("reason = 'total_too_large'")
+    found = dict(rejected.select("customer_id", "oversized_total").collect())
+    assert found == pytest.approx({2: 1.35e16, 3: 1.5e40, 4: 1.5e19})

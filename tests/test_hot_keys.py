@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tallylake.operators import linking, rates, skew
-from tallylake.schemas import BRONZE, RATES, columns
-from tests.support import bag, date, frame, plan_of, purchase
+from tallylake.operators import drop_checks, linking, matching, rates, skew, table_checks
+from tallylake.schemas import BRONZE, CUSTOMER, LINES, PURCHASE, RATES, columns
+from tests.support import bag, csv_line, date, frame, gold_frame, gold_row, lines_of, plan_of, purchase
 
 ROWS = columns(id=LongType(), key=LongType(), value=LongType())
 LINKS = columns(high=LongType(), low=LongType())
@@ -86,10 +86,57 @@ def test_chains_stars_and_tangles_are_connected(spark, links_per_task):
     assert bag(connected) == bag(least_reachable(links))
 
 
-def test_rates_beyond_the_limit_are_joined_without_a_broadcast(spark):
+def test_rates_beyond_the_limit_are_joined_without_a_broadcast(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     purchases = frame(spark, BRONZE, [purchase(day, day=day) for day in (1, 2, 4, 5, 30)])
-    table = frame(spark, RATES, [("USD", date(2), 1.4), ("USD", date(5), 1.6), ("EUR", date(9), 2)])
-    for limit, is_broadcast in ((1000, True), (3, False)):
+    dated = [("USD", date(2), 1.4), ("USD", date(5), 1.6), ("EUR", date(9), 2)]
+    table = frame(spark, RATES, [*dated, ("USD", date(31, 12, 9999), 9.0)])
+    for limit, is_broadcast in ((4, True), (3, False)):
         rated = rates.with_rate(purchases, table, limit).select("customer_id", "conversion_rate")
         assert dict(rated.collect()) == {1: None, 2: 1.4, 4: 1.4, 5: 1.6, 30: 1.6}
         assert ("Broadcast" in plan_of(rated)) == is_broadcast
+
+
+def one_reordered_file(spark):
+    header = ",".join(reversed(PURCHASE.names))
+    lines = lines_of("bronze/2024/03/01/a.csv", header, *[csv_line()] * 200)
+    return drop_checks.read_reordered_files(frame(spark, LINES, lines))
+
+
+def links_to_one_id(spark):
+    links = [(leaf, 0) for leaf in range(1, 200)] + [(300, 299), (301, 300)]
+    return linking.connect(frame(spark, LINKS, links)).where("low = 0")
+
+
+def versions_of_one_gold_row(spark):
+    return table_checks.distinct_gold_rows(gold_frame(spark, *[gold_row(1, n) for n in range(200)]))
+
+
+def matches_of_one_customer(spark):
+    people = [gold_row(number) for number in range(200)]
+    return matching.find_registered_twice(frame(spark, CUSTOMER, people))
+
+
+def purchases_of_one_day(spark):
+    purchases = frame(spark, BRONZE, map(purchase, range(200)))
+    return rates.with_rate(purchases, frame(spark, RATES, [("USD", date(1), 1.4)]), 0)
+
+
+@pytest.mark.parametrize(
+    "joined",
+    [
+        one_reordered_file,
+        links_to_one_id,
+        versions_of_one_gold_row,
+        matches_of_one_customer,
+        purchases_of_one_day,
+    ],
+)
+def test_join_without_broadcasts_splits_its_hot_key(spark, settings, many_tasks, monkeypatch, joined):
+    expected = bag(joined(spark))
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", -1)
+    found = joined(spark).withColumn("task", F.spark_partition_id())
+    rows = found.collect()
+    assert bag(row[:-1] for row in rows) == expected
+    assert len({row.task for row in rows}) >= 4 and "Broadcast" not in plan_of(found)

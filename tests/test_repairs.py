@@ -1,17 +1,21 @@
 """Repairs rewrite the days that need it and no others, and a second run finds nothing to do."""
 
+import pytest
+
 from tallylake import Lake
-from tallylake.jobs import layers, repairs, summary
+from tallylake.jobs import daily, layers, repairs, summary
 from tallylake.schemas import BRONZE, RATES, UNROUNDED_GOLD
 from tests.support import (
     bag,
     date,
+    fail_once,
     files_under,
     frame,
     gold_frame,
     gold_row,
     march,
     purchase,
+    stop_while_days_are_swapped,
     summary_totals,
     totals_of,
 )
@@ -82,3 +86,28 @@ def test_new_rates_change_the_amount_and_no_other_column(spark, lake):
     assert amounts == {1: 15.0, 2: 15.0, 3: 20.0, 9: 20.0}
     assert bag(lake.silver.read().drop("amount_aud")) == other_columns
     assert files_of_first_day(lake) == untouched
+
+
+@pytest.mark.parametrize("stop", ["within the swap", "after the swap"])
+@pytest.mark.parametrize("fault", ["rate", "copies"])
+def test_retried_repair_reaches_the_summary(spark, lake, monkeypatch, fault, stop):
+    def repair():
+        if fault == "rate":
+            repairs.restate_rates(lake, frame(spark, RATES, [("USD", date(1), 2.0)]))
+        else:
+            repairs.drop_gold_copies(lake)
+        return repairs.settle(lake)
+
+    if fault == "rate":
+        daily.run_days(lake, march(1), frame(spark, BRONZE, [purchase(1, 10.0)]))
+    else:
+        lake.gold.replace(gold_frame(spark, gold_row(1, 20.0), gold_row(1, 20.0)))
+        summary.catch_up(lake)
+    if stop == "within the swap":
+        stop_while_days_are_swapped(monkeypatch)
+    else:
+        fail_once(monkeypatch, repairs, "settle")
+    with pytest.raises(OSError):
+        repair()
+    assert repair() == march(1) and repairs.settle(lake) == []
+    assert summary_totals(lake) == totals_of(lake.gold.read()) == {1: 20}
