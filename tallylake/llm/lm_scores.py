@@ -38,11 +38,11 @@ from tallylake.sources.workspace import keep
 
 VOCABULARY_SIZE = 1 << 17
 PRIOR = 1000.0
-CHUNK_BYTES = 6 << 20
-TOKENS_PER_BUCKET = 2_000_000
+CHUNK_BYTES = 3 << 20
+TOKENS_PER_BUCKET = 1_000_000
 # The ids that come before those of the words.
 _END, _UNKNOWN, _FIRST_WORD = 0, 1, 2
-_MOST_PENDING_COUNTS = 1 << 20
+_MOST_PENDING_COUNTS = 1 << 19
 
 
 class _Vocabulary(NamedTuple):
