@@ -11,7 +11,7 @@ from typing import NamedTuple
 SPACE_MARK = "▁"
 
 # Field numbers of the file format.
-_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _TYPE = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -39,6 +39,7 @@ class PieceModel:
 
     pieces: tuple[Piece, ...]
     is_bpe: bool
+    character_map: bytes
     adds_dummy_prefix: bool
     squeezes_spaces: bool
     unknown_surface: str
@@ -48,9 +49,9 @@ class PieceModel:
         """A unigram or BPE model with byte fallback. Features that would be ignored are refused."""
         fields = list(_fields(content))
         pieces = tuple(_piece(value) for number, value in fields if number == _PIECES)
-        trainer, normalizer = (
+        trainer, normalizer, denormalizer = (
             dict(_fields(b"".join(value for number, value in fields if number == section)))
-            for section in (_TRAINER, _NORMALIZER)
+            for section in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         types = {piece.type for piece in pieces}
@@ -59,7 +60,7 @@ class PieceModel:
             "no byte fallback": not trainer.get(_BYTE_FALLBACK),
             "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
             "unescaped spaces": not normalizer.get(_ESCAPE_SPACES, True),
-            "a character map": normalizer.get(_CHARACTER_MAP),
+            "a denormaliser": denormalizer.get(_CHARACTER_MAP),
             "user-defined or unused pieces": types & {PieceType.USER_DEFINED, PieceType.UNUSED},
         }
         if found := [feature for feature, present in unsupported.items() if present]:
@@ -67,6 +68,7 @@ class PieceModel:
         return cls(
             pieces,
             model_type == _BPE,
+            normalizer.get(_CHARACTER_MAP, b""),
             bool(normalizer.get(_DUMMY_PREFIX, True)),
             bool(normalizer.get(_SQUEEZE_SPACES, True)),
             trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),

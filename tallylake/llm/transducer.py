@@ -2,7 +2,7 @@
 
 Four machines are compiled from the model:
 
-- the normaliser, which adds the leading space and, if the model asks for it, squeezes spaces;
+- the normaliser: the model's character map, the leading space and the squeezing of spaces;
 - the lexicon, a trie that reads a piece's characters and writes its id;
 - the byte fallback, with one arc for any character that is no piece by itself;
 - for BPE, a filter whose state is the last piece. Its arc to the next piece weighs 0 if merging
@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallylake.llm import arrays
+from tallylake.llm.character_map import CharacterMap
 from tallylake.llm.piece_model import SPACE_MARK, PieceModel, PieceType
 
 # An unknown character costs this much more than the least likely piece of a unigram model.
@@ -119,6 +120,7 @@ class Transducer:
     """The compiled model. Its machines write a plain space where the model has its space mark."""
 
     def __init__(self, model: PieceModel) -> None:
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         self._adds_dummy_prefix = model.adds_dummy_prefix
         self._squeezes_spaces = model.squeezes_spaces
         ids, self._byte_ids = {}, np.zeros(256, np.int32)
@@ -154,11 +156,14 @@ class Transducer:
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string()).fill_null("")
+        is_empty = pc.equal(texts, "")
+        if self._character_map:
+            texts = self._character_map.rewrite(texts)
         if self._squeezes_spaces:
             texts = pc.utf8_trim(pc.replace_substring_regex(texts, "  +", " "), " ")
         if self._adds_dummy_prefix:
             spaced = pc.binary_join_element_wise("", texts, " ")
-            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
+            texts = pc.if_else(is_empty, texts, spaced)
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         return pc.utf8_rtrim(texts, " ") if self._squeezes_spaces else texts
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tallylake.llm import pieces, queries
 from tallylake.llm.piece_model import PieceModel
@@ -14,7 +14,8 @@ from tests.llm.support import ODD_TEXTS, corpus, sample, with_clashing_columns
 
 # Fields appended to a model file override its own, which gives other settings without training.
 AS_UNIGRAM, AS_CHARACTERS = b"\x12\x02\x18\x01", b"\x12\x02\x18\x04"
-NO_DUMMY_PREFIX, SQUEEZED = b"\x1a\x02\x18\x00", b"\x1a\x02\x20\x01"
+DUMMY_PREFIX, NO_DUMMY_PREFIX = b"\x1a\x02\x18\x01", b"\x1a\x02\x18\x00"
+SQUEEZED = b"\x1a\x02\x20\x01"
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +60,16 @@ def test_shortest_path_is_the_bpe_encoding_and_decodes_alike(model_file, setting
     assert spelled.to_pylist() == library.decode(encoded)
 
 
+@pytest.mark.parametrize("rules, spaces", [("nmt_nfkc_cf", SQUEEZED), ("nfkc", DUMMY_PREFIX)])
+def test_character_map_rewrites_as_the_library_does(model_file, rules, spaces):
+    normalizer = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    model, library = compiled(model_file, normalizer + spaces)
+    chance = random.Random(14)
+    letters = "aeAß \t\n\x01\xa0\u0301\u0323\u0308\u1100\u1161\u11a8\u200bﬁ½ｶﾞ①\ufdfa🙂"
+    texts = ["".join(chance.choices(letters, k=chance.randrange(12))) for _ in range(5000)]
+    assert model.character_map and shortest_paths(model, texts) == library.encode(texts)
+
+
 def test_shortest_path_is_the_likeliest_unigram_encoding(model_file):
     model, library = compiled(model_file, AS_UNIGRAM + NO_DUMMY_PREFIX)
     # Spaces score -1e9 in this vocabulary, which swamps the library's single-precision sums.
