@@ -15,6 +15,7 @@ PAGE_ID = "Page-ID"
 # The standard's name for a revisit that found the same payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _DIGEST_LABEL = "sha256:"
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 
 
 def archive_pages(
@@ -46,7 +47,7 @@ def archive_pages(
         F.col("url").alias("target_uri"),
         F.when(is_revisit, _record_id(F.col("original"))).alias("refers_to"),
         F.concat(F.lit(_DIGEST_LABEL), "digest").alias("payload_digest"),
-        F.when(~is_revisit, "text/html; charset=utf-8").alias("content_type"),
+        F.lit(_HTTP_HEAD).alias("http_head"),
         F.map_from_arrays(F.lit(list(further)), F.array(*further.values())).alias("headers"),
         F.when(~is_revisit, F.col("payload")).alias("payload"),
     )

@@ -16,12 +16,10 @@ import json
 import operator
 import posixpath
 import re
-import string
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
@@ -32,8 +30,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallylake.llm.shipping import ship_library
-from tallylake.llm.warc_records import Record, gzip_member, read_records, record_bytes
-from tallylake.sources.files import Folder, new_name
+from tallylake.llm.warc_records import HTTP_MESSAGE, Record, gzip_member, read_records, record_bytes
+from tallylake.sources.files import Folder, arrow_uri, new_name
 
 # The columns that stand for a header, with its name in the file.
 HEADER_COLUMNS = {
@@ -50,6 +48,7 @@ SCHEMA = T.StructType(
         *[T.StructField(column, T.StringType()) for column in HEADER_COLUMNS],
         T.StructField("content_length", T.LongType()),
         T.StructField("headers", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("http_head", T.StringType()),
         T.StructField("payload", T.BinaryType()),
         T.StructField("file", T.StringType()),
         T.StructField("offset", T.LongType()),
@@ -62,6 +61,7 @@ _BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 4096
 _MANIFEST = "_manifest"
 _SPLITS = ".splits"
+_NO_HEADERS = ("headers", "http_head", "payload", "file", "offset")
 
 # How a pushed filter compares a header that is present with the filter's value.
 _COMPARISONS: dict[type, Callable] = {
@@ -94,8 +94,8 @@ def read_warc(
     """The records of a file, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
     ``columns`` picks from ``SCHEMA``. Any other name reads the header of that name, with ``_`` for
-    ``-``. An absent header is null. ``payload`` is the whole content block, and ``headers`` has
-    every header under its name in lower case.
+    ``-``. An absent header is null. ``headers`` has every header under its name in lower case. Of
+    an HTTP message, ``payload`` is the body as it was sent, and ``http_head`` what comes before.
 
     What ``where`` asks of headers is pushed down. Filters that are applied later are not: Spark 4.1
     remembers the last pushed filters of a Python source, and would apply them to its other uses.
@@ -112,8 +112,8 @@ def read_warc(
 def write_warc(records: DataFrame, path: str, **options: object) -> None:
     """Add a record for each row to the folder ``path``; compressed unless ``compression="none"``.
 
-    Rows may have the ``HEADER_COLUMNS``, a map of further ``headers`` and a ``payload``. A null
-    header is left out, except that type, id and date get defaults. A null payload is empty.
+    Rows may have the ``HEADER_COLUMNS``, a map of further ``headers``, an ``http_head`` and a
+    ``payload``. A null header is left out, but type, id and date get defaults. A null payload is empty.
     """
     register(records.sparkSession)
     writer = records.write.format("warc").options(**options).mode("append")
@@ -191,7 +191,7 @@ class WarcReader(source.DataSourceReader):
             return
         schema, rows, size = to_arrow_schema(self._schema), [], 0
         for record in self._wanted_records(partition):
-            rows.append({name: _value(name, record, partition.path) for name in schema.names})
+            rows.append(_row(record, partition.path, schema.names))
             size += len(rows[-1].get("payload", b""))
             if size >= _BATCH_BYTES or len(rows) == _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(rows, schema)
@@ -247,6 +247,9 @@ class WarcWriter(source.DataSourceArrowWriter):
         defaults = {"record_type": "resource", "date": self._date}
         if row.get("record_id") is None:
             defaults["record_id"] = f"<{uuid.uuid4().urn}>"
+        if (http_head := row.get("http_head")) is not None:
+            message = "response" if http_head.startswith("HTTP/") else "request"
+            defaults["content_type"] = f"{HTTP_MESSAGE};msgtype={message}"
         given = [
             *[(HEADER_COLUMNS[column], value) for column, value in defaults.items()],
             *(row.get("headers") or []),
@@ -255,7 +258,7 @@ class WarcWriter(source.DataSourceArrowWriter):
         # Names are the same in any case, and the last value that is not null counts.
         headers = {name.lower(): (name, value) for name, value in given if value is not None}
         headers.pop("content-length", None)
-        record = record_bytes(dict(headers.values()), row.get("payload") or b"")
+        record = record_bytes(dict(headers.values()), row.get("payload") or b"", http_head)
         return gzip_member(record) if self._compressed else record
 
     def commit(self, messages: list[Written | None]) -> None:
@@ -273,9 +276,7 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _storage(uri: str) -> tuple[FileSystem, str]:
-    if re.match(r"\w+:/", uri):
-        uri = quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation)
-    storage, root = FileSystem.from_uri(uri)
+    storage, root = FileSystem.from_uri(arrow_uri(uri) if re.match(r"\w+:/", uri) else uri)
     return storage, root.rstrip("/")
 
 
@@ -296,7 +297,8 @@ def _archives(storage: FileSystem, root: str) -> list[FileInfo]:
         raise FileNotFoundError(root)
     if top.is_file:
         return [top]
-    files = [file for file in storage.get_file_info(FileSelector(root, recursive=True)) if file.is_file]
+    listed = storage.get_file_info(FileSelector(root, recursive=True))
+    files = [file for file in listed if file.is_file]
     committed = {
         posixpath.join(posixpath.dirname(file.path), name)
         for file in files
@@ -316,17 +318,11 @@ def _header(column: str, record: Record) -> str | int | None:
     return int(value) if column == "content_length" else value
 
 
-def _value(column: str, record: Record, path: str) -> object:
-    match column:
-        case "payload":
-            return record.payload()
-        case "headers":
-            return list(record.headers.items())
-        case "file":
-            return path
-        case "offset":
-            return record.offset
-    return _header(column, record)
+def _row(record: Record, path: str, columns: Sequence[str]) -> dict:
+    row = {name: _header(name, record) for name in columns if name not in _NO_HEADERS}
+    if "payload" in columns or "http_head" in columns:
+        row["http_head"], row["payload"] = record.content()
+    return row | {"headers": list(record.headers.items()), "file": path, "offset": record.offset}
 
 
 def _is_on_header(condition: source.Filter) -> bool:
@@ -334,7 +330,7 @@ def _is_on_header(condition: source.Filter) -> bool:
         return _is_on_header(condition.child)
     if type(condition) not in (*_COMPARISONS, source.IsNull, source.IsNotNull):
         return False
-    return condition.attribute[0] not in ("payload", "headers", "file", "offset")
+    return condition.attribute[0] not in _NO_HEADERS
 
 
 def _holds(condition: source.Filter, record: Record) -> bool | None:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 VERSION = "WARC/1.1"
+HTTP_MESSAGE = "application/http"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header whose only extra field is "sl", in which crawlers note a member's stored size and
@@ -23,19 +25,27 @@ _CONTENT_STEP = 1 << 16
 class Record(NamedTuple):
     """``offset`` is where the record or its gzip member starts. Header names are in lower case.
 
-    ``payload`` reads the content block. It works only until the next record is taken.
+    ``block`` reads the content. It works only until the next record is taken.
     """
 
     offset: int
     headers: dict[str, str]
-    payload: Callable[[], bytes]
+    block: Callable[[], bytes]
 
+    def content(self) -> tuple[str | None, bytes]:
+        """The head of the HTTP message, if the block is one, and the payload."""
+        if not self.headers.get("content-type", "").startswith(HTTP_MESSAGE):
+            return None, self.block()
+        head, *body = re.split(rb"\r?\n\r?\n", self.block(), maxsplit=1)
+        return head.decode(errors="replace"), b"".join(body)
 
-def record_bytes(headers: Mapping[str, str], payload: bytes) -> bytes:
+
+def record_bytes(headers: Mapping[str, str], payload: bytes, http_head: str | None = None) -> bytes:
     """A whole record. Line ends within a header are escaped, so that it cannot forge another."""
-    lines = [VERSION, *map(": ".join, headers.items()), f"Content-Length: {len(payload)}"]
+    block = payload if http_head is None else http_head.rstrip().encode() + _BLANK_LINE + payload
+    lines = [VERSION, *map(": ".join, headers.items()), f"Content-Length: {len(block)}"]
     head = "\r\n".join(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
-    return b"".join([head.encode(), _BLANK_LINE, payload, _BLANK_LINE])
+    return b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
 def gzip_member(record: bytes) -> bytes:
@@ -60,7 +70,7 @@ def read_records(file: BinaryIO, start: int, stop: int) -> Iterator[Record]:
         stream = _Member(file, opening) if opening.startswith(_GZIP_MAGIC) else _Plain(file)
         while True:
             headers = stream.headers()
-            yield Record(offset, headers, stream.payload)
+            yield Record(offset, headers, stream.block)
             if (end := stream.finish_record()) is not None:
                 break
         if end > stop:
@@ -102,7 +112,7 @@ class _Stream:
         self._record_size = end + self._length + 2 * len(_BLANK_LINE)
         return headers
 
-    def payload(self) -> bytes:
+    def block(self) -> bytes:
         self._fill(self._length)
         return bytes(self._ahead[: self._length])
 
@@ -135,10 +145,10 @@ class _Member(_Stream):
                 raise ValueError(f"The member at byte {self._start} is cut off")
         return inflated
 
-    def payload(self) -> bytes:
+    def block(self) -> bytes:
         # A payload that is used is inflated to the member's end, where its checksum is verified.
         self._sizes = None
-        return super().payload()
+        return super().block()
 
     def finish_record(self) -> int | None:
         """Where the next member begins, or None if this one holds a further record."""

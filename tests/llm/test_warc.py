@@ -77,7 +77,7 @@ def test_unwanted_payloads_are_not_even_read(stored):
     content = stored(record_bytes({"WARC-Type": "response"}, payload)) * 3
     file = Counting(content)
     assert len(list(read_records(file, 0, len(content)))) == 3 and file.taken < 20_000
-    assert [record.payload() for record in read_records(file, 0, len(content))] == [payload] * 3
+    assert [record.block() for record in read_records(file, 0, len(content))] == [payload] * 3
 
 
 def test_files_of_other_tools_are_read(spark, tmp_path):
@@ -97,7 +97,7 @@ def test_files_of_other_tools_are_read(spark, tmp_path):
 )
 def test_damage_is_reported_rather_than_skipped(content):
     with pytest.raises(ValueError, match="byte 0"):
-        [record.payload() for record in read_records(io.BytesIO(content), 0, len(content))]
+        [record.block() for record in read_records(io.BytesIO(content), 0, len(content))]
 
 
 def test_retried_tasks_leave_each_record_once(spark, tmp_path, settings):
@@ -111,7 +111,7 @@ def test_retried_tasks_leave_each_record_once(spark, tmp_path, settings):
 def test_equal_payloads_of_a_hundred_bytes_are_stored_once(spark, tmp_path, either_join):
     shared, small = "é" * 50, "x" * 99
     pages = [(9, shared, 3), (3, shared, None), (5, shared, 3), (5, shared, 3), (None, shared, 3)]
-    pages += [(3, shared, None), (1, small, None), (2, small, None)]
+    pages += [(3, shared, None), (1, small, None), (2, small, None), (4, "\r\n\r\nx", None)]
     pages += [(100 + number, text, None) for number, text in enumerate(ODD_TEXTS)]
     urls = [None, "http://site.test/\r\nWARC-Type: forged"]
     rows = spark.createDataFrame([(n, urls[i % 2], html) for i, (n, html, _) in enumerate(pages)], PAGES)
@@ -123,7 +123,7 @@ def test_equal_payloads_of_a_hundred_bytes_are_stored_once(spark, tmp_path, eith
         for n, data, first in payloads
     )
     revisits = read_warc(spark, str(tmp_path)).where("record_type = 'revisit'")
-    assert {row.payload for row in revisits.collect()} == {b""}
+    assert {(row.http_head[:12], row.payload) for row in revisits.collect()} == {("HTTP/1.1 200", b"")}
 
 
 def test_empty_table(spark, tmp_path):
