@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm import arrays
@@ -94,7 +94,7 @@ def search(
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_blocks(vectors: DataFrame, rows_per_block: int):
+def _in_blocks(vectors: DataFrame, rows_per_block: int) -> tuple[GroupedData, int]:
     ship_library(vectors.sparkSession)
     size = parts_for(vectors.count(), rows_per_block)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(size)).alias("block")

@@ -47,15 +47,12 @@ def remove_boilerplate(
     if keep_first:
         unwanted = unwanted.where(F.expr("(row.doc_id = first_doc_id) IS NOT TRUE"))
     cuts = spare_name(docs, "cuts")
-    per_row = keep(unwanted.groupBy("row").agg(F.collect_set("line").alias(cuts)), "line-cuts")
-    untouched = _outcome(F.col("text"), F.lit(0))
-    cleaned = F.when(F.col(cuts).isNull(), untouched).otherwise(_without(F.col(cuts)))
-    return (
-        join_by_row(docs, per_row)
-        .withColumn(cuts, cleaned)
-        .withColumns({"text": F.col(cuts).text, count_as: F.col(cuts).removed})
-        .drop(cuts)
-    )
+    per_row = keep(unwanted.groupBy("row").agg(F.collect_set("place").alias(cuts)), "line-cuts")
+    cleaned = {
+        "text": F.when(F.isnull(cuts), F.col("text")).otherwise(_without(F.col(cuts))),
+        count_as: F.coalesce(F.array_size(cuts), F.lit(0)).cast("long"),
+    }
+    return join_by_row(docs, per_row).withColumns(cleaned).drop(cuts)
 
 
 def _line_hash(line: Column) -> Column:
@@ -63,10 +60,12 @@ def _line_hash(line: Column) -> Column:
 
 
 def _line_uses(docs: DataFrame, site: str | Column) -> DataFrame:
-    hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
-    lines = F.array_remove(hashes, _line_hash(F.lit("")))
-    rows = docs.select(row_key().alias("row"), F.xxhash64(site).alias("site"), "text")
-    return rows.select("row", "site", F.explode(lines).alias("line"))
+    hashes = F.transform(F.split("text", "\n"), _line_hash)
+    return (
+        docs.select(row_key().alias("row"), F.xxhash64(site).alias("site"), "text")
+        .select("row", "site", F.posexplode(hashes).alias("place", "line"))
+        .where(F.col("line") != _line_hash(F.lit("")))
+    )
 
 
 def _widespread_lines(uses: DataFrame, min_sites: int, precision: int) -> DataFrame:
@@ -86,15 +85,11 @@ def _widespread_lines(uses: DataFrame, min_sites: int, precision: int) -> DataFr
     return possible.where(is_certain).unionByName(counted).drop("sites")
 
 
-def _outcome(text: Column, removed: Column) -> Column:
-    return F.struct(text.alias("text"), removed.cast("long").alias("removed"))
-
-
 def _without(cuts: Column) -> Column:
-    def cut(lines: Column) -> Column:
-        return let(
-            F.filter(lines, lambda line: ~F.array_contains(cuts, _line_hash(line))),
-            lambda left: _outcome(F.array_join(left, "\n"), F.size(lines) - F.size(left)),
-        )
+    """The text less the lines at these places, in time that is linear in its length."""
+
+    def left_of(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cuts)
+        return F.array_join(F.transform(places, lambda place: lines[place]), "\n")
 
-    return let(F.split("text", "\n"), cut)
+    return let(F.split("text", "\n"), left_of)

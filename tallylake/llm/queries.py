@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import secrets
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,12 @@ from tallylake.llm import (
 from tallylake.llm.shipping import tokenizer_path
 from tallylake.sources.workspace import keep, new_folder
 
+log = logging.getLogger(__name__)
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 KEY_SETTING = "spark.tallylake.pseudonyms.secret"
+TRIAL_KEY = "trial key, known to everyone"
 QUERY_EVERY = 50
 
 
@@ -88,13 +91,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every text with pseudonyms for its personal numbers, dates and addresses.
 
-    The key is the setting ``spark.tallylake.pseudonyms.secret``. Without one, the session gets a
-    random key, so its pseudonyms link only with each other.
+    The key is the setting ``spark.tallylake.pseudonyms.secret``. Without it a public trial key is
+    used, with which anyone could undo the pseudonyms.
     """
-    if not spark.conf.get(KEY_SETTING, None):
-        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
-    docs = read(spark, folder, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymize(docs, spark.conf.get(KEY_SETTING))
+    key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        log.warning("These pseudonyms protect nobody until %s is set", KEY_SETTING)
+    return pseudonyms.pseudonymize(read(spark, folder, "documents").select("doc_id", "text"), key)
 
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,5 +53,11 @@ def test_odd_texts_and_other_columns_pass_unchanged(spark):
     assert clashing_columns_survive(result) and runs_no_python(result)
 
 
+def test_very_long_text_may_consist_of_boilerplate(spark):
+    shared = "\n".join(map(str, range(60_000)))
+    docs = corpus(spark, [shared, f"own\n{shared}"], sources=["a", "b"])
+    assert cleaned(docs, min_sites=2) == bag([(0, "", 60_000), (1, "own", 60_000)])
+
+
 def test_empty_table(spark):
     assert not cleaned(corpus(spark, []))
