@@ -1,4 +1,4 @@
-"""The daily run: silver, gold, staging, the merge and, if asked for, the publication, in that order.
+"""The daily run: silver, gold, staging, the merge and an optional publication, in that order.
 
 A run is noted in the lake before it starts and after each stage, so ``resume`` can finish every
 open run from stored state alone. Running a day again from the start is safe as well, and is how a

@@ -1,8 +1,8 @@
 """Erase the names and emails of customers who have not bought within a retention period.
 
 Their rows and their spend stay. Every stored copy is rewritten where it lies: the days of bronze,
-silver, gold and the rejects, and all loads and summary versions, the superseded ones too. What holds
-nothing to erase is not touched. Each rewrite goes through a journal, so a retry finishes it.
+silver, gold and the rejects, and all loads and summary versions, the superseded ones too. What
+holds nothing to erase is not touched. Each rewrite goes through a journal, so a retry finishes it.
 """
 
 from __future__ import annotations
@@ -123,7 +123,8 @@ def _erase_history(lake: Lake, active: DataFrame) -> int:
             continue
         below = F.substr("_metadata.file_path", F.lit(len(folder.uri()) + 1))
         named = read(shelf).withColumn("name", F.substring_index(below, "/", 1))
-        for (name,) in _places_to_erase(named, active, ["name"]).select("name").distinct().collect():
+        affected = _places_to_erase(named, active, ["name"]).select("name").distinct()
+        for (name,) in affected.collect():
             lake.erasures.begin(_erased(read(shelf, name), active), shelf=number, name=name)
             finish()
             rewritten += 1

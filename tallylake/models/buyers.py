@@ -106,8 +106,8 @@ def describe_buyers(
     """Each customer known on ``as_of``: features from the rows up to then, labels from later rows.
 
     ``since`` is the history's first day. Rates are purchases per ``horizon`` and allow for the
-    history's length, so a model still fits when that has grown. ``lapse`` says how many purchases the
-    customer has missed since their last. Amounts are averaged as logarithms, which keeps a
+    history's length, so a model still fits when that has grown. ``lapse`` says how many purchases
+    the customer has missed since their last. Amounts are averaged as logarithms, which keeps a
     mistyped one from taking over; ``amount_doubt`` is the part of that average left to the model.
     """
     age = F.datediff(F.lit(as_of), "ingestion_date")

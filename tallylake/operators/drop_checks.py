@@ -87,7 +87,8 @@ def classify_headers(lines: DataFrame) -> DataFrame:
 def _by_header(lines: DataFrame, how: str) -> DataFrame:
     """The lines of objects whose header has the eight columns in another ``order``, or all lines.
 
-    ``by_position`` has their fields as the load takes them, and ``fields`` as the header means them.
+    ``by_position`` has their fields as the load takes them, and ``fields`` as the header means
+    them.
     """
     order = F.array(*[F.array_position("names", name).cast("int") - 1 for name in PURCHASE.names])
     reordered = _headers(lines).where("status = 'reordered'")

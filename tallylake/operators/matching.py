@@ -65,7 +65,9 @@ def _spelt_out(people: DataFrame) -> DataFrame:
     role_domain = F.when(letters.isin(ROLE_MAILBOXES), domain)
 
     def block(near: Column, also_near: Column, *equal: Column) -> Column:
-        return F.struct(F.xxhash64(*equal).alias("block"), near.alias("near"), also_near.alias("too"))
+        return F.struct(
+            F.xxhash64(*equal).alias("block"), near.alias("near"), also_near.alias("too")
+        )
 
     same_mailbox = block(name, F.lit(""), F.lit(1), mailbox, role_domain)
     same_name = block(letters, F.lit(""), F.lit(2), name, digits, role_domain)

@@ -123,7 +123,9 @@ def drifting_customers(gold: DataFrame, summary: DataFrame) -> DataFrame:
         )
         for side, rows in sides.items()
     )
-    kind = F.when(F.isnull("stored"), "missing").when(F.isnull("gold"), "extra").otherwise("changed")
+    kind = (
+        F.when(F.isnull("stored"), "missing").when(F.isnull("gold"), "extra").otherwise("changed")
+    )
     shown = [F.col(side)[values[name]].alias(f"{side}_{name}") for name in values for side in sides]
     drifting = keep(
         stored.join(expected, "customer_id", "full")
@@ -137,7 +139,9 @@ def drifting_customers(gold: DataFrame, summary: DataFrame) -> DataFrame:
     shares = visits.groupBy(*DAY_PARTS).agg((F.count("kind") / F.count("*")).alias("share"))
     worst = F.min(F.struct(-F.col("share"), *DAY_PARTS, "share"))
     suspects = (
-        look_up(visits.dropna(subset="kind"), keep(shares, "shares"), DAY_PARTS, F.col("customer_id"))
+        look_up(
+            visits.dropna(subset="kind"), keep(shares, "shares"), DAY_PARTS, F.col("customer_id")
+        )
         .groupBy("customer_id")
         .agg(*[worst[name].alias(f"suspect_{name}") for name in (*DAY_PARTS, "share")])
     )

@@ -169,8 +169,8 @@ FROM (
                    WHEN (object_key IN (SELECT {sql.NOTICED_KEY} FROM arrival_events)) IS NOT TRUE
                        THEN 'no_notice'
                    WHEN line_no = 1 THEN 'no_header'
-                   WHEN list_select(texts, [1, 7, 8]) IS DISTINCT FROM list_select(fields, [1, 7, 8])
-                       THEN 'reordered' END AS cause
+                   WHEN list_select(texts, [1, 7, 8])
+                       IS DISTINCT FROM list_select(fields, [1, 7, 8]) THEN 'reordered' END AS cause
     FROM ({sql.silver_of(_LINES_BY_HEADER)})
 )
 WHERE cause IS NOT NULL GROUP BY ALL"""

@@ -57,13 +57,15 @@ class DayTable:
         return columns(self._given, StructType.fromJson(added)) if added else self._given
 
     def widen(self, fields: Iterable[StructField]) -> None:
-        """Add the columns that the table lacks. No file is touched: older days read them as null."""
+        """Add the columns that the table lacks. Older files stay, and read them as null."""
         known = {field.name.lower(): field for field in self.schema}
         before = len(known)
         for field in fields:
             stored = known.setdefault(field.name.lower(), StructField(field.name, field.dataType))
             if stored.dataType != field.dataType:
-                raise ValueError(f"{self.path} has {field.name} as {stored.dataType.simpleString()}")
+                raise ValueError(
+                    f"{self.path} has {field.name} as {stored.dataType.simpleString()}"
+                )
         if len(known) > before:
             self._added.append(StructType([*known.values()][len(self._given) :]).jsonValue())
 

@@ -1,7 +1,7 @@
 """Bronze: CSV files dropped into ``.../YYYY/MM/DD/`` folders.
 
-A drop is a file ``name.csv``. Its first line is skipped, and fields are taken by position. Where the
-setting ``spark.tallylake.drops.partFolders`` is true, a folder ``name.csv/`` of ``part-*.csv``
+A drop is a file ``name.csv``. Its first line is skipped, and fields are taken by position. Where
+the setting ``spark.tallylake.drops.partFolders`` is true, a folder ``name.csv/`` of ``part-*.csv``
 files, as parallel exporters write them, is a drop as well. A file whose name Spark cannot read is
 copied to the workspace under an escaped name, and read from there.
 
@@ -149,7 +149,9 @@ def read_days(
     within it stands for it, so the path of a notice can be passed as it is.
     """
     dated_end = r"/\d{4}/\d\d?/\d\d?(/[^/]+\.csv)?$"
-    roots = [Folder(spark, re.sub(dated_end, "", path.rstrip("/"))) for path in as_paths(input_path)]
+    roots = [
+        Folder(spark, re.sub(dated_end, "", path.rstrip("/"))) for path in as_paths(input_path)
+    ]
     names = {"/".join(spelling) for day in days for spelling in day.spellings()}
     paths = []
     for bronze in {root.path: root for root in roots}.values():
@@ -173,7 +175,9 @@ def find_files(spark: SparkSession, input_path: str | Sequence[str]) -> list[str
     return sorted(files)
 
 
-def read_files(spark: SparkSession, files: Sequence[str], schema: StructType = PURCHASE) -> DataFrame:
+def read_files(
+    spark: SparkSession, files: Sequence[str], schema: StructType = PURCHASE
+) -> DataFrame:
     """The records of CSV files, wherever they lie."""
     paths, hidden = [], defaultdict(list)
     for file in files:
@@ -182,7 +186,9 @@ def read_files(spark: SparkSession, files: Sequence[str], schema: StructType = P
             hidden[folder].append(name)
         else:
             paths.append(file)
-    paths += [_readable_copies(spark, Folder(spark, at), names).root for at, names in hidden.items()]
+    paths += [
+        _readable_copies(spark, Folder(spark, at), names).root for at, names in hidden.items()
+    ]
     reader = LineReader(spark)
     return _records(reader.lines(reader.open(paths), len(files)), schema)
 
@@ -229,7 +235,9 @@ class DropStore:
         """The CSV files among and under these names that Spark cannot read where they lie."""
         if self.escaped:
             return []
-        found = ([name] if name.endswith(".csv") else self.folder.walk(name) for name in stored_names)
+        found = (
+            [name] if name.endswith(".csv") else self.folder.walk(name) for name in stored_names
+        )
         return sorted({x for names in found for x in names if x.endswith(".csv") and is_hidden(x)})
 
     def _including_hidden(

@@ -76,4 +76,6 @@ def test_each_file_loses_one_line_however_it_is_split_or_packed(spark, tmp_path,
     settings("spark.sql.files.maxPartitionBytes", "100000")
     settings("spark.sql.files.maxPartitionNum", "2")
     records = DropStore(spark, str(tmp_path)).read().select("object_key", "customer_id")
-    assert bag(records) == bag((f"{DAY}/{x}.csv", n) for x, size in sizes.items() for n in range(size))
+    assert bag(records) == bag(
+        (f"{DAY}/{x}.csv", n) for x, size in sizes.items() for n in range(size)
+    )

@@ -154,7 +154,9 @@ def test_forecast_hears_every_day_of_two_years_and_recent_ones_louder(spark):
         """For a Monday, whose last 26 sales are 10 and 30 in equal numbers, the latest 20."""
         amounts = [20.0] * 4 + [10.0, 30.0] * 11 + [older_amount] * 78
         amount = {age: amounts[age // 7] if age % 7 == 6 else 1.0 for age in range(728)}
-        rows = [purchase(1, x, ingestion_date=date(31) - dt.timedelta(n)) for n, x in amount.items()]
+        rows = [
+            purchase(1, x, ingestion_date=date(31) - dt.timedelta(n)) for n, x in amount.items()
+        ]
         return forecast_daily_spend(to_silver(frame(spark, BRONZE, rows)), date(31), 1).first()[-1]
 
     assert (forecast(1.0), forecast(99.0)) == (15, 45)

@@ -11,7 +11,17 @@ from pyspark.sql.types import LongType
 
 from tallylake.operators import drop_checks, linking, matching, rates, skew, table_checks
 from tallylake.schemas import BRONZE, CUSTOMER, LINES, PURCHASE, RATES, columns
-from tests.support import bag, csv_line, date, frame, gold_frame, gold_row, lines_of, plan_of, purchase
+from tests.support import (
+    bag,
+    csv_line,
+    date,
+    frame,
+    gold_frame,
+    gold_row,
+    lines_of,
+    plan_of,
+    purchase,
+)
 
 ROWS = columns(id=LongType(), key=LongType(), value=LongType())
 LINKS = columns(high=LongType(), low=LongType())
@@ -132,7 +142,9 @@ def purchases_of_one_day(spark):
         purchases_of_one_day,
     ],
 )
-def test_join_without_broadcasts_splits_its_hot_key(spark, settings, many_tasks, monkeypatch, joined):
+def test_join_without_broadcasts_splits_its_hot_key(
+    spark, settings, many_tasks, monkeypatch, joined
+):
     expected = bag(joined(spark))
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", -1)

@@ -73,11 +73,14 @@ def test_further_column_is_null_in_days_that_lack_it(spark, lake, bronze):
             layers.load_silver_day(lake, 2024, 3, 3, bronze, schema=schema)
 
 
-def test_stopped_compaction_loses_no_row_and_a_second_run_rewrites_nothing(spark, lake, monkeypatch):
+def test_stopped_compaction_loses_no_row_and_a_second_run_rewrites_nothing(
+    spark, lake, monkeypatch
+):
     rows = [purchase(n, n / 7, day=1) for n in range(20_000)] + [purchase(day=2)] * 9
     for part, files in ((rows, 30), ([purchase(day=3)], 1)):
         lake.silver.replace(to_silver(frame(spark, BRONZE, part)).repartition(files), grouped=True)
-    before, compact_day = bag(lake.silver.read()), files_under(lake.path("silver/ingestion_date=2024-03-03"))
+    before = bag(lake.silver.read())
+    compact_day = files_under(lake.path("silver/ingestion_date=2024-03-03"))
 
     stop_while_days_are_swapped(monkeypatch)
     with pytest.raises(OSError):
