@@ -31,11 +31,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that five or more sources share, and drop documents that had nothing else.
 
-    Such a line stays in the first document that has it. Otherwise an article that many sites carry
-    would be lost altogether. A text that was null or blank before is passed on.
+    An article that many sites carry stays in its first document, since it would otherwise be lost
+    altogether. A text that was null or blank before is passed on.
     """
     count = spare_name(docs, "n_removed_lines")
-    cleaned = boilerplate.remove_boilerplate(docs, keep_first=True, count_as=count)
+    cleaned = boilerplate.remove_boilerplate(docs, spare_originals=True, count_as=count)
     is_emptied = (F.col(count) > 0) & ~F.col("text").rlike(r"\S")
     return _recounted(cleaned.where(~is_emptied).drop(count))
 

@@ -27,15 +27,15 @@ def remove_boilerplate(
     docs: DataFrame,
     site: str | Column = "source",
     min_sites: int = MIN_SITES,
-    keep_first: bool = False,
+    spare_originals: bool = False,
     precision: int = PRECISION,
     count_as: str = "n_removed_lines",
 ) -> DataFrame:
     """``docs`` without the lines found on ``min_sites`` sites or more, counted in ``count_as``.
 
     Lines end at line feeds and are compared by a 64-bit hash, without the white space around them.
-    Blank lines always stay. With ``keep_first`` a line also stays in the document with the least id
-    that has it, so that an article which many sites carry survives once.
+    Blank lines always stay. With ``spare_originals`` an article that many sites carry survives
+    once: a document keeps the lines that no lesser id has, if they are more than it has left.
 
     Every row is returned, repeated ones too, with its other columns; one named like the count is
     replaced. A null text stays null, and a text that loses every line becomes empty. All null
@@ -44,15 +44,22 @@ def remove_boilerplate(
     uses = keep(_line_uses(docs, site), "line-uses")
     widespread = keep(_widespread_lines(uses, min_sites, precision), "widespread-lines")
     unwanted = look_up(uses.drop("site"), widespread, ["line"], F.col("row"))
-    if keep_first:
-        unwanted = unwanted.where(F.expr("(row.doc_id = first_doc_id) IS NOT TRUE"))
-    cuts = spare_name(docs, "cuts")
-    per_row = keep(unwanted.groupBy("row").agg(F.collect_set("place").alias(cuts)), "line-cuts")
-    cleaned = {
-        "text": F.when(F.isnull(cuts), F.col("text")).otherwise(_without(F.col(cuts))),
-        count_as: F.coalesce(F.array_size(cuts), F.lit(0)).cast("long"),
-    }
-    return join_by_row(docs, per_row).withColumns(cleaned).drop(cuts)
+    places = [F.col("place")]
+    if spare_originals:
+        places.append(F.expr("if(row.doc_id = first_doc_id, NULL, place)"))
+    name = spare_name(docs, "cuts")
+    per_row = unwanted.groupBy("row").agg(F.array(*map(F.collect_set, places)).alias(name))
+    cuts = F.col(name)[0]
+    if spare_originals:
+        is_original = F.length(_without(F.col(name)[1])) > 2 * F.length(_without(cuts))
+        cuts = F.when(is_original, F.col(name)[1]).otherwise(cuts)
+    count = F.coalesce(F.array_size(name), F.lit(0)).cast("long")
+    return (
+        join_by_row(docs, keep(per_row, "line-cuts"))
+        .withColumn(name, cuts)
+        .withColumns({"text": _without(F.col(name)), count_as: count})
+        .drop(name)
+    )
 
 
 def _line_hash(line: Column) -> Column:
@@ -92,4 +99,4 @@ def _without(cuts: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cuts)
         return F.array_join(F.transform(places, lambda place: lines[place]), "\n")
 
-    return let(F.split("text", "\n"), left_of)
+    return F.when(cuts.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), left_of))

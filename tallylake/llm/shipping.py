@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-import io
 import os
 import posixpath
 import zipfile
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from tallylake.sources.files import Folder
-from tallylake.sources.workspace import new_folder
 
 _ARCHIVE = "tallylake-tasks.zip"
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in Python tasks, once per application."""
+    """Make this library importable in Python tasks, once per application.
+
+    Spark keeps the archive among the application's files, and hands it to every new executor too.
+    """
     context = spark.sparkContext
     if any(path.endswith(_ARCHIVE) for path in context.listFiles):
         return
@@ -25,13 +27,12 @@ def ship_library(spark: SparkSession) -> None:
     if not package.is_dir():
         # Imported from an archive, which spark-submit hands out itself.
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+    path = Path(SparkFiles.getRootDirectory(), "tallylake-code", _ARCHIVE)
+    path.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
-    folder = Folder(spark, new_folder(spark, "code"))
-    folder.write_bytes(_ARCHIVE, content.getvalue())
-    context.addPyFile(folder.uri() + _ARCHIVE)
+    context.addPyFile(str(path))
 
 
 def tokenizer_path(name: str) -> str:

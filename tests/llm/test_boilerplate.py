@@ -24,10 +24,11 @@ def test_spread_over_sites_counts_and_repetition_within_one_does_not(spark, eith
     )
 
 
-def test_first_document_can_keep_what_many_sites_carry(spark):
-    docs = corpus(spark, ["story"] * 4, ids=[7, 3, None, 9], sources=["a", "b", "c", "d"])
-    assert cleaned(docs, min_sites=3, keep_first=True) == bag(
-        [(3, "story", 0), (7, "", 1), (9, "", 1), (None, "", 1)]
+def test_original_of_a_widely_carried_article_can_be_spared_but_no_banner(spark):
+    texts = ["Ad\nstory", "Ad\nstory", "story", "story", "Ad\nown words"]
+    docs = corpus(spark, texts, ids=[7, 3, None, 9, 1], sources=["a", "b", "c", "d", "e"])
+    assert cleaned(docs, min_sites=3, spare_originals=True) == bag(
+        [(1, "own words", 1), (3, "story", 1), (7, "", 2), (9, "", 1), (None, "", 1)]
     )
 
 

@@ -34,7 +34,7 @@ def test_each_stage_takes_effect_and_clean_documents_pass_untouched(spark, tmp_p
         return {n: text for n, text in kept.items() if n not in gone}
 
     good = without(texts, [*junk, *range(700, 800)])
-    trimmed = without(good | without(bannered, [300]), range(401, 406))
+    trimmed = without(good | bannered, range(401, 406))
     distinct = without(trimmed, edited)
     redacted = distinct | {600: f"{prose(600, 60)} token=[SECRET]"}
     columns = docs.columns
