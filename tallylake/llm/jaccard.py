@@ -5,9 +5,10 @@ The method follows Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity
 1. Equal shingle sets become one. Sets with too many tokens of their own to link are put aside.
 2. Similar sets are partitioned into groups. Each is compared with the most typical set that shares
    one of its min-hashes, and a group is whatever these verified links connect.
-3. The matrix stores each group's token union, as rows of token and group.
-4. Every set is a query. Its rarest tokens are looked up in the matrix, and a group that misses too
-   many of them cannot hold a partner.
+3. The matrix stores each group's token union. Tokens that no other group has are left out.
+4. Every set is a query, and its overlap with a group's union bounds that with any member. The bound
+   is taken only for the groups that share one of the query's rarest tokens early enough, which are
+   the prefix and position filters of Xiao et al., "Efficient Similarity Joins" (2008).
 5. Only the groups that qualify are opened, and their members compared with the query exactly.
 
 Min-hashes only decide how much is left for the last two steps; no link depends on luck. A group is
@@ -25,13 +26,14 @@ from pyspark.sql import functions as F
 from tallylake.llm import shingles
 from tallylake.llm.frames import broadcast_if_small, join_by_row, look_up, row_key, spare_name
 from tallylake.operators.linking import connect
-from tallylake.operators.skew import with_group_value
+from tallylake.operators.skew import MOST_HOT_GROUPS
 from tallylake.sources.workspace import keep
 
 WIDTH = 5
 PERCENT = 80
-# A group is opened in parts of about this many members, which different tasks can take.
+# A group is stored and opened in parts of about this many members, which different tasks can take.
 MEMBERS_PER_PART = 256
+HOT_TOKEN_HOLDERS = 256
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class _Threshold:
         return F.call_function("div", self.percent * size + 99, F.lit(100))
 
     def is_tight(self, shared: Column, size: Column) -> Column:
-        """Whether a set can link with one at least as large. Every link has such a set."""
+        """Whether ``shared`` tokens can link a set with one at least as large, as in every link."""
         return self.links(shared, size, size)
 
     def verifies(self, tokens: Column, other: Column, size: Column, other_size: Column) -> Column:
@@ -148,8 +150,9 @@ def _partition(sets: DataFrame, threshold: _Threshold) -> DataFrame:
     own = F.col("set")
     typical_first = F.struct((-F.col("shared") / F.col("size")).alias("rank"), own)
     buckets = sets.select("set", "size", "shared", F.explode("min_hashes").alias("bucket"))
-    led = with_group_value(buckets, ["bucket"], "leader", F.min, typical_first, spread=own)
-    pairs = led.select(own, F.col("leader.set").alias("leader")).where("set != leader")
+    crowded = buckets.groupBy("bucket").agg(F.min(typical_first)["set"].alias("leader"), _count())
+    heads = keep(crowded.where("members > 1").drop("members"), "bucket-leaders")
+    pairs = look_up(buckets, heads, ["bucket"], own).where("set != leader").select("set", "leader")
     pairs = keep(pairs.distinct(), "leader-pairs")
 
     leaders = sets.select(own.alias("leader"), F.col("tokens").alias("leader_tokens"))
@@ -162,7 +165,12 @@ def _partition(sets: DataFrame, threshold: _Threshold) -> DataFrame:
     groups = connect(_as_links(links, "set", "leader")).toDF("set", "group")
     members = sets.select("set", "size").distinct().join(groups, "set", "left")
     members = members.withColumn("group", F.coalesce("group", own))
-    return keep(with_group_value(members, ["group"], "members", F.sum, F.lit(1), own), "members")
+    sizes = keep(members.groupBy("group").agg(_count()), "group-sizes")
+    return keep(look_up(members, sizes, ["group"], own), "members")
+
+
+def _count() -> Column:
+    return F.count("*").alias("members")
 
 
 def _as_links(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -170,77 +178,85 @@ def _as_links(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _links_between_groups(sets: DataFrame, members: DataFrame, threshold: _Threshold) -> DataFrame:
-    queries = _queries(sets.join(broadcast_if_small(members), ["set", "size"]), threshold)
-    qualifying = keep(_qualifying_groups(queries, threshold), "qualifying-groups")
-
     def parts(members: str) -> Column:
         return F.ceil(F.col(members) / MEMBERS_PER_PART)
 
-    # A token that only one group has is in no overlap between groups, so the rest is compared.
-    rest = queries.select("set", "group", "members", "size", "tokens")
-    asking = rest.join(broadcast_if_small(qualifying), "set").withColumn(
-        "part", F.explode(F.sequence(F.lit(0), parts("other_members") - 1))
-    )
-    opened = rest.withColumn("part", F.pmod("set", parts("members"))).alias("opened")
-    own, other = F.col("asking.tokens"), F.col("opened.tokens")
-    sizes = F.col("asking.size"), F.col("opened.size")
-    is_partner = (
-        (F.col("asking.other") == F.col("opened.group"))
-        & (F.col("asking.part") == F.col("opened.part"))
-        & threshold.verifies(own, other, *sizes)
+    def reaches(side: str) -> Column:
+        """Whether the asking set has enough tokens in common with a union, or with a member."""
+        same_part = F.expr(f"asking.other = {side}.group AND asking.part = {side}.part")
+        columns = "asking.tokens", f"{side}.tokens", "asking.size", f"{side}.size"
+        return same_part & threshold.verifies(*map(F.col, columns))
+
+    queries = _queries(sets, members, threshold)
+    parted = queries.withColumn("part", F.pmod("set", parts("members")))
+    union = F.array_distinct(F.flatten(F.collect_list("tokens")))
+    matrix = parted.groupBy("group", "part").agg(union.alias("tokens"), F.min("size").alias("size"))
+    nearby = keep(_nearby_groups(queries, threshold), "nearby-groups")
+    linked = (
+        queries.join(broadcast_if_small(nearby), "set")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), parts("other_members") - 1)))
+        .alias("asking")
+        .join(keep(matrix, "matrix").alias("matrix"), reaches("matrix"), "left_semi")
+        .join(parted.alias("opened"), reaches("opened"), "left_semi")
     )
-    return _as_links(asking.alias("asking").join(opened, is_partner, "left_semi"), "group", "other")
+    return _as_links(linked, "group", "other")
 
 
-def _queries(sets: DataFrame, threshold: _Threshold) -> DataFrame:
+def _queries(sets: DataFrame, members: DataFrame, threshold: _Threshold) -> DataFrame:
     """The sets that may link beyond their group, with the tokens other groups have, rarest first."""
-    cells = sets.select("set", "group", "members", "size", F.explode("tokens").alias("token"))
-    # Least and greatest differ for a token of several groups; that spares most tokens a count.
+    members = broadcast_if_small(members)
+    cells = sets.join(members, ["set", "size"]).withColumn("token", F.explode("tokens"))
     crossing = (
         cells.groupBy("token")
         .agg((F.min("group") != F.max("group")).alias("crosses"), F.count("*").alias("holders"))
         .where("crosses")
         .drop("crosses")
     )
-    rarest_first = F.sort_array(F.collect_set(F.struct("holders", "token")))["token"]
+    crossing = keep(crossing, "crossing-tokens")
+
+    # The commonest tokens are broadcast. Any other holds too small a share of the rows to be hot.
+    commonest = crossing.where(F.col("holders") > HOT_TOKEN_HOLDERS).orderBy(F.desc("holders"), "token")
+    hot = F.broadcast(keep(commonest.limit(MOST_HOT_GROUPS), "hot-tokens"))
+    cells = sets.select("set", F.explode("tokens").alias("token"))
     queries = (
-        look_up(cells, keep(crossing, "crossing-tokens"), ["token"], F.col("set"))
-        .groupBy("set", "group", "members", "size")
-        .agg(rarest_first.alias("tokens"))
-        .withColumn("shared", F.size("tokens").cast("long"))
-        .where(F.col("shared") >= threshold.least_overlap(F.col("size")))
+        cells.join(hot, "token", "left_anti")
+        .join(crossing, "token")
+        .union(cells.join(hot, "token"))
+        .groupBy("set")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "token")))["token"].alias("tokens"))
+        .join(members, "set")
+        .where(F.size("tokens") >= threshold.least_overlap(F.col("size")))
     )
-    is_tight = threshold.is_tight(F.col("shared"), F.col("size"))
-    return keep(queries.withColumn("is_tight", is_tight), "queries")
+    return keep(queries, "queries")
 
 
-def _qualifying_groups(queries: DataFrame, threshold: _Threshold) -> DataFrame:
-    """For each query ``set`` the ``other`` groups whose token union leaves room for a partner.
+def _nearby_groups(queries: DataFrame, threshold: _Threshold) -> DataFrame:
+    """For each query ``set`` the ``other``, larger groups in which it may have a partner.
 
-    A query that is not tight needs a tight partner, so the matrix has a second layer with the
-    unions of the tight members alone. Many loose variants of one text thus never meet each other.
+    Two sets overlap in at most the ``rest`` of either from their first common token on, and in a link
+    that rest is tight for at least one of them. So the index has a second layer with the tight
+    places alone, and many loose variants of one text never meet each other.
     """
-    layers = F.when(F.col("is_tight"), F.lit([False, True])).otherwise(F.lit([False]))
-    matrix = (
-        queries.withColumn("tight_only", F.explode(layers))
-        .withColumn("token", F.explode("tokens"))
-        .groupBy("token", "tight_only", F.col("group").alias("other"))
-        .agg(F.max("members").alias("other_members"), F.min("size").alias("other_size"))
+    size, rest = F.col("size"), F.col("rest")
+    prefix = F.slice("tokens", 1, (F.size("tokens") - threshold.least_overlap(size) + 1).cast("int"))
+    probes = (
+        queries.withColumn("shared", F.size("tokens").cast("long"))
+        .select("set", "group", "members", size, "shared", F.posexplode(prefix).alias("at", "token"))
+        .withColumn("rest", F.col("shared") - F.col("at"))
+    )
+    is_tight = threshold.is_tight(rest, size)
+    layers = F.when(is_tight, F.lit([False, True])).otherwise(F.lit([False]))
+    index = (
+        probes.withColumn("tight_only", F.explode(layers))
+        .groupBy("token", "tight_only", "group", "members")
+        .agg(F.min(size).alias("other_size"), F.max(rest).alias("other_rest"))
+        .withColumnsRenamed({"group": "other", "members": "other_members"})
     )
-    # A partner may miss ``spare`` tokens. Twice as many probes find it, and rule out most others.
-    spare = F.col("shared") - threshold.least_overlap(F.col("size"))
-    probed = F.least(2 * spare + 1, F.col("shared")).cast("int")
-    probes = queries.withColumns(
-        {"unprobed": F.col("shared") - probed, "tight_only": ~F.col("is_tight")}
-    ).withColumn("token", F.explode(F.slice("tokens", 1, probed)))
-    is_smaller = F.array("members", "group") < F.array("other_members", "other")
-    most_overlap, size = F.col("unprobed") + F.col("hits"), F.col("size")
+    probes = probes.withColumn("tight_only", ~is_tight)
     return (
-        look_up(probes.drop("tokens"), keep(matrix, "matrix"), ["token", "tight_only"], F.col("set"))
-        .where(is_smaller)
-        .groupBy("set", "size", "unprobed", "other", "other_members")
-        .agg(F.count("*").alias("hits"), F.min("other_size").alias("other_size"))
-        .where(most_overlap >= threshold.least_overlap(size))
-        .where(threshold.links(most_overlap, size, F.col("other_size")))
+        look_up(probes, keep(index, "rare-tokens"), ["token", "tight_only"], F.col("set"))
+        .where(F.array("members", "group") < F.array("other_members", "other"))
+        .where(threshold.links(F.least(rest, "other_rest"), size, F.col("other_size")))
         .select("set", "other", "other_members")
+        .distinct()
     )

@@ -79,7 +79,7 @@ def test_large_group_of_near_copies_is_never_opened(spark, monkeypatch):
     texts = [f"{prose(4, 100)} {prose(100 + number, 3)}" for number in range(1500)]
     found = jaccard.near_duplicate_classes(corpus(spark, texts))
     assert bag(found.select("component_id")) == {(0,): 1500}
-    assert stored["leader-pairs"].count() < 2 * 1500 and stored["qualifying-groups"].isEmpty()
+    assert stored["leader-pairs"].count() < 2 * 1500 and stored["nearby-groups"].isEmpty()
 
 
 @pytest.mark.parametrize("share", [1.0, 0.4])
