@@ -32,7 +32,7 @@ from tallylake.sources.workspace import keep
 WIDTH = 5
 PERCENT = 80
 # A group is stored and opened in parts of about this many members, which different tasks can take.
-MEMBERS_PER_PART = 256
+MEMBERS_PER_PART = 64
 HOT_TOKEN_HOLDERS = 256
 
 
@@ -151,15 +151,21 @@ def _partition(sets: DataFrame, threshold: _Threshold) -> DataFrame:
     typical_first = F.struct((-F.col("shared") / F.col("size")).alias("rank"), own)
     buckets = sets.select("set", "size", "shared", F.explode("min_hashes").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.min(typical_first)["set"].alias("leader"), _count())
-    heads = keep(crowded.where("members > 1").drop("members"), "bucket-leaders")
-    pairs = look_up(buckets, heads, ["bucket"], own).where("set != leader").select("set", "leader")
-    pairs = keep(pairs.distinct(), "leader-pairs")
+    heads = keep(crowded.where("members > 1"), "bucket-leaders")
+    pairs = (
+        look_up(buckets, heads, ["bucket"], own)
+        .where("set != leader")
+        .groupBy("set", "leader")
+        .agg(F.pmod(own, _parts(F.max("members"))).alias("part"))
+    )
+    pairs = keep(pairs, "leader-pairs")
 
-    leaders = sets.select(own.alias("leader"), F.col("tokens").alias("leader_tokens"))
-    leaders = leaders.join(broadcast_if_small(pairs.select("leader")), "leader", "left_semi")
+    # Each part of a leader's followers meets a copy of its own.
+    copies = broadcast_if_small(pairs.select("leader", "part").distinct())
+    leaders = sets.selectExpr("set AS leader", "tokens AS leader_tokens").join(copies, "leader")
     followers = sets.select("set", "tokens").join(broadcast_if_small(pairs), "set")
     both = F.col("tokens"), F.col("leader_tokens")
-    links = look_up(followers, keep(leaders, "leaders"), ["leader"], own).where(
+    links = followers.join(leaders, ["leader", "part"]).where(
         threshold.verifies(*both, *[F.size(tokens).cast("long") for tokens in both])
     )
     groups = connect(_as_links(links, "set", "leader")).toDF("set", "group")
@@ -173,14 +179,15 @@ def _count() -> Column:
     return F.count("*").alias("members")
 
 
+def _parts(members: Column) -> Column:
+    return F.ceil(members / MEMBERS_PER_PART)
+
+
 def _as_links(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
 
 
 def _links_between_groups(sets: DataFrame, members: DataFrame, threshold: _Threshold) -> DataFrame:
-    def parts(members: str) -> Column:
-        return F.ceil(F.col(members) / MEMBERS_PER_PART)
-
     def reaches(side: str) -> Column:
         """Whether the asking set has enough tokens in common with a union, or with a member."""
         same_part = F.expr(f"asking.other = {side}.group AND asking.part = {side}.part")
@@ -188,13 +195,13 @@ def _links_between_groups(sets: DataFrame, members: DataFrame, threshold: _Thres
         return same_part & threshold.verifies(*map(F.col, columns))
 
     queries = _queries(sets, members, threshold)
-    parted = queries.withColumn("part", F.pmod("set", parts("members")))
+    parted = queries.withColumn("part", F.pmod("set", _parts(F.col("members"))))
     union = F.array_distinct(F.flatten(F.collect_list("tokens")))
     matrix = parted.groupBy("group", "part").agg(union.alias("tokens"), F.min("size").alias("size"))
     nearby = keep(_nearby_groups(queries, threshold), "nearby-groups")
     linked = (
         queries.join(broadcast_if_small(nearby), "set")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts("other_members") - 1)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), _parts(F.col("other_members")) - 1)))
         .alias("asking")
         .join(keep(matrix, "matrix").alias("matrix"), reaches("matrix"), "left_semi")
         .join(parted.alias("opened"), reaches("opened"), "left_semi")

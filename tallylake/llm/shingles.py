@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallylake.llm import arrays
@@ -17,8 +17,8 @@ from tallylake.llm.shipping import ship_library
 from tallylake.llm.words import Batches, Words, slices
 
 MIN_HASHES = 4
-TOKENS_PER_BUCKET = 2_000_000
-_SLICE_BYTES = 6 << 20
+TOKENS_PER_BUCKET = 1_000_000
+_SLICE_BYTES = 4 << 20
 # Stands for "more than one set" as the holder of a token.
 _SEVERAL = 0
 
@@ -103,13 +103,14 @@ def private_tokens(
         partial(_deal_tokens, width=width, share=share, buckets=buckets),
         "bucket long, holders array<long>, counts array<int>, tokens array<int>",
     )
-    return (
-        spread_over_tasks(cells, buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_count_private, "set long, private long")
-        .groupBy("set")
-        .agg(F.sum("private").alias("private"))
+    answers = _by_bucket(cells, buckets).applyInArrow(
+        lambda own: _count_private(own, buckets), "bucket long, sets array<long>, counts array<int>"
     )
+    return _by_bucket(answers, buckets).applyInArrow(_add_counts, "set long, private long")
+
+
+def _by_bucket(cells: DataFrame, buckets: int) -> GroupedData:
+    return spread_over_tasks(cells, buckets, "bucket").groupBy("bucket")
 
 
 def _deal_tokens(batches: Batches, width: int, share: float, buckets: int) -> Batches:
@@ -125,7 +126,8 @@ def _deal_tokens(batches: Batches, width: int, share: float, buckets: int) -> Ba
         holders = np.repeat(prints, arrays.count_in_runs(taken, sets.bounds))
 
         ordered = np.sort(tokens)
-        common = np.unique(ordered[~arrays.differs_from_previous(ordered)])
+        repeats = ordered[~arrays.differs_from_previous(ordered)]
+        common = repeats[arrays.differs_from_previous(repeats)]
         alone = ~pc.is_in(pa.array(tokens), pa.array(common)).to_numpy(zero_copy_only=False)
         tokens = np.concatenate([tokens[alone], common])
         holders = np.concatenate([holders[alone], np.full(len(common), _SEVERAL)])
@@ -146,7 +148,8 @@ def _deal_tokens(batches: Batches, width: int, share: float, buckets: int) -> Ba
         )
 
 
-def _count_private(cells: pa.Table) -> pa.Table:
+def _count_private(cells: pa.Table, buckets: int) -> pa.Table:
+    """Each set's private tokens in one bucket, dealt anew by set."""
     holders, counts, tokens = (
         arrays.list_values(cells[name])[0] for name in ("holders", "counts", "tokens")
     )
@@ -158,4 +161,13 @@ def _count_private(cells: pa.Table) -> pa.Table:
     is_private = sets[some_holder] != _SEVERAL
     is_private[token[some_holder[token] != holder]] = False
     private = np.bincount(some_holder[is_private], minlength=len(sets))
-    return pa.table({"set": sets[private > 0], "private": private[private > 0]})
+    sets, private = sets[private > 0], private[private > 0].astype(np.int32)
+    order, used, bounds = arrays.deal(sets, buckets)
+    sets, private = (arrays.list_array(values[order], bounds) for values in (sets, private))
+    return pa.table({"bucket": used, "sets": sets, "counts": private})
+
+
+def _add_counts(answers: pa.Table) -> pa.Table:
+    sets, place = arrays.factorize(arrays.list_values(answers["sets"])[0])
+    private = np.bincount(place, arrays.list_values(answers["counts"])[0])
+    return pa.table({"set": sets, "private": private.astype(np.int64)})
