@@ -6,7 +6,6 @@ A word is a run of anything but ASCII white space. A null text has no words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,25 @@ def slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Batches:
             stop = max(start + 1, np.searchsorted(bounds, bounds[start] + text_bytes, "right") - 1)
             yield batch.slice(start, stop - start)
             start = stop
+            # Arrow would otherwise hold on to the most that any slice has needed.
+            pa.default_memory_pool().release_unused()
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole stretch of ``data``, taken eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+    def mixed(start: np.ndarray, left: np.ndarray) -> np.ndarray:
+        content = arrays.mix(eights[start] & _LOW_BYTES[np.minimum(left, 8)])
+        return arrays.mix(content + left.view(np.uint64))
+
+    hashes, long = mixed(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owner, skipped = np.repeat(long, further), 8 * arrays.ranges(1, further)
+    rests = mixed(starts[owner] + skipped, lengths[owner] - skipped)
+    hashes[long] += np.add.reduceat(rests, arrays.bounds_of(further)[:-1])
+    return hashes
 
 
 class Words:
@@ -48,24 +66,11 @@ class Words:
         self.counts = np.diff(self.bounds)
 
     def strings(self) -> pa.LargeBinaryArray:
-        return arrays.binary_array(np.compress(self.in_word, self.data), arrays.bounds_of(self.lengths))
+        letters = np.compress(self.in_word, self.data)
+        return arrays.binary_array(letters, arrays.bounds_of(self.lengths))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every whole word, taken eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-
-        def mixed(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-            content = arrays.mix(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-            return arrays.mix(content + lengths.view(np.uint64))
-
-        hashes = mixed(self.starts, self.lengths)
-        long = np.flatnonzero(self.lengths > 8)
-        further = (self.lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, further), 8 * arrays.ranges(1, further)
-        rests = mixed(self.starts[word] + skipped, self.lengths[word] - skipped)
-        hashes[long] += np.add.reduceat(rests, arrays.bounds_of(further)[:-1])
-        return hashes
+        return _hashes(self.data, self.starts, self.lengths)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every ``width`` words in a row, and how many of these each text has.
@@ -88,38 +93,45 @@ class Words:
 class WordCache:
     """Token ids of words, where ``encode`` sees each distinct word only once.
 
-    Inside a broadcast it lives as long as the Python worker, so later tasks find it filled. Beyond
-    ``capacity`` words or ``byte_capacity`` bytes it starts afresh.
+    Inside a broadcast it lives as long as the Python worker, so later tasks find it filled. It
+    holds flat arrays, a third the size of a dict, and starts afresh beyond ``capacity`` bytes.
+    Words are found by their hash and then compared, so a collision costs only a second encoding.
     """
 
     def __init__(
-        self,
-        encode: Callable[[pa.Array], pa.ListArray],
-        capacity: int = 1_200_000,
-        byte_capacity: int = 64 << 20,
+        self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 48 << 20
     ) -> None:
-        self._encode, self._capacity, self._byte_capacity = encode, capacity, byte_capacity
+        self._encode, self._capacity = encode, capacity
         self._clear()
 
     def _clear(self) -> None:
-        self._places: dict[bytes, int] = {}
-        self._known = pa.array([], pa.list_(pa.int32()))
-        self._bytes = 0
+        # Place 0 holds the empty word, which no word equals. It is where unknown hashes lead.
+        self._words = pa.array([b""], pa.large_binary())
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(1, np.int32)
 
     def ids(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of runs of words, with the bounds of these runs among the ids."""
-        if len(self._places) > self._capacity or self._bytes > self._byte_capacity:
-            self._clear()
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
-        new = np.flatnonzero(places < 0)
-        if len(new):
-            unseen = coded.dictionary.take(new).cast(pa.string())
-            encoded = self._encode(unseen)
-            places[new] = len(self._known) + np.arange(len(new))
-            self._known = pa.concat_arrays([self._known, encoded])
-            self._places.update(zip(distinct[new], places[new].tolist()))
-            self._bytes += unseen.nbytes + encoded.nbytes
-        found = self._known.take(places).take(coded.indices)
+        places = self._places_of(coded.dictionary)
+        found = self._ids.take(places).take(coded.indices)
         return found.values.to_numpy(), found.offsets.to_numpy()[bounds].astype(np.int64)
+
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        held = self._words, self._ids, self._hashes, self._places
+        if sum(part.nbytes for part in held) > self._capacity:
+            self._clear()
+        data, bounds = arrays.binary_values(distinct)
+        hashes = _hashes(data, bounds[:-1], np.diff(bounds))
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        places[order] = self._places[arrays.find_sorted(self._hashes, hashes[order])]
+        is_new = pc.not_equal(self._words.take(places), distinct).to_numpy(zero_copy_only=False)
+        if is_new.any():
+            unseen, new = distinct.filter(is_new), order[is_new[order]]
+            places[is_new] = len(self._words) + np.arange(len(unseen))
+            self._ids = pa.concat_arrays([self._ids, self._encode(unseen.cast(pa.string()))])
+            self._words = pa.concat_arrays([self._words, unseen])
+            before = np.searchsorted(self._hashes, hashes[new])
+            self._hashes = np.insert(self._hashes, before, hashes[new])
+            self._places = np.insert(self._places, before, places[new])
+        return places

@@ -46,7 +46,9 @@ def test_windows_have_equal_hashes_exactly_if_their_words_are_equal(texts, width
 
 
 def test_long_words_are_hashed_in_full_and_in_order():
-    words = ["x" * 999 + "a", "x" * 999 + "b", "x" * 8 + "a" * 8 + "b" * 8, "x" * 8 + "b" * 8 + "a" * 8]
+    words = [
+        "x" * 999 + "a", "x" * 999 + "b", "x" * 8 + "a" * 8 + "b" * 8, "x" * 8 + "b" * 8 + "a" * 8
+    ]
     assert len(set(Words(pa.array(words)).hashes())) == 4
 
 
@@ -60,9 +62,11 @@ def test_cache_encodes_a_word_once_until_it_is_full():
 
     def encode(words):
         seen.extend(words.to_pylist())
-        return pa.array([[len(word)] * len(word) for word in words.to_pylist()], pa.list_(pa.int32()))
+        return pa.array(
+            [[len(word)] * len(word) for word in words.to_pylist()], pa.list_(pa.int32())
+        )
 
-    cache = WordCache(encode, capacity=2)
+    cache = WordCache(encode, capacity=100)
     for text, ids in [("a bb a", [1, 2, 2, 1]), ("bb ccc", [2, 2, 3, 3, 3]), ("a", [1])]:
         words = Words(pa.array([text]))
         assert runs_of(*cache.ids(words.strings(), words.bounds)) == [ids]
