@@ -86,7 +86,9 @@ def search(
     cell = ["block", "query_block"]
     batches = dealt.applyInArrow(_query_block, schema).withColumn("block", every(index.size))
     blocks = index.blocks.withColumn("query_block", every(size))
-    batches, blocks = (spread_over_tasks(side, index.size * size, *cell) for side in (batches, blocks))
+    batches, blocks = (
+        spread_over_tasks(side, index.size * size, *cell) for side in (batches, blocks)
+    )
     best = blocks.join(batches.hint("merge"), cell).mapInArrow(
         partial(_search_cells, k=k), "query_id long, vec_id long, score long"
     )
@@ -193,7 +195,7 @@ def weighted_sums(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _add_triples(column: np.ndarray, carries: list[np.ndarray]) -> np.ndarray:
-    """Full adders turn three bitmaps into one for this column, in place, and a carry for the next."""
+    """Full adders turn three bitmaps into one, in place, and a carry for the next column."""
     third = len(column) // 3
     a, b, c = column[:third], column[-2 * third : -third], column[-third:]
     carry = a & b

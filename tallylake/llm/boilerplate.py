@@ -13,7 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.frames import join_by_row, let, look_up, row_key, spare_name
+from tallylake.llm.frames import join_by_row, let, row_key, spare_name
+from tallylake.operators.skew import look_up
 from tallylake.sources.workspace import keep
 
 MIN_SITES = 5

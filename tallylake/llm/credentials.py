@@ -41,7 +41,7 @@ def _assigned(names: str, value: str) -> str:
 
 _SIGNS = (":", "=")
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
-_WEAK_SECRET_NAMES = rf"{_SECRET_NAMES}|passphrase|pwd|(?<![a-z])pass|(?:secret|access|account)_?key"
+_WEAK_NAMES = rf"{_SECRET_NAMES}|passphrase|pwd|(?<![a-z])pass|(?:secret|access|account)_?key"
 _LOGIN_NAMES = r"(?<![a-z])(?:user(?:_?name|[_ ]?id)?|uid|login|(?:client|app|account|key)_?id)"
 _HOST_NAMES = r"(?<![a-z])(?:host(?:name)?|server|endpoint)"
 _BARE_VALUE = r"""[!-~&&[^"',;]]+"""
@@ -58,7 +58,7 @@ STRONG_KINDS = (
     Kind("hex", "([0-9a-f]{16,})", True),
 )
 WEAK_KINDS = (
-    Kind("password", _assigned(_WEAK_SECRET_NAMES, _BARE_VALUE), True, 4, _SIGNS),
+    Kind("password", _assigned(_WEAK_NAMES, _BARE_VALUE), True, 4, _SIGNS),
     Kind("url_password", rf"{_SCHEME}{_URL_USER}*+:([!-~&&[^@/]]++)(?=@)", True, marks=("://",)),
     Kind("key", _BARE_KEY, True),
     Kind("login", _assigned(_LOGIN_NAMES, _BARE_VALUE), False, 2, _SIGNS),
@@ -171,7 +171,9 @@ def _parts(docs: DataFrame) -> DataFrame:
         .select("row", F.inline(F.concat(strong, with_paragraphs)))
         .distinct()
         .repartition("row")
-        .withColumns({"end": F.sum("step").over(so_far), "byte_end": F.sum("byte_step").over(so_far)})
+        .withColumns(
+            {"end": F.sum("step").over(so_far), "byte_end": F.sum("byte_step").over(so_far)}
+        )
         .where(length >= F.lit([kind.least for kind in _KINDS])[kind])
         .select(
             "row",
@@ -183,7 +185,9 @@ def _parts(docs: DataFrame) -> DataFrame:
             "byte_end",
             is_strong.alias("is_strong"),
             F.lit([kind.is_secret for kind in _KINDS])[kind].alias("is_secret"),
-            F.count_if(is_paragraph_end).over(Window.partitionBy("row").orderBy("end")).alias("scope"),
+            F.count_if(is_paragraph_end)
+            .over(Window.partitionBy("row").orderBy("end"))
+            .alias("scope"),
             F.max(is_strong).over(Window.partitionBy("row", "end", "length")).alias("is_known"),
         )
         .where(~is_paragraph_end & (is_strong | ~F.col("is_known")))

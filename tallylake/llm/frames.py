@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.skew import salted_join
-from tallylake.sources.files import estimated_bytes
-
-MOST_BROADCAST_ROWS = 500_000
-MOST_BROADCAST_BYTES = 16 << 20
+from tallylake.operators.skew import is_small
 
 
 def row_key() -> Column:
@@ -28,7 +24,7 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body or its lambdas use it."""
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -38,7 +34,7 @@ def parts_for(size: int, part_size: int) -> int:
 
 
 def spread_over_tasks(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
-    """Shuffle by keys whose ``groups`` are few bytes but much work, so Spark must not merge them."""
+    """Shuffle by keys whose ``groups`` are few bytes but much work, and must stay apart."""
     spark = rows.sparkSession
     most = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
@@ -47,24 +43,9 @@ def spread_over_tasks(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
     return rows.repartition(min(groups, most), *keys)
 
 
-def _is_small(table: DataFrame) -> bool:
-    size = estimated_bytes(table)
-    fits = size is not None and size <= MOST_BROADCAST_BYTES
-    return fits and table.count() <= MOST_BROADCAST_ROWS
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table as one side of a join on a key that has no hot values."""
-    return F.broadcast(table) if _is_small(table) else table
-
-
-def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
-) -> DataFrame:
-    """Join a stored table on keys that may be hot: broadcast if it is small, otherwise salted."""
-    if _is_small(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, spread, how)
+    return F.broadcast(table) if is_small(table) else table
 
 
 def join_by_row(docs: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:

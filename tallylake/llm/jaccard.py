@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm import shingles
-from tallylake.llm.frames import broadcast_if_small, join_by_row, look_up, row_key, spare_name
+from tallylake.llm.frames import broadcast_if_small, join_by_row, row_key, spare_name
 from tallylake.operators.linking import connect
-from tallylake.operators.skew import MOST_HOT_GROUPS
+from tallylake.operators.skew import MOST_HOT_GROUPS, look_up
 from tallylake.sources.workspace import keep
 
 WIDTH = 5
@@ -188,29 +188,40 @@ def _as_links(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _links_between_groups(sets: DataFrame, members: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Bound and open in cells of one part of a group and one ``lane`` of the sets that ask it."""
+
     def reaches(side: str) -> Column:
         """Whether the asking set has enough tokens in common with a union, or with a member."""
-        same_part = F.expr(f"asking.other = {side}.group AND asking.part = {side}.part")
+        cell = " AND ".join(f"asking.{key} = {side}.{key}" for key in ("other", "part", "lane"))
         columns = "asking.tokens", f"{side}.tokens", "asking.size", f"{side}.size"
-        return same_part & threshold.verifies(*map(F.col, columns))
+        return F.expr(cell) & threshold.verifies(*map(F.col, columns))
+
+    def every_part(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), _parts(F.col(count)) - 1))
 
     queries = _queries(sets, members, threshold)
-    parted = queries.withColumn("part", F.pmod("set", _parts(F.col("members"))))
-    union = F.array_distinct(F.flatten(F.collect_list("tokens")))
-    matrix = parted.groupBy("group", "part").agg(union.alias("tokens"), F.min("size").alias("size"))
     nearby = keep(_nearby_groups(queries, threshold), "nearby-groups")
-    linked = (
-        queries.join(broadcast_if_small(nearby), "set")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), _parts(F.col("other_members")) - 1)))
-        .alias("asking")
-        .join(keep(matrix, "matrix").alias("matrix"), reaches("matrix"), "left_semi")
-        .join(parted.alias("opened"), reaches("opened"), "left_semi")
+    asked = keep(nearby.groupBy("other").agg(F.count("*").alias("askers")), "asked-groups")
+    asking = (
+        look_up(queries.join(broadcast_if_small(nearby), "set"), asked, ["other"], F.col("set"))
+        .withColumn("lane", F.pmod("set", _parts(F.col("askers"))))
+        .withColumn("part", every_part("other_members"))
     )
+    parted = queries.withColumnRenamed("group", "other")
+    parted = parted.withColumn("part", F.pmod("set", _parts(F.col("members"))))
+    union = F.array_distinct(F.flatten(F.collect_list("tokens")))
+    matrix = parted.groupBy("other", "part").agg(union.alias("tokens"), F.min("size").alias("size"))
+    matrix, opened = (
+        look_up(rows, asked, ["other"], F.col("part")).withColumn("lane", every_part("askers"))
+        for rows in (keep(matrix, "matrix"), parted)
+    )
+    qualifying = asking.alias("asking").join(matrix.alias("matrix"), reaches("matrix"), "left_semi")
+    linked = qualifying.join(opened.alias("opened"), reaches("opened"), "left_semi")
     return _as_links(linked, "group", "other")
 
 
 def _queries(sets: DataFrame, members: DataFrame, threshold: _Threshold) -> DataFrame:
-    """The sets that may link beyond their group, with the tokens other groups have, rarest first."""
+    """The sets that may link beyond their group, with the tokens it shares, rarest first."""
     members = broadcast_if_small(members)
     cells = sets.join(members, ["set", "size"]).withColumn("token", F.explode("tokens"))
     crossing = (
@@ -222,7 +233,9 @@ def _queries(sets: DataFrame, members: DataFrame, threshold: _Threshold) -> Data
     crossing = keep(crossing, "crossing-tokens")
 
     # The commonest tokens are broadcast. Any other holds too small a share of the rows to be hot.
-    commonest = crossing.where(F.col("holders") > HOT_TOKEN_HOLDERS).orderBy(F.desc("holders"), "token")
+    commonest = (
+        crossing.where(F.col("holders") > HOT_TOKEN_HOLDERS).orderBy(F.desc("holders"), "token")
+    )
     hot = F.broadcast(keep(commonest.limit(MOST_HOT_GROUPS), "hot-tokens"))
     cells = sets.select("set", F.explode("tokens").alias("token"))
     queries = (
@@ -240,15 +253,19 @@ def _queries(sets: DataFrame, members: DataFrame, threshold: _Threshold) -> Data
 def _nearby_groups(queries: DataFrame, threshold: _Threshold) -> DataFrame:
     """For each query ``set`` the ``other``, larger groups in which it may have a partner.
 
-    Two sets overlap in at most the ``rest`` of either from their first common token on, and in a link
-    that rest is tight for at least one of them. So the index has a second layer with the tight
+    Two sets overlap in at most the ``rest`` of either from their first common token on, and in a
+    link that rest is tight for at least one of them. So the index has a second layer with the tight
     places alone, and many loose variants of one text never meet each other.
     """
     size, rest = F.col("size"), F.col("rest")
-    prefix = F.slice("tokens", 1, (F.size("tokens") - threshold.least_overlap(size) + 1).cast("int"))
+    prefix = F.slice(
+        "tokens", 1, (F.size("tokens") - threshold.least_overlap(size) + 1).cast("int")
+    )
     probes = (
         queries.withColumn("shared", F.size("tokens").cast("long"))
-        .select("set", "group", "members", size, "shared", F.posexplode(prefix).alias("at", "token"))
+        .select(
+            "set", "group", "members", size, "shared", F.posexplode(prefix).alias("at", "token")
+        )
         .withColumn("rest", F.col("shared") - F.col("at"))
     )
     is_tight = threshold.is_tight(rest, size)

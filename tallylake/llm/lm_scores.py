@@ -12,9 +12,9 @@ A document's own counts are left out of both models when it is scored. Otherwise
 document would look good merely for having been seen.
 
 The bigram counts are never pruned, broadcast or collected. The corpus is stored as chunks of token
-ids. Each chunk sends its distinct bigrams with their counts to hash buckets, and each bucket answers
-with the totals. A bigram that is everywhere thus costs one entry per chunk. Entries travel packed,
-as one row per chunk and bucket.
+ids. Each chunk sends its distinct bigrams with their counts to hash buckets, and each bucket
+answers with the totals. A bigram that is everywhere thus costs one entry per chunk. Entries travel
+packed, as one row per chunk and bucket.
 """
 
 from __future__ import annotations
@@ -64,12 +64,12 @@ def score_documents(
     chunk_bytes: int = CHUNK_BYTES,
     tokens_per_bucket: int = TOKENS_PER_BUCKET,
 ) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and their difference ``score``.
+    """``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
-    Losses are in bits per token, and a lower score means more like the documents whose ``doc_id``
-    is in ``target_ids``. Tokens are the words with A-Z in lower case, and an end mark. The
-    vocabulary has the ``vocabulary_size`` commonest words of the corpus that occur at least twice,
-    ties going by hash; all others are one unknown word.
+    Losses are in bits per token. The score is their difference, and a lower one means more like the
+    documents whose ``doc_id`` is in ``target_ids``. Tokens are the words with A-Z in lower case,
+    and an end mark. The vocabulary has the ``vocabulary_size`` commonest words of the corpus that
+    occur at least twice, ties going by hash; all others are one unknown word.
 
     A text without words has 0 tokens and null losses. Without any target text, both models are
     uniform. Repeated rows are each counted and scored, and a null id is not in the target. Other
@@ -99,7 +99,9 @@ def score_documents(
         .applyInArrow(_total_bigrams, "bucket long, chunk long, in_target binary, in_all binary")
     )
     count = max(1, chunks.count())
-    chunks, totals = (spread_over_tasks(x, count, "chunk").groupBy("chunk") for x in (chunks, totals))
+    chunks, totals = (
+        spread_over_tasks(x, count, "chunk").groupBy("chunk") for x in (chunks, totals)
+    )
 
     def score_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_chunk(chunk, answers, shared.value, buckets, prior)
@@ -168,7 +170,7 @@ def _encode_chunks(batches: Batches, vocabulary: Broadcast, chunk_bytes: int) ->
 
 
 class _Bigrams(NamedTuple):
-    """A chunk's distinct bigrams, by bucket and then ascending, and each token's place among them."""
+    """A chunk's distinct bigrams, ascending within each bucket, and each token's place there."""
 
     keys: np.ndarray
     places: np.ndarray
@@ -216,7 +218,8 @@ def _total_bigrams(entries: pa.Table) -> pa.Table:
     answers = {name: entries[name] for name in ("bucket", "chunk")}
     for name in ("in_target", "in_all"):
         counts, _ = arrays.from_varints(entries[name])
-        answers[name] = arrays.to_varints(np.bincount(codes, counts).astype(np.int64)[codes], bounds)
+        totals = np.bincount(codes, counts).astype(np.int64)
+        answers[name] = arrays.to_varints(totals[codes], bounds)
     return pa.table(answers)
 
 
@@ -239,13 +242,15 @@ def _score_chunk(
     def mean_loss(model: int, name: str, counted: np.ndarray, weights: np.ndarray) -> pa.Array:
         """Under the model's counts less those of a ``counted`` document, times its weight."""
         is_counted, weight = counted[doc], weights[doc]
-        bigrams = weight * (arrays.from_varints(answers[name])[0][places] - is_counted * own_bigrams)
+        totals, _ = arrays.from_varints(answers[name])
+        bigrams = weight * (totals[places] - is_counted * own_bigrams)
         words = weight * (vocabulary.counts[model][tokens] - is_counted * own_words)
         mass = weights * (vocabulary.counts[model].sum() - counted * sizes)
         alone = (words + 1) / (mass + vocabulary.size)[doc]
         histories = np.roll(words, 1)
         histories[bounds[:-1][sizes > 0]] = words[bounds[1:][sizes > 0] - 1]
-        bits = np.bincount(doc, np.log2((histories + prior) / (bigrams + prior * alone)), len(sizes))
+        chances = (bigrams + prior * alone) / (histories + prior)
+        bits = np.bincount(doc, -np.log2(chances), len(sizes))
         return pa.array(bits / np.maximum(sizes, 1), mask=sizes == 0)
 
     target = chunk["targets"][0].values.to_numpy(zero_copy_only=False)

@@ -6,7 +6,8 @@ it fills best, and when it fits none, the fullest is closed to make room for a n
 its place as soon as it arrives, so a task holds nothing but the open sequences.
 
 Pieces are dealt to shards by a hash and arrive there in a fixed order: in waves that the open
-sequences can hold, longest first within each. The result does not depend on partitioning or retries.
+sequences can hold, longest first within each. The result does not depend on partitioning or
+retries.
 """
 
 from __future__ import annotations
@@ -40,9 +41,9 @@ def cut_pieces(
 ) -> DataFrame:
     """Each text's token ids, then ``end_id``, in pieces of ``length`` and a shorter last one.
 
-    The columns are ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, which are little-endian
-    unsigned 32-bit numbers. ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. It must
-    drop white space, since each distinct word is encoded only once.
+    The columns are ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, which are
+    little-endian unsigned 32-bit numbers. ``tokenizer_file`` is a JSON file of the ``tokenizers``
+    library. It must drop white space, since each distinct word is encoded only once.
 
     A null or empty text is the end id alone. Repeated rows and rows with a null id give pieces like
     any other. Other columns are ignored.

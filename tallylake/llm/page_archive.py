@@ -1,12 +1,12 @@
-"""Archive web pages as WARC files that hold each payload once, and take stock of such an archive."""
+"""Archive web pages as WARC files that hold each payload once, and take stock of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.llm.frames import look_up
 from tallylake.llm.warc import read_warc, write_warc
+from tallylake.operators.skew import look_up
 from tallylake.sources.workspace import keep
 
 # A revisit record's extra headers take about as much room as a payload of this size.
@@ -23,15 +23,16 @@ def archive_pages(
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html``, with the html in UTF-8.
 
-    Among pages with the same payload of ``least_shared_bytes`` or more, the one with the least id is
-    a response and the others are revisits of it, without payload. Digests decide that, so payloads
-    are only shuffled where there are too many shared ones to broadcast their digests.
+    Among pages with the same payload of ``least_shared_bytes`` or more, the one with the least id
+    is a response and the others are revisits of it, without payload. Digests decide that, so
+    payloads are only shuffled where there are too many shared ones to broadcast their digests.
 
     A null html is an empty payload, and a null url or id leaves its header out. A null id is never
     the least. Repeated rows give repeated records. Other columns are ignored.
     """
     page_id, payload = F.col("page_id"), F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select(page_id, "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    digest = F.sha2(payload, 256).alias("digest")
+    pages = pages.select(page_id, "url", payload.alias("payload"), digest)
     originals = (
         pages.where(F.length("payload") >= least_shared_bytes)
         .groupBy("digest")
@@ -58,7 +59,8 @@ def take_stock(spark: SparkSession, path: str, **options: object) -> DataFrame:
     """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``.
 
     Size and SHA-256 come from the payloads as they are read now, for a revisit from its response,
-    whose page it ``refers_to``. ``intact`` says whether that digest is the one in the record's header.
+    whose page it ``refers_to``. ``intact`` says whether that digest is the one in the record's
+    header.
     """
 
     def records(record_type: str, *columns: str) -> DataFrame:
@@ -67,7 +69,10 @@ def take_stock(spark: SparkSession, path: str, **options: object) -> DataFrame:
         rows = rows.withColumnRenamed("payload_digest", "stated")
         return rows.withColumn("page_id", F.col("page_id").cast("long"))
 
-    sizes = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    sizes = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
     responses = records("response", "record_id", "payload").withColumns(sizes).drop("payload")
     responses = keep(responses, "responses")
     revisits = records("revisit", "refers_to").withColumnRenamed("refers_to", "record_id")
@@ -77,7 +82,8 @@ def take_stock(spark: SparkSession, path: str, **options: object) -> DataFrame:
         .select("record_id", F.col("page_id").alias("refers_to"), *sizes)
         .distinct()
     )
-    resolved = look_up(revisits, keep(revisited, "revisited"), ["record_id"], F.col("page_id"), "left")
+    revisited = keep(revisited, "revisited")
+    resolved = look_up(revisits, revisited, ["record_id"], F.col("page_id"), "left")
     intact = F.col("stated").eqNullSafe(F.concat(F.lit(_DIGEST_LABEL), "payload_digest"))
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id", *sizes, "record_type", "refers_to", intact.alias("intact")

@@ -99,7 +99,8 @@ class _Cipher:
 
 
 def _interleave(gaps: Column, values: Column) -> Column:
-    return F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
+    pairs = F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value))
+    return F.array_join(pairs, "")
 
 
 def _with_digits(value: Column, change: Callable[[Column], Column]) -> Column:

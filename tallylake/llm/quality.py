@@ -129,7 +129,9 @@ def judge(measured: DataFrame, thresholds: Thresholds) -> DataFrame:
     them, and texts that are more than half repetition. A ratio equal to its cutoff passes.
     """
     certificates = [thresholds.pooled, *thresholds.own.values()]
-    table = _numbers([[each.notches.get(rule, _NOTCHES) for rule in RULES] for each in certificates])
+    table = _numbers(
+        [[each.notches.get(rule, _NOTCHES) for rule in RULES] for each in certificates]
+    )
     notches = table[_group(F.col(thresholds.stratum).cast("string"), list(thresholds.own))]
     exceeded = F.zip_with(_levels(), notches, lambda level, notch: level > notch)
     failed = F.zip_with(exceeded, F.lit(list(RULES)), lambda fails, rule: F.when(fails, rule))
@@ -213,7 +215,7 @@ def _provable_strata(examples: DataFrame, rate: float, error_probability: float)
 
 
 def _first_rejection(paths: Sequence[Sequence[Step]]) -> Column:
-    """The first step of its group's path that rejects the document, and its level there, or null."""
+    """The first step of its group's path that rejects a document, and its level; or null."""
     rules, notches = (
         _numbers([step[field] for step in path] for path in paths)[F.col("group")]
         for field in (0, 1)

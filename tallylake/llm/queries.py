@@ -121,7 +121,8 @@ WITH payloads AS (
     FROM pages
 ), referring AS (
     SELECT *, CASE WHEN payload_bytes >= 100
-                   THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS first
+                   THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id)
+              END AS first
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest,
@@ -145,7 +146,8 @@ WITH vectors AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
     SELECT query.vec_id AS query_id, other.vec_id,
-           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(query.vector, other.vector)]), 0) AS score
+           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(query.vector, other.vector)]), 0)
+               AS score
     FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
     WHERE query.vec_id % 50 = 0
 )

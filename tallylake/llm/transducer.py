@@ -9,9 +9,10 @@ Four machines are compiled from the model:
   would leave the two apart, and infinity otherwise.
 
 Composing them with an input gives a lattice, and the encoding is its shortest path in the tropical
-semiring (min, +). A unigram piece weighs minus its log probability. BPE has no such additive scores,
-but a sequence of pieces is the BPE encoding exactly if each neighbouring pair is one (Berglund and
-van der Merwe, "Formalizing BPE Tokenization", 2023), so the filter leaves a single finite path.
+semiring (min, +). A unigram piece weighs minus its log probability. BPE has no such additive
+scores, but a sequence of pieces is the BPE encoding exactly if each neighbouring pair is one
+(Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023), so the filter leaves a single
+finite path.
 
 Every step works on the arcs of many inputs at once.
 """

@@ -113,7 +113,8 @@ def write_warc(records: DataFrame, path: str, **options: object) -> None:
     """Add a record for each row to the folder ``path``; compressed unless ``compression="none"``.
 
     Rows may have the ``HEADER_COLUMNS``, a map of further ``headers``, an ``http_head`` and a
-    ``payload``. A null header is left out, but type, id and date get defaults. A null payload is empty.
+    ``payload``. A null header is left out, but type, id and date get defaults. A null payload is
+    empty.
     """
     register(records.sparkSession)
     writer = records.write.format("warc").options(**options).mode("append")

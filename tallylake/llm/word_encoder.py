@@ -35,7 +35,9 @@ class WordEncoder:
         settings = json.loads(content)
         self._split = _split_pattern(settings)
         special = {token["content"][0] for token in settings["added_tokens"]}
-        self._plain = {letter for letter in _PRINTABLE_LATIN_1 if not special & {letter, letter.lower()}}
+        self._plain = {
+            letter for letter in _PRINTABLE_LATIN_1 if not special & {letter, letter.lower()}
+        }
         byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         self._as_bytes = [byte_level.pre_tokenize_str(chr(code))[0][0] for code in range(0x100)]
 

@@ -1,11 +1,11 @@
 import pytest
 
-from tallylake.llm import frames
+from tallylake.operators import skew
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request, monkeypatch, settings):
     """Runs a test once as it is, and once as if no table were small enough to broadcast."""
     if request.param == "shuffle":
-        monkeypatch.setattr(frames, "MOST_BROADCAST_BYTES", -1)
+        monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", -1)
         settings("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -6,6 +6,8 @@ import string
 
 import pyarrow.parquet as pq
 
+from tests.support import plan_of
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = ["row", "cuts", "found", "clear", "set", "size", "line", "site", "salt", "x", "a.b"]
@@ -66,4 +68,4 @@ def sample(data_dir, table, scale="sf0.01"):
 
 
 def runs_no_python(rows):
-    return not re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString())
+    return not re.search("Python|Pandas|Arrow", plan_of(rows))

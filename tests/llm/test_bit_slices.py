@@ -39,7 +39,9 @@ def test_third_of_all_rows_may_be_one_vector(spark):
 
 def test_unusable_vectors_take_no_part_and_short_ones_are_filled_up(spark):
     usable = [(1, [1.0, 2.0]), (2, [-1.0]), (3, []), (4, [0.0, 0.0, 5.0])]
-    unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30]), (None, [1.0])]
+    unusable = [
+        (5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30]), (None, [1.0])
+    ]
     repeated = [(1, [1.0, 2.0]), (2, [3.0])]
     assert searched(spark, usable + unusable + repeated, 5, 1, 1) == brute_force(usable)
 

@@ -39,13 +39,17 @@ def test_coarse_sketches_still_give_exact_results_around_the_threshold(spark):
             lines_of[site].append(sites)
     texts = ["\n".join(map(str, lines_of[site])) for site in range(400)]
     docs = corpus(spark, texts, sources=[*map(str, range(400))])
-    left = {line for _, text, _ in cleaned(docs, min_sites=200, precision=7) for line in text.split()}
+    left = {
+        line for _, text, _ in cleaned(docs, min_sites=200, precision=7) for line in text.split()
+    }
     assert left == set(map(str, [3, 40, *range(190, 200)]))
 
 
 def test_null_sites_are_one_site_and_repeated_rows_all_stay(spark, either_join):
     docs = corpus(spark, ["x\ny", "x\ny", "x\nz", "y"], [1, 1, 1, None], [None, None, None, "a"])
-    assert cleaned(docs, min_sites=2) == bag([(1, "x", 1), (1, "x", 1), (1, "x\nz", 0), (None, "", 1)])
+    assert cleaned(docs, min_sites=2) == bag(
+        [(1, "x", 1), (1, "x", 1), (1, "x\nz", 0), (None, "", 1)]
+    )
 
 
 def test_odd_texts_and_other_columns_pass_unchanged(spark):

@@ -12,7 +12,8 @@ TOKEN = "token=made-up-for-the-test"
 
 def export(spark, folder, docs, labels):
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -28,7 +29,9 @@ def test_each_stage_takes_effect_and_clean_documents_pass_untouched(spark, tmp_p
     ids = [*texts, 1]
     docs = corpus(spark, [texts[n] for n in ids], ids, [f"site{n % 7}" for n in ids])
     docs = with_clashing_columns(docs.selectExpr("*", "'mine' AS n_removed_lines"))
-    folder = export(spark, tmp_path, docs, [(n, 1) for n in clean] + [(n, 0) for n in list(junk)[:10]])
+    folder = export(
+        spark, tmp_path, docs, [(n, 1) for n in clean] + [(n, 0) for n in list(junk)[:10]]
+    )
 
     def without(kept, gone):
         return {n: text for n, text in kept.items() if n not in gone}

@@ -49,7 +49,8 @@ def test_strong_kinds_agree_with_plain_regular_expressions(spark):
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(300)]
     texts += [*ODD_TEXTS, f"token=token = {HEX}", f"🙂{HEX} " * 5000]
     for text, spans in zip(texts, spans_in(spark, texts)):
-        assert [span for span in spans if span[2] in ("assign", "access", "hex")] == strong_spans(text)
+        strong = [span for span in spans if span[2] in ("assign", "access", "hex")]
+        assert strong == strong_spans(text)
 
 
 def test_weak_parts_are_reported_only_with_a_complement(spark, either_join):
@@ -83,7 +84,10 @@ def test_interval_join_agrees_with_comparing_all_pairs(spark):
             [
                 (start, end, kind)
                 for start, end, kind, scope in parts
-                if any(k != kind and p == scope and max(s - end, start - e) <= 20 for s, e, k, p in parts)
+                if any(
+                    k != kind and p == scope and max(s - end, start - e) <= 20
+                    for s, e, k, p in parts
+                )
             ]
         )
     assert spans_in(spark, texts, reach=20) == expected
@@ -103,7 +107,10 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark, either_join):
 
 def test_repeated_and_null_ids_are_judged_by_their_own_text(spark):
     docs = corpus(spark, [HEX, HEX, f" {HEX}", "clean", HEX], ids=[1, 1, 1, None, None])
-    found = [(doc_id, *[span.start for span in spans]) for doc_id, spans in find_credentials(docs).collect()]
+    found = [
+        (doc_id, *[span.start for span in spans])
+        for doc_id, spans in find_credentials(docs).collect()
+    ]
     assert bag(found) == bag([(1, 0), (1, 0), (1, 1), (None,), (None, 0)])
 
 

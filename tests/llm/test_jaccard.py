@@ -37,13 +37,14 @@ def brute_force(texts, width=5, percent=80):
 
 
 def families(seed, count):
-    """Texts that drift from earlier ones by small edits, so that many pairs are near the threshold."""
+    """Texts that drift apart by small edits, so that many pairs are near the threshold."""
     chance, texts = random.Random(seed), [prose(seed + n, 20 + 30 * n) for n in range(5)]
     while len(texts) < count:
         words = chance.choice(texts).split()
         for _ in range(chance.randint(0, 3)):
             place = chance.randrange(len(words))
-            words[place : place + chance.randint(0, 2)] = prose(chance.random(), chance.randint(0, 2)).split()
+            inserted = prose(chance.random(), chance.randint(0, 2)).split()
+            words[place : place + chance.randint(0, 2)] = inserted
         texts.append(" ".join(words))
     chance.shuffle(texts)
     return texts
@@ -59,7 +60,9 @@ def test_classes_agree_with_comparing_all_pairs(spark, either_join):
 def test_matrix_finds_every_link_when_min_hashes_find_few(spark, monkeypatch, width, percent):
     token_sets = shingles.token_sets
     unlucky = F.array(F.pmod("set", F.lit(40)))
-    monkeypatch.setattr(shingles, "token_sets", lambda *a: token_sets(*a).withColumn("min_hashes", unlucky))
+    monkeypatch.setattr(
+        shingles, "token_sets", lambda *a: token_sets(*a).withColumn("min_hashes", unlucky)
+    )
     monkeypatch.setattr(jaccard, "MEMBERS_PER_PART", 2)
     texts = families(2, 300)
     found = jaccard.near_duplicate_classes(corpus(spark, texts), width, percent)
@@ -75,7 +78,9 @@ def test_threshold_is_inclusive_and_links_chain(spark):
 
 def test_large_group_of_near_copies_is_never_opened(spark, monkeypatch):
     stored, keep = {}, jaccard.keep
-    monkeypatch.setattr(jaccard, "keep", lambda rows, name: stored.setdefault(name, keep(rows, name)))
+    monkeypatch.setattr(
+        jaccard, "keep", lambda rows, name: stored.setdefault(name, keep(rows, name))
+    )
     texts = [f"{prose(4, 100)} {prose(100 + number, 3)}" for number in range(1500)]
     found = jaccard.near_duplicate_classes(corpus(spark, texts))
     assert bag(found.select("component_id")) == {(0,): 1500}
@@ -86,7 +91,10 @@ def test_large_group_of_near_copies_is_never_opened(spark, monkeypatch):
 def test_private_tokens_are_never_overcounted(spark, share):
     texts = families(5, 80) * 2
     docs = corpus(spark, texts)
-    sets = {row.set: frozenset(shingles_of(texts[row.row.doc_id])) for row in shingles.fingerprints(docs, 5).collect()}
+    sets = {
+        row.set: frozenset(shingles_of(texts[row.row.doc_id]))
+        for row in shingles.fingerprints(docs, 5).collect()
+    }
     holders = Counter(shingle for own in sets.values() for shingle in own)
     found = dict(shingles.private_tokens(docs, 5, share, tokens=1000, per_bucket=100).collect())
     for key, own in sets.items():
@@ -96,7 +104,16 @@ def test_private_tokens_are_never_overcounted(spark, share):
 
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(6, 80), prose(7, 80)
-    rows = [(5, text), (2, text + " end"), (None, text), (8, other), (8, other), (8, "x"), (9, ""), (9, "")]
+    rows = [
+        (5, text),
+        (2, text + " end"),
+        (None, text),
+        (8, other),
+        (8, other),
+        (8, "x"),
+        (9, ""),
+        (9, ""),
+    ]
     docs = corpus(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
     left = jaccard.drop_near_duplicates(with_clashing_columns(docs))
     assert bag(left.select("doc_id", "text")) == bag([rows[1], *rows[4:]])

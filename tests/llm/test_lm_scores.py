@@ -19,7 +19,9 @@ def brute_force(texts, target, prior, vocabulary_size=None):
     words = [words_of(text, lower_case=True) for text in texts]
     counts = Counter(word for text in words for word in text)
     vocabulary = {word for word, count in counts.most_common(vocabulary_size) if count > 1}
-    tokens = [[word if word in vocabulary else 1 for word in text] + [0] * bool(text) for text in words]
+    tokens = [
+        [word if word in vocabulary else 1 for word in text] + [0] * bool(text) for text in words
+    ]
 
     def loss(own, others, weight):
         unigrams = Counter(token for text in others for token in text)
@@ -27,7 +29,9 @@ def brute_force(texts, target, prior, vocabulary_size=None):
         mass = weight * unigrams.total() + len(vocabulary) + 2
         return mean(
             math.log2(weight * unigrams[before] + prior)
-            - math.log2(weight * bigrams[before, token] + prior * (weight * unigrams[token] + 1) / mass)
+            - math.log2(
+                weight * bigrams[before, token] + prior * (weight * unigrams[token] + 1) / mass
+            )
             for before, token in zip([0, *own], own)
         )
 
@@ -35,7 +39,8 @@ def brute_force(texts, target, prior, vocabulary_size=None):
         others = [text for other, text in enumerate(tokens) if other != number]
         targets = [text for other, text in enumerate(tokens) if other != number and other in target]
         share = sum(map(len, targets)) / max(sum(map(len, others)), 1)
-        yield (len(own), loss(own, targets, 1), loss(own, others, share)) if own else (0, None, None)
+        losses = (loss(own, targets, 1), loss(own, others, share)) if own else (None, None)
+        yield len(own), *losses
 
 
 def assert_scores(rows, expected):
@@ -83,5 +88,7 @@ def test_unseen_documents_of_the_target_language_score_lowest(spark, data_dir):
 def test_query_ranks_good_documents_before_bad_ones(spark, data_dir):
     rows = queries.likeness_to_good_text(spark, f"{data_dir}/sf0.1").collect()
     score, labels = {row.doc_id: row.score for row in rows}, sample(data_dir, "labels", "sf0.1")
-    good, bad = ([score[x["doc_id"]] for x in labels if x["quality"] == wanted] for wanted in (1, 0))
+    good, bad = (
+        [score[x["doc_id"]] for x in labels if x["quality"] == wanted] for wanted in (1, 0)
+    )
     assert mean(one < other for one in good[::5] for other in bad) > 0.7

@@ -60,9 +60,13 @@ def test_open_bins_behave_like_a_search_through_a_list():
 def test_pieces_hold_the_ids_of_whole_texts(spark, tokenizer_file):
     texts = [*ODD_TEXTS, "It's <|endoftext|>ΟΔΟΣ 'll x", "a " * 63, "a " * 64, "twice", "twice"]
     ids = [*range(len(texts) - 2), None, None]
-    pieces = packing.cut_pieces(with_clashing_columns(corpus(spark, texts, ids)), tokenizer_file, 64)
+    pieces = packing.cut_pieces(
+        with_clashing_columns(corpus(spark, texts, ids)), tokenizer_file, 64
+    )
     packed = packing.pack(pieces, shards=3, length=64, open_sequences=4).collect()
-    assert bag(row[:5] for row in packed) == bag(expected_pieces(tokenizer_file, zip(ids, texts), 64))
+    assert bag(row[:5] for row in packed) == bag(
+        expected_pieces(tokenizer_file, zip(ids, texts), 64)
+    )
     assert max(filled_lengths(packed)) == 64
 
 
@@ -92,13 +96,16 @@ def test_tokenizer_that_encodes_white_space_is_refused(spark):
 
 def test_empty_table(spark, tokenizer_file):
     docs = corpus(spark, [])
-    assert packing.pack(packing.cut_pieces(docs, tokenizer_file), packing.shards_for(docs)).isEmpty()
+    pieces = packing.cut_pieces(docs, tokenizer_file)
+    assert packing.pack(pieces, packing.shards_for(docs)).isEmpty()
 
 
 def test_query_wastes_under_one_percent(spark, data_dir, tokenizer_file):
     rows = queries.packing_layout(spark, f"{data_dir}/sf0.01").collect()
     docs = [(doc["doc_id"], doc["text"]) for doc in sample(data_dir, "documents")]
     expected = expected_pieces(tokenizer_file, docs, 2048)
-    assert bag(row[:5] for row in rows) == bag((*place, zlib.crc32(ids)) for *place, ids in expected)
+    assert bag(row[:5] for row in rows) == bag(
+        (*place, zlib.crc32(ids)) for *place, ids in expected
+    )
     filled = filled_lengths(rows)
     assert max(filled) == 2048 and sum(filled) > 0.99 * 2048 * len(filled)

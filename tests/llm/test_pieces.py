@@ -73,7 +73,9 @@ def test_character_map_rewrites_as_the_library_does(model_file, rules, spaces):
 def test_shortest_path_is_the_likeliest_unigram_encoding(model_file):
     model, library = compiled(model_file, AS_UNIGRAM + NO_DUMMY_PREFIX)
     # Spaces score -1e9 in this vocabulary, which swamps the library's single-precision sums.
-    texts = [text.replace(" ", "").replace("▁", "") for text in hard_texts(model) if len(text) < 200]
+    texts = [
+        text.replace(" ", "").replace("▁", "") for text in hard_texts(model) if len(text) < 200
+    ]
     assert shortest_paths(model, texts) == library.encode(texts)
 
 

@@ -64,7 +64,9 @@ def test_network_is_the_documented_one(spark):
     for number in range(10):
         digest = hashlib.sha256(f"{key}|ip|65536|65536|{number}|{halves[1 - number % 2]}".encode())
         halves[number % 2] = (halves[number % 2] + int(digest.hexdigest()[:15], 16)) % 65536
-    assert masked(spark, ["192.0.2.17"]) == [str(ipaddress.ip_address(halves[0] * 65536 + halves[1]))]
+    assert masked(spark, ["192.0.2.17"]) == [
+        str(ipaddress.ip_address(halves[0] * 65536 + halves[1]))
+    ]
 
 
 def test_dates_are_permuted_among_real_dates(spark):
@@ -77,7 +79,9 @@ def test_dates_are_permuted_among_real_dates(spark):
 
 def test_random_values_survive_the_round_trip(spark):
     chance = random.Random(3)
-    layouts = ["#" * 16, "5" + "#" * 18, "###-##-####", "###.###.####", "+3# ### ######", "1#.#.2#.1"]
+    layouts = [
+        "#" * 16, "5" + "#" * 18, "###-##-####", "###.###.####", "+3# ### ######", "1#.#.2#.1"
+    ]
     texts = [
         re.sub("#", lambda _: str(chance.randrange(10)), "; ".join(layouts)) for _ in range(400)
     ]
@@ -90,7 +94,9 @@ def test_equal_values_stay_linked_across_layouts_but_not_across_keys(spark):
     texts = ["4111111111111111", "4111-1111-1111-1111", "+1 (415) 555-0100", "415.555.0100"]
     texts += ["2021-07-04T10:30", "04.07.2021", "Ada@Mail.test", "ada@mail.test"]
     card, spaced, phone, dotted, iso, european, upper, lower = result = masked(spark, texts)
-    assert card == spaced.replace("-", "") and re.sub(r"\D", "", phone)[1:] == dotted.replace(".", "")
+    assert (
+        card == spaced.replace("-", "") and re.sub(r"\D", "", phone)[1:] == dotted.replace(".", "")
+    )
     assert iso == "-".join(reversed(european.split("."))) + "T10:30"
     assert upper == lower and re.fullmatch(r"[a-z]{20}@[a-z]{12}\.example", lower)
     assert not set(result) & set(masked(spark, texts, "another key"))
@@ -126,7 +132,10 @@ def test_empty_key_and_unknown_kind_are_refused(spark):
 
 def test_query_leaves_none_of_the_personal_data_and_nothing_else_changes(spark, data_dir):
     personal = r"\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+\b|[\w.]+@[\w.]+\w"
-    after = {row.doc_id: row.text for row in queries.pseudonymized_texts(spark, f"{data_dir}/sf0.01").collect()}
+    after = {
+        row.doc_id: row.text
+        for row in queries.pseudonymized_texts(spark, f"{data_dir}/sf0.01").collect()
+    }
     for doc in sample(data_dir, "documents"):
         text = after[doc["doc_id"]]
         assert not [value for value in re.findall(personal, doc["text"]) if value in text]

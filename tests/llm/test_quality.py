@@ -26,7 +26,12 @@ def base_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {
+        start + step
+        for start, window in enumerate(windows)
+        if seen[window] > 1
+        for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -41,17 +46,25 @@ def invented_counts(spark, size, seed):
     lang = F.when(doc_id % 1000 == 3, "rare").when(doc_id % 2 == 0, "code").otherwise("prose")
     is_good = doc_id % 5 > 1
     symbols = (F.rand(seed) * 100 + F.when(is_good, 0).otherwise(80)) * (10 - 9 * (doc_id % 2))
-    counts = dict.fromkeys(COUNTS, F.lit(0)) | {"n_words": F.lit(1000), "n_symbols": symbols.cast("long")}
+    counts = dict.fromkeys(COUNTS, F.lit(0)) | {
+        "n_words": F.lit(1000), "n_symbols": symbols.cast("long")
+    }
     columns = {"doc_id": doc_id, "lang": lang, "quality": is_good.cast("int")}
     return spark.range(size).withColumns(columns | counts)
 
 
 def test_counts_agree_with_plain_python(spark):
     chance = random.Random(4)
-    texts = ["".join(chance.choices(["a ", "b ", "é|", "\n", " \n", "\r"], k=40)) for _ in range(300)]
+    texts = [
+        "".join(chance.choices(["a ", "b ", "é|", "\n", " \n", "\r"], k=40)) for _ in range(300)
+    ]
     texts += ODD_TEXTS
-    measured = measure(with_clashing_columns(corpus(spark, texts)).withColumn("n_words", F.lit("?")))
-    assert bag(measured.select(BASE)) == bag((n, *base_counts(text)) for n, text in enumerate(texts))
+    measured = measure(
+        with_clashing_columns(corpus(spark, texts)).withColumn("n_words", F.lit("?"))
+    )
+    assert bag(measured.select(BASE)) == bag(
+        (n, *base_counts(text)) for n, text in enumerate(texts)
+    )
     assert clashing_columns_survive(measured)
 
 
@@ -66,7 +79,9 @@ def test_guarantee_holds_on_fresh_documents_of_every_stratum(spark):
     labelled = invented_counts(spark, 8000, seed=1)
     thresholds = quality.calibrate(labelled, labelled, false_rejection=0.03)
     assert set(thresholds.own) == {"code", "prose"} and not thresholds.pooled.cutoffs
-    assert thresholds.own["code"].cutoffs["symbols"] > 5 * thresholds.own["prose"].cutoffs["symbols"]
+    assert (
+        thresholds.own["code"].cutoffs["symbols"] > 5 * thresholds.own["prose"].cutoffs["symbols"]
+    )
     assert all(each.bound <= 0.03 for each in thresholds.own.values())
 
     fresh = quality.judge(invented_counts(spark, 40_000, seed=200), thresholds)
@@ -78,7 +93,9 @@ def test_guarantee_holds_on_fresh_documents_of_every_stratum(spark):
 
 def test_holdout_stops_cutoffs_that_would_gain_but_lose_too_many_good_documents(spark):
     labelled = invented_counts(spark, 8000, seed=1).where("quality = 0 OR doc_id < 2000")
-    strict, lax = (quality.calibrate(labelled, labelled, false_rejection=rate) for rate in (0.03, 0.4))
+    strict, lax = (
+        quality.calibrate(labelled, labelled, false_rejection=rate) for rate in (0.03, 0.4)
+    )
     assert lax.own["prose"].cutoffs["symbols"] < strict.own["prose"].cutoffs["symbols"]
     assert strict.own["prose"].bound <= 0.03 < lax.own["prose"].bound <= 0.4
 
@@ -88,7 +105,9 @@ def test_without_labels_only_the_base_rules_apply(spark, either_join):
     kept = [prose(2, 50), "# " + "$$ ".join(prose(3, 60).split()), repeated + prose(4, 50)]
     texts = [*kept, kept[0], prose(2, 49), repeated + prose(4, 49), *ODD_TEXTS]
     docs = corpus(spark, texts, ids=[None] * len(texts), langs=[None] * len(texts))
-    result = quality.drop_low_quality(with_clashing_columns(docs), labels_of(spark, [(None, 0), (1, None)]))
+    result = quality.drop_low_quality(
+        with_clashing_columns(docs), labels_of(spark, [(None, 0), (1, None)])
+    )
     assert bag(result.select("text")) == bag((text,) for text in [*kept, kept[0]])
     assert clashing_columns_survive(result)
 
@@ -107,7 +126,11 @@ def test_query_keeps_good_documents_and_rejects_bad_ones(spark, data_dir):
     rows = queries.quality_verdicts(spark, f"{data_dir}/sf0.01").collect()
     docs = sample(data_dir, "documents")
     assert bag(row[:6] for row in rows) == bag((d["doc_id"], *base_counts(d["text"])) for d in docs)
-    assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in rows)
+    assert all(
+        row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
+        for row in rows
+    )
     verdicts = {row.doc_id: row.kept for row in rows if not row.base_failed}
     judged = [label for label in sample(data_dir, "labels") if label["doc_id"] in verdicts]
-    assert sum(verdicts[label["doc_id"]] == label["quality"] for label in judged) > 0.98 * len(judged)
+    right = sum(verdicts[label["doc_id"]] == label["quality"] for label in judged)
+    assert right > 0.98 * len(judged)

@@ -7,7 +7,9 @@ from tallylake.llm import queries
 from tests.support import bag
 
 
-@pytest.mark.parametrize("name", ["boilerplate_removal", "page_archive_round_trip", "nearest_vectors"])
+@pytest.mark.parametrize(
+    "name", ["boilerplate_removal", "page_archive_round_trip", "nearest_vectors"]
+)
 def test_query_gives_what_its_sql_states(spark, data_dir, name):
     folder, connection = f"{data_dir}/sf0.01", duckdb.connect()
     for table in ("documents", "pages", "embeddings"):

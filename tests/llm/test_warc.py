@@ -18,7 +18,8 @@ PAGES = "page_id long, url string, html string"
 # Records as another tool might write them, made up for the tests.
 FOREIGN = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
-    b"WARC/1.0\r\nwarc-type:response\r\nX-Note: one\r\n two\r\ncontent-length: 4\r\n\r\nbody\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type:response\r\nX-Note: one\r\n two\r\n"
+    b"content-length: 4\r\n\r\nbody\r\n\r\n",
 ]
 
 
@@ -35,7 +36,9 @@ def some_records(count=60):
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_large_files_are_read_in_parts_without_loss(spark, tmp_path, compression):
     rows, folder = spark.createDataFrame(some_records(), RECORDS), str(tmp_path / "a b%20é")
-    write_warc(rows.coalesce(1), folder, compression=compression, file_bytes=40_000, split_bytes=2000)
+    write_warc(
+        rows.coalesce(1), folder, compression=compression, file_bytes=40_000, split_bytes=2000
+    )
     found = read_warc(spark, folder, [*rows.columns, "file"], partition_bytes=10_000)
     assert bag(found.select(rows.columns)) == bag(some_records())
     assert len(bag(found.select("file"))) == 2 and found.rdd.getNumPartitions() > 4
@@ -47,19 +50,22 @@ def test_header_filters_are_pushed_down_with_the_null_rules_of_sql(spark, tmp_pa
     rows = rows.withColumn("content_length", F.length("payload"))
     for condition in [
         "record_type = 'response' AND content_length > 0",
-        "record_type IN ('request', 'metadata') AND NOT startswith(target_uri, 'http://site.test/1')",
+        "record_type IN ('request', 'metadata') AND NOT contains(target_uri, 'test/1')",
         "target_uri IS NULL",
     ]:
         found = read_warc(spark, str(tmp_path), rows.columns, condition)
         assert bag(found) == bag(rows.where(condition)) and " Filter " not in plan_of(found)
     condition = "length(payload) < 5 OR record_type = 'request'"
-    assert bag(read_warc(spark, str(tmp_path), rows.columns, condition)) == bag(rows.where(condition))
+    found = read_warc(spark, str(tmp_path), rows.columns, condition)
+    assert bag(found) == bag(rows.where(condition))
 
 
 def test_one_table_can_be_filtered_in_several_ways(spark, tmp_path):
     write_warc(spark.createDataFrame(some_records(), RECORDS), str(tmp_path))
     records = read_warc(spark, str(tmp_path), ["record_type", "target_uri"])
-    requests, unnamed = records.where("record_type = 'request'"), records.where("target_uri IS NULL")
+    requests, unnamed = (
+        records.where("record_type = 'request'"), records.where("target_uri IS NULL")
+    )
     assert [rows.count() for rows in (requests, unnamed, records)] == [20, 15, 60]
     assert requests.union(unnamed).union(records).count() == 95
 
@@ -93,7 +99,12 @@ def test_files_of_other_tools_are_read(spark, tmp_path):
 # Each of these is damaged on purpose.
 @pytest.mark.parametrize(
     "content",
-    [FOREIGN[1][:-6], gzip_member(FOREIGN[1])[:-12], gzip_member(FOREIGN[1])[:-8] + bytes(8), b"<p>\r\n\r\n"],
+    [
+        FOREIGN[1][:-6],
+        gzip_member(FOREIGN[1])[:-12],
+        gzip_member(FOREIGN[1])[:-8] + bytes(8),
+        b"<p>\r\n\r\n",
+    ],
 )
 def test_damage_is_reported_rather_than_skipped(content):
     with pytest.raises(ValueError, match="byte 0"):
@@ -114,16 +125,26 @@ def test_equal_payloads_of_a_hundred_bytes_are_stored_once(spark, tmp_path, eith
     pages += [(3, shared, None), (1, small, None), (2, small, None), (4, "\r\n\r\nx", None)]
     pages += [(100 + number, text, None) for number, text in enumerate(ODD_TEXTS)]
     urls = [None, "http://site.test/\r\nWARC-Type: forged"]
-    rows = spark.createDataFrame([(n, urls[i % 2], html) for i, (n, html, _) in enumerate(pages)], PAGES)
+    rows = spark.createDataFrame(
+        [(n, urls[i % 2], html) for i, (n, html, _) in enumerate(pages)], PAGES
+    )
     archive_pages(with_clashing_columns(rows), str(tmp_path))
 
     payloads = [(page_id, (html or "").encode(), first) for page_id, html, first in pages]
     assert bag(take_stock(spark, str(tmp_path))) == bag(
-        (n, len(data), hashlib.sha256(data).hexdigest(), "revisit" if first else "response", first, True)
+        (
+            n,
+            len(data),
+            hashlib.sha256(data).hexdigest(),
+            "revisit" if first else "response",
+            first,
+            True,
+        )
         for n, data, first in payloads
     )
     revisits = read_warc(spark, str(tmp_path)).where("record_type = 'revisit'")
-    assert {(row.http_head[:12], row.payload) for row in revisits.collect()} == {("HTTP/1.1 200", b"")}
+    messages = {(row.http_head[:12], row.payload) for row in revisits.collect()}
+    assert messages == {("HTTP/1.1 200", b"")}
 
 
 def test_empty_table(spark, tmp_path):
