@@ -14,7 +14,8 @@ scores, but a sequence of pieces is the BPE encoding exactly if each neighbourin
 (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023), so the filter leaves a single
 finite path.
 
-Every step works on the arcs of many inputs at once.
+Every step works on the arcs of many inputs at once. The lattice is built a window at a time, so
+even a text that is one endless word needs little memory.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from tallylake.llm.piece_model import SPACE_MARK, PieceModel, PieceType
 # An unknown character costs this much more than the least likely piece of a unigram model.
 _UNKNOWN_PENALTY = 10.0
 _CODE_POINTS = 0x110000
-_CHARACTERS_AT_ONCE = 1 << 16
+_WINDOW_CHARACTERS = 1 << 16
+_WINDOW_ARCS = 150_000
 
 
 class _Table(NamedTuple):
@@ -58,6 +60,9 @@ class _Arcs(NamedTuple):
     end: np.ndarray
     piece: np.ndarray
 
+    def take(self, wanted: np.ndarray) -> _Arcs:
+        return _Arcs(*(column[wanted] for column in self))
+
 
 class _MergeFilter:
     """Which pieces may follow each other in a BPE encoding.
@@ -181,21 +186,15 @@ class Transducer:
 
     def encode(self, segments: pa.Array) -> pa.ListArray:
         """The ids along the shortest path of each normalised segment. None may be empty."""
+        data, _ = arrays.binary_values(segments)
+        characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
         bounds = arrays.bounds_of(pc.utf8_length(segments).to_numpy())
-        firsts = np.flatnonzero(arrays.differs_from_previous(bounds[:-1] // _CHARACTERS_AT_ONCE))
-        encoded = []
-        for first, stop in zip(firsts, [*firsts[1:], len(segments)]):
-            data, _ = arrays.binary_values(segments[first:stop])
-            characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
-            own_bounds = bounds[first : stop + 1] - bounds[first]
-            path = self._shortest_path(self._compose(characters, own_bounds))
-            encoded.append(self._output(path, data, own_bounds))
-        return pa.concat_arrays(encoded)
-
-    def _compose(self, characters: np.ndarray, bounds: np.ndarray) -> _Arcs:
-        """Run the lexicon from every position, one character deeper at each pass."""
-        limit = np.repeat(bounds[1:], np.diff(bounds))
-        start, state = np.arange(len(characters)), np.zeros(len(characters), np.int64)
+        return self._output(self._shortest_path(characters, bounds), data, bounds)
+
+    def _compose(self, characters: np.ndarray, bounds: np.ndarray, first: int) -> _Arcs:
+        """The arcs of a window: the lexicon runs from all its positions, one character per pass."""
+        start = np.arange(first, min(first + _WINDOW_CHARACTERS, len(characters)))
+        limit, state = bounds[np.searchsorted(bounds, start, "right")], np.zeros_like(start)
         found, depth = [], 0
         while len(start):
             state = self._moves.get(state * _CODE_POINTS + characters[start + depth])
@@ -205,54 +204,74 @@ class Transducer:
                 piece[piece < 0] = self._fallback
             final = np.flatnonzero(piece >= 0)
             found.append((start[final], start[final] + depth, piece[final]))
-            alive = np.flatnonzero((state >= 0) & (start + depth < limit[start]))
+            alive = np.flatnonzero((state >= 0) & (start + depth < limit[start - first]))
             start, state = start[alive], state[alive]
         arcs = _Arcs(*map(np.concatenate, zip(*found)))
         order = np.argsort(arcs.start, kind="stable")
-        return _Arcs(*(column[order] for column in arcs))
+        last_start = arcs.start[order[:_WINDOW_ARCS][-1]]
+        return arcs.take(order[: np.count_nonzero(arcs.start <= last_start)])
+
+    def _shortest_path(self, characters: np.ndarray, bounds: np.ndarray) -> _Arcs:
+        """Note the best arc into every position, then walk back from all joints together.
 
-    def _shortest_path(self, arcs: _Arcs) -> _Arcs:
+        A joint is a position that no arc passes over, so that all paths meet there.
+        """
+        positions = np.arange(len(characters) + 1)
+        best = _Arcs(np.zeros_like(positions), positions, np.zeros_like(positions))
+        is_joint = positions == 0
+        arcs, distance, first = best.take(positions[:0]), np.zeros(0), 0
+        while first < len(characters):
+            arcs = _Arcs(*map(np.concatenate, zip(arcs, self._compose(characters, bounds, first))))
+            stop = arcs.start[-1] + 1
+            window = positions[first + 1 : stop + 1]
+            furthest = np.maximum.accumulate(arcs.end)[np.searchsorted(arcs.start, window) - 1]
+            is_joint[window] = furthest == window
+            distance = self._distances(arcs, distance, is_joint, first, stop)
+
+            # Among equally short ways, the one whose last piece starts first is taken.
+            ending = np.flatnonzero((arcs.end <= stop) & np.isfinite(distance))
+            ending = ending[np.lexsort((distance[ending], arcs.end[ending]))]
+            chosen = arcs.take(ending[arrays.differs_from_previous(arcs.end[ending])])
+            best.start[chosen.end], best.piece[chosen.end] = chosen.start, chosen.piece
+            arcs, distance, first = arcs.take(arcs.end >= stop), distance[arcs.end >= stop], stop
+
+        on_path, current = is_joint.copy(), np.flatnonzero(is_joint)
+        while len(current):
+            current = best.start[current]
+            current = current[~is_joint[current]]
+            on_path[current] = True
+        return best.take(np.flatnonzero(on_path)[1:])
+
+    def _distances(
+        self, arcs: _Arcs, known: np.ndarray, is_joint: np.ndarray, first: int, stop: int
+    ) -> np.ndarray:
         """Viterbi over the arcs, which are the states once the filter remembers the last piece.
 
-        All paths meet at the positions that no arc passes over. The stretches between them are
-        independent, so they are all advanced together, one position at each pass.
+        Distances count from the last joint, and are ``known`` for the arcs that reach into the
+        window. The stretches between joints are independent, so one pass advances them all.
         """
-        positions = arcs.end[-1]
-        leaving = np.searchsorted(arcs.start, np.arange(positions + 1))
-        furthest = np.maximum.accumulate(arcs.end[leaving[1:] - 1])
-        is_joint = np.append(True, furthest == np.arange(1, positions + 1))
-        last_joint = np.maximum.accumulate(np.where(is_joint, np.arange(positions + 1), 0))
-
-        inner = np.flatnonzero(~is_joint[arcs.end])
-        depth = (arcs.end - last_joint[arcs.end])[inner]
+        window = np.arange(first, stop + 1)
+        leaving = np.searchsorted(arcs.start, window)
+        last_joint = np.maximum.accumulate(np.where(is_joint[window], window, first))
+        inner = np.flatnonzero((arcs.end < stop) & ~is_joint[arcs.end])
+        depth = arcs.end[inner] - last_joint[arcs.end[inner] - first]
         order = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
         inner, depth = inner[order], depth[order]
-        fan_out = np.diff(leaving)[arcs.end[inner]]
+
+        fan_out = np.diff(leaving)[arcs.end[inner] - first]
         before, depth = np.repeat(inner, fan_out), np.repeat(depth, fan_out)
-        after = arrays.ranges(leaving[arcs.end[inner]], fan_out)
+        after = arrays.ranges(leaving[arcs.end[inner] - first], fan_out)
         if self._filter:
             finite = np.flatnonzero(self._filter.allows(arcs.piece[before], arcs.piece[after]))
             before, after, depth = before[finite], after[finite], depth[finite]
 
         weight = self._weights[arcs.piece]
         distance = np.where(is_joint[arcs.start], weight, np.inf)
+        distance[: len(known)] = known
         passes = np.flatnonzero(arrays.differs_from_previous(depth))[1:]
         for sources, targets in zip(np.split(before, passes), np.split(after, passes)):
             np.minimum.at(distance, targets, distance[sources] + weight[targets])
-
-        # Among equally short ways, the one whose last piece starts first is taken.
-        none = len(distance)
-        previous = np.full(none, none)
-        is_shortest = distance[before] + weight[after] == distance[after]
-        np.minimum.at(previous, after[is_shortest], before[is_shortest])
-        last = np.flatnonzero(is_joint[arcs.end] & np.isfinite(distance))
-        last = last[np.lexsort((distance[last], arcs.end[last]))]
-        current, on_path = last[arrays.differs_from_previous(arcs.end[last])], np.zeros(none, bool)
-        while len(current):
-            on_path[current] = True
-            current = previous[current]
-            current = current[current != none]
-        return _Arcs(*(column[on_path] for column in arcs))
+        return distance
 
     def _output(self, path: _Arcs, data: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         """The path's labels, where a fallback arc writes one id for each byte of its character."""

@@ -5,10 +5,9 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from tallylake.llm import pieces, queries
+from tallylake.llm import pieces, queries, transducer
 from tallylake.llm.piece_model import PieceModel
 from tallylake.llm.shipping import tokenizer_path
-from tallylake.llm.transducer import Transducer
 from tallylake.llm.words import WordCache
 from tests.llm.support import ODD_TEXTS, corpus, sample, with_clashing_columns
 
@@ -29,9 +28,9 @@ def compiled(model_file, settings):
 
 
 def shortest_paths(model, texts):
-    transducer = Transducer(model)
-    segments = transducer.segments(transducer.normalize(pa.array(texts)))
-    ids, bounds = WordCache(transducer.encode).ids(*segments)
+    machine = transducer.Transducer(model)
+    segments = machine.segments(machine.normalize(pa.array(texts)))
+    ids, bounds = WordCache(machine.encode).ids(*segments)
     return [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])]
 
 
@@ -70,6 +69,14 @@ def test_character_map_rewrites_as_the_library_does(model_file, rules, spaces):
     assert model.character_map and shortest_paths(model, texts) == library.encode(texts)
 
 
+def test_paths_carry_over_from_window_to_window(model_file, monkeypatch):
+    monkeypatch.setattr(transducer, "_WINDOW_CHARACTERS", 23)
+    monkeypatch.setattr(transducer, "_WINDOW_ARCS", 40)
+    model, library = compiled(model_file, b"")
+    texts = [*hard_texts(model)[:5400:20], " " * 300, "=" * 300]
+    assert shortest_paths(model, texts) == library.encode(texts)
+
+
 def test_shortest_path_is_the_likeliest_unigram_encoding(model_file):
     model, library = compiled(model_file, AS_UNIGRAM + NO_DUMMY_PREFIX)
     # Spaces score -1e9 in this vocabulary, which swamps the library's single-precision sums.
