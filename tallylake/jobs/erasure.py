@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.days import days_in
+from tallylake.jobs.serving import forget_publications
 from tallylake.lake import Lake
 from tallylake.operators.skew import look_up
 from tallylake.schemas import ADDITION, STAGED, STORED_SUMMARY, sql_name
@@ -125,6 +126,8 @@ def _erase_history(lake: Lake, active: DataFrame) -> int:
         named = read(shelf).withColumn("name", F.substring_index(below, "/", 1))
         affected = _places_to_erase(named, active, ["name"]).select("name").distinct()
         for (name,) in affected.collect():
+            if not rewritten:
+                forget_publications(lake)
             lake.erasures.begin(_erased(read(shelf, name), active), shelf=number, name=name)
             finish()
             rewritten += 1

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tallylake import cli
-from tallylake.schemas import BRONZE, NOTICE, RATES, SUMMARY, TOTALS, UNROUNDED_GOLD
+from tallylake.schemas import BRONZE, NOTICE, PURCHASE, RATES, SUMMARY, TOTALS, UNROUNDED_GOLD
 from tallylake.sources.database import Database
 from tallylake.streaming.distinct import read_distinct
 from tallylake.streaming.totals import TopLists
@@ -14,6 +14,7 @@ from tests.support import (
     date,
     deliver,
     drop_file,
+    frame,
     gold_row,
     notice,
     purchase,
@@ -53,7 +54,9 @@ def test_days_are_loaded_corrected_and_reported(spark, lake, run, bronze, tmp_pa
 
     assert "no_customer" in run("rejects")
     assert "Quill" in run("changes", "--since", 3) and "Quill" not in run("drift")
-    assert "snapshots" in run("superseded", "--keep", 1)
+    assert "additions" not in run("superseded", "--keep", 1)
+    run("compact")
+    assert "additions" in run("superseded", "--keep", 1)
     assert "restated" in run("withdraw-day", *FIRST_DAY)
     run("top", "--places", 1, "--output", tmp_path / "top")
     assert totals_of(spark.read.parquet(str(tmp_path / "top"))) == {2: 40}
@@ -98,6 +101,25 @@ def test_notices_and_gold_rows_are_followed(lake, run, bronze, inbox, tmp_path):
     assert summary_totals(lake) == {1: 15, 2: 10}
 
 
+def test_odd_files_are_added_and_the_lake_is_looked_after(spark, lake, run, tmp_path, settings):
+    database = Database.embedded(spark)
+    settings("spark.tallylake.jdbc.url", database.url)
+    run("create-tables", on_lake=False)
+    loose = drop_file(tmp_path, "found/a.csv", csv_line(1))
+    assert "succeeded" in run("run-day", *FIRST_DAY, "--input-path", loose, "--publish")
+    assert totals_of(database.read("customer_summary", TOTALS)) == {1: 15}
+
+    drop_file(tmp_path, "found/b.csv", csv_line(2) + ",north")
+    wider = ("--input-path", tmp_path / "found", "--schema", f"{PURCHASE.toDDL()}, till STRING")
+    assert "Read 1 rows" in run("add-files", *FIRST_DAY, *wider)
+    assert "Compacted 1 days" in run("compact")
+    assert cli.main(["erase", "--lake", lake.root, "--retention-days", "9"]) == 1
+    lake.bronze.replace(frame(spark, BRONZE, [purchase(1)]))
+    run("erase", "--retention-days", 9)
+    left = lake.silver.read().select("full_name", "till").collect()
+    assert sorted(left) == [("", "north"), ("Ada Quill", None)]
+
+
 def test_query_is_run_by_name(run, data_dir):
     arguments = ("--name", "top_five_customers", "--tables", f"{data_dir}/sf0.001")
     assert "total_spent_aud" in run("query", *arguments, on_lake=False)
