@@ -121,7 +121,7 @@ class DayTable:
     def list_files(self) -> DataFrame:
         """The day and the ``length`` in bytes of every data file. No content is read."""
         day = StructType([self._given[name] for name in self.partition_by])
-        if not self._folder.exists():
+        if not self.days():
             return no_rows(self.spark, columns(day, length=LongType()))
         listing = self.spark.read.format("binaryFile").schema(f"{_FILE_STATUS}, {day.toDDL()}")
         with batched_listing(self.spark):
