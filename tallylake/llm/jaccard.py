@@ -4,26 +4,29 @@ The method follows Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity
 
 1. Equal shingle sets become one. Sets with too many tokens of their own to link are put aside.
 2. Similar sets are partitioned into groups. Each is compared with the most typical set that shares
-   one of its min-hashes, and a group is whatever these verified links connect.
+   one of its min-hashes, and a group is whatever these verified links connect. Small groups of
+   variants of one text are bundled, and a bundle then stands in for its groups.
 3. The matrix stores each group's token union. Tokens that no other group has are left out.
 4. Every set is a query, and its overlap with a group's union bounds that with any member. The bound
    is taken only for the groups that share one of the query's rarest tokens early enough, which are
    the prefix and position filters of Xiao et al., "Efficient Similarity Joins" (2008).
 5. Only the groups that qualify are opened, and their members compared with the query exactly.
 
-Min-hashes only decide how much is left for the last two steps; no link depends on luck. A group is
-connected already, so its own pairs are never listed, and of two groups only the smaller one asks.
-A huge group of near copies therefore costs work in proportion to its size.
+Min-hashes only decide how much is left for the last two steps; no link depends on luck. A large
+group is connected already, so a huge group of near copies costs work in proportion to its size.
+Opening is a matrix product of two bounded blocks, which returns no more links than it has sets.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm import shingles
+from tallylake.llm import arrays, shingles
 from tallylake.llm.frames import broadcast_if_small, join_by_row, row_key, spare_name
 from tallylake.operators.linking import connect
 from tallylake.operators.skew import MOST_HOT_GROUPS, look_up
@@ -32,8 +35,9 @@ from tallylake.sources.workspace import keep
 WIDTH = 5
 PERCENT = 80
 # A group is stored and opened in parts of about this many members, which different tasks can take.
-MEMBERS_PER_PART = 64
+MEMBERS_PER_PART = 128
 HOT_TOKEN_HOLDERS = 256
+_TOKENS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -54,11 +58,15 @@ class _Threshold:
         return self.links(shared, size, size)
 
     def verifies(self, tokens: Column, other: Column, size: Column, other_size: Column) -> Column:
-        """The exact test. It intersects the tokens only if there are enough of them."""
-        overlap = F.size(F.array_intersect(tokens, other)).cast("long")
+        """The test on their overlap. It intersects the tokens only if there are enough of them."""
+        overlap = F.size(F.array_intersect(other, tokens)).cast("long")
         most = F.least(F.size(tokens), F.size(other)).cast("long")
         return self.links(most, size, other_size) & self.links(overlap, size, other_size)
 
+    def prefix(self, tokens: Column, size: Column) -> Column:
+        """The first of the shared ``tokens``, of which every partner has at least one."""
+        return F.slice(tokens, 1, (F.size(tokens) - self.least_overlap(size) + 1).cast("int"))
+
 
 def near_duplicate_classes(
     docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
@@ -188,36 +196,73 @@ def _as_links(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _links_between_groups(sets: DataFrame, members: DataFrame, threshold: _Threshold) -> DataFrame:
-    """Bound and open in cells of one part of a group and one ``lane`` of the sets that ask it."""
-
-    def reaches(side: str) -> Column:
-        """Whether the asking set has enough tokens in common with a union, or with a member."""
-        cell = " AND ".join(f"asking.{key} = {side}.{key}" for key in ("other", "part", "lane"))
-        columns = "asking.tokens", f"{side}.tokens", "asking.size", f"{side}.size"
-        return F.expr(cell) & threshold.verifies(*map(F.col, columns))
+    """Bound and open in cells of one part of a bundle and one ``lane`` of the sets that ask it."""
 
     def every_part(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), _parts(F.col(count)) - 1))
 
+    own, cell = F.col("set"), ["bundle", "part", "lane"]
     queries = _queries(sets, members, threshold)
-    nearby = keep(_nearby_groups(queries, threshold), "nearby-groups")
-    asked = keep(nearby.groupBy("other").agg(F.count("*").alias("askers")), "asked-groups")
+    sizes = keep(queries.groupBy("bundle").agg(_count()), "bundle-sizes")
+    parted = look_up(queries, sizes, ["bundle"], own)
+    parted = parted.withColumn("part", F.pmod(own, _parts(F.col("members"))))
+    union = F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union")
+    matrix = keep(
+        parted.groupBy("bundle", "part").agg(union, F.min("size").alias("least")), "matrix"
+    )
+
+    nearby = keep(_nearby_bundles(parted, threshold), "nearby-groups")
+    asked = keep(nearby.groupBy("bundle").agg(F.count("*").alias("askers")), "asked-groups")
+    asking = queries.drop("bundle").join(broadcast_if_small(nearby), "set")
     asking = (
-        look_up(queries.join(broadcast_if_small(nearby), "set"), asked, ["other"], F.col("set"))
-        .withColumn("lane", F.pmod("set", _parts(F.col("askers"))))
-        .withColumn("part", every_part("other_members"))
+        look_up(asking, asked, ["bundle"], own)
+        .withColumn("lane", F.pmod(own, _parts(F.col("askers"))))
+        .withColumn("part", every_part("members"))
     )
-    parted = queries.withColumnRenamed("group", "other")
-    parted = parted.withColumn("part", F.pmod("set", _parts(F.col("members"))))
-    union = F.array_distinct(F.flatten(F.collect_list("tokens")))
-    matrix = parted.groupBy("other", "part").agg(union.alias("tokens"), F.min("size").alias("size"))
     matrix, opened = (
-        look_up(rows, asked, ["other"], F.col("part")).withColumn("lane", every_part("askers"))
-        for rows in (keep(matrix, "matrix"), parted)
+        look_up(rows, asked, ["bundle"], F.col("part")).withColumn("lane", every_part("askers"))
+        for rows in (matrix, parted)
+    )
+    bound = threshold.verifies(*map(F.col, ("tokens", "union", "size", "least")))
+    qualifying, opened = (
+        rows.select(*[F.col(name).alias(name) for name in (*cell, "group", "size", "tokens")])
+        for rows in (asking.join(matrix, cell).where(bound), opened)
+    )
+    cells = qualifying.groupBy(*cell).cogroup(opened.groupBy(*cell))
+    return cells.applyInArrow(
+        lambda one, other: _open(one, other, threshold), "high long, low long"
     )
-    qualifying = asking.alias("asking").join(matrix.alias("matrix"), reaches("matrix"), "left_semi")
-    linked = qualifying.join(opened.alias("opened"), reaches("opened"), "left_semi")
-    return _as_links(linked, "group", "other")
+
+
+def _open(asking: pa.Table, members: pa.Table, threshold: _Threshold) -> pa.Table:
+    """Compare two blocks of sets, and link each group to the least that it is connected with."""
+    sizes, groups = (
+        np.concatenate([asking[name].to_numpy(), members[name].to_numpy()])
+        for name in ("size", "group")
+    )
+    split = len(asking)
+    overlaps = _overlaps(asking["tokens"], members["tokens"])
+    one, other = np.nonzero(threshold.links(overlaps, sizes[:split, None], sizes[split:]))
+    other, least = other + split, groups.copy()
+    while (least[one] != least[other]).any():
+        np.minimum.at(least, one, least[other])
+        np.minimum.at(least, other, least[one])
+    return pa.table({"high": groups[least < groups], "low": least[least < groups]})
+
+
+def _overlaps(some: pa.ChunkedArray, others: pa.ChunkedArray) -> np.ndarray:
+    """How many tokens each of some lists has in common with each of the others."""
+    (tokens, bounds), (other_tokens, other_bounds) = map(arrays.list_values, (some, others))
+    distinct, column = arrays.factorize(np.concatenate([tokens, other_tokens]))
+    row = arrays.owners(np.concatenate([np.diff(bounds), np.diff(other_bounds)]))
+    overlaps = np.zeros((len(some), len(others)), np.int64)
+    for first in range(0, len(distinct), _TOKENS_AT_ONCE):
+        width = min(_TOKENS_AT_ONCE, len(distinct) - first)
+        here = (column >= first) & (column < first + width)
+        has = np.zeros((len(some) + len(others), width), np.float32)
+        has[row[here], column[here] - first] = 1
+        overlaps += (has[: len(some)] @ has[len(some) :].T).astype(np.int64)
+    return overlaps
 
 
 def _queries(sets: DataFrame, members: DataFrame, threshold: _Threshold) -> DataFrame:
@@ -247,40 +292,44 @@ def _queries(sets: DataFrame, members: DataFrame, threshold: _Threshold) -> Data
         .join(members, "set")
         .where(F.size("tokens") >= threshold.least_overlap(F.col("size")))
     )
-    return keep(queries, "queries")
+    # Variants of a text differ in their rarest tokens, but mostly agree on their prefixes' ends.
+    prefix = threshold.prefix(F.col("tokens"), F.col("size"))
+    half = ((F.size(prefix) + 1) / 2).cast("int")
+    is_large = F.col("members") >= MEMBERS_PER_PART
+    bundle = F.when(is_large, F.col("group")).otherwise(F.array_min(F.slice(prefix, -half, half)))
+    bundled = queries.withColumns(
+        {"bundle": F.xxhash64(is_large, bundle), "is_connected": is_large}
+    )
+    return keep(bundled.drop("members"), "queries")
 
 
-def _nearby_groups(queries: DataFrame, threshold: _Threshold) -> DataFrame:
-    """For each query ``set`` the ``other``, larger groups in which it may have a partner.
+def _nearby_bundles(queries: DataFrame, threshold: _Threshold) -> DataFrame:
+    """For each query ``set`` the bundles, from its own size up, in which it may have a partner.
 
     Two sets overlap in at most the ``rest`` of either from their first common token on, and in a
     link that rest is tight for at least one of them. So the index has a second layer with the tight
     places alone, and many loose variants of one text never meet each other.
     """
     size, rest = F.col("size"), F.col("rest")
-    prefix = F.slice(
-        "tokens", 1, (F.size("tokens") - threshold.least_overlap(size) + 1).cast("int")
-    )
+    places = F.posexplode(threshold.prefix(F.col("tokens"), size)).alias("at", "token")
     probes = (
         queries.withColumn("shared", F.size("tokens").cast("long"))
-        .select(
-            "set", "group", "members", size, "shared", F.posexplode(prefix).alias("at", "token")
-        )
+        .select("set", "bundle", "members", "is_connected", size, "shared", places)
         .withColumn("rest", F.col("shared") - F.col("at"))
     )
     is_tight = threshold.is_tight(rest, size)
     layers = F.when(is_tight, F.lit([False, True])).otherwise(F.lit([False]))
     index = (
         probes.withColumn("tight_only", F.explode(layers))
-        .groupBy("token", "tight_only", "group", "members")
+        .groupBy("token", "tight_only", F.struct("members", "bundle").alias("other"))
         .agg(F.min(size).alias("other_size"), F.max(rest).alias("other_rest"))
-        .withColumnsRenamed({"group": "other", "members": "other_members"})
     )
     probes = probes.withColumn("tight_only", ~is_tight)
+    own, other = F.struct("members", "bundle"), F.col("other")
     return (
         look_up(probes, keep(index, "rare-tokens"), ["token", "tight_only"], F.col("set"))
-        .where(F.array("members", "group") < F.array("other_members", "other"))
+        .where((own < other) | (own == other) & F.expr("members > 1 AND NOT is_connected"))
         .where(threshold.links(F.least(rest, "other_rest"), size, F.col("other_size")))
-        .select("set", "other", "other_members")
+        .select("set", "other.*")
         .distinct()
     )

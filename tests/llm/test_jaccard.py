@@ -87,6 +87,21 @@ def test_large_group_of_near_copies_is_never_opened(spark, monkeypatch):
     assert stored["leader-pairs"].count() < 2 * 1500 and stored["nearby-groups"].isEmpty()
 
 
+def test_variants_without_their_original_are_compared_in_blocks(spark, monkeypatch):
+    stored, keep = {}, jaccard.keep
+    monkeypatch.setattr(
+        jaccard, "keep", lambda rows, name: stored.setdefault(name, keep(rows, name))
+    )
+    chance, words = random.Random(8), prose(8, 150).split()
+    edits = [chance.sample(range(5, 145), 2) for _ in range(400)]
+    texts = [
+        " ".join(f"typo{number}" if place in edited else word for place, word in enumerate(words))
+        for number, edited in enumerate(edits)
+    ]
+    assert bag(jaccard.near_duplicate_classes(corpus(spark, texts))) == brute_force(texts)
+    assert stored["nearby-groups"].count() < 10 * len(texts)
+
+
 @pytest.mark.parametrize("share", [1.0, 0.4])
 def test_private_tokens_are_never_overcounted(spark, share):
     texts = families(5, 80) * 2
