@@ -40,7 +40,8 @@ def spread_over_tasks(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         4 * spark.sparkContext.defaultParallelism,
     )
-    return rows.repartition(min(groups, most), *keys)
+    # Spare partitions make it rare that two groups land in one.
+    return rows.repartition(min(4 * groups, most), *keys)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

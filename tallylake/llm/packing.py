@@ -32,7 +32,7 @@ END_ID = 0
 OPEN_SEQUENCES = 4096
 WAVES_PER_SHARD = 4
 TEXT_BYTES_PER_SHARD = 128 << 20
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _SHARD_SHIFT = 36
 
 
@@ -167,7 +167,8 @@ def _cut_batches(batches: Batches, cache: Broadcast, length: int, end_id: int) -
 
 def _place_batches(batches: Batches, capacity: int, most_open: int) -> Batches:
     current, bins = None, None
-    for batch in batches:
+    # Pieces carry their ids, so they go back in small batches.
+    for batch in (whole[n : n + 512] for whole in batches for n in range(0, len(whole), 512)):
         places = []
         for shard, size in zip(batch["sequence_id"].to_pylist(), batch["length"].to_pylist()):
             if shard != current:

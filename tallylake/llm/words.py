@@ -99,7 +99,7 @@ class WordCache:
     """
 
     def __init__(
-        self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 48 << 20
+        self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 32 << 20
     ) -> None:
         self._encode, self._capacity = encode, capacity
         self._clear()
