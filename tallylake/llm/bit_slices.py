@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import arrays
 from tallylake.llm.frames import parts_for, spread_over_tasks
-from tallylake.llm.shipping import ship_library
+from tallylake.llm.shipping import prepare_tasks
 from tallylake.sources.workspace import keep
 
 SCALE = 256
@@ -97,7 +97,7 @@ def search(
 
 
 def _in_blocks(vectors: DataFrame, rows_per_block: int) -> tuple[GroupedData, int]:
-    ship_library(vectors.sparkSession)
+    prepare_tasks(vectors.sparkSession)
     size = parts_for(vectors.count(), rows_per_block)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(size)).alias("block")
     dealt = spread_over_tasks(vectors.select(block, "vec_id", "vector"), size, "block")

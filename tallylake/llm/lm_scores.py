@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import arrays
 from tallylake.llm.frames import broadcast_if_small, parts_for, spread_over_tasks
-from tallylake.llm.shipping import ship_library
+from tallylake.llm.shipping import prepare_tasks
 from tallylake.llm.words import Batches, Words, slices
 from tallylake.sources.workspace import keep
 
@@ -75,7 +75,7 @@ def score_documents(
     uniform. Repeated rows are each counted and scored, and a null id is not in the target. Other
     columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     doc_id = F.col("doc_id").cast("long")
     marks = keep(target_ids.select(doc_id, F.lit(True).alias("target")).distinct(), "target-ids")
     texts = docs.select(doc_id, "text").join(broadcast_if_small(marks), "doc_id", "left")

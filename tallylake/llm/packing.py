@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallylake.llm import arrays
 from tallylake.llm.frames import parts_for, spread_over_tasks
-from tallylake.llm.shipping import read_file, ship_library
+from tallylake.llm.shipping import prepare_tasks, read_file
 from tallylake.llm.word_encoder import WordEncoder
 from tallylake.llm.words import Batches, WordCache, Words, slices
 
@@ -49,7 +49,7 @@ def cut_pieces(
     any other. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     cache = spark.sparkContext.broadcast(WordCache(WordEncoder(read_file(spark, tokenizer_file))))
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         partial(_cut_batches, cache=cache, length=length, end_id=end_id),
@@ -75,7 +75,7 @@ def pack(
     Other columns are carried along, so drop ``ids`` first if only the layout is wanted. Pieces of
     equal length arrive by id, and repeated pieces each get a place of their own.
     """
-    ship_library(pieces.sparkSession)
+    prepare_tasks(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     places = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
     lot = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards * WAVES_PER_SHARD))

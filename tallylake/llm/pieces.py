@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import arrays
 from tallylake.llm.piece_model import SPACE_MARK, PieceModel, PieceType
-from tallylake.llm.shipping import read_file, ship_library
+from tallylake.llm.shipping import prepare_tasks, read_file
 from tallylake.llm.transducer import Transducer
 from tallylake.llm.words import Batches, WordCache, slices
 
@@ -36,7 +36,7 @@ def encode(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
     those with a null id. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     model = PieceModel.parse(read_file(spark, model_file))
     transducer = Transducer(model)
     tools = spark.sparkContext.broadcast(
@@ -54,7 +54,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     reads as the unknown piece, and each byte that is not valid UTF-8 as U+FFFD.
     """
     spark = encoded.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     model = PieceModel.parse(read_file(spark, model_file))
     task = partial(_decode_batches, surfaces=spark.sparkContext.broadcast(Surfaces(model)))
     ids = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))

@@ -9,7 +9,7 @@ This is split fixed-sequence testing from Angelopoulos et al., "Learn then Test"
    the allowed share of good documents.
 
 Stopping at the first failed test corrects for the many cutoffs that were tried, and each stratum
-gets an equal part of the error probability (Bonferroni). Only histograms reach the driver.
+gets an equal part of the error probability (Bonferroni). Only histograms are collected.
 """
 
 from __future__ import annotations

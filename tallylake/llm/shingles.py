@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import arrays
 from tallylake.llm.frames import parts_for, row_key, spread_over_tasks
-from tallylake.llm.shipping import ship_library
+from tallylake.llm.shipping import prepare_tasks
 from tallylake.llm.words import Batches, Words, slices
 
 MIN_HASHES = 4
@@ -56,7 +56,7 @@ class _Sets(NamedTuple):
 
 def fingerprints(docs: DataFrame, width: int) -> DataFrame:
     """For every row its key ``row``, the fingerprint ``set`` of its shingles and their ``size``."""
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select(row_key().alias("row"), "text")
     schema = texts.select("row", *[F.lit(0).cast("long").alias(x) for x in ("set", "size")]).schema
 

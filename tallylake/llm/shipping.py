@@ -12,10 +12,23 @@ from pyspark.sql import SparkSession
 
 from tallylake.sources.files import Folder
 
+BATCH_BYTES = 7 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "tallylake-tasks.zip"
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Get a session ready for this library's Python tasks.
+
+    Unless the session chooses their size, Arrow batches are made smaller than Spark's 64 MB. Tasks
+    work on a few MB at a time anyway, and each batch exists several times outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable in Python tasks, once per application.
 
     Spark keeps the archive among the application's files, and hands it to every new executor too.

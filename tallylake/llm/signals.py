@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallylake.llm import arrays
-from tallylake.llm.shipping import ship_library
+from tallylake.llm.shipping import prepare_tasks
 from tallylake.llm.words import Batches, Words, slices
 
 REPEAT_WINDOW = 3
@@ -40,7 +40,7 @@ def measure(docs: DataFrame) -> DataFrame:
     Null and empty texts count 0 throughout. Every row is returned with its other columns, except
     those named like a count.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     docs = docs.drop(*COUNTS)
     # Python tasks cannot take every column name, so the other columns travel under numbers.
     numbered = docs.toDF(*[x if x == "text" else f"_{n}" for n, x in enumerate(docs.columns)])

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallylake.llm.shipping import ship_library
+from tallylake.llm.shipping import prepare_tasks
 from tallylake.llm.warc_records import HTTP_MESSAGE, Record, gzip_member, read_records, record_bytes
 from tallylake.sources.files import Folder, arrow_uri, new_name
 
@@ -79,7 +79,7 @@ _COMPARISONS: dict[type, Callable] = {
 
 def register(spark: SparkSession) -> None:
     """Make the format ``warc`` known to the session, and let Spark hand filters to it."""
-    ship_library(spark)
+    prepare_tasks(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
