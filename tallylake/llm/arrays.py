@@ -8,6 +8,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+_MATRIX_CELLS = 1 << 22
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     bounds = np.zeros(len(sizes) + 1, np.int64)
@@ -84,6 +86,29 @@ def list_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(sizes)
 
 
+def overlaps(some: pa.Array | pa.ChunkedArray, others: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """How many distinct values each of some lists has in common with each of the others.
+
+    It is a product of incidence matrices, a few MB at a time, over the values that both sides have.
+    """
+    (values, bounds), (other_values, other_bounds) = map(list_values, (some, others))
+    distinct, column = factorize(np.concatenate([values, other_values]))
+    row = owners(np.concatenate([np.diff(bounds), np.diff(other_bounds)]))
+    sides = np.split(column, [len(values)])
+    on_both = np.all([np.bincount(side, minlength=len(distinct)) for side in sides], axis=0)
+    row, column = row[on_both[column]], bounds_of(on_both)[column[on_both[column]]]
+
+    lists, columns = len(some) + len(others), int(on_both.sum())
+    at_once = _MATRIX_CELLS // (lists + 1) + 1
+    common = np.zeros((len(some), len(others)), np.int64)
+    for first in range(0, columns, at_once):
+        has = np.zeros((lists, min(at_once, columns - first)), np.float32)
+        here = (column >= first) & (column < first + at_once)
+        has[row[here], column[here] - first] = 1
+        common += (has[: len(some)] @ has[len(some) :].T).astype(np.int32)
+    return common
+
+
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     """Runs of bytes as Arrow values, without a copy."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]

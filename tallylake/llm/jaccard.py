@@ -20,6 +20,7 @@ Opening is a matrix product of two bounded blocks, which returns no more links t
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import arrays, shingles
 from tallylake.llm.frames import broadcast_if_small, join_by_row, row_key, spare_name
+from tallylake.llm.link_counts import rows_in_reach
 from tallylake.operators.linking import connect
 from tallylake.operators.skew import MOST_HOT_GROUPS, look_up
 from tallylake.sources.workspace import keep
@@ -37,7 +39,9 @@ PERCENT = 80
 # A group is stored and opened in parts of about this many members, which different tasks can take.
 MEMBERS_PER_PART = 128
 HOT_TOKEN_HOLDERS = 256
-_TOKENS_AT_ONCE = 1 << 15
+_CLASS_COLUMNS = (
+    "row.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "component_size"
+)
 
 
 @dataclass(frozen=True)
@@ -68,6 +72,14 @@ class _Threshold:
         return F.slice(tokens, 1, (F.size(tokens) - self.least_overlap(size) + 1).cast("int"))
 
 
+class _Connected(NamedTuple):
+    """Stored tables of each row's set, of the linkable sets' tokens, and of their classes."""
+
+    rows: DataFrame
+    sets: DataFrame
+    roots: DataFrame
+
+
 def near_duplicate_classes(
     docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
 ) -> DataFrame:
@@ -80,17 +92,29 @@ def near_duplicate_classes(
     A null text, or one without words, links with nothing. Each row is judged by its own text, also
     where ids repeat, and a null id is never the least. Other columns are ignored.
     """
-    return _classes(docs, width, _Threshold(percent)).select(
-        "row.doc_id",
-        F.col("size").alias("n_shingles"),
-        F.col("first.doc_id").alias("component_id"),
-        "component_size",
-    )
+    return _classes(_connect(docs, width, _Threshold(percent))).selectExpr(*_CLASS_COLUMNS)
+
+
+def similarity_join(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``near_duplicate_classes`` with ``n_links``, the other rows that each links with.
+
+    Equal texts link, repeated rows too. A null text, or one without words, has no links.
+    """
+    found, key = _connect(docs, width, _Threshold(percent)), ["set", "size"]
+    copied = found.rows.where("size > 0").groupBy(*key).agg(F.count("*").alias("copies"))
+    copied = keep(copied.where("copies > 1"), "copied-sets")
+    varied = keep(found.roots.where("set != root").select("root").distinct(), "varied-classes")
+    variants = look_up(found.roots, varied, ["root"], F.col("set")).join(copied, key, "left")
+    variants = keep(variants.fillna(1, "copies"), "varied-sets")
+    reached = rows_in_reach(found.sets.join(broadcast_if_small(variants), key), percent)
+    links = reached.union(copied).groupBy(*key).agg((F.max("reach") - 1).alias("n_links"))
+    rows = look_up(_classes(found), keep(links, "link-counts"), key, F.col("row"), "left")
+    return rows.selectExpr(*_CLASS_COLUMNS, "coalesce(n_links, 0) AS n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """One row of each class of ``near_duplicate_classes``: that with the least id, in full."""
-    crowded = _classes(docs, width, _Threshold(percent)).where("component_size > 1")
+    crowded = _classes(_connect(docs, width, _Threshold(percent))).where("component_size > 1")
     rows = crowded.groupBy("row", (F.col("row") == F.col("first")).alias("stays")).count()
     surplus = keep(rows.where("NOT stays OR count > 1"), "near-duplicates")
     left = join_by_row(docs, surplus.select("row"), "left_anti")
@@ -102,19 +126,23 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
     return left.union(copies.dropDuplicates([key]).drop(key))
 
 
-def _classes(docs: DataFrame, width: int, threshold: _Threshold) -> DataFrame:
-    """Each ``row`` with its ``size``, the ``first`` row of its class and the ``component_size``."""
+def _connect(docs: DataFrame, width: int, threshold: _Threshold) -> _Connected:
     if width < 1 or not 0 < threshold.percent <= 100:
         raise ValueError("Shingles need at least one word, and the percentage lies from 1 to 100")
     docs = docs.select("doc_id", "text")
     rows = keep(shingles.fingerprints(docs, width), "fingerprints")
-    worded = rows.where("size > 0")
-    sets = _linkable_sets(docs, worded, width, threshold)
+    sets = _linkable_sets(docs, rows.where("size > 0"), width, threshold)
     members = _partition(sets, threshold)
     merged = connect(_links_between_groups(sets, members, threshold)).toDF("group", "root")
     roots = look_up(members, keep(merged, "merged-groups"), ["group"], F.col("set"), "left")
     roots = keep(roots.select("set", "size", F.coalesce("root", "group").alias("root")), "roots")
+    return _Connected(rows, sets, roots)
 
+
+def _classes(found: _Connected) -> DataFrame:
+    """Each ``row`` with its ``size``, the ``first`` row of its class and the ``component_size``."""
+    rows, roots = found.rows, found.roots
+    worded = rows.where("size > 0")
     # The size joins the fingerprint as a second witness that two rows have the same set.
     own_class = F.when(F.col("root").isNull(), F.col("size")).otherwise(0)
     classed = worded.join(broadcast_if_small(roots), ["set", "size"], "left").withColumns(
@@ -150,7 +178,15 @@ def _linkable_sets(
     )
     linkable = keep(linkable.select("row", "set", "size", "shared"), "linkable")
     sets = shingles.token_sets(join_by_row(docs, linkable.select("row"), "left_semi"), width)
-    return keep(sets.join(broadcast_if_small(linkable.drop("row")), "set"), "token-sets")
+    sets = keep(sets.join(broadcast_if_small(linkable.drop("row")), "set"), "token-sets")
+
+    # Rows that are equal in both id and text have each given their set. Only these are shuffled.
+    if sets.count() == linkable.count():
+        return sets
+    repeated = keep(sets.groupBy("set").count().where("count > 1").select("set"), "repeated-sets")
+    repeated = broadcast_if_small(repeated)
+    once = sets.join(repeated, "set", "left_semi").distinct()
+    return keep(sets.join(repeated, "set", "left_anti").union(once), "distinct-sets")
 
 
 def _partition(sets: DataFrame, threshold: _Threshold) -> DataFrame:
@@ -241,7 +277,7 @@ def _open(asking: pa.Table, members: pa.Table, threshold: _Threshold) -> pa.Tabl
         for name in ("size", "group")
     )
     split = len(asking)
-    overlaps = _overlaps(asking["tokens"], members["tokens"])
+    overlaps = arrays.overlaps(asking["tokens"], members["tokens"])
     one, other = np.nonzero(threshold.links(overlaps, sizes[:split, None], sizes[split:]))
     other, least = other + split, groups.copy()
     while (least[one] != least[other]).any():
@@ -250,21 +286,6 @@ def _open(asking: pa.Table, members: pa.Table, threshold: _Threshold) -> pa.Tabl
     return pa.table({"high": groups[least < groups], "low": least[least < groups]})
 
 
-def _overlaps(some: pa.ChunkedArray, others: pa.ChunkedArray) -> np.ndarray:
-    """How many tokens each of some lists has in common with each of the others."""
-    (tokens, bounds), (other_tokens, other_bounds) = map(arrays.list_values, (some, others))
-    distinct, column = arrays.factorize(np.concatenate([tokens, other_tokens]))
-    row = arrays.owners(np.concatenate([np.diff(bounds), np.diff(other_bounds)]))
-    overlaps = np.zeros((len(some), len(others)), np.int64)
-    for first in range(0, len(distinct), _TOKENS_AT_ONCE):
-        width = min(_TOKENS_AT_ONCE, len(distinct) - first)
-        here = (column >= first) & (column < first + width)
-        has = np.zeros((len(some) + len(others), width), np.float32)
-        has[row[here], column[here] - first] = 1
-        overlaps += (has[: len(some)] @ has[len(some) :].T).astype(np.int64)
-    return overlaps
-
-
 def _queries(sets: DataFrame, members: DataFrame, threshold: _Threshold) -> DataFrame:
     """The sets that may link beyond their group, with the tokens it shares, rarest first."""
     members = broadcast_if_small(members)

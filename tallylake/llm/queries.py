@@ -172,5 +172,5 @@ def likeness_to_good_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class among those that share 80% of their five-word shingles."""
-    return jaccard.near_duplicate_classes(read(spark, folder, "documents"))
+    """Each document's class and its number of links, at 80% of five-word shingles in common."""
+    return jaccard.similarity_join(read(spark, folder, "documents"))

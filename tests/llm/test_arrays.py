@@ -1,3 +1,5 @@
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -8,6 +10,7 @@ from tallylake.llm.words import WordCache, Words, slices
 from tests.llm.support import words_of
 
 TEXTS = st.lists(st.none() | st.text("aAb \n\t\x00é🙂", max_size=40), min_size=1, max_size=6)
+LISTS = st.lists(st.lists(st.integers(-5, 20)), max_size=6)
 examples = settings(deadline=None, database=None)
 
 
@@ -24,6 +27,15 @@ def test_varints_come_back_as_they_were(runs):
     assert runs_of(*arrays.from_varints(cells[1:])) == runs[1:]
 
 
+@examples
+@given(LISTS, LISTS, st.sampled_from([1, 30, 1000]))
+def test_overlaps_count_distinct_common_values(some, others, cells):
+    lists = [pa.array(side, pa.list_(pa.int64())) for side in (some, others)]
+    with mock.patch.object(arrays, "_MATRIX_CELLS", cells):
+        found = arrays.overlaps(*lists).tolist()
+    assert found == [[len(set(one) & set(other)) for other in others] for one in some]
+
+
 @examples
 @given(TEXTS)
 def test_words_are_runs_between_ascii_white_space(texts):

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallylake.llm import jaccard, queries, shingles
+from tallylake.llm import jaccard, link_counts, queries, shingles
 from tests.llm.support import (
     ODD_TEXTS,
     clashing_columns_survive,
@@ -22,18 +22,20 @@ def shingles_of(text, width=5):
     return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
 
 
-def brute_force(texts, width=5, percent=80):
+def brute_force(texts, width=5, percent=80, with_links=False):
     sets, holders = [shingles_of(text, width) for text in texts], defaultdict(list)
-    component = list(range(len(texts)))
+    component, links = list(range(len(texts))), Counter()
     for number, own in enumerate(sets):
         for other, overlap in Counter(n for shingle in own for n in holders[shingle]).items():
             if 100 * overlap >= percent * (len(own) + len(sets[other]) - overlap):
+                links.update([number, other])
                 low, high = sorted([component[number], component[other]])
                 component = [low if each == high else each for each in component]
         for shingle in own:
             holders[shingle].append(number)
     sizes = Counter(component)
-    return bag((n, len(sets[n]), least, sizes[least]) for n, least in enumerate(component))
+    rows = [(n, len(sets[n]), least, sizes[least]) for n, least in enumerate(component)]
+    return bag((*row, links[row[0]]) if with_links else row for row in rows)
 
 
 def families(seed, count):
@@ -56,6 +58,27 @@ def test_classes_agree_with_comparing_all_pairs(spark, either_join):
     assert bag(jaccard.near_duplicate_classes(docs)) == brute_force(texts)
 
 
+def test_link_counts_agree_with_comparing_all_pairs(spark, either_join, monkeypatch):
+    monkeypatch.setattr(link_counts, "SETS_PER_BLOCK", 8)
+    monkeypatch.setattr(link_counts, "CHANGES_PER_BLOCK", 150)
+    texts = [*families(9, 300), *ODD_TEXTS, *ODD_TEXTS, "A b", "a  B", "b a"]
+    docs = with_clashing_columns(corpus(spark, texts))
+    assert bag(jaccard.similarity_join(docs)) == brute_force(texts, with_links=True)
+
+
+def test_close_copies_and_repeated_rows_are_counted_without_comparing(spark, monkeypatch):
+    stored, keep = {}, link_counts.keep
+    monkeypatch.setattr(
+        link_counts, "keep", lambda rows, name: stored.setdefault(name, keep(rows, name))
+    )
+    ids = [*range(400), *[7] * 200, None]
+    texts = [f"{prose(4, 100)} {prose(100 + (number or 0), 3)}" for number in ids]
+    found = jaccard.similarity_join(corpus(spark, texts, ids))
+    assert bag(found.select("doc_id", "component_id", "n_links")) == bag((n, 0, 600) for n in ids)
+    assert stored["variants"].count() == 400
+    assert bag(stored["class-cores"].select("core_rows", "lanes")) == bag([(601, 0)])
+
+
 @pytest.mark.parametrize("width, percent", [(5, 80), (2, 93)])
 def test_matrix_finds_every_link_when_min_hashes_find_few(spark, monkeypatch, width, percent):
     token_sets = shingles.token_sets
@@ -137,9 +160,10 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_empty_table(spark):
     assert jaccard.near_duplicate_classes(corpus(spark, [])).isEmpty()
+    assert jaccard.similarity_join(corpus(spark, [])).isEmpty()
 
 
 def test_query_agrees_with_comparing_all_pairs(spark, data_dir):
     docs = sorted(sample(data_dir, "documents"), key=lambda doc: doc["doc_id"])
     found = queries.near_duplicates(spark, f"{data_dir}/sf0.01")
-    assert bag(found) == brute_force([doc["text"] for doc in docs])
+    assert bag(found) == brute_force([doc["text"] for doc in docs], with_links=True)
