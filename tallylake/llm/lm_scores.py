@@ -11,10 +11,11 @@ the target's mass, so neither wins just by having seen more text::
 A document's own counts are left out of both models when it is scored. Otherwise every target
 document would look good merely for having been seen.
 
-The bigram counts are never pruned, broadcast or collected. The corpus is stored as chunks of token
-ids. Each chunk sends its distinct bigrams with their counts to hash buckets, and each bucket
-answers with the totals. A bigram that is everywhere thus costs one entry per chunk. Entries travel
-packed, as one row per chunk and bucket.
+Neither the vocabulary nor the counts have a limit. The corpus is stored as chunks of token ids.
+Each chunk sends its distinct bigrams with their counts to hash buckets, and each bucket answers
+with the totals. A bigram that is everywhere thus costs one entry per chunk. Entries travel packed,
+as one row per chunk and bucket. Only the commonest words are broadcast; all rarer ones get their
+ids and totals by the same kind of exchange.
 """
 
 from __future__ import annotations
@@ -36,31 +37,40 @@ from tallylake.llm.shipping import prepare_tasks
 from tallylake.llm.words import Batches, Words, slices
 from tallylake.sources.workspace import keep
 
-VOCABULARY_SIZE = 1 << 17
+LEAST_COUNT = 2
+BROADCAST_WORDS = 1 << 17
 PRIOR = 1000.0
 CHUNK_BYTES = 3 << 20
 TOKENS_PER_BUCKET = 1_000_000
 # The ids that come before those of the words.
 _END, _UNKNOWN, _FIRST_WORD = 0, 1, 2
+_MODELS = ("in_target", "in_all")
 _MOST_PENDING_COUNTS = 1 << 19
 
 
 class _Vocabulary(NamedTuple):
-    """Word hashes in the order of their ids, and each id's count in the target and in all texts."""
+    """The commonest words' hashes in the order of their ids, and each model's count of these ids.
+
+    ``size`` is that of the whole vocabulary, and ``mass`` each model's number of tokens.
+    """
 
     words: np.ndarray
     counts: np.ndarray
+    size: int
+    mass: np.ndarray
 
     @property
-    def size(self) -> int:
+    def first_rare(self) -> int:
+        """In a stored chunk, ids from this one on are places in its own list of rare words."""
         return self.counts.shape[1]
 
 
 def score_documents(
     docs: DataFrame,
     target_ids: DataFrame,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    least_count: int = LEAST_COUNT,
     prior: float = PRIOR,
+    broadcast_words: int = BROADCAST_WORDS,
     chunk_bytes: int = CHUNK_BYTES,
     tokens_per_bucket: int = TOKENS_PER_BUCKET,
 ) -> DataFrame:
@@ -68,8 +78,8 @@ def score_documents(
 
     Losses are in bits per token. The score is their difference, and a lower one means more like the
     documents whose ``doc_id`` is in ``target_ids``. Tokens are the words with A-Z in lower case,
-    and an end mark. The vocabulary has the ``vocabulary_size`` commonest words of the corpus that
-    occur at least twice, ties going by hash; all others are one unknown word.
+    and an end mark. The vocabulary has every word that the corpus has ``least_count`` times or
+    more; all others are one unknown word. The last three arguments change no result.
 
     A text without words has 0 tokens and null losses. Without any target text, both models are
     uniform. Repeated rows are each counted and scored, and a null id is not in the target. Other
@@ -81,16 +91,12 @@ def score_documents(
     texts = docs.select(doc_id, "text").join(broadcast_if_small(marks), "doc_id", "left")
     texts = texts.fillna(False, "target")
 
-    vocabulary = _choose_vocabulary(texts, vocabulary_size, chunk_bytes)
+    vocabulary = _choose_vocabulary(texts, least_count, broadcast_words, chunk_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    chunks = texts.mapInArrow(
-        partial(_encode_chunks, vocabulary=shared, chunk_bytes=chunk_bytes),
-        "doc_ids array<long>, targets array<boolean>, tokens array<binary>",
-    )
-    chunks = keep(chunks.withColumn("chunk", F.monotonically_increasing_id()), "token-chunks")
-    buckets = parts_for(int(vocabulary.counts[1].sum()), tokens_per_bucket)
+    chunks, count = _token_chunks(texts, shared, least_count, chunk_bytes, tokens_per_bucket)
+    buckets = parts_for(int(vocabulary.mass[1]), tokens_per_bucket)
     entries = chunks.mapInArrow(
-        partial(_count_bigrams, size=vocabulary.size, buckets=buckets),
+        partial(_count_bigrams, first_rare=vocabulary.first_rare, buckets=buckets),
         "bucket long, chunk long, gaps binary, in_target binary, in_all binary",
     )
     totals = (
@@ -98,34 +104,65 @@ def score_documents(
         .groupBy("bucket")
         .applyInArrow(_total_bigrams, "bucket long, chunk long, in_target binary, in_all binary")
     )
-    count = max(1, chunks.count())
-    chunks, totals = (
-        spread_over_tasks(x, count, "chunk").groupBy("chunk") for x in (chunks, totals)
-    )
+    totals = spread_over_tasks(totals, count, "chunk").groupBy("chunk")
 
     def score_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_chunk(chunk, answers, shared.value, buckets, prior)
 
-    losses = chunks.cogroup(totals).applyInArrow(
+    losses = chunks.groupBy("chunk").cogroup(totals).applyInArrow(
         score_chunk, "doc_id long, n_tokens long, target_loss double, background_loss double"
     )
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _choose_vocabulary(texts: DataFrame, size: int, chunk_bytes: int) -> _Vocabulary:
-    sums = [F.sum(name).alias(name) for name in ("in_target", "in_all")]
+def _choose_vocabulary(
+    texts: DataFrame, least_count: int, broadcast_words: int, chunk_bytes: int
+) -> _Vocabulary:
+    sums = [F.sum(name).alias(name) for name in _MODELS]
     counts = texts.mapInArrow(
         partial(_count_words, chunk_bytes=chunk_bytes), "word long, in_target long, in_all long"
     )
     counts = keep(counts.groupBy("word").agg(*sums), "word-counts")
-    common = counts.where("word IS NOT NULL AND in_all > 1").orderBy(F.desc("in_all"), "word")
-    chosen = common.limit(size).toArrow()
-    table = np.zeros((2, _FIRST_WORD + len(chosen)), np.int64)
-    table[:, _FIRST_WORD:] = chosen["in_target"].to_numpy(), chosen["in_all"].to_numpy()
-    for is_end, *totals in counts.groupBy(F.isnull("word")).agg(*sums).collect():
-        table[:, _END if is_end else _UNKNOWN] = totals
-    table[:, _UNKNOWN] -= table[:, _FIRST_WORD:].sum(axis=1)
-    return _Vocabulary(chosen["word"].to_numpy(), table)
+    kind = F.when(F.isnull("word"), _END).when(F.col("in_all") < least_count, _UNKNOWN)
+    kind = kind.otherwise(_FIRST_WORD)
+    common = counts.where(kind == _FIRST_WORD).orderBy(F.desc("in_all"), "word")
+    chosen = common.limit(broadcast_words).toArrow()
+    words, tokens = np.zeros(3, np.int64), np.zeros((len(_MODELS), 3), np.int64)
+    for each, distinct, *totals in counts.groupBy(kind).agg(F.count("*"), *sums).collect():
+        words[each], tokens[:, each] = distinct, totals
+    table = np.hstack([tokens[:, :_FIRST_WORD], [chosen[name].to_numpy() for name in _MODELS]])
+    size = _FIRST_WORD + int(words[_FIRST_WORD])
+    return _Vocabulary(chosen["word"].to_numpy(), table, size, tokens.sum(axis=1))
+
+
+def _token_chunks(
+    texts: DataFrame, shared: Broadcast, least_count: int, chunk_bytes: int, per_bucket: int
+) -> tuple[DataFrame, int]:
+    """The chunks, each with the ids and totals of its rare words, and how many chunks there are."""
+    vocabulary = shared.value
+    other_tokens = vocabulary.mass[1] - vocabulary.counts[1, _FIRST_WORD:].sum()
+    buckets, first_rare = parts_for(int(other_tokens), per_bucket), vocabulary.first_rare
+    chunks = texts.mapInArrow(
+        partial(_encode_chunks, vocabulary=shared, chunk_bytes=chunk_bytes, buckets=buckets),
+        "doc_ids array<long>, targets array<boolean>, tokens array<binary>, words array<long>",
+    )
+    chunks = keep(chunks.withColumn("chunk", F.monotonically_increasing_id()), "token-chunks")
+    entries = chunks.mapInArrow(
+        partial(_count_rare_words, first_rare=first_rare, buckets=buckets),
+        "bucket long, chunk long, words array<long>, in_target binary, in_all binary",
+    )
+    by_bucket = spread_over_tasks(entries, buckets, "bucket").groupBy("bucket")
+    answers = by_bucket.applyInArrow(
+        lambda own: _total_rare_words(own, first_rare, buckets, least_count),
+        "bucket long, chunk long, ids binary, in_target binary, in_all binary",
+    )
+    count, fields = max(1, chunks.count()), ("ids", *_MODELS)
+    chunks = spread_over_tasks(chunks.drop("words"), count, "chunk")
+    answers = spread_over_tasks(answers, count, "chunk")
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", *fields)))
+    rare = answers.groupBy("chunk").agg(*[in_order[name].alias(name) for name in fields])
+    joined = chunks.join(rare.hint("merge"), "chunk", "left")
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in fields}), count
 
 
 def _count_words(batches: Batches, chunk_bytes: int) -> Batches:
@@ -155,22 +192,8 @@ def _count_words(batches: Batches, chunk_bytes: int) -> Batches:
         yield from summed(pending).to_batches()
 
 
-def _encode_chunks(batches: Batches, vocabulary: Broadcast, chunk_bytes: int) -> Batches:
-    known = pa.array(vocabulary.value.words, pa.int64())
-    for batch in slices(batches, chunk_bytes):
-        words = Words(batch["text"], lower_case=True)
-        places = pc.index_in(pa.array(words.hashes().view(np.int64)), known)
-        ids = places.fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
-        has_words = words.counts > 0
-        ids = np.insert(ids, words.bounds[1:][has_words], _END)
-        tokens = arrays.to_varints(ids, arrays.bounds_of(words.counts + has_words))
-        columns = {"doc_ids": batch["doc_id"], "targets": batch["target"], "tokens": tokens}
-        whole = np.array([0, len(batch)])
-        yield pa.record_batch({name: arrays.list_array(x, whole) for name, x in columns.items()})
-
-
-class _Bigrams(NamedTuple):
-    """A chunk's distinct bigrams, ascending within each bucket, and each token's place there."""
+class _Dealt(NamedTuple):
+    """A chunk's distinct keys, ascending within each bucket, and the place of each use there."""
 
     keys: np.ndarray
     places: np.ndarray
@@ -178,36 +201,113 @@ class _Bigrams(NamedTuple):
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, tokens: np.ndarray, size: int, buckets: int) -> _Bigrams:
-        # A text starts after the end mark of the one before, and the first after the last one's.
-        keys, places = np.unique(np.roll(tokens, 1) * size + tokens, return_inverse=True)
+    def of(cls, uses: np.ndarray, buckets: int) -> _Dealt:
+        keys, places = np.unique(uses, return_inverse=True)
         order, used, bounds = arrays.deal(keys, buckets)
         dealt_to = np.empty_like(order)
         dealt_to[order] = np.arange(len(order))
         return cls(keys[order], dealt_to[places], used, bounds)
 
+    def entries(self, chunk: pa.Scalar, is_target: np.ndarray, **keys: pa.Array) -> pa.RecordBatch:
+        """A row for each bucket, with the packed ``keys`` and how often the chunk uses them."""
+        columns = {"bucket": self.buckets, "chunk": pa.repeat(chunk, len(self.buckets))} | keys
+        for name, places in zip(_MODELS, (self.places[is_target], self.places)):
+            counts = np.bincount(places, minlength=len(self.keys))
+            columns[name] = arrays.to_varints(counts, self.bounds)
+        return pa.record_batch(columns)
 
-def _chunks_of(batches: Batches) -> Iterator[pa.StructScalar]:
+
+def _encode_chunks(
+    batches: Batches, vocabulary: Broadcast, chunk_bytes: int, buckets: int
+) -> Batches:
+    known = pa.array(vocabulary.value.words, pa.int64())
+    for batch in slices(batches, chunk_bytes):
+        words = Words(batch["text"], lower_case=True)
+        hashes = words.hashes().view(np.int64)
+        places = pc.index_in(pa.array(hashes), known).fill_null(-1).to_numpy()
+        ids, rare = places + _FIRST_WORD, _Dealt.of(hashes[places < 0], buckets)
+        ids[places < 0] = vocabulary.value.first_rare + rare.places
+        has_words = words.counts > 0
+        ids = np.insert(ids, words.bounds[1:][has_words], _END)
+        columns = {
+            "doc_ids": batch["doc_id"],
+            "targets": batch["target"],
+            "tokens": arrays.to_varints(ids, arrays.bounds_of(words.counts + has_words)),
+            "words": rare.keys,
+        }
+        yield pa.record_batch(
+            {name: arrays.list_array(x, np.array([0, len(x)])) for name, x in columns.items()}
+        )
+
+
+def _chunks_of(batches: Batches) -> Iterator[tuple[pa.StructScalar, np.ndarray, np.ndarray]]:
+    """Each chunk with its stored tokens, and which of them are in target documents."""
     for batch in batches:
-        yield from batch.to_struct_array()
+        for chunk in batch.to_struct_array():
+            stored, bounds = arrays.from_varints(chunk["tokens"].values)
+            targets = chunk["targets"].values.to_numpy(zero_copy_only=False)
+            yield chunk, stored, np.repeat(targets, np.diff(bounds))
+
+
+def _by_token(chunk: pa.StructScalar, name: str, of_commonest: np.ndarray) -> np.ndarray:
+    """A value for each stored id: those of the commonest words, then the buckets' answers."""
+    return np.concatenate([of_commonest, arrays.from_varints(chunk[name].values)[0]])
+
+
+def _word_ids(chunk: pa.StructScalar, stored: np.ndarray, first_rare: int) -> np.ndarray:
+    """The chunk's tokens as the ids that all chunks share."""
+    return _by_token(chunk, "ids", np.arange(first_rare))[stored]
+
+
+def _bigrams(tokens: np.ndarray) -> np.ndarray:
+    """Each token with the one before as one number, by Szudzik's pairing, which keeps it small.
+
+    It is unique for ids below three billion. Beyond that it wraps around and serves as a hash.
+    """
+    # A text starts after the end mark of the one before, and the first after the last one's.
+    before = np.roll(tokens, 1)
+    paired = np.where(before < tokens, tokens * tokens + before, before * (before + 1) + tokens)
+    return paired & np.iinfo(np.int64).max
+
+
+def _count_rare_words(batches: Batches, first_rare: int, buckets: int) -> Batches:
+    for chunk, stored, is_target in _chunks_of(batches):
+        is_rare, hashes = stored >= first_rare, chunk["words"].values.to_numpy()
+        rare = _Dealt(hashes, stored[is_rare] - first_rare, *arrays.deal(hashes, buckets)[1:])
+        words = arrays.list_array(hashes, rare.bounds)
+        yield rare.entries(chunk["chunk"], is_target[is_rare], words=words)
 
 
-def _count_bigrams(batches: Batches, size: int, buckets: int) -> Batches:
-    for chunk in _chunks_of(batches):
-        tokens, bounds = arrays.from_varints(chunk["tokens"].values)
-        target = np.repeat(chunk["targets"].values.to_numpy(zero_copy_only=False), np.diff(bounds))
-        bigrams = _Bigrams.of(tokens, size, buckets)
+def _count_bigrams(batches: Batches, first_rare: int, buckets: int) -> Batches:
+    for chunk, stored, is_target in _chunks_of(batches):
+        bigrams = _Dealt.of(_bigrams(_word_ids(chunk, stored, first_rare)), buckets)
         gaps, firsts = np.diff(bigrams.keys, prepend=0), bigrams.bounds[:-1]
         gaps[firsts] = bigrams.keys[firsts]
-        entries = {
-            "gaps": gaps,
-            "in_target": np.bincount(bigrams.places[target], minlength=len(gaps)),
-            "in_all": np.bincount(bigrams.places),
-        }
-        yield pa.record_batch(
-            {"bucket": bigrams.buckets, "chunk": pa.repeat(chunk["chunk"], len(firsts))}
-            | {name: arrays.to_varints(values, bigrams.bounds) for name, values in entries.items()}
-        )
+        packed = arrays.to_varints(gaps, bigrams.bounds)
+        yield bigrams.entries(chunk["chunk"], is_target, gaps=packed)
+
+
+def _totals(entries: pa.Table, codes: np.ndarray) -> dict[str, np.ndarray]:
+    """For each entry of a bucket, each model's count over all entries with the same code."""
+    return {
+        name: np.bincount(codes, arrays.from_varints(entries[name])[0]).astype(np.int64)[codes]
+        for name in _MODELS
+    }
+
+
+def _answers(entries: pa.Table, values: dict[str, np.ndarray], bounds: np.ndarray) -> pa.Table:
+    packed = {name: arrays.to_varints(each, bounds) for name, each in values.items()}
+    return pa.table({"bucket": entries["bucket"], "chunk": entries["chunk"]} | packed)
+
+
+def _total_rare_words(entries: pa.Table, first_rare: int, buckets: int, least: int) -> pa.Table:
+    """One bucket's ids and totals. Ids follow the hashes, so a retried task gives the same."""
+    hashes, bounds = arrays.list_values(entries["words"])
+    _, codes = np.unique(hashes, return_inverse=True)
+    totals = _totals(entries, codes)
+    ids = first_rare + codes * buckets + entries["bucket"][0].as_py()
+    ids[totals["in_all"] < least] = _UNKNOWN
+    return _answers(entries, {"ids": ids} | totals, bounds)
 
 
 def _total_bigrams(entries: pa.Table) -> pa.Table:
@@ -215,12 +315,7 @@ def _total_bigrams(entries: pa.Table) -> pa.Table:
     gaps, bounds = arrays.from_varints(entries["gaps"])
     running = arrays.bounds_of(gaps)
     _, codes = arrays.factorize(running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)))
-    answers = {name: entries[name] for name in ("bucket", "chunk")}
-    for name in ("in_target", "in_all"):
-        counts, _ = arrays.from_varints(entries[name])
-        totals = np.bincount(codes, counts).astype(np.int64)
-        answers[name] = arrays.to_varints(totals[codes], bounds)
-    return pa.table(answers)
+    return _answers(entries, _totals(entries, codes), bounds)
 
 
 def _own_counts(doc: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -230,13 +325,16 @@ def _own_counts(doc: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _score_chunk(
-    chunk: pa.Table, answers: pa.Table, vocabulary: _Vocabulary, buckets: int, prior: float
+    row: pa.Table, answers: pa.Table, vocabulary: _Vocabulary, buckets: int, prior: float
 ) -> pa.Table:
-    tokens, bounds = arrays.from_varints(chunk["tokens"][0].values)
+    chunk = row.to_struct_array()[0]
+    stored, bounds = arrays.from_varints(chunk["tokens"].values)
+    tokens = _word_ids(chunk, stored, vocabulary.first_rare)
+    stored[tokens == _UNKNOWN] = _UNKNOWN
     sizes = np.diff(bounds)
     doc = arrays.owners(sizes)
-    places = _Bigrams.of(tokens, vocabulary.size, buckets).places
-    own_bigrams, own_words = _own_counts(doc, places), _own_counts(doc, tokens)
+    places = _Dealt.of(_bigrams(tokens), buckets).places
+    own_bigrams, own_words = _own_counts(doc, places), _own_counts(doc, stored)
     answers = answers.sort_by("bucket")
 
     def mean_loss(model: int, name: str, counted: np.ndarray, weights: np.ndarray) -> pa.Array:
@@ -244,8 +342,9 @@ def _score_chunk(
         is_counted, weight = counted[doc], weights[doc]
         totals, _ = arrays.from_varints(answers[name])
         bigrams = weight * (totals[places] - is_counted * own_bigrams)
-        words = weight * (vocabulary.counts[model][tokens] - is_counted * own_words)
-        mass = weights * (vocabulary.counts[model].sum() - counted * sizes)
+        counts = _by_token(chunk, name, vocabulary.counts[model])
+        words = weight * (counts[stored] - is_counted * own_words)
+        mass = weights * (vocabulary.mass[model] - counted * sizes)
         alone = (words + 1) / (mass + vocabulary.size)[doc]
         histories = np.roll(words, 1)
         histories[bounds[:-1][sizes > 0]] = words[bounds[1:][sizes > 0] - 1]
@@ -253,13 +352,13 @@ def _score_chunk(
         bits = np.bincount(doc, -np.log2(chances), len(sizes))
         return pa.array(bits / np.maximum(sizes, 1), mask=sizes == 0)
 
-    target = chunk["targets"][0].values.to_numpy(zero_copy_only=False)
-    target_mass, whole_mass = vocabulary.counts.sum(axis=1)
+    target = chunk["targets"].values.to_numpy(zero_copy_only=False)
+    target_mass, whole_mass = vocabulary.mass
     everything = np.ones(len(sizes), bool)
     share = (target_mass - target * sizes) / np.maximum(whole_mass - sizes, 1)
     return pa.table(
         {
-            "doc_id": chunk["doc_ids"][0].values,
+            "doc_id": chunk["doc_ids"].values,
             "n_tokens": sizes,
             "target_loss": mean_loss(0, "in_target", target, everything.astype(float)),
             "background_loss": mean_loss(1, "in_all", everything, share),

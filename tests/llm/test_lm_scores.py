@@ -8,17 +8,18 @@ import pytest
 from tallylake.llm import queries
 from tallylake.llm.lm_scores import score_documents
 from tests.llm.support import ODD_TEXTS, corpus, sample, with_clashing_columns, words_of
+from tests.support import plan_of
 
 
 def ids_of(spark, ids):
     return spark.createDataFrame([(doc_id,) for doc_id in ids], "doc_id long")
 
 
-def brute_force(texts, target, prior, vocabulary_size=None):
+def brute_force(texts, target, prior, least_count=2):
     """Both losses of each text, from models that are counted anew without it."""
     words = [words_of(text, lower_case=True) for text in texts]
     counts = Counter(word for text in words for word in text)
-    vocabulary = {word for word, count in counts.most_common(vocabulary_size) if count > 1}
+    vocabulary = {word for word, count in counts.items() if count >= least_count}
     tokens = [
         [word if word in vocabulary else 1 for word in text] + [0] * bool(text) for text in words
     ]
@@ -49,7 +50,9 @@ def assert_scores(rows, expected):
         assert row.score == (row.target_loss - row.background_loss if row.n_tokens else None)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"chunk_bytes": 400, "tokens_per_bucket": 5000}])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"chunk_bytes": 400, "tokens_per_bucket": 200, "broadcast_words": 10}]
+)
 def test_scores_agree_with_recounting_however_the_corpus_is_cut(spark, either_join, sizes):
     chance = random.Random(13)
     words = [f"W{number}" for number in range(300)]
@@ -62,10 +65,18 @@ def test_scores_agree_with_recounting_however_the_corpus_is_cut(spark, either_jo
     assert_scores(scores, brute_force(texts, target, 5.0))
 
 
-def test_words_beyond_the_vocabulary_are_one_unknown_word(spark):
+@pytest.mark.parametrize("broadcast_words", [0, 1, 100])
+def test_words_beyond_the_vocabulary_are_one_unknown_word(spark, broadcast_words):
     texts = ["a a a b c", "a b b c d", "a e"]
-    scores = score_documents(corpus(spark, texts), ids_of(spark, [0]), vocabulary_size=2, prior=1.0)
-    assert_scores(scores, brute_force(texts, [0], 1.0, vocabulary_size=2))
+    docs, target = corpus(spark, texts), ids_of(spark, [0])
+    scores = score_documents(docs, target, 3, prior=1.0, broadcast_words=broadcast_words)
+    assert_scores(scores, brute_force(texts, [0], 1.0, least_count=3))
+
+
+def test_chunks_are_shuffled_once_for_counting_and_scoring(spark):
+    scores = score_documents(corpus(spark, ["a b a", "b c"]), ids_of(spark, [0]))
+    scores.collect()
+    assert plan_of(scores).count("ReusedExchange") == 2
 
 
 def test_without_a_target_nothing_is_preferred(spark):
