@@ -2,7 +2,8 @@
 
 Amounts arrive as doubles. Adding doubles would move totals by a cent from one run to the next, so
 each amount is first fixed to six decimals, these are added exactly, and only the sum is rounded to
-cents. Halves go away from zero. NaN and infinite amounts count as missing.
+cents. Halves go away from zero. NaN and infinite amounts count as missing, and so do those of 10^16
+or more, which no column of cents can hold. A total that outgrows its column is null.
 
 Spark turns a double into a decimal by way of its text, and adds wide decimals as objects; together
 that costs more than the rest of an aggregation. So amounts are added as two integers, their whole
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallylake.schemas import EXACT_AMOUNT, MONEY
+from tallylake.schemas import EXACT_AMOUNT, MONEY, TOTAL_LIMIT
 
 # Below this amount, a double is within a thousandth of a millionth of the decimal it stands for.
 _PRECISE_BELOW = 1e7
@@ -25,15 +26,15 @@ def is_finite(amount: Column) -> Column:
     return F.abs(amount) < float("inf")
 
 
-def split_amount(amount: Column) -> tuple[Column, Column]:
-    """A finite amount at six decimals, as its whole units and its millionths; otherwise nulls."""
-    finite, units = is_finite(amount), amount.cast("long")
+def split_amount(amount: Column, limit: float = TOTAL_LIMIT) -> tuple[Column, Column]:
+    """An amount below ``limit`` in size as its whole units and its millionths; otherwise nulls."""
+    counts, units = F.abs(amount) < float(limit), amount.cast("long")
     fraction = (amount - units) * 1e6
     nearest = F.rint(fraction)
     beyond_doubt = (F.abs(amount) < _PRECISE_BELOW) & (F.abs(fraction - nearest) < 0.49)
     from_text = ((amount.cast(EXACT_AMOUNT) - units) * 1_000_000).cast("long")
     millionths = F.when(beyond_doubt, nearest.cast("long")).otherwise(from_text)
-    return F.when(finite, units), F.when(finite, millionths)
+    return F.when(counts, units), F.when(counts, millionths)
 
 
 def joined_amount(units: Column, millionths: Column) -> Column:
@@ -42,12 +43,12 @@ def joined_amount(units: Column, millionths: Column) -> Column:
 
 
 def exact_amount(amount: Column) -> Column:
-    """A finite amount at six decimals, otherwise null."""
+    """An amount at six decimals, or null if it counts as missing."""
     return joined_amount(*split_amount(amount))
 
 
 def exact_total(amount: Column, times: Column | None = None) -> Column:
-    """Aggregate: the sum of the finite amounts at six decimals, null if there is none.
+    """Aggregate: the sum of the amounts at six decimals, null if all are missing.
 
     With ``times``, each amount counts that often.
     """
@@ -56,8 +57,8 @@ def exact_total(amount: Column, times: Column | None = None) -> Column:
 
 
 def to_cents(exact: Column) -> Column:
-    """A decimal rounded to cents."""
-    return exact.cast(MONEY)
+    """A decimal rounded to cents, or null if it is too large for that."""
+    return exact.try_cast(MONEY)
 
 
 def as_money(amount: Column) -> Column:
@@ -66,10 +67,10 @@ def as_money(amount: Column) -> Column:
 
 
 def money_total(amount: Column) -> Column:
-    """Aggregate: the sum of the finite amounts in cents, null if there is none."""
+    """Aggregate: the sum of the amounts in cents, null if all are missing."""
     return to_cents(exact_total(amount))
 
 
 def or_zero(total: Column) -> Column:
-    """A total in cents, with 0.00 in place of null."""
+    """A sum in cents, with 0.00 in place of null. Pass it unrounded, so too large is not zero."""
     return to_cents(F.coalesce(total, F.lit(0)))

@@ -22,7 +22,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.money import is_finite, money_total, or_zero
+from tallylake.functions.money import exact_total, is_finite, or_zero
 from tallylake.models.stored import Model, StoredModel
 from tallylake.sources.workspace import keep
 
@@ -125,7 +125,7 @@ def describe_buyers(
             F.coalesce(F.sum(log_amount), F.lit(0.0)).alias("log_amounts"),
             F.count(log_amount).alias("amounts"),
             F.bool_or(~known).alias("bought_again"),
-            or_zero(money_total(F.when(~known, amount))).alias("actual_spend_aud"),
+            or_zero(exact_total(F.when(~known, amount))).alias("actual_spend_aud"),
         )
         .where(F.col("purchases") > 0)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.days import date_span
-from tallylake.functions.money import money_total, or_zero
+from tallylake.functions.money import exact_total, or_zero
 
 FORECAST_DAYS = 14
 # A day's weight in the weekly pattern halves with every so many days of age.
@@ -37,7 +37,7 @@ def forecast_daily_spend(silver: DataFrame, as_of: dt.date, days: int = FORECAST
         .unionByName(calendar, allowMissingColumns=True)
         .groupBy(date)
         .agg(
-            or_zero(money_total(F.col("amount_aud"))).alias("actual_spend_aud"),
+            or_zero(exact_total(F.col("amount_aud"))).alias("actual_spend_aud"),
             F.min("traded_on").alias("traded_on"),
         )
     )

@@ -27,7 +27,7 @@ _ABSURD = 9e18
 def as_subtotals(silver: DataFrame, per: Sequence[str] = tuple(CUSTOMER.names)) -> DataFrame:
     """Each purchase as a subtotal of its own."""
     amount = F.col("amount_aud")
-    units, millionths = split_amount(F.when(F.abs(amount) < _ABSURD, amount))
+    units, millionths = split_amount(amount, _ABSURD)
     parts = {"units": units, "millionths": millionths, "rough": F.when(is_finite(amount), amount)}
     return silver.withColumns(parts).selectExpr(
         "ingestion_date",

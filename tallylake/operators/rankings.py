@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.money import exact_total, money_total, or_zero, to_cents
+from tallylake.functions.money import exact_total, or_zero, to_cents
 from tallylake.operators.gold import total_in_cents
 from tallylake.operators.skew import cut_points, with_running_sums
 from tallylake.schemas import CUSTOMER, MONEY_SUM
@@ -93,7 +93,7 @@ def score_customers(silver: DataFrame, as_of: dt.date | Column) -> DataFrame:
         .agg(
             F.datediff(as_of, F.max("purchase_date")).alias("recency_days"),
             F.count_distinct("purchase_date").alias("frequency"),
-            or_zero(money_total(F.col("amount_aud"))).alias("spend_aud"),
+            or_zero(exact_total(F.col("amount_aud"))).alias("spend_aud"),
         )
     )
     buyers = keep(buyers, "buyers")
@@ -102,7 +102,7 @@ def score_customers(silver: DataFrame, as_of: dt.date | Column) -> DataFrame:
         "frequency_score": to_cents(F.col("frequency")),
         "spend_score": F.col("spend_aud"),
     }
-    values = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
+    values = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit").dropna()
     scores = dict.fromkeys(merits, F.lit(1))
     for cut in cut_points(values, "score", "merit", SCORE_LEVELS).collect():
         scores[cut.score] += (merits[cut.score] > cut.merit).cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.days import DAY_PARTS
-from tallylake.functions.money import money_total, or_zero, to_cents
+from tallylake.functions.money import exact_total, money_total, or_zero, to_cents
 from tallylake.operators.gold import total_in_cents
 from tallylake.schemas import TOTAL_LIMIT
 
@@ -17,7 +17,7 @@ SELECT CASE grouping_id() WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'yea
        year, month, day,
        count(*) AS gold_rows,
        count(DISTINCT customer_id) AS customers,
-       CAST(sum(cents) AS DECIMAL(18, 2)) AS total_spent_aud
+       TRY_CAST(sum(cents) AS DECIMAL(18, 2)) AS total_spent_aud
 FROM (
     SELECT year, month, day, customer_id,
            CASE WHEN abs(total_spent_aud) < {TOTAL_LIMIT}
@@ -56,7 +56,7 @@ def spend_trend(silver: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("purchase_count"),
             F.count_distinct("customer_id").alias("customers"),
-            or_zero(money_total(F.col("amount_aud"))).alias("spend_aud"),
+            or_zero(exact_total(F.col("amount_aud"))).alias("spend_aud"),
         )
         .select(
             "*",
