@@ -35,7 +35,10 @@ def contact_versions(purchases: DataFrame) -> DataFrame:
 
 
 def outdated_emails(purchases: DataFrame, summary: DataFrame) -> DataFrame:
-    """The summary's customers whose stored email is not the one they used last."""
+    """The summary's customers whose stored email is not the one they used last.
+
+    Purchases are first reduced by hashing to each address's last use, so only those are sorted.
+    """
     email = normalized_email(F.col("email"))
     sighting = F.struct(
         newest_first(F.col("arrived_at")).alias("age"),
@@ -44,6 +47,8 @@ def outdated_emails(purchases: DataFrame, summary: DataFrame) -> DataFrame:
     )
     last_used = (
         purchases.where(F.trim("email") != "")
+        .groupBy("customer_id", "email")
+        .agg(F.max("arrived_at").alias("arrived_at"))
         .groupBy("customer_id")
         .agg(F.min(sighting).alias("last"))
         .select("customer_id", "last.latest_email", "last.seen_at")
