@@ -139,15 +139,17 @@ def _connect(docs: DataFrame, width: int, threshold: _Threshold) -> _Connected:
     return _Connected(rows, sets, roots)
 
 
-def _classes(found: _Connected) -> DataFrame:
-    """Each ``row`` with its ``size``, the ``first`` row of its class and the ``component_size``."""
-    rows, roots = found.rows, found.roots
-    worded = rows.where("size > 0")
+def _with_class(found: _Connected) -> DataFrame:
+    """The rows that have words, with the ``class`` and ``witness`` that all of a class share."""
     # The size joins the fingerprint as a second witness that two rows have the same set.
     own_class = F.when(F.col("root").isNull(), F.col("size")).otherwise(0)
-    classed = worded.join(broadcast_if_small(roots), ["set", "size"], "left").withColumns(
-        {"class": F.coalesce("root", "set"), "witness": own_class}
-    )
+    rows = look_up(found.rows.where("size > 0"), found.roots, ["set", "size"], F.col("row"), "left")
+    return rows.withColumns({"class": F.coalesce("root", "set"), "witness": own_class})
+
+
+def _classes(found: _Connected) -> DataFrame:
+    """Each ``row`` with its ``size``, the ``first`` row of its class and the ``component_size``."""
+    classed = _with_class(found)
     in_order = F.struct(F.isnull("row.doc_id"), "row")
     crowded = (
         classed.groupBy("class", "witness")
@@ -156,7 +158,7 @@ def _classes(found: _Connected) -> DataFrame:
     )
     return (
         look_up(classed, keep(crowded, "classes"), ["class", "witness"], F.col("row"), "left")
-        .unionByName(rows.where("size = 0"), allowMissingColumns=True)
+        .unionByName(found.rows.where("size = 0"), allowMissingColumns=True)
         .withColumn("first", F.coalesce("first", "row"))
         .fillna(1, "component_size")
     )

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.llm import jaccard, link_counts, queries, shingles
+from tallylake.operators import skew
 from tests.llm.support import (
     ODD_TEXTS,
     clashing_columns_survive,
@@ -110,6 +111,17 @@ def test_large_group_of_near_copies_is_never_opened(spark, monkeypatch):
     assert stored["leader-pairs"].count() < 2 * 1500 and stored["nearby-groups"].isEmpty()
 
 
+def test_exact_copies_find_their_class_in_several_tasks(spark, settings, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", -1)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = shingles.fingerprints(corpus(spark, [prose(4, 20)] * 200), 5)
+    roots = rows.selectExpr("set", "size", "7L AS root").distinct()
+    classed = jaccard._with_class(jaccard._Connected(rows, None, roots))
+    tasks = bag(classed.select("class", F.spark_partition_id()))
+    assert set(tasks) == {(7, task) for task in range(4)} and tasks.total() == 200
+
+
 def test_variants_without_their_original_are_compared_in_blocks(spark, monkeypatch):
     stored, keep = {}, jaccard.keep
     monkeypatch.setattr(
