@@ -19,6 +19,9 @@ from tallylake.llm.queries import WORD_TOKENIZER, read
 from tallylake.llm.shipping import tokenizer_path
 from tallylake.sources.workspace import keep
 
+# Packing comes last, when the executors' heaps have grown, so its workers get half the usual cache.
+WORD_CACHE_BYTES = packing.CACHE_BYTES // 2
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, at cutoffs certified on the table ``labels``.
@@ -52,7 +55,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
-    pieces = packing.cut_pieces(docs, tokenizer_path(WORD_TOKENIZER))
+    pieces = packing.cut_pieces(docs, tokenizer_path(WORD_TOKENIZER), cache_bytes=WORD_CACHE_BYTES)
     return packing.pack(pieces, packing.shards_for(docs))
 
 

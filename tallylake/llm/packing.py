@@ -32,27 +32,36 @@ END_ID = 0
 OPEN_SEQUENCES = 4096
 WAVES_PER_SHARD = 4
 TEXT_BYTES_PER_SHARD = 128 << 20
-_SLICE_BYTES = 2 << 20
+CACHE_BYTES = 32 << 20
+# Working on a slice of text takes about this many times its size.
+_WORKING_FACTOR = 16
 _SHARD_SHIFT = 36
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LENGTH, end_id: int = END_ID
+    docs: DataFrame,
+    tokenizer_file: str,
+    length: int = SEQUENCE_LENGTH,
+    end_id: int = END_ID,
+    cache_bytes: int = CACHE_BYTES,
 ) -> DataFrame:
     """Each text's token ids, then ``end_id``, in pieces of ``length`` and a shorter last one.
 
     The columns are ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, which are
     little-endian unsigned 32-bit numbers. ``tokenizer_file`` is a JSON file of the ``tokenizers``
-    library. It must drop white space, since each distinct word is encoded only once.
+    library. It must drop white space, since each distinct word is encoded only once. A worker
+    remembers ``cache_bytes`` of words and works in about as much again; less costs only time.
 
     A null or empty text is the end id alone. Repeated rows and rows with a null id give pieces like
     any other. Other columns are ignored.
     """
     spark = docs.sparkSession
     prepare_tasks(spark)
-    cache = spark.sparkContext.broadcast(WordCache(WordEncoder(read_file(spark, tokenizer_file))))
+    encoder = WordEncoder(read_file(spark, tokenizer_file))
+    cache = spark.sparkContext.broadcast(WordCache(encoder, cache_bytes))
+    slice_bytes = cache_bytes // _WORKING_FACTOR
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_cut_batches, cache=cache, length=length, end_id=end_id),
+        lambda batches: _cut_batches(slices(batches, slice_bytes), cache, length, end_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
@@ -146,7 +155,7 @@ def _lowest_bit(bits: int) -> int:
 
 
 def _cut_batches(batches: Batches, cache: Broadcast, length: int, end_id: int) -> Batches:
-    for batch in slices(batches, _SLICE_BYTES):
+    for batch in batches:
         words = Words(batch["text"])
         ids, bounds = cache.value.ids(words.strings(), words.bounds)
         ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
