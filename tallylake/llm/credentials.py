@@ -69,17 +69,23 @@ _PARAGRAPH_END = Kind("paragraph_end", r"(\n[\x20\t\r]*\n)", False)
 _KINDS = (*STRONG_KINDS, *WEAK_KINDS, _PARAGRAPH_END)
 
 
-def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_credentials(docs: DataFrame, reach: int = REACH, whole_matches: bool = False) -> DataFrame:
     """``doc_id`` and ``spans``, a list of ``(start, end, kind)``, for every row of ``docs``.
 
     Places count code points from 0, and the end is exclusive. A span covers the value itself, not
     the name that it is assigned to. Spans are ordered by start, then by kind as listed above. Those
     of one kind never overlap. Two parts are near if at most ``reach`` characters lie between them.
 
+    With ``whole_matches`` a strong span covers all of its match, so that an assignment starts at
+    its name. The same parts are reported either way.
+
     Null and empty texts have no spans. Repeated rows, and rows with a null or repeated id, are each
     judged by their own text. Other columns are ignored.
     """
-    per_row = _reported(docs, reach).groupBy("row").agg(_in_order("start", "kind", "end"))
+    parts = _reported(docs, reach)
+    if whole_matches:
+        parts = parts.withColumn("start", F.expr("if(is_strong, start - lead_in, start)"))
+    per_row = parts.groupBy("row").agg(_in_order("start", "kind", "end"))
     names = F.lit([kind.name for kind in _KINDS])
     spans = F.transform(
         F.coalesce("spans", F.array()),
@@ -146,6 +152,7 @@ def _matches(kind: Kind) -> Column:
             F.length(passed).alias("step"),
             F.octet_length(passed).alias("byte_step"),
             F.length(match.value).alias("length"),
+            (F.length(match.whole) - F.length(match.value)).alias("lead_in"),
         )
 
     is_marked = F.exists(F.lit(list(kind.marks)), lambda mark: text.contains(mark))
@@ -180,6 +187,7 @@ def _parts(docs: DataFrame) -> DataFrame:
             "kind",
             (F.col("end") - length).alias("start"),
             "end",
+            "lead_in",
             # Values are ASCII, so they have as many bytes as characters.
             (F.col("byte_end") - length).alias("byte_start"),
             "byte_end",

@@ -22,9 +22,9 @@ ASSIGN = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A
 STRONG = [("assign", ASSIGN, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
 
 
-def strong_spans(text):
+def strong_spans(text, group=1):
     spans = [
-        (*match.span(1), kind)
+        (*match.span(group), kind)
         for kind, pattern, least in STRONG
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -122,9 +122,25 @@ def test_empty_table(spark):
 def test_query_counts_and_digests_the_strong_spans(spark, data_dir):
     expected = []
     for doc in sample(data_dir, "documents"):
-        spans = strong_spans(doc["text"])
+        spans = strong_spans(doc["text"], group=0)
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         counts = [sum(span[2] == kind for span in spans) for kind, _, _ in STRONG]
         expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()))
     result = queries.credential_scan(spark, f"{data_dir}/sf0.01")
     assert bag(result.drop("spans", "n_linked")) == bag(expected)
+
+
+def test_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        f'🙂 Token = "{HEX}"': (1, 0, 1, "assign:2:27,hex:11:27", ""),
+        f"my_API_KEY':{ACCESS_ID}": (1, 1, 0, "assign:3:32,access:12:32", ""),
+        "passwd=twelve-chars user=ada": (1, 0, 0, "assign:0:19", ",login:25:28"),
+        "password=eleven-char": (0, 0, 0, "", ""),
+        None: (0, 0, 0, "", ""),
+    }
+    corpus(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, *counts, hashlib.sha256(strong.encode()).hexdigest(), strong + linked)
+        for doc_id, (*counts, strong, linked) in enumerate(cases.values())
+    ]
+    assert bag(queries.credential_scan(spark, str(tmp_path)).drop("n_linked")) == bag(expected)
