@@ -13,7 +13,7 @@ plain grouping: no pairs are compared, however common a name is, and no match is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import folded
@@ -55,32 +55,67 @@ def _forms(text: Column) -> Column:
     )
 
 
-def _spelt_out(people: DataFrame) -> DataFrame:
-    """Per customer, hashes of what must be equal (``block``) and of each form of what may differ.
+def _shared_forms(names: DataFrame) -> DataFrame:
+    """Each shortened form, as a ``block``, that a name has in common with another of its circle.
+
+    Equal names count once, so a form's group is bounded by its length times the alphabet.
+    """
+    whole, block = F.xxhash64("circle", "name"), F.xxhash64("circle", "form")
+    return (
+        names.select("circle", "name")
+        .distinct()
+        .withColumn("form", F.explode(_forms(F.col("name"))))
+        .select(whole.alias("whole"), block.alias("block"))
+        .withColumn("sharing", F.count("*").over(Window.partitionBy("block")))
+        .where("sharing > 1 AND block != whole")
+        .drop("sharing")
+    )
+
+
+def _blocks(people: DataFrame) -> DataFrame:
+    """Per customer, hashes of what must be equal (``block``), each with the text that may differ.
 
-    Nearly all customers are alone in their blocks, and are dropped before any text is spelt out.
+    Where name and mailbox may both differ, the names are settled first, among those of one sound,
+    digits and domain (a ``circle``). Only a form that they share becomes a block for the mailboxes,
+    which spares pairing every form of a name with every form of a mailbox.
     """
     customer, name, mailbox, domain = map(F.col, ("customer_id", "name", "mailbox", "domain"))
     digits, letters = F.regexp_replace(mailbox, r"\D", ""), F.regexp_replace(mailbox, r"\d", "")
     role_domain = F.when(letters.isin(ROLE_MAILBOXES), domain)
+    circle, whole = F.xxhash64(F.soundex(name), digits, domain), F.xxhash64("circle", "name")
+    known = people.where((name != "") & (mailbox != "")).withColumn("circle", circle)
 
-    def block(near: Column, also_near: Column, *equal: Column) -> Column:
-        return F.struct(
-            F.xxhash64(*equal).alias("block"), near.alias("near"), also_near.alias("too")
-        )
+    def block(near: Column, *equal: Column) -> Column:
+        return F.struct(F.xxhash64(*equal).alias("block"), near.alias("near"))
 
-    same_mailbox = block(name, F.lit(""), F.lit(1), mailbox, role_domain)
-    same_name = block(letters, F.lit(""), F.lit(2), name, digits, role_domain)
-    both_near = block(name, letters, F.lit(3), F.soundex(name), digits, domain)
-    blocks = people.where((name != "") & (mailbox != "")).select(
-        customer, F.inline(F.array(same_mailbox, same_name, both_near))
+    same_mailbox = block(name, F.lit(1), mailbox, role_domain)
+    same_name = block(letters, F.lit(2), name, digits, role_domain)
+    whole_name = block(letters, F.col("circle"), name)
+    mailboxes = known.select(customer, whole.alias("whole"), letters.alias("near"))
+    shortened = look_up(mailboxes, keep(_shared_forms(known), "name-forms"), ["whole"], customer)
+    blocks = known.select(customer, F.inline(F.array(same_mailbox, same_name, whole_name)))
+    return blocks.unionByName(keep(shortened.drop("whole"), "near-names"))
+
+
+def _spelt_out(people: DataFrame) -> DataFrame:
+    """Per customer, hashes of what must be equal (``block``) and of each form of what may differ.
+
+    Customers who are alone in a block are dropped, and a block whose texts are all equal needs only
+    their whole form.
+    """
+    customer, near, blocks = F.col("customer_id"), F.col("near"), _blocks(people)
+    is_varied = F.min(F.xxhash64(near)) != F.max(F.xxhash64(near))
+    shared = (
+        blocks.groupBy("block")
+        .agg(F.count("*").alias("sharing"), is_varied.alias("is_varied"))
+        .where("sharing > 1")
+        .drop("sharing")
     )
+    forms = F.when(F.col("is_varied"), _forms(near)).otherwise(F.array(near))
     return (
-        with_group_value(blocks, ["block"], "sharing", F.sum, F.lit(1), spread=customer)
-        .where("sharing > 1")
-        .withColumn("near", F.explode(_forms(F.col("near"))))
-        .withColumn("too", F.explode(_forms(F.col("too"))))
-        .select(customer, "block", F.xxhash64("near", "too").alias("spelling"))
+        look_up(blocks, keep(shared, "shared-blocks"), ["block"], customer)
+        .withColumn("near", F.explode(forms))
+        .select(customer, "block", F.xxhash64(near).alias("spelling"))
     )
 
 
@@ -92,8 +127,8 @@ def find_registered_twice(summary: DataFrame) -> DataFrame:
     """Each customer who matches one with a lower id, beside the lowest such customer.
 
     ``rule`` is 'same_mailbox', 'same_name' or 'both_near'. ``similarity`` is 1 less the edit
-    distance of name and mailbox, as a share of their length. Only ids and hashes are shuffled
-    until the matches are known.
+    distance of name and mailbox, as a share of their length. The forms of a text are shuffled only
+    as hashes.
     """
     customer, matched, email = F.col("customer_id"), F.col("matched_customer_id"), F.col("email")
     keys = {
@@ -109,7 +144,9 @@ def find_registered_twice(summary: DataFrame) -> DataFrame:
         .groupBy(customer)
         .agg(F.min("lowest").alias("matched_customer_id"))
     )
+    matches = keep(matches, "matches")
     others = people.toDF(*[f"matched_{column}" for column in people.columns])
+    others = keep(others.join(matches.select(matched).distinct(), "matched_customer_id"), "matched")
     rule = F.when(F.col("mailbox") == F.col("matched_mailbox"), "same_mailbox")
     rule = rule.when(F.col("name") == F.col("matched_name"), "same_name").otherwise("both_near")
     similarity = _similarity(

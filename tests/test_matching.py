@@ -2,6 +2,10 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from tallylake.operators import matching, skew
 from tallylake.operators.matching import find_registered_twice
 from tallylake.schemas import CUSTOMER
 from tests.support import frame
@@ -61,3 +65,44 @@ def test_grouping_finds_what_comparing_all_pairs_finds(spark):
             elif name == other_name and forms(box) & forms(other_box):
                 expected[number] = other, "same_name"
     assert matches(spark, [(n, name, f"{box}@{n}.test") for n, name, box in people]) == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.MOST_BROADCAST_BYTES, -1])
+def test_near_names_with_near_mailboxes_agree_with_all_pairs(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_BYTES", broadcast_bytes)
+    rng = random.Random(7)
+
+    def word():
+        return "".join(rng.choices("abeo", k=rng.randrange(1, 7)))
+
+    people = [(number, word(), word()) for number in range(400)]
+    people += [(400, "quill", "info"), (401, "quill", "infos")]
+    forms = {
+        text: {text[:place] + text[place + 1 :] for place in range(len(text) + 1)}
+        for person in people
+        for text in person[1:]
+    }
+    names = frame(spark, CUSTOMER, people).select("full_name", F.soundex("full_name"))
+    sound, expected = dict(names.collect()), {}
+    for number, name, box in people:
+        for other, other_name, other_box in reversed(people[:number]):
+            if forms[name] & forms[other_name] and forms[box] & forms[other_box]:
+                if box == other_box:
+                    expected[number] = other, "same_mailbox"
+                elif sound[name] == sound[other_name]:
+                    expected[number] = other, "same_name" if name == other_name else "both_near"
+    assert matches(spark, [(n, name, f"{box}@a.test") for n, name, box in people]) == expected
+
+
+def test_copies_and_names_that_merely_sound_alike_are_not_spelt_out(spark, monkeypatch):
+    rng, stored, keep = random.Random(8), [], matching.keep
+    surnames = ["w" + "".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(100)] * 2
+    people = [(n, f"Marlin {last}", f"marlin.{last}@a.test") for n, last in enumerate(surnames)]
+
+    def recorded(rows, label):
+        stored.append(keep(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(matching, "keep", recorded)
+    assert matches(spark, people) == {n + 100: (n, "same_mailbox") for n in range(100)}
+    assert max(table.count() for table in stored) <= 3 * len(people)
