@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm import arrays
@@ -23,6 +23,7 @@ from tallylake.sources.workspace import keep
 # A block has about this many sets, or fewer where their changes are many.
 SETS_PER_BLOCK = 1024
 CHANGES_PER_BLOCK = 250_000
+SETS_PER_MODEL_COPY = 128
 
 
 def rows_in_reach(sets: DataFrame, percent: int) -> DataFrame:
@@ -64,15 +65,27 @@ def _is_near(distance: Column | np.ndarray, sizes: Column | np.ndarray, percent:
 
 
 def _as_changes(sets: DataFrame, percent: int) -> DataFrame:
+    """Classes are shuffled in parts of bounded size, each led by one copy of the model."""
     own = F.col("set")
     typical_first = F.struct(-F.col("shared") / F.col("size"), -F.col("copies"), own)
-    chosen = sets.groupBy("root").agg(F.min(typical_first)["set"].alias("set")).drop("root")
-    models = look_up(sets, keep(chosen, "model-ids"), ["set"], own)
-    models = keep(models.selectExpr("root", "tokens AS model"), "models")
+    chosen = sets.groupBy("root").agg(
+        F.min(typical_first)["set"].alias("model_set"),
+        F.ceil(F.count("*") / SETS_PER_MODEL_COPY).alias("parts"),
+    )
+    is_model, own_part = own == F.col("model_set"), F.pmod(own, F.col("parts"))
+    parts = F.when(is_model, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own_part))
+    model_first = (
+        Window.partitionBy("root", "part")
+        .orderBy(is_model.desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     changes = F.concat(F.array_except("tokens", "model"), F.array_except("model", "tokens"))
     is_core = _is_near(F.size("changes").cast("long"), F.col("size"), percent)
     return (
-        look_up(sets, models, ["root"], own)
+        look_up(sets, keep(chosen, "model-ids"), ["root"], own)
+        .withColumn("part", F.explode(parts))
+        .withColumn("model", F.nth_value("tokens", 1).over(model_first))
+        .where(F.col("part") == own_part)
         .select("root", "set", "size", "copies", changes.alias("changes"))
         .withColumn("is_core", is_core)
     )

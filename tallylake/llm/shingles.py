@@ -19,8 +19,9 @@ from tallylake.llm.words import Batches, Words, slices
 MIN_HASHES = 4
 TOKENS_PER_BUCKET = 1_000_000
 _SLICE_BYTES = 4 << 20
+_MOST_HOLDERS = np.iinfo(np.int16).max
 # Stands for "more than one set" as the holder of a token.
-_SEVERAL = 0
+_SEVERAL = -1
 
 
 class _Sets(NamedTuple):
@@ -96,78 +97,103 @@ def private_tokens(
     range. Leaving out the others, and cutting hashes to 32 bits within a bucket, can only make the
     count too low, which costs work later but loses no pair. ``tokens`` is the corpus's total.
 
-    A batch sends each of its tokens once, so a token that is everywhere makes no hot bucket.
+    A batch sends each of its tokens once, so a token that is everywhere makes no hot bucket. A
+    token is private if it has no more ``senders`` than there are batches with a copy of its set.
+
+    The larger the corpus, the more buckets a set's tokens go to. So they name their holder by its
+    short number within the batch, and a bucket answers only for those with several senders.
     """
     buckets = parts_for(int(tokens * share), per_bucket)
-    cells = docs.select("text").mapInArrow(
+    cell = "batch long, cells long, sets array<long>, sent array<long>, holders array<short>"
+    cells = docs.select(F.monotonically_increasing_id().alias("place"), "text").mapInArrow(
         partial(_deal_tokens, width=width, share=share, buckets=buckets),
-        "bucket long, holders array<long>, counts array<int>, tokens array<int>",
-    )
-    answers = _by_bucket(cells, buckets).applyInArrow(
-        lambda own: _count_private(own, buckets), "bucket long, sets array<long>, counts array<int>"
+        f"bucket long, {cell}, tokens array<int>",
     )
-    return _by_bucket(answers, buckets).applyInArrow(_add_counts, "set long, private long")
+    answers = _by_bucket(cells, buckets).applyInArrow(_count_senders, f"{cell}, senders array<int>")
+    by_batch = spread_over_tasks(answers, buckets, "batch").groupBy("batch")
+    rarest = by_batch.applyInArrow(_add_counts, "set long, senders long, tokens long")
+    fewest = F.min(F.struct("senders", "tokens"))
+    private = F.when(fewest["senders"] == F.count("*"), fewest["tokens"]).otherwise(0)
+    return rarest.groupBy("set").agg(private.alias("private"))
 
 
 def _by_bucket(cells: DataFrame, buckets: int) -> GroupedData:
     return spread_over_tasks(cells, buckets, "bucket").groupBy("bucket")
 
 
+def _short_slices(batches: Batches) -> Batches:
+    for batch in slices(batches, _SLICE_BYTES):
+        for start in range(0, len(batch), _MOST_HOLDERS):
+            yield batch.slice(start, _MOST_HOLDERS)
+
+
 def _deal_tokens(batches: Batches, width: int, share: float, buckets: int) -> Batches:
-    """One row per batch and bucket: its tokens, in runs of ``counts`` that one holder has."""
+    """One row per batch and bucket, with its tokens and their holders.
+
+    One of a batch's ``cells`` also lists its ``sets``, and how many tokens each has ``sent``.
+    """
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
-    for batch in slices(batches, _SLICE_BYTES):
+    for batch in _short_slices(batches):
         sets = _Sets.of(batch["text"], width)
-        prints = sets.fingerprints()
-        is_first_copy = np.zeros(len(prints), bool)
-        is_first_copy[np.unique(prints, return_index=True)[1]] = True
-        taken = (sets.tokens <= highest) & np.repeat(is_first_copy, sets.sizes)
+        prints, first_copies = np.unique(sets.fingerprints(), return_index=True)
+        numbers = np.full(len(batch), -1, np.int16)
+        numbers[first_copies] = np.arange(len(prints))
+        taken = (sets.tokens <= highest) & np.repeat(numbers >= 0, sets.sizes)
         tokens = sets.tokens[taken]
-        holders = np.repeat(prints, arrays.count_in_runs(taken, sets.bounds))
+        holders = np.repeat(numbers, arrays.count_in_runs(taken, sets.bounds))
+        if not len(tokens):
+            continue
 
         ordered = np.sort(tokens)
         repeats = ordered[~arrays.differs_from_previous(ordered)]
         common = repeats[arrays.differs_from_previous(repeats)]
         alone = ~pc.is_in(pa.array(tokens), pa.array(common)).to_numpy(zero_copy_only=False)
+        sent = np.bincount(holders[alone], minlength=len(prints))
         tokens = np.concatenate([tokens[alone], common])
-        holders = np.concatenate([holders[alone], np.full(len(common), _SEVERAL)])
+        holders = np.concatenate([holders[alone], np.full(len(common), _SEVERAL, np.int16)])
 
+        batch_id = hash((batch["place"][0].as_py(), int(prints.sum())))
         order, used, bounds = arrays.deal(tokens, buckets)
-        holders = holders[order]
-        starts_run = arrays.differs_from_previous(holders)
-        starts_run[bounds[:-1]] = True
-        runs = np.flatnonzero(starts_run)
-        counts, run_bounds = np.diff(runs, append=len(tokens)), np.searchsorted(runs, bounds)
+        listed_once = arrays.bounds_of(len(prints) * (used == used[batch_id % len(used)]))
         yield pa.record_batch(
             {
                 "bucket": used,
-                "holders": arrays.list_array(holders[runs], run_bounds),
-                "counts": arrays.list_array(counts.astype(np.int32), run_bounds),
+                "batch": np.full(len(used), batch_id),
+                "cells": np.full(len(used), len(used)),
+                "sets": arrays.list_array(prints, listed_once),
+                "sent": arrays.list_array(sent, listed_once),
+                "holders": arrays.list_array(holders[order], bounds),
                 "tokens": arrays.list_array(tokens.astype(np.int32)[order], bounds),
             }
         )
 
 
-def _count_private(cells: pa.Table, buckets: int) -> pa.Table:
-    """Each set's private tokens in one bucket, dealt anew by set."""
-    holders, counts, tokens = (
-        arrays.list_values(cells[name])[0] for name in ("holders", "counts", "tokens")
+def _count_senders(cells: pa.Table) -> pa.Table:
+    """A bucket's cells with only the tokens that came more than once: whose, and how often."""
+    holders, bounds = arrays.list_values(cells["holders"])
+    token = arrays.factorize(arrays.list_values(cells["tokens"])[0])[1]
+    senders = np.bincount(token).astype(np.int32)
+    is_shared = (senders[token] > 1) & (holders != _SEVERAL)
+    # Several sets of one batch are more than one sender.
+    senders[token[holders == _SEVERAL]] += 1
+    bounds = arrays.bounds_of(arrays.count_in_runs(is_shared, bounds))
+    return (
+        cells.select(["batch", "cells", "sets", "sent"])
+        .append_column("holders", arrays.list_array(holders[is_shared], bounds))
+        .append_column("senders", arrays.list_array(senders[token[is_shared]], bounds))
     )
-    sets, holder = arrays.factorize(holders)
-    holder = np.repeat(holder, counts)
-    distinct, token = arrays.factorize(tokens)
-    some_holder = np.empty(len(distinct), holder.dtype)
-    some_holder[token] = holder
-    is_private = sets[some_holder] != _SEVERAL
-    is_private[token[some_holder[token] != holder]] = False
-    private = np.bincount(some_holder[is_private], minlength=len(sets))
-    sets, private = sets[private > 0], private[private > 0].astype(np.int32)
-    order, used, bounds = arrays.deal(sets, buckets)
-    sets, private = (arrays.list_array(values[order], bounds) for values in (sets, private))
-    return pa.table({"bucket": used, "sets": sets, "counts": private})
 
 
 def _add_counts(answers: pa.Table) -> pa.Table:
-    sets, place = arrays.factorize(arrays.list_values(answers["sets"])[0])
-    private = np.bincount(place, arrays.list_values(answers["counts"])[0])
-    return pa.table({"set": sets, "private": private.astype(np.int64)})
+    """For each set of a batch the fewest senders of any of its tokens, and how many have so few."""
+    sets, sent, holders, senders = (
+        arrays.list_values(answers[name])[0] for name in ("sets", "sent", "holders", "senders")
+    )
+    # A retried task may have cut its rows into other batches. Part of a batch proves nothing.
+    if len(answers) != answers["cells"][0].as_py():
+        return pa.table({"set": sets, "senders": 0 * sent, "tokens": 0 * sent})
+    unshared = sent - np.bincount(holders, minlength=len(sets))
+    fewest = np.where(unshared > 0, 1, np.iinfo(senders.dtype).max).astype(senders.dtype)
+    np.minimum.at(fewest, holders, senders)
+    tokens = unshared + np.bincount(holders[senders == fewest[holders]], minlength=len(sets))
+    return pa.table({"set": sets, "senders": fewest.astype(np.int64), "tokens": tokens})

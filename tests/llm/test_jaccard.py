@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def shingles_of(text, width=5):
@@ -152,6 +153,55 @@ def test_private_tokens_are_never_overcounted(spark, share):
         assert found.get(key, 0) == private if share == 1 else found.get(key, 0) <= private
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_copies_in_other_batches_leave_tokens_private(spark, settings, batch_rows):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    texts = [*families(5, 30), *ODD_TEXTS]
+    texts += [*texts[::2], *texts[::3], None, None]
+    prints = shingles.fingerprints(corpus(spark, texts), 5).collect()
+    sets = {row.set: shingles_of(texts[row.row.doc_id]) for row in prints}
+    holders = Counter(shingle for own in sets.values() for shingle in own)
+    docs = corpus(spark, texts, [number % 3 or None for number in range(len(texts))])
+    found = dict(shingles.private_tokens(docs, 5, 1.0, tokens=1000, per_bucket=100).collect())
+    for key, own in sets.items():
+        assert found.get(key, 0) == sum(holders[shingle] == 1 for shingle in own)
+
+
+def dealt_tokens(texts, buckets):
+    batch = pa.record_batch({"place": range(len(texts)), "text": texts})
+    return pa.Table.from_batches(shingles._deal_tokens([batch], 5, 1.0, buckets))
+
+
+def test_dealt_tokens_take_no_more_room_in_the_many_buckets_of_a_large_corpus():
+    texts = [prose(number, 200) for number in range(500)]
+    assert dealt_tokens(texts, 200).nbytes < 1.1 * dealt_tokens(texts, 2).nbytes
+
+
+def test_every_set_of_a_very_long_batch_has_its_own_number():
+    cells = dealt_tokens([f"word{number}" for number in range(70_000)], 1).to_pylist()
+    assert len({cell["sets"][number] for cell in cells for number in cell["holders"]}) == 70_000
+
+
+def test_batch_that_misses_an_answer_has_no_private_tokens():
+    cells = dealt_tokens([prose(1, 50), prose(2, 60)], 2)
+    answers = pa.concat_tables(shingles._count_senders(cells.slice(n, 1)) for n in range(2))
+    assert sorted(shingles._add_counts(answers)["tokens"].to_pylist()) == [46, 56]
+    parts = pa.concat_tables(shingles._add_counts(answers.slice(n, 1)) for n in range(2))
+    assert parts["tokens"].to_pylist() == parts["senders"].to_pylist() == [0, 0]
+
+
+def test_sets_meet_their_model_in_one_shuffle_and_in_several_tasks(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(1, n, [*range(1000, 1020), n], 21, 20, 1) for n in range(999)]
+    schema = "root long, set long, tokens array<long>, size long, shared long, copies long"
+    variants = link_counts._as_changes(spark.createDataFrame(rows, schema), 80)
+    plan = plan_of(variants)
+    assert plan.count("Exchange hashpartitioning") == 1 and "model:array" not in plan
+    found = variants.select("set", "changes", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(0, []), *[(n, [n, 0]) for n in range(1, 999)]]
+    assert len({row.task for row in found}) > 1
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(6, 80), prose(7, 80)
     rows = [
