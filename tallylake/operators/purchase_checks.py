duplicate_purchases: find repeated ids in one shuffle

Symptom: duplicate_purchases wrote and read 181 MB of shuffle for 40 MB of purchases.
Evidence: Three shuffles of 132, 30 and 19 MB each carried about 1.96 million of the 2 million rows, since ids that came once were dropped only after the last.
Fix: Shuffle once by purchase id, drop single deliveries there, and count versions and customers from the same sort. A scan of the id column first sets hot ids aside, which keep the spread-out plan. Nothing is broadcast.
Effect: at 1 GB of input CPU 390 -> 212 s, shuffle 2.06 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.45 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 403 -> 270 MB; at 6 GB of input CPU 1273 -> 683 s, shuffle 12.72 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.70 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 839 -> 185 MB; with hot keys, at 1 GB of input CPU 265 -> 210 s, shuffle 2.06 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.44 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 403 -> 270 MB.

@@ -19,7 +19,7 @@ from tallylake.functions.times import newest_first
 from tallylake.operators.constraints import summary_fault
 from tallylake.operators.gold import add_subtotals, as_subtotals, subtotal_amount, with_total
 from tallylake.operators.silver import USD_TO_AUD, Conversion, with_amount_aud, with_full_name
-from tallylake.operators.skew import with_group_median
+from tallylake.operators.skew import may_be_hot, with_group_median
 from tallylake.schemas import CUSTOMER, PURCHASE
 
 
@@ -146,19 +146,45 @@ def refunds_per_customer(silver: DataFrame) -> DataFrame:
 
 def repeated_purchase_ids(purchases: DataFrame) -> DataFrame:
     """Purchase ids that came again: as a 'copy', 'changed', or in a 'clash' of customers."""
-    versions = (
-        purchases.where(F.col("purchase_id").isNotNull())
-        .groupBy(*PURCHASE.names)
+    rows = purchases.where(F.col("purchase_id").isNotNull())
+    is_hot = may_be_hot(rows, "purchase_id")
+    kind = (
+        F.when(F.col("customers") > 1, "clash")
+        .when(F.col("versions") > 1, "changed")
+        .otherwise("copy")
+    )
+    repeats = _ordinary_repeats(rows.where(~is_hot)).union(_hot_repeats(rows.where(is_hot)))
+    return repeats.withColumn("kind", kind)
+
+
+def _ordinary_repeats(purchases: DataFrame) -> DataFrame:
+    """One shuffle and one sort, which puts each id's equal customers and versions side by side."""
+    customer = F.col("customer_id")
+    details = [name for name in PURCHASE.names if name not in ("purchase_id", "customer_id")]
+    ordered = Window.partitionBy("purchase_id").orderBy(customer, *details)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_new = customer.isNotNull() & ~customer.eqNullSafe(F.lag(customer).over(ordered))
+    return (
+        purchases.withColumn("came_again", F.count("*").over(whole) > 1)
+        .where("came_again")
+        .withColumns({"version": F.dense_rank().over(ordered), "is_new_customer": is_new})
+        .groupBy("purchase_id")
         .agg(
             F.count("*").alias("deliveries"),
+            F.max("version").cast("long").alias("versions"),
+            F.count_if("is_new_customer").alias("customers"),
             F.min("ingestion_date").alias("first_seen"),
             F.max("ingestion_date").alias("last_seen"),
         )
     )
-    kind = (
-        F.when(F.col("customers") > 1, "clash")
-        .when(F.col("versions") > 1, "changed")
-        .otherwise("copy")
+
+
+def _hot_repeats(purchases: DataFrame) -> DataFrame:
+    """The same in three shuffles, in which no task gets all the rows of an id."""
+    versions = purchases.groupBy(*PURCHASE.names).agg(
+        F.count("*").alias("deliveries"),
+        F.min("ingestion_date").alias("first_seen"),
+        F.max("ingestion_date").alias("last_seen"),
     )
     return (
         versions.groupBy("purchase_id")
@@ -170,7 +196,6 @@ def repeated_purchase_ids(purchases: DataFrame) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
         )
         .where(F.col("deliveries") > 1)
-        .withColumn("kind", kind)
     )
 
 

@@ -54,6 +54,19 @@ def look_up(
     return salted_join(rows, table, keys, spread, how)
 
 
+def may_be_hot(rows: DataFrame, key: str) -> Column:
+    """A test that holds for all rows of every hot ``key``, and for all rows of a few other keys.
+
+    It scans that column and counts the rows per hash slot, so no key is shuffled or collected. A
+    key that fails the test has at most ``HOT_GROUP_ROWS`` rows or two shuffle partitions' share.
+    """
+    slots = max(SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slot = F.pmod(F.xxhash64(key), F.lit(slots))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    most = max(HOT_GROUP_ROWS, 2 * sum(sizes.values()) / slots)
+    return slot.isin([number for number, size in sizes.items() if size > most])
+
+
 def with_group_value(
     rows: DataFrame,
     keys: Sequence[str],

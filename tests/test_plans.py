@@ -30,6 +30,7 @@ def test_gold_filters_in_the_scan_and_combines_before_its_one_shuffle(spark, tab
         ("arrival_routing", 1),
         ("bronze_row_counts", 1),
         ("nulled_totals", 1),
+        ("duplicate_purchases", 1),
         ("purchases_to_top_five", 2),
         ("deduplicated_totals", 2),
         ("summary_history", 2),
