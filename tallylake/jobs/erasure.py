@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from tallylake.lake import Lake
 from tallylake.operators.skew import look_up
 from tallylake.schemas import ADDITION, STAGED, STORED_SUMMARY, sql_name
 from tallylake.sources.day_table import DayTable
-from tallylake.sources.files import Folder, literal_path
+from tallylake.sources.files import Folder, estimated_bytes, literal_path
 from tallylake.sources.workspace import keep
 
 log = logging.getLogger(__name__)
@@ -48,18 +49,43 @@ def erase_inactive(lake: Lake, retention_days: int) -> int:
         raise ValueError("The retention period cannot be negative")
     lake.bronze.finish_rewrite()
     purchases = lake.bronze.read()
-    latest = purchases.agg(F.max("ingestion_date")).first()[0] or dt.date.today()
-    recent = purchases.where(F.col("ingestion_date") > F.date_sub(F.lit(latest), retention_days))
-    return erase_all_but(lake, recent)
+    last_day = lake.bronze.last_filled_day()
+    latest = last_day.to_date() if last_day else dt.date.today()
+    is_recent = F.col("ingestion_date") > F.date_sub(F.lit(latest), retention_days)
+    earlier = purchases.where(~is_recent | F.isnull("ingestion_date"))
+    return erase_all_but(lake, purchases.where(is_recent), other_purchases=earlier)
 
 
-def erase_all_but(lake: Lake, customers: DataFrame) -> int:
-    """Erase the contacts of everyone whose ``customer_id`` is not among ``customers``."""
+def erase_all_but(
+    lake: Lake, customers: DataFrame, other_purchases: DataFrame | None = None
+) -> int:
+    """Erase the contacts of everyone whose ``customer_id`` is not among ``customers``.
+
+    Where ``customers`` are rows of bronze, give the rest of bronze as ``other_purchases``. Only
+    that rest can hold anything to erase, so only it is searched.
+    """
     active = customers.select("customer_id", F.lit(True).alias("_active")).distinct()
     active = keep(active, "active-customers")
     rejects = map(lake.rejects, Folder(lake.spark, lake.path("rejects")).find("*"))
     tables = [lake.bronze, lake.silver, lake.gold, *rejects]
-    rewritten = sum(_erase_days(table, active) for table in tables) + _erase_history(lake, active)
+    contacts = []
+    for number, table in enumerate(tables):
+        table.finish_rewrite()
+        is_narrowed = table is lake.bronze and other_purchases is not None
+        rows = other_purchases if is_narrowed else table.read()
+        contacts.append(_contacts_held(rows, number, table.partition_by))
+    _finish_history(lake)
+    contacts += _contacts_in_history(lake, first_store=len(tables))
+    found = keep(_places_to_erase(contacts, active), "contacts-to-erase")
+    places = keep(found.drop("customer_id").distinct(), "places-to-erase")
+    lapsed = found.select("customer_id", F.lit(True).alias("_lapsed")).distinct()
+
+    # Either list tells who goes. Once a lake is erased regularly, few lapse between two runs.
+    listed = min(active, keep(lapsed, "lapsed-customers"), key=estimated_bytes)
+    rewritten = 0
+    for number, table in enumerate(tables):
+        rewritten += _erase_days(table, places.where(F.col("store") == number), listed)
+    rewritten += _erase_history(lake, places, listed, first_store=len(tables))
     log.info("The erasure rewrote %d days, loads and snapshots", rewritten)
     return rewritten
 
@@ -71,17 +97,25 @@ def _contact(rows: DataFrame) -> dict[str, Column]:
     return {x: F.col(f"contact.{x}" if nested else x) for x in ERASED if x in present}
 
 
-def _places_to_erase(rows: DataFrame, active: DataFrame, place: Sequence[str]) -> DataFrame:
-    """One row per inactive customer and ``place`` that still holds a contact of theirs."""
+def _contacts_held(rows: DataFrame, store: int, place: Sequence[str]) -> DataFrame:
+    """The customer, the number of the ``store`` and the ``place`` of each row with a contact."""
     contact = _contact(rows)
     blank = F.array(*[F.lit(ERASED[name]).cast("string") for name in contact])
     known = rows.where(F.isnotnull("customer_id") & (F.array(*contact.values()) != blank))
-    return known.select("customer_id", *place).distinct().join(active, "customer_id", "left_anti")
+    return known.select("customer_id", F.lit(store).alias("store"), *place)
+
 
+def _places_to_erase(contacts: Sequence[DataFrame], active: DataFrame) -> DataFrame:
+    """One row per inactive customer and place, in any store, that holds a contact of theirs."""
+    held = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), contacts)
+    return held.distinct().join(active, "customer_id", "left_anti")
 
-def _erased(rows: DataFrame, active: DataFrame) -> DataFrame:
-    goes = F.isnotnull("customer_id") & F.isnull("_active")
-    marked = look_up(rows, active, ["customer_id"], F.struct("*"), "left")
+
+def _erased(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """``listed`` has either the customers who are ``_active`` or those who have ``_lapsed``."""
+    is_inactive = F.isnotnull("_lapsed") if "_lapsed" in listed.columns else F.isnull("_active")
+    goes = F.isnotnull("customer_id") & is_inactive
+    marked = look_up(rows, listed, ["customer_id"], F.struct("*"), "left")
     for name, value in _contact(rows).items():
         value = F.when(goes, F.lit(ERASED[name])).otherwise(value)
         if name in rows.columns:
@@ -91,44 +125,48 @@ def _erased(rows: DataFrame, active: DataFrame) -> DataFrame:
     return marked.select(*map(sql_name, rows.columns))
 
 
-def _erase_days(table: DayTable, active: DataFrame) -> int:
-    table.finish_rewrite()
-    if days := days_in(_places_to_erase(table.read(), active, table.partition_by)):
-        table.rewrite(_erased(table.read(days), active), days)
+def _erase_days(table: DayTable, places: DataFrame, listed: DataFrame) -> int:
+    if days := days_in(places.select(*table.partition_by)):
+        table.rewrite(_erased(table.read(days), listed), days)
     return len(days)
 
 
-def _erase_history(lake: Lake, active: DataFrame) -> int:
+def _shelves(lake: Lake) -> list[_Shelf]:
     staging, summary = lake.staging, lake.summary
-    shelves = [
+    return [
         _Shelf(staging.loads_path, STAGED, staging.overwrite_load),
         _Shelf(summary.snapshots_path, STORED_SUMMARY, summary.overwrite_snapshot),
         _Shelf(summary.additions_path, ADDITION, summary.overwrite_addition),
     ]
 
-    def read(shelf: _Shelf, name: str = "") -> DataFrame:
-        reader = lake.spark.read.schema(shelf.schema).option("recursiveFileLookup", True)
-        return reader.parquet(literal_path(f"{shelf.path}/{name}"))
 
-    def finish() -> None:
-        if pending := lake.erasures.pending():
-            rows, details = pending
-            shelves[details["shelf"]].overwrite(details["name"], rows)
-            lake.erasures.end()
+def _read(lake: Lake, shelf: _Shelf, name: str = "") -> DataFrame:
+    reader = lake.spark.read.schema(shelf.schema).option("recursiveFileLookup", True)
+    return reader.parquet(literal_path(f"{shelf.path}/{name}"))
 
-    finish()
-    rewritten = 0
-    for number, shelf in enumerate(shelves):
+
+def _contacts_in_history(lake: Lake, first_store: int) -> Iterator[DataFrame]:
+    for store, shelf in enumerate(_shelves(lake), first_store):
         folder = Folder(lake.spark, shelf.path)
-        if not folder.exists():
-            continue
-        below = F.substr("_metadata.file_path", F.lit(len(folder.uri()) + 1))
-        named = read(shelf).withColumn("name", F.substring_index(below, "/", 1))
-        affected = _places_to_erase(named, active, ["name"]).select("name").distinct()
-        for (name,) in affected.collect():
-            if not rewritten:
-                forget_publications(lake)
-            lake.erasures.begin(_erased(read(shelf, name), active), shelf=number, name=name)
-            finish()
-            rewritten += 1
-    return rewritten
+        if folder.exists():
+            below = F.substr("_metadata.file_path", F.lit(len(folder.uri()) + 1))
+            named = _read(lake, shelf).withColumn("name", F.substring_index(below, "/", 1))
+            yield _contacts_held(named, store, ["name"])
+
+
+def _finish_history(lake: Lake) -> None:
+    if pending := lake.erasures.pending():
+        rows, details = pending
+        _shelves(lake)[details["shelf"]].overwrite(details["name"], rows)
+        lake.erasures.end()
+
+
+def _erase_history(lake: Lake, places: DataFrame, listed: DataFrame, first_store: int) -> int:
+    affected = places.where(F.col("store") >= first_store).collect()
+    if affected:
+        forget_publications(lake)
+    for number, shelf in enumerate(_shelves(lake)):
+        for name in (place.name for place in affected if place.store == first_store + number):
+            lake.erasures.begin(_erased(_read(lake, shelf, name), listed), shelf=number, name=name)
+            _finish_history(lake)
+    return len(affected)

@@ -12,6 +12,7 @@ from tallylake.operators.silver import to_silver
 from tallylake.plans import upkeep
 from tallylake.schemas import BRONZE, PURCHASE, SUMMARY, columns
 from tallylake.sources.day_table import DayTable
+from tallylake.sources.files import new_name
 from tallylake.sources.summary_store import SummaryStore
 from tests.support import (
     bag,
@@ -131,3 +132,45 @@ def test_erasure_reaches_every_stored_copy_through_stops(spark, lake, monkeypatc
     assert summary_totals(lake) == totals and versions.changes_between(lake, 2).isEmpty()
     assert clean_day < files_under(lake.root)
     assert erasure.erase_inactive(lake, retention_days=2) == 0
+
+
+def rows_read(spark, job):
+    """How many rows the tasks of ``job`` read from files."""
+    context, group = spark.sparkContext, new_name()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for each in jobs for stage in each.stageIds}
+    return sum(store.lastStageAttempt(x).inputRecords() for x in stages if tracker.getStageInfo(x))
+
+
+def test_erasure_reads_recent_purchases_once(spark, lake):
+    purchases = [purchase(n % 10, day=9) for n in range(10_000)] + [purchase(99, day=1)]
+    lake.bronze.replace(frame(spark, BRONZE, purchases))
+    assert 10_000 < rows_read(spark, lambda: erasure.erase_inactive(lake, 2)) < 15_000
+    assert bag(lake.bronze.read().where("email IS NULL").select("customer_id")) == bag([(99,)])
+
+
+@pytest.mark.parametrize("active, lapsed", [(2000, 1), (1, 2000)])
+def test_erasure_passes_over_empty_days_and_keeps_odd_rows(spark, lake, active, lapsed):
+    stay = [purchase(n, day=5) for n in range(active)] + [purchase(None), purchase(0)] * 2
+    stay.append(purchase(0, ingestion_date=None))
+    go = [purchase(-n - 1, day=3) for n in range(lapsed)] * 2
+    lake.bronze.replace(frame(spark, BRONZE, []), march(20))
+    lake.bronze.replace(frame(spark, BRONZE, stay + go))
+
+    assert erasure.erase_inactive(lake, retention_days=2) == 1
+    erased = [row | erasure.ERASED for row in go]
+    assert bag(lake.bronze.read()) == bag(frame(spark, BRONZE, stay + erased))
+
+
+def test_without_purchases_everyone_is_erased(spark, lake):
+    assert erasure.erase_inactive(lake, retention_days=2) == 0
+    summary.open_summary(lake, frame(spark, SUMMARY, [summary_row(5)]))
+    assert erasure.erase_inactive(lake, retention_days=2) == 1
+    assert bag(summary.read_summary(lake).select("full_name", "email")) == bag([("", None)])
